@@ -1,0 +1,41 @@
+"""Keep stored monthly totals current by adding only what was staged since the last refresh."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import year_month
+from tillhouse.functions.money import total
+from tillhouse.model.feeds import LOAD, SALES
+from tillhouse.model.tables import MONTHLY_REFRESHES, MONTHLY_TOTALS, STAGING
+from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.merge import upsert
+from tillhouse.plans.calendar import SALE_DATE, sales_lines
+from tillhouse.sources.warehouse import Run
+
+_MONTH = "year_month"
+
+
+def refresh_monthly_totals(run: Run) -> None:
+    """Merge newly staged sales into their months, and record what each load did to each month."""
+    staged = run.read_appended(STAGING[SALES], after_run=run.last_run(MONTHLY_TOTALS))
+    stored = run.read(MONTHLY_TOTALS)
+    refreshes = run.append(MONTHLY_REFRESHES, month_refreshes(sales_lines(staged), stored))
+    latest = keep_first(refreshes, [_MONTH], [F.desc_nulls_last(LOAD)]).select(stored.columns)
+    run.replace(MONTHLY_TOTALS, upsert(stored, latest, _MONTH))
+
+
+def month_refreshes(new_lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each load and month: the lines added, the totals after them, and whether it had any."""
+    added = new_lines.groupBy(LOAD, year_month(F.col(SALE_DATE)).alias(_MONTH)).agg(
+        F.count("*").alias("added_lines"), total("net_amount").alias("added_net")
+    )
+    so_far = Window.partitionBy(_MONTH).orderBy(LOAD)
+    totals = {
+        f"total_{name}": F.coalesce(f"total_{name}", F.lit(0)) + F.sum(f"added_{name}").over(so_far)
+        for name in ("lines", "net")
+    }
+    return (
+        added.join(stored, _MONTH, "left")
+        .withColumns(totals)
+        .withColumn("restated", F.col("total_lines") > F.col("added_lines"))
+    )
