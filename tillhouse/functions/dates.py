@@ -24,3 +24,13 @@ def fiscal_year(day: Column) -> Column:
 def year_month(day: Column) -> Column:
     """The month as YYYY-MM, whatever the session's time zone."""
     return F.substring(day.cast("string"), 1, 7)
+
+
+def month_number(day: Column) -> Column:
+    """A number that rises by one from each month to the next."""
+    return F.year(day) * 12 + F.month(day)
+
+
+def is_weekend(day: Column) -> Column:
+    """Whether the day is a Saturday or Sunday."""
+    return F.weekday(day) >= 5

@@ -1,6 +1,7 @@
-"""Tests on raw text. Text is never trimmed or case-folded."""
+"""Tests and rewrites of text. No test trims it or ignores case."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and every other character as it was."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def first_label(cases: Mapping[str, Column]) -> Column:
     """The first label whose condition holds, as a `when` chain that `otherwise` can finish."""
     (label, condition), *others = cases.items()

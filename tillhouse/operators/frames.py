@@ -1,7 +1,7 @@
 """Small helpers for building and combining DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +21,20 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def sum_figures(frames: Iterable[DataFrame], *keys: str) -> DataFrame:
+    """Add up the other columns of several frames by key, where a column that one lacks counts 0.
+
+    This lines up reports on different tables as a full outer join would, null keys included.
+    """
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    sums = [
+        F.coalesce(F.sum(column.name), F.lit(0)).cast(column.dataType).alias(column.name)
+        for column in stacked.schema
+        if column.name not in keys
+    ]
+    return stacked.groupBy(*keys).agg(*sums)
+
+
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator of one row per entry: its name under `label`, then its columns.
 

@@ -1,7 +1,5 @@
 """Merges as pure functions of a stored table and its changes, since Parquet has no `MERGE`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +22,6 @@ def flag_known(rows: DataFrame, history: DataFrame, key: str, flag: str) -> Data
     return lookup_join(rows, known, [key]).withColumn(flag, F.col(flag).isNotNull())
 
 
-def add_totals(totals: DataFrame, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge additive measures: all columns but `keys` are summed and keep their types."""
-    measures = [
-        F.sum(column.name).cast(column.dataType).alias(column.name)
-        for column in totals.schema
-        if column.name not in keys
-    ]
-    return totals.unionByName(additions.select(totals.columns)).groupBy(*keys).agg(*measures)
-
-
 def _known_keys(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """Cut the history's key column down to the incoming keys.
 

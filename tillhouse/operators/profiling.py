@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import first_label, is_blank, matches
-from tillhouse.operators.frames import labelled_rows
+from tillhouse.operators.frames import labelled_rows, sum_figures
 
 COLUMN_NAME = "column_name"
 VALUE = "value"
@@ -45,6 +45,23 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return group_sizes(cells(rows, columns), COLUMN_NAME, VALUE)
 
 
+def column_checksums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, exact counts of rows, nulls, distinct values and characters."""
+    all_rows = F.count("*")
+    sizes = {
+        name: {
+            "row_count": all_rows,
+            "null_count": all_rows - F.count(name),
+            "total_chars": F.sum(F.length(name)),
+        }
+        for name in columns
+    }
+    values = cells(rows, columns).distinct()
+    distinct = values.groupBy(COLUMN_NAME).agg(F.count(VALUE).alias("distinct_count"))
+    figures = sum_figures([rows.select(labelled_rows(COLUMN_NAME, sizes)), distinct], COLUMN_NAME)
+    return figures.select(COLUMN_NAME, "row_count", "null_count", "distinct_count", "total_chars")
+
+
 def shape_counts(
     rows: DataFrame, columns: Sequence[str], shapes: Mapping[str, str], output: str
 ) -> DataFrame:

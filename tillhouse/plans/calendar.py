@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, fiscal_year, year_month
+from tillhouse.functions.dates import date_key, fiscal_year, is_weekend, year_month
 from tillhouse.model.dimensions import CALENDAR_END, CALENDAR_START
 
 SALE_DATE = "sale_date"
@@ -38,7 +38,7 @@ def build_calendar(
         F.dayofmonth(day).alias("day_of_month"),
         name("EEEE").alias("day_name"),
         (F.weekday(day) + 1).alias("day_of_week"),
-        (F.weekday(day) >= 5).alias("is_weekend"),
+        is_weekend(day).alias("is_weekend"),
         F.month(day).alias("month_num"),
         name("MMMM").alias("month_name"),
         F.quarter(day).alias("quarter"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.model.dimensions import UNKNOWN_KEY, Dimension
+from tillhouse.model.dimensions import UNKNOWN_ID, UNKNOWN_KEY, Dimension
 from tillhouse.model.feeds import LOAD
 from tillhouse.operators.scd import VALID_FROM, VALID_TO
 from tillhouse.operators.skew import lookup_join

@@ -11,7 +11,7 @@ from tillhouse.functions.logic import how_many
 from tillhouse.functions.text import is_blank, is_filled, matches
 from tillhouse.model.feeds import CUSTOMERS, LOAD, MASTERS, PRODUCTS, SALES, STORES, Feed
 from tillhouse.operators.constraints import foreign_key_gaps
-from tillhouse.operators.frames import labelled_rows, union_all, union_labelled
+from tillhouse.operators.frames import labelled_rows, sum_figures, union_all, union_labelled
 from tillhouse.operators.profiling import (
     COLUMN_NAME,
     VALUE,
@@ -205,16 +205,13 @@ def load_quality_scorecard(feeds: RawFeeds) -> DataFrame:
     """For each feed and load: bad cells, repeated keys and, for sales, rows with an orphan."""
     cards = {}
     for feed, rows in feeds.items():
-        # Each measure is a pass of its own over different columns; a union lines them up by load.
-        figures = _bad_cells(rows, feed)
-        figures = figures.unionByName(_repeated_keys(rows, feed), allowMissingColumns=True)
+        figures = [_bad_cells(rows, feed), _repeated_keys(rows, feed)]
         orphans = F.lit(None).cast("bigint")
         if feed is SALES:
-            figures = figures.unionByName(_fully_matched(feeds), allowMissingColumns=True)
-            orphans = F.sum("total_rows") - F.coalesce(F.sum("matched_rows"), F.lit(0))
-        names = ("total_rows", "blank_cells", "malformed_cells", "unreadable_cells", "repeated_keys")
-        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
-        cards[feed.name] = figures.groupBy(LOAD).agg(*sums, orphans.alias("orphan_rows"))
+            figures.append(_fully_matched(feeds))
+            orphans = F.col("total_rows") - F.col("matched_rows")
+        card = sum_figures(figures, LOAD).withColumn("orphan_rows", orphans)
+        cards[feed.name] = card.drop("matched_rows")
     return union_labelled("feed", cards)
 
 

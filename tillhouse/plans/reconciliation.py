@@ -12,7 +12,7 @@ from tillhouse.model.dimensions import DIMENSIONS, Dimension
 from tillhouse.model.feeds import LOAD, SALES, Feed
 from tillhouse.model.tables import DQ_FLAG
 from tillhouse.operators.constraints import foreign_key_gaps, surplus_rows
-from tillhouse.operators.frames import labelled_rows, union_labelled
+from tillhouse.operators.frames import labelled_rows, sum_figures, union_labelled
 from tillhouse.operators.profiling import COLUMN_NAME, group_sizes
 from tillhouse.operators.scd import IS_CURRENT, VALID_FROM, VALID_TO
 from tillhouse.operators.skew import lookup_join
@@ -105,19 +105,8 @@ def fact_reconciliation(staged: DataFrame, facts: DataFrame) -> DataFrame:
         total("net_amount").alias("fact_total"),
         *(F.count_if(applies).alias(name) for name, applies in (unknowns | flags).items()),
     )
-
-    def counts(*names: str) -> list[Column]:
-        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
-
-    return (
-        in_staging.unionByName(in_fact, allowMissingColumns=True)
-        .groupBy(LOAD)
-        .agg(
-            *counts("staged_rows", "fact_rows", "outside_calendar"),
-            *(total_or_zero(name).alias(name) for name in ("staging_total", "fact_total")),
-            *counts(*unknowns, *flags),
-        )
-    )
+    figures = ["staged_rows", "fact_rows", "outside_calendar", "staging_total", "fact_total"]
+    return sum_figures([in_staging, in_fact], LOAD).select(LOAD, *figures, *unknowns, *flags)
 
 
 def dimension_integrity(members: DataFrame, dimension: Dimension) -> DataFrame:

@@ -53,3 +53,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     if not system.createNewFile(location):
         raise FileExistsError(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, new_location = locate(spark, target)
+    if system.exists(new_location):
+        raise FileExistsError(target)
+    if not system.rename(locate(spark, source)[1], new_location):
+        raise OSError(f"Could not rename {source} to {target}")

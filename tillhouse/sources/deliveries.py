@@ -16,7 +16,7 @@ from tillhouse.sources.feeds import read_table
 
 _LISTING = "file_id bigint, folder string, file_name string, modified_at timestamp_ntz"
 _FILES = f"{_LISTING}, header_text string"
-_RECORDS = "file_id bigint, record_text string"
+_RECORDS = "record_id bigint, file_id bigint, record_text string"
 
 
 @dataclass(frozen=True)
@@ -66,5 +66,5 @@ def open_files(listing: DataFrame, incoming_dir: str, scratch: Scratch) -> Deliv
     headers = records.where(is_header).select("file_id", F.col("record_text").alias("header_text"))
     return Deliveries(
         listing.join(headers, "file_id", "left"),
-        records.where(~is_header).select("file_id", "record_text"),
+        records.where(~is_header).select(F.col("record_no").alias("record_id"), "file_id", "record_text"),
     )

@@ -27,6 +27,12 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
     return {feed: read_feed(spark, data_dir, feed) for feed in feeds}
 
 
+def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """One feed's raw rows as a stream of its files."""
+    # A stream takes a plain path only for a folder; a glob also matches a single file.
+    return spark.readStream.schema(feed.raw_schema).parquet(f"{data_dir}/{{{feed.name}}}.parquet")
+
+
 def read_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of load attempts, one row each, that is kept beside the feeds."""
     columns = {**BATCH_EVENTS.columns, **dict.fromkeys(BATCH_COUNTERS, "int")}
