@@ -1,4 +1,4 @@
-"""Folds over any number of columns."""
+"""Ways to combine columns that are not tied to a type."""
 
 import operator
 from collections.abc import Iterable
@@ -21,3 +21,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def how_many(conditions: Iterable[Column]) -> Column:
     """The number of conditions that are true in a row."""
     return reduce(operator.add, (F.when(each, 1).otherwise(0) for each in conditions), F.lit(0))
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value, for a `select` whose later filters must not each compute it again.
+
+    Spark copies an expression into every filter that it pushes past the expression's projection.
+    It cannot push one past a generator, and a generator of a single element costs next to nothing.
+    """
+    return F.explode(F.array(value))

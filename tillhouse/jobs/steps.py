@@ -36,10 +36,10 @@ from tillhouse.sources.warehouse import Run, Tables
 def update_warehouse(run: Run, feeds: RawFeeds, latest_applied: date | None = None) -> None:
     """Stage all four feeds, merge the dimensions, and only then append the facts."""
     masters = (
-        partial(stage_feed, run, each.feed, feeds[each.feed], partial(merge_dimension, run, each))
+        partial(stage_master, run, each.feed, feeds[each.feed], partial(merge_dimension, run, each))
         for each in DIMENSIONS
     )
-    sales = partial(stage_feed, run, SALES, feeds[SALES])
+    sales = partial(stage_sales, run, feeds[SALES])
     together(run.spark, sales, *masters, partial(ensure_calendar, run))
     append_facts(run, latest_applied)
 
@@ -61,23 +61,38 @@ def land_raw(run: Run, feeds: RawFeeds) -> None:
     together(run.spark, *(partial(run.append, RAW[feed], rows) for feed, rows in feeds.items()))
 
 
-def stage_feed(
+def stage_feed(run: Run, feed: Feed, raw: DataFrame) -> None:
+    """Stage a feed's kept rows and quarantine its bad ones. No row can make this fail."""
+    if feed is SALES:
+        stage_sales(run, raw)
+    else:
+        stage_master(run, feed, raw)
+
+
+def stage_sales(run: Run, raw: DataFrame) -> None:
+    """Append the sales whose ids are new, in one shuffle and one write, and quarantine bad ones."""
+    table = STAGING[SALES]
+    screened = staging.screen(raw, SALES, run.scratch, run.read(table) if run.parts(table) else None)
+    rows = staging.typed_or_set_aside(screened, SALES, "set_aside")
+    with run.append_except(table, rows, "set_aside") as not_kept:
+        together(
+            run.spark,
+            partial(quarantine, run, SALES, not_kept),
+            lambda: run.report("sales_rows_appended", _rows_per_load(run.appended(table))),
+        )
+
+
+def stage_master(
     run: Run, feed: Feed, raw: DataFrame, *consumers: Callable[[DataFrame], object]
 ) -> None:
-    """Stage a feed's kept rows and quarantine its bad ones; no row can make this fail.
-
-    The rows are screened once. Each consumer is handed the kept rows while they are being staged.
-    """
-    earlier = run.read(STAGING[SALES]) if feed is SALES and run.parts(STAGING[SALES]) else None
-    screened = run.scratch.save(staging.screen(raw, feed, run.scratch, earlier))
+    """Upsert a master's kept rows and quarantine the rest. Each consumer gets the kept rows too."""
+    screened = run.scratch.save(staging.screen(raw, feed, run.scratch))
     kept = staging.staged_rows(screened, feed)
-    counter = "sales_rows_appended" if feed is SALES else f"{feed.entity}_rows_upserted"
     together(
         run.spark,
-        partial(_store_staged, run, feed, kept),
         *(partial(consumer, kept) for consumer in consumers),
+        partial(_upsert_staged, run, feed, kept),
         partial(quarantine, run, feed, screened),
-        lambda: run.report(counter, _rows_per_load(kept)),
     )
 
 
@@ -144,13 +159,12 @@ def stored_members(tables: Tables) -> Members:
     return {dimension: tables.read(DIM[dimension]) for dimension in DIMENSIONS}
 
 
-def _store_staged(run: Run, feed: Feed, kept: DataFrame) -> None:
-    table = STAGING[feed]
-    if feed is SALES:
-        run.append(table, kept)
-    elif not kept.isEmpty():
+def _upsert_staged(run: Run, feed: Feed, kept: DataFrame) -> None:
+    counts = _rows_per_load(kept)
+    if counts:
         latest = staging.latest_rows(kept, feed).withColumnRenamed(LOAD, LAST_LOAD)
-        run.replace(table, upsert(run.read(table), latest, feed.key))
+        run.replace(STAGING[feed], upsert(run.read(STAGING[feed]), latest, feed.key))
+    run.report(f"{feed.entity}_rows_upserted", counts)
 
 
 def _rows_per_load(rows: DataFrame) -> Mapping[Load, int]:

@@ -19,6 +19,8 @@ from tillhouse.runtime.scratch import Scratch
 PRIOR_PURCHASES = 30
 # The most shelf places that are listed in one array, however much a customer has bought.
 PLACES_PER_STRETCH = 4096
+# Over how many tasks the products with equally many buyers are spread to be given their places.
+TIE_BUCKETS = 64
 
 _ALL_PRODUCTS = "*"
 
@@ -51,7 +53,7 @@ def _stock_shelves(shelved: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each product on each shelf a `place`; a shelf's places are adjacent, most buyers first."""
     popularity = shelved.groupBy("shelf", "product_code").agg(F.count("*").alias("buyers"))
     ranked = scratch.save(popularity).withColumn("rank", F.struct("shelf", -F.col("buyers")))
-    return number_rows(ranked, "place", "rank", ["product_code"]).drop("rank")
+    return number_rows(ranked, "place", "rank", ["product_code"], TIE_BUCKETS).drop("rank")
 
 
 def _places_to_visit(shelved: DataFrame, places: DataFrame, count: int) -> DataFrame:

@@ -48,7 +48,7 @@ def mark_first(
     winners = keep_first(by_part.where(F.col(IS_FIRST) & skew.is_hot()), keys, [*order, SALT])
     winners = skew.spread(winners.select(*keys, verdict.alias("_winner")))
     # Compared as structs, null keys match each other as they do in a window.
-    winners = winners.select(F.struct(*part_keys).alias("_part"), "_winner")
+    winners = scratch.save(winners.select(F.struct(*part_keys).alias("_part"), "_winner"))
     winner = F.coalesce("_winner", verdict)
     return (
         by_part.join(winners, F.struct(*part_keys) == F.col("_part"), "left")

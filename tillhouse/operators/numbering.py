@@ -8,32 +8,26 @@ from pyspark.sql import functions as F
 BUCKETS = 4096
 
 
-def number_rows(rows: DataFrame, column: str, by: str, identity: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, column: str, by: str, identity: Sequence[str], buckets: int = BUCKETS
+) -> DataFrame:
     """Add `column`, which numbers the rows from 1 and rises with `by`, nulls first.
 
     Rows that tie on `by` must differ in `identity`. They are spread over hash buckets, numbered
-    within each, and shifted by the sizes of the buckets before; only one total per value of `by`
-    is summed in a single task. The numbers depend on the values alone, never on partitioning.
-    `rows` is read more than once, so it should be a stored table.
+    within each, and shifted by the sizes of the buckets before. Only those sizes meet in one task.
+    The numbers depend on the values alone, never on partitioning. `rows` is read twice, so it
+    should be a stored table.
     """
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(BUCKETS)))
+    bucket = F.pmod(F.xxhash64(*identity), F.lit(buckets)).alias("bucket")
+    rows = rows.withColumn("_slot", F.struct(by, bucket))
     size = F.col("count")
-    sizes = rows.groupBy(F.col(by).alias("_by"), F.col("_bucket").alias("_of")).count()
-    group_starts = (
-        sizes.groupBy(F.col("_by").alias("_group"))
-        .agg(F.sum(size).alias("count"))
-        .select("_group", (F.sum(size).over(Window.orderBy("_group")) - size).alias("_start"))
-    )
-    within_group = F.sum(size).over(Window.partitionBy("_by").orderBy("_of")) - size
-    offsets = sizes.join(group_starts, F.col("_by").eqNullSafe(F.col("_group"))).select(
-        "_by", "_of", (F.col("_start") + within_group).alias("_offset")
-    )
-    within_bucket = F.row_number().over(Window.partitionBy(by, "_bucket").orderBy(*identity))
+    offset = F.sum(size).over(Window.orderBy("_slot")) - size
+    offsets = rows.groupBy("_slot").count().select("_slot", offset.alias("_offset"))
     return (
-        rows.withColumn(column, within_bucket)
-        .join(offsets, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_bucket") == F.col("_of")))
+        rows.withColumn(column, F.row_number().over(Window.partitionBy("_slot").orderBy(*identity)))
+        .join(offsets, "_slot")
         .withColumn(column, F.col("_offset") + F.col(column))
-        .drop("_bucket", "_by", "_of", "_offset")
+        .drop("_slot", "_offset")
     )
 
 

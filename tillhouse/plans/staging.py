@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import evaluated_once
 from tillhouse.functions.text import first_label, is_blank, is_filled
 from tillhouse.model.feeds import CUSTOMERS, DELIVERED, LOAD, RETURN_STATUSES, SALES, Feed
 from tillhouse.model.tables import DQ_FLAG, STAGED_NAMES, Table
@@ -112,6 +113,12 @@ def staged_rows(screened: DataFrame, feed: Feed) -> DataFrame:
     return typed_rows(screened.where(F.col(OUTCOME) == STAGED), feed)
 
 
+def typed_or_set_aside(screened: DataFrame, feed: Feed, aside: str) -> DataFrame:
+    """All screened rows, typed. Those not kept also hold their screened row in the column `aside`."""
+    as_screened = F.when(F.col(OUTCOME) != STAGED, F.struct("*"))
+    return screened.select(*_staged_values(feed), as_screened.alias(aside))
+
+
 def rejected_rows(screened: DataFrame, layout: Table) -> DataFrame:
     """The screened rows that are rejected, named as a reject table names them.
 
@@ -151,7 +158,8 @@ def _key_of_any_row(feed: Feed) -> Column:
 
 @cache
 def _staged_values(feed: Feed) -> tuple[Column, ...]:
-    values = [staged_value(feed, name).alias(STAGED_NAMES.get(name, name)) for name in feed.columns]
+    values = {STAGED_NAMES.get(name, name): staged_value(feed, name) for name in feed.columns}
     if feed is SALES:
-        values.append(return_reason_flag().alias(DQ_FLAG))
-    return (*values, F.col(LOAD))
+        values["transaction_ts"] = evaluated_once(values["transaction_ts"])
+        values[DQ_FLAG] = return_reason_flag()
+    return (*(value.alias(name) for name, value in values.items()), F.col(LOAD))

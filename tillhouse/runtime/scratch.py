@@ -24,14 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new private folder inside the shared one.
+    """A new private folder inside the shared one, or inside another `parent` that executors share.
 
     It is removed at the end of a `with` block, or else when the application stops. A result that
     reads from it lazily must therefore be built outside such a block.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._root = f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+        self._root = f"{parent or shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
         self._system, self._location = locate(spark, self._root)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

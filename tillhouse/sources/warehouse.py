@@ -17,10 +17,11 @@ from datetime import UTC, datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import Load, load_order
 from tillhouse.model.tables import Table
-from tillhouse.runtime.files import create_marker, list_names
+from tillhouse.runtime.files import create_marker, list_names, rename
 from tillhouse.runtime.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -122,6 +123,20 @@ class Run(Tables):
         """Add rows to a table, and return them as stored."""
         return self._write(table, rows, APPEND, "append")
 
+    @contextmanager
+    def append_except(self, table: Table, rows: DataFrame, aside: str) -> Iterator[DataFrame]:
+        """Append the rows whose struct `aside` is null, and lend the block the other rows' structs.
+
+        One write serves both, so `rows` is neither computed twice nor cached. They must have the
+        column types of the table, which is not partitioned and gets no other append in this run.
+        """
+        with Scratch(self.spark, parent=f"{self.root}/{table.name}") as work:
+            path = work.path("split")
+            rows.withColumn("kept", F.col(aside).isNull()).write.partitionBy("kept").parquet(path)
+            if "kept=true" in list_names(self.spark, path):
+                rename(self.spark, f"{path}/kept=true", self._path(table, Part(self.run_id, APPEND)))
+            yield self.spark.read.schema(rows.select(aside).schema).parquet(path).select(f"{aside}.*")
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, at most once in a run, and return them as stored."""
         return self._write(table, rows, SNAPSHOT, "errorifexists")

@@ -40,7 +40,7 @@ def stage_sales(
 
     def apply(rows: DataFrame, label: str) -> None:
         with warehouse.run(label) as run:
-            steps.stage_feed(run, SALES, rows)
+            steps.stage_sales(run, rows)
 
     return into_warehouse(sales, warehouse, "sales", apply, trigger)
 
@@ -69,7 +69,7 @@ def watch_prices(
     def apply(rows: DataFrame, label: str) -> None:
         with warehouse.run(label) as run:
             before = run.read(STAGING[PRODUCTS])
-            steps.stage_feed(
+            steps.stage_master(
                 run, PRODUCTS, rows, lambda kept: run.append(PRICE_CHANGES, price_changes(kept, before))
             )
 
