@@ -28,6 +28,17 @@ def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
     return F.when(line.contains(_QUOTE), is_open).otherwise(starts_inside)
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line less a final carriage return. It is cut as bytes, so bad UTF-8 stays recognisable."""
+    cut = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), cut).otherwise(line)
+
+
+def without_byte_order_mark(header: Column) -> Column:
+    """A header less a leading byte order mark."""
+    return F.when(header.startswith("\N{BOM}"), F.substr(header, F.lit(2))).otherwise(header)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a well-formed record, with their quoting removed."""
 

@@ -67,8 +67,9 @@ def apply_batches(
     warehouse: Warehouse, feeds: RawFeeds, loads: Sequence[Load], label: str = ""
 ) -> None:
     """Apply these loads of the feeds in one run. A load seen before counts as a new delivery."""
-    with batch_run(warehouse, feeds, loads, label=label):
-        log.info("Publishing %d batches", len(loads))
+    if loads:
+        with batch_run(warehouse, feeds, loads, label=label):
+            log.info("Publishing %d batches", len(loads))
 
 
 @contextmanager

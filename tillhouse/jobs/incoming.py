@@ -49,7 +49,7 @@ def process_incoming(spark: SparkSession, incoming_dir: str, warehouse_dir: str)
 
 
 def land_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> None:
-    """Only land the pending files that are sound in the raw tables, for a later `catch_up`."""
+    """Land the sound pending files and stop there, for a warehouse that is only a raw archive."""
     pending = pending_files(deliveries.files, warehouse.read(FILE_LEDGER))
     with warehouse.run() as run:
         verdicts = run.scratch.save(judge_files(replace(deliveries, files=pending)))

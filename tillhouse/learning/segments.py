@@ -42,7 +42,7 @@ def segment_customers(measures: DataFrame, scratch: Scratch, segments: int = 5)
     logs = measures.withColumn("logs", array_to_vector(F.array(*map(F.log1p, MEASURES))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(logs).transform(logs)
-    starts = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in SEEDS)
+    starts = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row") for seed in SEEDS)
     models = together(measures.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
 

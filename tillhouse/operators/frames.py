@@ -47,11 +47,18 @@ def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Colum
     return F.inline(F.array(*structs))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few bookkeeping rows as one partition; absent values are null.
 
     Going through Arrow puts the rows into the plan itself, so no Python worker is started.
     """
+    if not rows:
+        return no_rows(spark, schema)
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(fields))
     return spark.createDataFrame(table, fields).coalesce(1)

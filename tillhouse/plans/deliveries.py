@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import field_value, is_well_formed, split_fields
+from tillhouse.functions.csv_text import (
+    field_value,
+    is_well_formed,
+    split_fields,
+    without_byte_order_mark,
+)
 from tillhouse.functions.forms import ISO
 from tillhouse.functions.text import first_label, is_filled
 from tillhouse.model.feeds import FEEDS, LOAD, Feed
@@ -123,7 +128,7 @@ def _expected_columns() -> Column:
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the header's names, none if it cannot be read, and how they differ from the feed's."""
-    text = F.regexp_replace("header_text", "\\A\ufeff", "")
+    text = without_byte_order_mark(F.col("header_text"))
     names = F.when(is_filled(text) & is_well_formed(text), split_fields(text)).otherwise(F.array())
     header, expected = F.col("header"), F.col("expected")
     repeats = F.filter(header, lambda name, at: F.array_position(header, name) <= at)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import ends_inside_quotes
+from tillhouse.functions.csv_text import ends_inside_quotes, without_carriage_return
 from tillhouse.operators.frames import union_all
 from tillhouse.runtime.scratch import Scratch
 
@@ -38,7 +38,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) ->
     numbered = _number_records(scratch.save(_trace_splits(lines)))
     is_whole = ~F.col("starts_open") & ~F.col("ends_open")
     records = numbered.where(is_whole).select(*_RECORD, text).union(_join_lines(numbered.where(~is_whole)))
-    return records.select(*_RECORD, F.regexp_replace(text, r"\r\z", "").alias("record_text"))
+    return records.select(*_RECORD, without_carriage_return(text).alias("record_text"))
 
 
 def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:

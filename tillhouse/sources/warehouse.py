@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import Load, load_order
 from tillhouse.model.tables import Table
+from tillhouse.operators.frames import no_rows
 from tillhouse.runtime.files import create_marker, list_names, rename
 from tillhouse.runtime.scratch import Scratch
 
@@ -102,8 +103,7 @@ class Tables:
 
     def _read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}")
         rows = reader.parquet(*(self._path(table, part) for part in parts))
         return rows.selectExpr(*table.columns)
