@@ -2,7 +2,9 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from pkgutil import iter_modules
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,22 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.support.expected import assert_matches_sql, connect
 from tests.support.rows import plan_of, tuples
+from tillhouse import queries
 from tillhouse.model.dimensions import DIMENSIONS, UNKNOWN_ID
 from tillhouse.model.feeds import FEEDS
-from tillhouse.queries import (
-    analysis,
-    batches,
-    dimensions,
-    facts,
-    marts,
-    profiling,
-    publishing,
-    sql,
-    staging,
-    streams,
-)
+from tillhouse.queries import marts, sql
 
-MODULES = (analysis, batches, dimensions, facts, marts, profiling, publishing, staging, streams)
+MODULES = [import_module(f"{queries.__name__}.{each.name}") for each in iter_modules(queries.__path__)]
 ENTRY_POINTS = {
     name: function
     for module in MODULES

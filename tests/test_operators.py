@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.support.rows import bag, frame, tuples
+from tests.support.rows import bag, frame, plan_of, tuples
 from tillhouse.operators import scd
 from tillhouse.operators.constraints import foreign_key_gaps, surplus_rows
 from tillhouse.operators.frames import sum_figures
 from tillhouse.operators.gate import Gate
-from tillhouse.operators.merge import flag_known, unseen, upsert
+from tillhouse.operators.merge import known_keys, upsert
 from tillhouse.operators.numbering import assign_keys, number_rows
 
 MAY_1, MAY_5, MAY_9 = (date(2024, 5, day) for day in (1, 5, 9))
@@ -30,10 +30,14 @@ def test_upsert_overwrites_with_nulls_and_deletes_nothing(spark):
     assert sorted(tuples(upsert(target, changes, "id"))) == [(1, None), (2, "stays"), (3, "new")]
 
 
-def test_known_keys_are_flagged_or_left_out(spark):
-    history, rows = frame(spark, "id int", [(1,), (2,)]), frame(spark, "id int", [(2,), (3,), (None,)])
-    assert set(tuples(unseen(rows, history, "id"))) == {(3,), (None,)}
-    assert dict(tuples(flag_known(rows, history, "id", "known"))) == {2: True, 3: False, None: False}
+def test_known_keys_are_looked_for_only_within_the_incoming_range(spark, scratch):
+    history = scratch.save(frame(spark, "id int, other int", [(1, 0), (2, 0), (4, 0), (9, 0)]))
+    incoming = frame(spark, "id int", [(2,), (2,), (5,), (None,)])
+    known = known_keys(incoming, history, "id")
+    assert tuples(known) == [(2,)]
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,5)]" in plan_of(known)
+    assert "ReadSchema: struct<id:int>" in plan_of(known)
+    assert known_keys(incoming.limit(0), history, "id").isEmpty()
 
 
 def test_figures_line_up_by_key_with_zeros_for_gaps(spark):

@@ -60,8 +60,9 @@ def verify_calendar(tables: Tables, sales_per_day: DataFrame, as_of: date) -> No
     )
     today = calendar.calendar_day(days, as_of).first()
     _require(today is not None, f"The calendar does not reach {as_of}")
-    uncovered = calendar.sales_without_day(sales_per_day, days).first().sales_without_day
-    log.info("Calendar row of the run date: %s. Sales without a day: %d", today.asDict(), uncovered)
+    uncovered = calendar.uncovered_days(sales_per_day, days).agg(F.sum("staged_sales")).first()[0]
+    log.info("Calendar row of the run date: %s", today.asDict())
+    log.info("Staged sales without a calendar day: %d", uncovered or 0)
 
 
 def verify_facts(sales: DataFrame, facts: DataFrame) -> None:

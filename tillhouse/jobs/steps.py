@@ -23,7 +23,7 @@ from tillhouse.model.tables import (
     REJECTS,
     STAGING,
 )
-from tillhouse.operators.merge import unseen, upsert
+from tillhouse.operators.merge import upsert
 from tillhouse.plans import dimensions, staging
 from tillhouse.plans.calendar import build_calendar, covered_sales
 from tillhouse.plans.facts import Members, resolve_keys
@@ -72,7 +72,7 @@ def stage_feed(run: Run, feed: Feed, raw: DataFrame) -> None:
 def stage_sales(run: Run, raw: DataFrame) -> None:
     """Append the sales whose ids are new, in one shuffle and one write, and quarantine bad ones."""
     table = STAGING[SALES]
-    screened = staging.screen(raw, SALES, run.scratch, run.read(table) if run.parts(table) else None)
+    screened = staging.screen(raw, SALES, run.scratch, _resent_ids(run, raw))
     rows = staging.typed_or_set_aside(screened, SALES, "set_aside")
     with run.append_except(table, rows, "set_aside") as not_kept:
         together(
@@ -111,10 +111,8 @@ def quarantine(run: Run, feed: Feed, screened: DataFrame) -> None:
 
 def append_new_sales(run: Run, raw: DataFrame) -> None:
     """Stage the kept sales whose ids are new, without keeping the rejects."""
-    kept = staging.kept_rows(raw, SALES)
-    if run.parts(STAGING[SALES]):
-        kept = unseen(kept, run.read(STAGING[SALES]), SALES.key)
-    run.append(STAGING[SALES], kept)
+    kept, resent = staging.kept_rows(raw, SALES), _resent_ids(run, raw)
+    run.append(STAGING[SALES], kept if resent is None else kept.join(resent, SALES.key, "left_anti"))
 
 
 def merge_dimension(run: Run, dimension: Dimension, kept: DataFrame) -> None:
@@ -159,6 +157,13 @@ def stored_members(tables: Tables) -> Members:
     return {dimension: tables.read(DIM[dimension]) for dimension in DIMENSIONS}
 
 
+def _resent_ids(run: Run, raw_sales: DataFrame) -> DataFrame | None:
+    """The staged ids that come again, stored so that Spark knows whether it can broadcast them."""
+    if not run.parts(STAGING[SALES]):
+        return None
+    return run.scratch.save(staging.resent_ids(raw_sales, run.read(STAGING[SALES])))
+
+
 def _upsert_staged(run: Run, feed: Feed, kept: DataFrame) -> None:
     counts = _rows_per_load(kept)
     if counts:

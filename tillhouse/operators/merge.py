@@ -3,28 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lookup_join
-
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Insert or overwrite whole rows by key, nulls included. Both sides hold a key at most once."""
     return target.join(changes.select(key), key, "left_anti").unionByName(changes)
 
 
-def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in `history`. Both sides hold a key at most once."""
-    return rows.join(_known_keys(rows, history, key), key, "left_anti")
-
-
-def flag_known(rows: DataFrame, history: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add `flag`: whether the row's key, which may be hot, is among the unique ones of `history`."""
-    known = _known_keys(rows, history, key).withColumn(flag, F.lit(True))
-    return lookup_join(rows, known, [key]).withColumn(flag, F.col(flag).isNotNull())
-
-
-def _known_keys(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Cut the history's key column down to the incoming keys.
+def known_keys(incoming: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The keys of `history` that occur in `incoming` too.
 
-    A history of any length is then not shuffled, as long as Spark can broadcast those keys.
+    Only the history's key column is read, and only within the range of the incoming keys. That
+    bound reaches the scan, so where keys rise over time, Parquet statistics skip the older files.
     """
-    return history.select(key).join(rows.select(key).distinct(), key, "left_semi")
+    keys = incoming.select(key)
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    in_range = history.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(keys.distinct(), key, "left_semi")

@@ -99,7 +99,6 @@ def sales_per_day(sales: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("staged_sales"))
 
 
-def sales_without_day(per_day: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row: the number of sales, counted by `sales_per_day`, that the calendar does not cover."""
-    uncovered = per_day.join(calendar, "full_date", "left_anti")
-    return uncovered.agg(F.coalesce(F.sum("staged_sales"), F.lit(0)).alias("sales_without_day"))
+def uncovered_days(per_day: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows of `sales_per_day` whose day the calendar lacks."""
+    return per_day.join(F.broadcast(calendar.select("full_date")), "full_date", "left_anti")

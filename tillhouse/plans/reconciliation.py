@@ -13,6 +13,7 @@ from tillhouse.model.feeds import LOAD, SALES, Feed
 from tillhouse.model.tables import DQ_FLAG
 from tillhouse.operators.constraints import foreign_key_gaps, surplus_rows
 from tillhouse.operators.frames import labelled_rows, sum_figures, union_labelled
+from tillhouse.operators.gate import REJECT_REASON
 from tillhouse.operators.profiling import COLUMN_NAME, group_sizes
 from tillhouse.operators.scd import IS_CURRENT, VALID_FROM, VALID_TO
 from tillhouse.operators.skew import lookup_join
@@ -24,35 +25,53 @@ from tillhouse.plans.validation import feed_gate, is_initial
 from tillhouse.sources.feeds import RawFeeds
 
 
-def row_conservation(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Each load's raw rows, split into staged, invalid, duplicate and already loaded ones.
+def outcome_counts(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rows `n` that staging would give each `outcome` in each load; some counts may be 0.
 
     Which copy of a key wins does not matter to the counts, so only keys are shuffled.
     """
-    key, copies = F.col("key"), F.col("n")
-    valid_key = F.when(feed_gate(feed).passes, staging.staged_value(feed, feed.key))
-    per_key = group_sizes(raw, valid_key.alias("key"), LOAD)
-    is_new = F.lit(True)
-    if feed is SALES:
-        is_new = F.row_number().over(Window.partitionBy(key).orderBy(LOAD)) == 1
-    fates = per_key.withColumn("staged", key.isNotNull() & is_new)
-    staged = F.col("staged")
-    counts = fates.groupBy(LOAD).agg(
-        F.sum(copies).alias("raw_rows"),
-        F.count_if(staged).alias("staged_rows"),
-        _sum_if(key.isNull(), copies).alias("invalid_rows"),
-        _sum_if(staged, copies - 1).alias("duplicate_rows"),
-        _sum_if(key.isNotNull() & ~staged, copies).alias("already_loaded_rows"),
+    reason, copies, is_new = F.col(REJECT_REASON), F.col("count"), F.col("is_new")
+    key = F.when(reason.isNull(), staging.staged_value(feed, feed.key)).alias("key")
+    per_key = feed_gate(feed).tag(raw).groupBy(key, LOAD, reason).count()
+    first_load = F.row_number().over(Window.partitionBy("key").orderBy(LOAD)) == 1
+    per_key = per_key.withColumn("is_new", reason.isNull() & (first_load if feed is SALES else True))
+
+    winners = is_new.cast("bigint")
+    loser = F.when(is_new, staging.duplicate_reason(feed)).otherwise(staging.ALREADY_LOADED)
+    shares = F.stack(F.lit(2), F.lit(staging.STAGED), winners, F.coalesce(reason, loser), copies - winners)
+    outcomes = per_key.select(LOAD, shares.alias(staging.OUTCOME, "n"))
+    return outcomes.groupBy(LOAD, staging.OUTCOME).agg(F.sum("n").alias("n"))
+
+
+def reject_counts(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rejected rows `n` of each load and reason."""
+    rejected = outcome_counts(raw, feed).where(staging.is_rejected() & (F.col("n") > 0))
+    return rejected.withColumnRenamed(staging.OUTCOME, REJECT_REASON)
+
+
+def row_conservation(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Each load's raw rows, split into staged, invalid, duplicate and already loaded ones."""
+    outcome, rows = F.col(staging.OUTCOME), F.col("n")
+    is_duplicate = outcome.isin(*staging.DUPLICATE_REASONS)
+    return (
+        outcome_counts(raw, feed)
+        .groupBy(LOAD)
+        .agg(
+            F.sum(rows).alias("raw_rows"),
+            _sum_if(outcome == staging.STAGED, rows).alias("staged_rows"),
+            _sum_if(staging.is_rejected() & ~is_duplicate, rows).alias("invalid_rows"),
+            _sum_if(is_duplicate, rows).alias("duplicate_rows"),
+            _sum_if(outcome == staging.ALREADY_LOADED, rows).alias("already_loaded_rows"),
+            percent(_sum_if(staging.is_rejected(), rows), F.sum(rows)).alias("reject_pct"),
+        )
     )
-    rejected = F.col("invalid_rows") + F.col("duplicate_rows")
-    return counts.withColumn("reject_pct", percent(rejected, F.col("raw_rows")))
 
 
 def staging_outcomes(staged: DataFrame, rejects: DataFrame) -> DataFrame:
     """Stored rows by `outcome`, which is `staged` or a reject reason, and the flagged sales."""
     flag = F.col(DQ_FLAG) if DQ_FLAG in staged.columns else F.lit(staging.CONSISTENT)
     outcomes = staged.select(F.lit(staging.STAGED), flag).union(
-        rejects.select("reject_reason", F.lit(staging.CONSISTENT))
+        rejects.select(REJECT_REASON, F.lit(staging.CONSISTENT))
     )
     return (
         outcomes.toDF(staging.OUTCOME, DQ_FLAG)

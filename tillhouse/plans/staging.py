@@ -16,7 +16,8 @@ from tillhouse.model.feeds import CUSTOMERS, DELIVERED, LOAD, RETURN_STATUSES, S
 from tillhouse.model.tables import DQ_FLAG, STAGED_NAMES, Table
 from tillhouse.operators.dedup import FIRST_VALUE, IS_FIRST, keep_first, mark_first
 from tillhouse.operators.gate import REJECT_REASON
-from tillhouse.operators.merge import flag_known
+from tillhouse.operators.merge import known_keys
+from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.validation import feed_gate, is_initial
 from tillhouse.runtime.scratch import Scratch
 
@@ -24,7 +25,7 @@ OUTCOME = "outcome"
 STAGED = "staged"
 ALREADY_LOADED = "already_loaded"
 
-# Reject reasons for a valid row that loses to another row of its own load.
+# The reject reasons for repeated keys.
 DUPLICATE_KEY = "duplicate_key_in_batch"
 DUPLICATE_CUSTOMER = "duplicate_customer_id"
 DUPLICATE_CUSTOMER_IN_BATCH = "duplicate_customer_id_in_batch"
@@ -61,6 +62,19 @@ def staged_value(feed: Feed, name: str) -> Column:
     return text
 
 
+def typed_key(feed: Feed) -> Column:
+    """The key of any raw row, valid or not, as it is compared; null if it does not read."""
+    typed = feed.typed_column(feed.key)
+    return typed.form.read(F.col(feed.key), typed.data_type) if typed else F.col(feed.key)
+
+
+def duplicate_reason(feed: Feed) -> Column:
+    """The reject reason of a valid row that loses to another row of its own load."""
+    if feed is CUSTOMERS:
+        return F.when(is_initial(), DUPLICATE_CUSTOMER).otherwise(DUPLICATE_CUSTOMER_IN_BATCH)
+    return F.lit(DUPLICATE_KEY)
+
+
 def typed_rows(valid: DataFrame, feed: Feed) -> DataFrame:
     """Valid raw rows with the feed's staging columns, typed and cleansed, and their load."""
     return valid.select(*_staged_values(feed))
@@ -82,24 +96,29 @@ def latest_rows(kept: DataFrame, feed: Feed) -> DataFrame:
     return keep_first(kept, [feed.key], [F.desc_nulls_last(LOAD)])
 
 
-def screen(
-    raw: DataFrame, feed: Feed, scratch: Scratch, staged_before: DataFrame | None = None
-) -> DataFrame:
+def resent_ids(raw_sales: DataFrame, staged: DataFrame) -> DataFrame:
+    """The ids of staged sales that some raw row brings again."""
+    return known_keys(raw_sales.select(typed_key(SALES).alias(SALES.key)), staged, SALES.key)
+
+
+def screen(raw: DataFrame, feed: Feed, scratch: Scratch, known: DataFrame | None = None) -> DataFrame:
     """Every raw row with its `outcome`: `staged`, `already_loaded` or a reject reason.
 
-    A valid sale is already loaded if an earlier load in `raw` brought its id, or if the id is in
-    `staged_before`. The first write wins, so such a row is neither staged nor rejected.
+    A valid sale is already loaded if an earlier load in `raw` brought its id, or if the id is
+    among the `known` ones. The first write wins, so such a row is neither staged nor rejected.
     """
-    rows = feed_gate(feed).tag(raw).withColumn(_KEY, _key_of_any_row(feed))
+    rows = feed_gate(feed).tag(raw).withColumn(_KEY, typed_key(feed))
+    valid_first = [F.col(REJECT_REASON).isNotNull(), *_precedence(feed)]
+    marked = mark_first(rows, _unique_by(feed), valid_first, LOAD, scratch)
+
     seen_earlier = ~F.col(LOAD).eqNullSafe(F.col(FIRST_VALUE))
-    if staged_before is not None:
-        rows = flag_known(rows, staged_before.withColumnRenamed(feed.key, _KEY), _KEY, "_known")
+    if known is not None:
+        known = known.toDF(_KEY).withColumn("_known", F.lit(True))
+        marked = lookup_join(marked, known, [_KEY], skew_like=rows)
         seen_earlier |= F.col("_known")
 
-    valid_first = [F.col(REJECT_REASON).isNotNull(), *_precedence(feed)]
-    marked = mark_first(rows, _unique_by(feed), valid_first, LOAD, scratch)
     fate = first_label({ALREADY_LOADED: seen_earlier, STAGED: F.col(IS_FIRST)})
-    outcome = F.coalesce(REJECT_REASON, fate.otherwise(_duplicate_reason(feed)))
+    outcome = F.coalesce(REJECT_REASON, fate.otherwise(duplicate_reason(feed)))
     return marked.withColumn(OUTCOME, outcome).selectExpr(*feed.columns, LOAD, OUTCOME)
 
 
@@ -145,17 +164,6 @@ def _precedence(feed: Feed) -> tuple[Column, ...]:
     return (*order, *map(F.asc_nulls_last, feed.columns))
 
 
-def _duplicate_reason(feed: Feed) -> Column:
-    if feed is CUSTOMERS:
-        return F.when(is_initial(), DUPLICATE_CUSTOMER).otherwise(DUPLICATE_CUSTOMER_IN_BATCH)
-    return F.lit(DUPLICATE_KEY)
-
-
-def _key_of_any_row(feed: Feed) -> Column:
-    typed = feed.typed_column(feed.key)
-    return typed.form.read(F.col(feed.key), typed.data_type) if typed else F.col(feed.key)
-
-
 @cache
 def _staged_values(feed: Feed) -> tuple[Column, ...]:
     values = {STAGED_NAMES.get(name, name): staged_value(feed, name) for name in feed.columns}

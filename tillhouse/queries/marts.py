@@ -22,6 +22,11 @@ def monthly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_sales_summary(facts, build_calendar(spark))
 
 
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the revenue and lines of each month."""
+    return marts.revenue_by_month(FeedHistory(spark, data_dir).facts({}), build_calendar(spark))
+
+
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units, revenue and average line value of each store, best first."""
     return marts.store_performance(*_star(spark, data_dir, STORE))

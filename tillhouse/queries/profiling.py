@@ -18,6 +18,11 @@ def raw_profile_report(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
     return store_profile(read_feeds(spark, data_dir), Scratch(spark).path("profile"), as_of)
 
 
+def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each feed has landed."""
+    return profiling.row_counts(read_feeds(spark, data_dir))
+
+
 def blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each feed column are null or empty."""
     return profiling.blank_profile(read_feeds(spark, data_dir))
