@@ -24,6 +24,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            # On tiny tables, compiling a plan takes longer than running it. See `compiled`.
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -54,6 +57,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def compiled(spark) -> Iterator[None]:
+    """Run with generated code, as Spark does by default."""
+    defaults = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+    with settings(spark, defaults):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, and hot keys salted."""

@@ -38,6 +38,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _bag(rows: list[tuple]) -> Counter:
-    return Counter(
-        tuple(f"{value:.10g}" if isinstance(value, float) else value for value in row) for row in rows
-    )
+    def comparable(value):
+        return f"{value:.10g}" if isinstance(value, float) else value
+
+    return Counter(tuple(map(comparable, row)) for row in rows)

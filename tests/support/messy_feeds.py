@@ -1,4 +1,4 @@
-"""Small tables that are far dirtier than real ones: few keys, many repeats, every kind of bad value.
+"""Small tables far dirtier than real ones: few keys, many repeats, every kind of bad value.
 
 All names, numbers and addresses here, and the damage done to them, are made up for the tests.
 """
@@ -61,7 +61,9 @@ def write_messy_tables(
     """Write the four feeds, each in three files, with deliveries and a batch log."""
     rng = random.Random(seed)
     for feed, size in FEED_SIZES.items():
-        rows = [{**row, LOAD: rng.choice(loads)} for row in messy_rows(rng, feed, int(size * scale))]
+        rows = [
+            {**row, LOAD: rng.choice(loads)} for row in messy_rows(rng, feed, int(size * scale))
+        ]
         schema = pa.schema({**dict.fromkeys(feed.columns, pa.string()), LOAD: pa.date32()})
         _write(folder, feed.name, rows, schema, files=3)
     _write_deliveries(folder, rng, scale)
@@ -137,7 +139,9 @@ def _write_deliveries(folder: Path, rng: random.Random, scale: float) -> None:
     for name in folders if scale else []:
         for feed in FEEDS:
             header, lines = _delivered_file(rng, feed, int(FEED_SIZES[feed] * scale) // 10)
-            file_name = rng.choice([feed.file_name] * 10 + [f"{feed.name}.CSV", f"old_{feed.file_name}"])
+            file_name = rng.choice(
+                [feed.file_name] * 10 + [f"{feed.name}.CSV", f"old_{feed.file_name}"]
+            )
             records += [{"file_id": len(files), "record_text": line} for line in lines]
             files.append({"folder": name, "file_name": file_name, "header_text": header})
     uploaded = {"modified_at": datetime(2026, 2, 1)}
@@ -161,7 +165,9 @@ def _delivered_file(rng: random.Random, feed: Feed, size: int) -> tuple[str | No
     names = rng.sample(feed.columns, len(feed.columns))
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     header = rng.choice(["", "\N{BOM}"]) + csv_line(names, quoting)
-    lines = [csv_line([row[name] for name in names], quoting) for row in messy_rows(rng, feed, size)]
+    lines = [
+        csv_line([row[name] for name in names], quoting) for row in messy_rows(rng, feed, size)
+    ]
     lines += ["", "short,record", 'plain 5" quote,x"', '""']
     damage = rng.randrange(8)
     if damage == 0:
@@ -175,7 +181,7 @@ def _delivered_file(rng: random.Random, feed: Feed, size: int) -> tuple[str | No
 def _write_batch_log(folder: Path, rng: random.Random, scale: float) -> None:
     attempts = []
     for batch_id in range(int(12 * scale)):
-        started = datetime(2018, 11, 3, 23) + timedelta(days=rng.randrange(3))
+        started = datetime(2018, 11, 3, 23) + timedelta(days=rng.randrange(10))
         took = timedelta(hours=rng.randrange(30), microseconds=rng.randrange(10**6))
         attempts.append(
             {

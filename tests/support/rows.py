@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import local_rows
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence], partitions: int = 1) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: str, rows: Iterable[Sequence], partitions: int = 1
+) -> DataFrame:
     """Rows given as tuples, optionally dealt out over several partitions."""
     names = StructType.fromDDL(schema).names
     built = local_rows(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)

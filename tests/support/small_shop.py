@@ -19,11 +19,14 @@ BATCH_DATE = date(2024, 4, 10)
 def customer(row: int, key: str, tier: str, opt_out: str = "N", dob: str = "05-03-1990") -> str:
     """A customer record who joined on 1 January 2023."""
     contact = f"{key.lower()}@example.com,-555-0100,12:34.5"
-    return f"{row},{key},Name {key},{dob},F,ID,K{key},01-01-2023,ACTIVE,{tier},X,Y,Z,{contact},{opt_out}"
+    person = f"Name {key},{dob},F,ID,K{key}"
+    return f"{row},{key},{person},01-01-2023,ACTIVE,{tier},X,Y,Z,{contact},{opt_out}"
 
 
-def sale(sales_id: int, time: str, members: str, amounts: str, ending: str = "CARD,DELIVERED,") -> str:
-    """A sales record: `members` are its customer, product and store; `amounts` start at quantity."""
+def sale(
+    sales_id: int, time: str, members: str, amounts: str, ending: str = "CARD,DELIVERED,"
+) -> str:
+    """A sales record: `members` are customer, product and store; `amounts` start at quantity."""
     return f"{sales_id},ORD{sales_id},{time},STORE,{members},{amounts},{ending}"
 
 

@@ -24,7 +24,9 @@ def odd_rows(count: int) -> list[tuple]:
 
 
 def records_of(spark, scratch, path) -> list[str]:
-    found = sorted(tuples(csv_records.read_records(spark, [str(path)], scratch), "record_no", "record_text"))
+    found = sorted(
+        tuples(csv_records.read_records(spark, [str(path)], scratch), "record_no", "record_text")
+    )
     assert [number for number, _ in found] == list(range(len(found)))
     return [text for _, text in found]
 

@@ -33,7 +33,9 @@ APRIL_5, APRIL_11, APRIL_12, APRIL_13 = (date(2024, 4, day) for day in (5, 11, 1
 @pytest.fixture(scope="module")
 def loaded_root(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("loaded") / "warehouse"
-    daily.catch_up(Warehouse(spark, str(root)), raw_feeds(spark, {None: INITIAL, BATCH_DATE: BATCH}))
+    daily.catch_up(
+        Warehouse(spark, str(root)), raw_feeds(spark, {None: INITIAL, BATCH_DATE: BATCH})
+    )
     return root
 
 
@@ -104,7 +106,8 @@ def test_a_failed_batch_is_logged_leaves_nothing_and_stays_pending(spark, shop,
 
     restarted = Warehouse(spark, shop.root)
     assert daily.catch_up(restarted, feeds) == [APRIL_11]
-    assert attempts(restarted, "status", "dim_customer_closed", "fact_rows_appended", "error_message") == [
+    logged = ("status", "dim_customer_closed", "fact_rows_appended", "error_message")
+    assert attempts(restarted, *logged) == [
         ("FAILED", 1, None, "disk full"),
         ("SUCCESS", 1, 1, None),
     ]
@@ -121,7 +124,9 @@ def test_a_backlog_is_applied_up_to_its_first_faulty_batch():
         applied.extend(loads)
 
     with pytest.raises(OSError, match="unreadable"):
-        daily.work_off([APRIL_13, APRIL_5, APRIL_12, APRIL_11], apply, Progress(frozenset([BATCH_DATE])))
+        daily.work_off(
+            [APRIL_13, APRIL_5, APRIL_12, APRIL_11], apply, Progress(frozenset([BATCH_DATE]))
+        )
     assert tried == [[APRIL_5], [APRIL_11, APRIL_12, APRIL_13], [APRIL_11], [APRIL_12]]
     assert applied == [APRIL_5, APRIL_11]
 

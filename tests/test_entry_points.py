@@ -17,7 +17,9 @@ from tillhouse.model.dimensions import DIMENSIONS, UNKNOWN_ID
 from tillhouse.model.feeds import FEEDS
 from tillhouse.queries import marts, sql
 
-MODULES = [import_module(f"{queries.__name__}.{each.name}") for each in iter_modules(queries.__path__)]
+MODULES = [
+    import_module(f"{queries.__name__}.{each.name}") for each in iter_modules(queries.__path__)
+]
 ENTRY_POINTS = {
     name: function
     for module in MODULES
@@ -55,8 +57,15 @@ def test_result_on_messy_tables(result, messy_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["backlog_catch_up", "mart_top_rows", "customer_summary", "raw_batch_append", "basket_affinity"],
+    [
+        "backlog_catch_up",
+        "mart_top_rows",
+        "customer_summary",
+        "raw_batch_append",
+        "basket_affinity",
+    ],
 )
+@pytest.mark.usefixtures("compiled")
 def test_result_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(ENTRY_POINTS[name](spark, sample_dir), sample_dir, sql.expected_sql(name))
 
@@ -104,13 +113,18 @@ def test_published_views_hold_the_marts(spark, result, messy_dir):
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda each: each.name)
 def test_fact_keys_and_members_correspond_one_to_one(result, dimension):
     version = f"{dimension.name}_valid_from" if dimension.keeps_history else F.lit(None)
-    used = set(tuples(result("fact_sales_incremental"), dimension.key, dimension.natural_key, version))
+    used = set(
+        tuples(result("fact_sales_incremental"), dimension.key, dimension.natural_key, version)
+    )
     assert len(used) == len({row[0] for row in used}) == len({row[1:] for row in used})
     assert all(key == -1 if member == UNKNOWN_ID else key > 0 for key, member, _ in used)
 
 
 def test_batch_ids_rise_with_the_date(result):
-    ids = [batch_id for _, batch_id in sorted(tuples(result("backlog_catch_up"), "batch_date", "batch_id"))]
+    ids = [
+        batch_id
+        for _, batch_id in sorted(tuples(result("backlog_catch_up"), "batch_date", "batch_id"))
+    ]
     assert ids == sorted(set(ids))
 
 

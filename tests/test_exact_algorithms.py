@@ -70,7 +70,9 @@ def test_components_of_chains_stars_cycles_and_loops(spark, scratch):
 @pytest.mark.usefixtures("as_if_large")
 def test_identity_clusters_follow_every_shared_value(spark, messy_dir):
     holders = defaultdict(list)
-    for customer, *values in fetch(messy_dir, "SELECT customer_id, kyc_number, email, phone FROM kept_customers"):
+    for customer, *values in fetch(
+        messy_dir, "SELECT customer_id, kyc_number, email, phone FROM kept_customers"
+    ):
         for column, value in enumerate([customer, *values]):
             if value:
                 holders[column, value].append(customer)
@@ -79,7 +81,9 @@ def test_identity_clusters_follow_every_shared_value(spark, messy_dir):
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_items"), [(3, 4), (2, 10), (1, 4)])
-def test_pair_counts_are_exact_whatever_is_tiled_or_deferred(spark, scratch, min_baskets, tile_items):
+def test_pair_counts_are_exact_whatever_is_tiled_or_deferred(
+    spark, scratch, min_baskets, tile_items
+):
     rng = random.Random(min_baskets)
     sizes = [40, 35, 35, 20, 12, *(rng.randrange(1, 7) for _ in range(60))]
     baskets = [sorted(rng.sample(range(45), size)) for size in sizes]
@@ -87,7 +91,9 @@ def test_pair_counts_are_exact_whatever_is_tiled_or_deferred(spark, scratch, min
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
-    found = frequent_pairs(frame(spark, "basket int, item int", entries), min_baskets, scratch, tile_items)
+    found = frequent_pairs(
+        frame(spark, "basket int, item int", entries), min_baskets, scratch, tile_items
+    )
 
     assert bag(found, "item_a", "item_b", "shared", "baskets_a", "baskets_b") == Counter(
         (a, b, n, items[a], items[b]) for (a, b), n in pairs.items() if n >= min_baskets

@@ -13,8 +13,15 @@ from tillhouse.functions.money import AMOUNT, ratio
 from tillhouse.functions.text import ascii_lower, is_blank, redact
 from tillhouse.plans.calendar import build_calendar, calendar_span
 
+pytestmark = pytest.mark.usefixtures("compiled")
+
 READINGS = [
-    (UINT, "int", {"007": 7, "2147483647": 2147483647}, ["2147483648", "-1", "1.0", " 1", "1\n", "３"]),
+    (
+        UINT,
+        "int",
+        {"007": 7, "2147483647": 2147483647},
+        ["2147483648", "-1", "1.0", " 1", "1\n", "３"],
+    ),
     (
         UDEC,
         "decimal(5,2)",
@@ -62,8 +69,15 @@ def test_numbers_of_any_length_compare_exactly(spark):
     assert above == [False, False, True, True, False, False, None]
 
 
-def test_ratio_rounds_once_and_away_from_zero(spark):
-    cases = [("500.00", 100_001), ("0.01", 2), ("-0.01", 2), ("10.00", 3), ("1.00", 0), ("1.00", -1)]
+def test_ratio_is_rounded_once_and_away_from_zero(spark):
+    cases = [
+        ("500.00", 100_001),
+        ("0.01", 2),
+        ("-0.01", 2),
+        ("10.00", 3),
+        ("1.00", 0),
+        ("1.00", -1),
+    ]
     rows = frame(spark, "sum decimal(22,2), n bigint", [(Decimal(text), n) for text, n in cases])
     found = [value for (value,) in tuples(rows, ratio(F.col("sum"), F.col("n"), AMOUNT))]
     assert found == [*map(Decimal, ["0.00", "0.01", "-0.01", "3.33"]), None, None]

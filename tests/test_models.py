@@ -76,7 +76,9 @@ def test_segments_are_tight_and_ordered_by_spending(spark, sample_dir):
 @pytest.mark.parametrize("customers", [0, 1, 3])
 def test_identical_or_no_customers_need_no_more_than_one_segment(spark, scratch, customers):
     rows = [(f"C{number}", 0, 1, Decimal(0)) for number in range(customers)]
-    measures = frame(spark, "id string, recency_days int, frequency int, monetary decimal(22,2)", rows)
+    measures = frame(
+        spark, "id string, recency_days int, frequency int, monetary decimal(22,2)", rows
+    )
     assert tuples(segments.segment_customers(measures, scratch), "segment") == [(0,)] * customers
 
 
@@ -127,7 +129,8 @@ def test_recommendations_are_personal_and_hit_about_as_often_as_bestsellers(spar
     purchases = fetch(
         sample_dir,
         """SELECT DISTINCT customer_id, product_code, batch_date IS NULL FROM lines
-        SEMI JOIN kept_customers USING (customer_id) SEMI JOIN kept_products USING (product_code)""",
+        SEMI JOIN kept_customers USING (customer_id)
+        SEMI JOIN kept_products USING (product_code)""",
     )
     trained = {row[:2] for row in purchases if row[2]}
     later = {row[:2] for row in purchases if not row[2]}
@@ -154,7 +157,9 @@ def test_recommendations_equal_scoring_every_product(spark, scratch, monkeypatch
     monkeypatch.setattr(recommendations, "PLACES_PER_STRETCH", 3)
     rng = random.Random(6)
     category = {f"P{number}": rng.choice(["a", "b", "*", "", None]) for number in range(40)}
-    bought = {f"C{n}": set(rng.choices(list(category), range(40, 0, -1), k=n + 1)) for n in range(25)}
+    bought = {
+        f"C{n}": set(rng.choices(list(category), range(40, 0, -1), k=n + 1)) for n in range(25)
+    }
     bought["walk-in"] = set(list(category)[2:])
     rows = [(customer, product) for customer in bought for product in bought[customer]]
     buyers = Counter(product for _, product in rows)
@@ -176,6 +181,8 @@ def test_recommendations_equal_scoring_every_product(spark, scratch, monkeypatch
     found = lists_by_customer(suggestions)
     assert found.keys() == bought.keys()
     for customer, products in found.items():
-        best = sorted((score(customer, each) for each in buyers.keys() - bought[customer]), reverse=True)
+        best = sorted(
+            (score(customer, each) for each in buyers.keys() - bought[customer]), reverse=True
+        )
         assert not bought[customer] & set(products)
         assert [score(customer, product) for product in products] == pytest.approx(best[:4])

@@ -21,7 +21,13 @@ def test_gate_gives_the_first_reason_and_loses_no_row(spark):
     gate = Gate(n.between(1, 9), {"negative": n < 0, "small": n < 1}, "other")
     rows = frame(spark, "n int", [(5,), (-1,), (0,), (10,), (None,)])
     assert tuples(gate.accept(rows)) == [(5,)]
-    assert dict(tuples(gate.tag(rows))) == {5: None, -1: "negative", 0: "small", 10: "other", None: "other"}
+    assert dict(tuples(gate.tag(rows))) == {
+        5: None,
+        -1: "negative",
+        0: "small",
+        10: "other",
+        None: "other",
+    }
 
 
 def test_upsert_overwrites_with_nulls_and_deletes_nothing(spark):
@@ -51,7 +57,9 @@ def test_row_numbers_are_gapless_ordered_and_independent_of_partitioning(spark):
     numbered = [
         sorted(
             tuples(
-                number_rows(frame(spark, "id string, load int", rows, parts), "n", "load", ["id"], 7),
+                number_rows(
+                    frame(spark, "id string, load int", rows, parts), "n", "load", ["id"], 7
+                ),
                 *("n", "load", "id"),
             )
         )
@@ -93,7 +101,11 @@ def test_versions_follow_each_other_without_gaps(spark):
     stored = frame(
         spark,
         "id int, valid_from date, valid_to date, is_current boolean",
-        [(1, MAY_1, MAY_1, False), (1, date(2024, 5, 2), date.max, True), (2, MAY_1, date.max, True)],
+        [
+            (1, MAY_1, MAY_1, False),
+            (1, date(2024, 5, 2), date.max, True),
+            (2, MAY_1, date.max, True),
+        ],
     )
     changes = frame(spark, "id int, load date", [(1, MAY_9), (1, MAY_5)])
     opened = scd.as_versions(changes, "id", "load", F.col("load")).drop("load")

@@ -15,7 +15,7 @@ from tillhouse.operators.skew import BUCKETS, SALT, lookup_join, measure_skew
 def skewed(spark, scratch):
     """600 stored rows. A third are identical copies and a sixth have no key."""
     rng = random.Random(3)
-    rows = [("hot", 7)] * 200 + [("hot", 5), ("hot", 5)] + [(None, rng.randrange(9)) for _ in range(100)]
+    rows = [("hot", 7)] * 200 + [("hot", 5)] * 2 + [(None, rng.randrange(9)) for _ in range(100)]
     rows += [(f"k{rng.randrange(200)}", rng.randrange(9)) for _ in range(298)]
     return scratch.save(frame(spark, "key string, value int", rows, partitions=6))
 

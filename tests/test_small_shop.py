@@ -67,7 +67,9 @@ def copy(spark, folder, tmp_path) -> Warehouse:
 
 
 def text_rows(shop: Warehouse, statement: str) -> list[str]:
-    return [" ".join(str(value).strip() for value in row) for row in shop.spark.sql(statement).collect()]
+    return [
+        " ".join(str(value).strip() for value in row) for row in shop.spark.sql(statement).collect()
+    ]
 
 
 def test_each_folder_is_logged_with_its_counters(shop):
@@ -94,7 +96,8 @@ def test_bad_files_are_junk_and_leave_no_rows(shop):
 def test_bad_rows_are_quarantined_with_reason_and_time(shop):
     rejects = {feed.entity: shop.read(REJECTS[feed]).collect() for feed in FEEDS}
     assert all(row.loaded_at for rows in rejects.values() for row in rows)
-    assert {entity: sorted(row.reject_reason for row in rows) for entity, rows in rejects.items()} == {
+    reasons = {name: sorted(row.reject_reason for row in rows) for name, rows in rejects.items()}
+    assert reasons == {
         "store": ["invalid_date_or_coordinates"],
         "product": [],
         "customer": [
@@ -103,7 +106,11 @@ def test_bad_rows_are_quarantined_with_reason_and_time(shop):
             "invalid_date_or_sk",
             "reserved_key",
         ],
-        "sales": ["invalid_numeric_or_date_field", "invalid_tax_or_net_amount", "missing_required_value"],
+        "sales": [
+            "invalid_numeric_or_date_field",
+            "invalid_tax_or_net_amount",
+            "missing_required_value",
+        ],
     }
 
 
@@ -247,7 +254,8 @@ def test_the_profile_finds_the_planted_faults(spark, shop, tmp_path):
         ("orphan_counts", "orphan_stores"): {1},
     }
     for (report, column), expected in found.items():
-        assert {row[column] for row in spark.read.parquet(str(tmp_path / report)).collect()} == expected
+        stored = spark.read.parquet(str(tmp_path / report))
+        assert {row[column] for row in stored.collect()} == expected
 
 
 def doubled(rows):
@@ -257,7 +265,12 @@ def doubled(rows):
 @pytest.mark.parametrize(
     ("table", "damage", "check", "complaint"),
     [
-        (DIM[CUSTOMER], doubled, lambda run: checks.verify_dimension(run, CUSTOMER), "current rows"),
+        (
+            DIM[CUSTOMER],
+            doubled,
+            lambda run: checks.verify_dimension(run, CUSTOMER),
+            "current rows",
+        ),
         (
             DIM[STORE],
             lambda rows: rows.where("store_id <> 'ST1'"),
@@ -291,7 +304,9 @@ def doubled(rows):
         (
             DIM_DATE,
             lambda rows: rows.where("date_key <> 20000229"),
-            lambda run: checks.verify_calendar(run, sales_per_day(run.read(STAGING[SALES])), BATCH_DATE),
+            lambda run: checks.verify_calendar(
+                run, sales_per_day(run.read(STAGING[SALES])), BATCH_DATE
+            ),
             "24105 rows for 24106 days",
         ),
     ],

@@ -1,4 +1,4 @@
-"""Streams give the batch results, whatever the stops, the portions and the repeated micro-batches."""
+"""Streams give the batch results, whatever the stops, portions and repeated micro-batches."""
 
 from pathlib import Path
 
@@ -69,7 +69,9 @@ def test_warehouse_stream(replay, warehouse, messy_dir):
 
 def test_sales_staging_stream(replay, warehouse, messy_dir):
     replay([SALES], lambda sales: loads.stage_sales(sales, warehouse))
-    assert_matches_sql(warehouse.read(STAGING[SALES]), messy_dir, expected_sql("stage_sales_append"))
+    assert_matches_sql(
+        warehouse.read(STAGING[SALES]), messy_dir, expected_sql("stage_sales_append")
+    )
     assert_matches_sql(warehouse.read(REJECTS[SALES]), messy_dir, expected_sql("sales_quarantine"))
 
 

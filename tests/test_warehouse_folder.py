@@ -34,7 +34,8 @@ def test_a_table_is_its_last_snapshot_and_the_appends_since(spark, warehouse):
             getattr(run, write)(NUMBERS, numbers(spark, value))
     assert stored(warehouse) == [2, 3, 4]
     assert tuples(warehouse.read_appended(NUMBERS, after_run=3)) == [(4,)]
-    assert [Path(path).name for path in warehouse.unused_folders(NUMBERS)] == ["part=00000001-append"]
+    (replaced,) = warehouse.unused_folders(NUMBERS)
+    assert Path(replaced).name == "part=00000001-append"
 
 
 def test_only_the_run_itself_sees_its_writes_until_it_is_done(spark, warehouse):

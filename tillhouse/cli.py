@@ -125,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail warehouse on Spark.")
     parser.add_argument(
-        "--as-of", type=date.fromisoformat, default=date.today(), help="the run date (default: today)"
+        "--as-of", type=date.fromisoformat, default=date.today(), help="run date (default: today)"
     )
     parser.add_argument("--rows", type=int, default=60, help="result rows to print (default: 60)")
     subparsers = parser.add_subparsers(required=True, metavar="command")

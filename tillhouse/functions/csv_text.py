@@ -47,7 +47,8 @@ def split_fields(record: Column) -> Column:
         return F.when(field.startswith(_QUOTE), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains(_QUOTE), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+    plain_fields = F.split(record, ",")
+    return F.when(record.contains(_QUOTE), F.transform(fields, unquote)).otherwise(plain_fields)
 
 
 def field_value(fields: Column, position: Column | int) -> Column:

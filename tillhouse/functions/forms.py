@@ -66,7 +66,7 @@ def comparable_number(text: Column) -> Column:
     """A stand-in for decimal text of any length that compares exactly with whole numbers.
 
     Any fraction above zero becomes one half, so `50.000...01` stays above 50 where a cast would
-    round it away. Null unless the text is a decimal number.
+    lose it. Null unless the text is a decimal number.
     """
     whole = F.regexp_extract(text, r"\d+", 0).try_cast("double")
     size = whole + F.when(text.rlike(r"\.0*+[1-9]"), 0.5).otherwise(0.0)

@@ -21,8 +21,8 @@ def total_or_zero(amount: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column, data_type: str) -> Column:
     """A quotient to two places, halves away from zero; null unless the denominator is positive.
 
-    Decimal division and `avg` round on their own before `round` does, which can be a cent off.
-    Integral division of the hundredths rounds only once.
+    A decimal quotient or `avg` comes rounded already, and rounding it again can be a cent off.
+    Integral division of the hundredths is exact.
     """
     hundredths = F.call_function("div", F.abs(numerator) * 200 + denominator, denominator * 2)
     signed = hundredths * F.when(numerator < 0, -1).otherwise(1)

@@ -1,4 +1,4 @@
-"""Key all sales again. The daily job keys a sale once, so a master that came late leaves it unknown."""
+"""Key all sales again: the daily job keys a sale once, even if its master row comes only later."""
 
 from pyspark.sql import DataFrame
 

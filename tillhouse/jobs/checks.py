@@ -10,7 +10,7 @@ from tillhouse.jobs.steps import stored_members
 from tillhouse.model.dimensions import DIMENSIONS, Dimension
 from tillhouse.model.feeds import FEEDS, SALES, Feed
 from tillhouse.model.tables import DIM, DIM_DATE, FACT, REJECTS, STAGING
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import sum_figures
 from tillhouse.plans import calendar, reconciliation
 from tillhouse.plans.facts import is_unknown
 from tillhouse.sources.warehouse import Run, Tables
@@ -25,9 +25,14 @@ class CheckFailedError(RuntimeError):
 def verify_staging(run: Run, feed: Feed, raw: DataFrame) -> None:
     """After a first load: staged keys are unique, and every raw row is staged or rejected."""
     staged = run.read(STAGING[feed])
-    counted = [raw, staged, staged.select(feed.key).distinct(), run.appended(REJECTS[feed])]
-    counts = union_all(rows.agg(F.lit(at).alias("at"), F.count("*")) for at, rows in enumerate(counted))
-    landed, rows, keys, rejected = (count for _, count in sorted(counts.collect()))
+    counted = {
+        "landed": raw,
+        "rows": staged,
+        "keys": staged.select(feed.key).distinct(),
+        "rejected": run.appended(REJECTS[feed]),
+    }
+    counts = (table.agg(F.count("*").alias(name)) for name, table in counted.items())
+    landed, rows, keys, rejected = sum_figures(counts).first()
     _require(rows == keys, f"{feed.name}: {rows} staged rows have only {keys} keys")
     _require(
         rows + rejected == landed,
@@ -36,7 +41,7 @@ def verify_staging(run: Run, feed: Feed, raw: DataFrame) -> None:
 
 
 def verify_dimension(tables: Tables, dimension: Dimension, staged: DataFrame | None = None) -> None:
-    """Each natural key has one current row; with `staged`, those are its rows plus the unknown one."""
+    """Each natural key has one current row, and there is one more key than `staged` has rows."""
     found = reconciliation.dimension_integrity(tables.read(DIM[dimension]), dimension).first()
     _require(
         found.multi_current_keys == 0 and found.current_rows == found.entities,

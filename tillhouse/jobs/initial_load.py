@@ -41,7 +41,8 @@ def reload_raw(run: Run, extract_dir: str) -> dict[Feed, int]:
     """
 
     def reload(feed: Feed) -> int:
-        rows = run.replace(RAW[feed], read_extract(run.spark, feed, extract_dir, run.scratch)).count()
+        extract = read_extract(run.spark, feed, extract_dir, run.scratch)
+        rows = run.replace(RAW[feed], extract).count()
         log.info("Loaded %d rows into %s", rows, RAW[feed].name)
         return rows
 

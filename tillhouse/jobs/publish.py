@@ -17,6 +17,7 @@ def publish_views(tables: Tables, attempts: DataFrame | None = None) -> list[str
     status view shows `attempts`, by default the warehouse's own log.
     """
     facts, members = tables.read(FACT), stored_members(tables)
+    attempts = batch_log(tables) if attempts is None else attempts
     views = {
         "vw_monthly_sales_summary": marts.monthly_sales_summary(facts, tables.read(DIM_DATE)),
         "vw_store_performance": marts.store_performance(facts, members[STORE]),
@@ -24,7 +25,7 @@ def publish_views(tables: Tables, attempts: DataFrame | None = None) -> list[str
         "vw_customer_summary": marts.customer_summary(facts, members[CUSTOMER]),
         "vw_returns_analysis": marts.returns_analysis(facts, members[PRODUCT]),
         "vw_channel_payment_mix": marts.channel_payment_mix(facts),
-        "vw_etl_batch_status": marts.batch_status(batch_log(tables) if attempts is None else attempts),
+        "vw_etl_batch_status": marts.batch_status(attempts),
     }
     return _register(views)
 

@@ -4,11 +4,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import any_of
-from tillhouse.functions.money import TOTAL
+from tillhouse.functions.money import total_or_zero
 from tillhouse.jobs.audit import batch_log
 from tillhouse.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE
 from tillhouse.model.feeds import FEEDS, LOAD, SALES
-from tillhouse.model.tables import DIM, FACT, RAW, REJECTS, STAGING, SUCCESS
+from tillhouse.model.tables import (
+    BATCH_COUNTERS,
+    BATCH_EVENTS,
+    DIM,
+    FACT,
+    RAW,
+    REJECTS,
+    RUNNING,
+    STAGING,
+    SUCCESS,
+)
 from tillhouse.operators.frames import sum_figures, union_labelled
 from tillhouse.operators.gate import REJECT_REASON
 from tillhouse.operators.profiling import column_checksums
@@ -27,20 +37,36 @@ def raw_checksums(tables: Tables) -> DataFrame:
 
 def layer_sizes(tables: Tables) -> DataFrame:
     """One row: the rows in raw, quarantine, staged sales, the dimensions and the fact."""
-    invalid = F.count_if(~F.col(REJECT_REASON).isin(*DUPLICATE_REASONS)).alias("invalid_rows")
     return sum_figures(
         [
             *(tables.read(RAW[feed]).agg(_rows("raw_rows")) for feed in FEEDS),
-            *(tables.read(REJECTS[feed]).agg(_rows("reject_rows"), invalid) for feed in FEEDS),
+            *(tables.read(REJECTS[feed]).agg(_rows("reject_rows")) for feed in FEEDS),
             tables.read(STAGING[SALES]).agg(_rows("staged_sales")),
             *_star_sizes(tables),
         ]
     )
 
 
+def attempts_since(tables: Tables, after_run: int) -> DataFrame:
+    """The attempts that ended after a run, with their invalid rows and the size of the fact now."""
+    invalid = F.count_if(~F.col(REJECT_REASON).isin(*DUPLICATE_REASONS)).alias("invalid_rows")
+    rejects = (tables.read_appended(REJECTS[feed], after_run) for feed in FEEDS)
+    per_load = sum_figures((rows.groupBy(LOAD).agg(invalid) for rows in rejects), LOAD)
+    ended = tables.read_appended(BATCH_EVENTS, after_run).where(F.col("status") != RUNNING)
+    facts = tables.read(FACT).agg(F.struct(_rows("rows"), total_or_zero("net_amount").alias("net")))
+    return ended.join(per_load, ended[LOAD].eqNullSafe(per_load[LOAD]), "left").select(
+        ended[LOAD],
+        "status",
+        *BATCH_COUNTERS,
+        F.coalesce("invalid_rows", F.lit(0)).alias("invalid_rows"),
+        *(facts.scalar()[name].alias(f"fact_{name}") for name in ("rows", "net")),
+    )
+
+
 def growth_by_load(tables: Tables) -> DataFrame:
     """For each applied load, the size of the dimensions and of the fact right after it."""
-    applied = batch_log(tables).where(F.col("status") == SUCCESS).groupBy(LOAD).agg(_rows("applied"))
+    successes = batch_log(tables).where(F.col("status") == SUCCESS)
+    applied = successes.groupBy(LOAD).agg(_rows("applied"))
     added = sum_figures([*_star_sizes(tables, LOAD), applied], LOAD)
     so_far = [
         F.sum(column.name).over(Window.orderBy(LOAD)).cast(column.dataType).alias(column.name)
@@ -58,7 +84,7 @@ def _star_sizes(tables: Tables, *keys: str) -> list[DataFrame]:
     ]
     fact_size = facts.groupBy(*keys).agg(
         _rows("fact_rows"),
-        F.sum("net_amount").cast(TOTAL).alias("fact_net"),
+        total_or_zero("net_amount").alias("fact_net"),
         F.count_if(any_of(is_unknown(facts, each) for each in DIMENSIONS)).alias("unknown_facts"),
     )
     return [*sizes, fact_size]

@@ -112,7 +112,9 @@ def quarantine(run: Run, feed: Feed, screened: DataFrame) -> None:
 def append_new_sales(run: Run, raw: DataFrame) -> None:
     """Stage the kept sales whose ids are new, without keeping the rejects."""
     kept, resent = staging.kept_rows(raw, SALES), _resent_ids(run, raw)
-    run.append(STAGING[SALES], kept if resent is None else kept.join(resent, SALES.key, "left_anti"))
+    if resent is not None:
+        kept = kept.join(resent, SALES.key, "left_anti")
+    run.append(STAGING[SALES], kept)
 
 
 def merge_dimension(run: Run, dimension: Dimension, kept: DataFrame) -> None:

@@ -26,11 +26,16 @@ _ALL_PRODUCTS = "*"
 
 
 def recommend(
-    lines: DataFrame, customer_ids: DataFrame, products: DataFrame, scratch: Scratch, count: int = 10
+    lines: DataFrame,
+    customer_ids: DataFrame,
+    products: DataFrame,
+    scratch: Scratch,
+    count: int = 10,
 ) -> DataFrame:
     """For each known customer in `lines`, the `count` best sold products they have not bought."""
     bought = scratch.save(lines.select("customer_id", "product_code").distinct())
-    shelves = products.select("product_code", F.concat_ws(":", F.lit("category"), "category").alias("shelf"))
+    shelf = F.concat_ws(":", F.lit("category"), "category")
+    shelves = products.select("product_code", shelf.alias("shelf"))
     known = lookup_join(bought, customer_ids, ["customer_id"], "left_semi")
     bought = scratch.save(lookup_join(known, shelves, ["product_code"], "inner", skew_like=bought))
     shelved = bought.withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_PRODUCTS))))
@@ -50,7 +55,7 @@ def recommend(
 
 
 def _stock_shelves(shelved: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each product on each shelf a `place`; a shelf's places are adjacent, most buyers first."""
+    """Number the products by `place`: shelf after shelf, and on each by falling buyers."""
     popularity = shelved.groupBy("shelf", "product_code").agg(F.count("*").alias("buyers"))
     ranked = scratch.save(popularity).withColumn("rank", F.struct("shelf", -F.col("buyers")))
     return number_rows(ranked, "place", "rank", ["product_code"], TIE_BUCKETS).drop("rank")

@@ -53,7 +53,10 @@ def score(training: DataFrame, examples: DataFrame, scratch: Scratch) -> DataFra
         return examples.withColumn("risk", F.lit((lines_by_label.get(1, 0) + 1) / (lines + 2)))
 
     hasher = FeatureHasher(
-        inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES
+        inputCols=FEATURES,
+        categoricalCols=FEATURES,
+        outputCol="features",
+        numFeatures=HASHED_FEATURES,
     )
     regression = LogisticRegression(
         weightCol="weight", regParam=PRIOR_STRENGTH / lines, standardization=False, tol=1e-4

@@ -1 +1 @@
-"""Reusable `DataFrame -> DataFrame` operators. They take column names and know nothing of retail."""
+"""Reusable DataFrame operators. They take column names and know nothing of retail."""

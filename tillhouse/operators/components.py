@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup_join
@@ -32,12 +32,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(
-        *(
-            F.struct((F.xxhash64(F.lit(seed), end) if seed else F.lit(0)).alias("rank"), F.col(end).alias("id"))
-            for end in ("a", "b")
-        )
-    )
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    first_end = F.least(ranked("a"), ranked("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("label"))
 

@@ -37,9 +37,8 @@ def frequent_pairs(
     proposing = lookup_join(sized, items, ["item"], "inner", skew_like=entries).where(
         ~F.array_contains("deferred", F.col("basket"))
     )
-    pairs = scratch.save(
-        _pairs_by_tile(proposing, tile_items).groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
-    )
+    proposed = _pairs_by_tile(proposing, tile_items).groupBy("item_a", "item_b")
+    pairs = scratch.save(proposed.agg(F.count("*").alias("shared")))
     described = pairs
     for side in "ab":
         of_side = items.toDF(*(f"{name}_{side}" for name in items.columns))

@@ -64,7 +64,9 @@ def _changed_members(before: DataFrame, after: DataFrame, dimension: Dimension)
     return (
         after.where(is_real_member(dimension))
         .join(before.select(dimension.key, values.alias("old")), dimension.key, "left")
-        .select(action.alias("action"), F.col(dimension.natural_key).alias("natural_key"), *validity)
+        .select(
+            action.alias("action"), F.col(dimension.natural_key).alias("natural_key"), *validity
+        )
         .where(F.col("action").isNotNull())
     )
 

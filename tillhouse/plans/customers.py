@@ -112,8 +112,7 @@ def identity_clusters(kept: DataFrame, scratch: Scratch) -> DataFrame:
 def fuzzy_matches(customers: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of customers with one birth date and city whose names are at most two edits apart."""
     name = F.col("customer_name")
-    comparable = customers.where(F.col("dob").isNotNull() & is_filled(F.col("city")) & is_filled(name))
-    pairs = similar_pairs(
-        comparable.withColumn("name", ascii_lower(name)), "customer_id", "name", ["dob", "city"], scratch
-    )
+    is_comparable = F.col("dob").isNotNull() & is_filled(F.col("city")) & is_filled(name)
+    people = customers.where(is_comparable).withColumn("name", ascii_lower(name))
+    pairs = similar_pairs(people, "customer_id", "name", ["dob", "city"], scratch)
     return pairs.toDF("customer_a", "customer_b", "dob", "city", "name_distance")

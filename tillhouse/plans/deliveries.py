@@ -123,7 +123,9 @@ def _is_csv() -> Column:
 def _expected_columns() -> Column:
     """The columns of the feed that a file is named after; null for any other file."""
     name = F.col("file_name")
-    return F.coalesce(*(F.when(name == feed.file_name, F.lit(list(feed.columns))) for feed in FEEDS))
+    return F.coalesce(
+        *(F.when(name == feed.file_name, F.lit(list(feed.columns))) for feed in FEEDS)
+    )
 
 
 def _with_header(files: DataFrame) -> DataFrame:

@@ -93,7 +93,11 @@ def attribute_changes(kept: DataFrame, dimension: Dimension) -> DataFrame:
     }
     return (
         changes.where(previous.isNotNull())
-        .select(F.col(dimension.natural_key).alias("natural_key"), LOAD, labelled_rows("attribute", values))
+        .select(
+            F.col(dimension.natural_key).alias("natural_key"),
+            LOAD,
+            labelled_rows("attribute", values),
+        )
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
 

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries, where the exact figure would shuffle every distinct value."""
+"""Estimates from fixed-size summaries, where an exact figure would shuffle all values."""
 
 from collections.abc import Sequence
 
@@ -90,4 +90,5 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_percent: int = 1) ->
 
 
 def _sketch(name: str) -> Column:
-    return F.hll_sketch_agg(F.nullif(F.col(name), F.lit("")), SKETCH_BITS)
+    """A sketch of a column's non-blank values. It takes numbers much faster than text."""
+    return F.hll_sketch_agg(F.when(F.col(name) != "", F.xxhash64(name)), SKETCH_BITS)

@@ -21,7 +21,9 @@ _ENRICHMENT_COLUMNS = {
 }
 
 
-def star_extract(lines: DataFrame, members: Members, skew_like: DataFrame | None = None) -> DataFrame:
+def star_extract(
+    lines: DataFrame, members: Members, skew_like: DataFrame | None = None
+) -> DataFrame:
     """One row per line, described by the members that it was given when it was loaded."""
     day = F.col(SALE_DATE)
     wide = enrich(lines, members, _EXTRACT_COLUMNS, known_by=F.col(LOAD), skew_like=skew_like)
@@ -37,10 +39,14 @@ def star_extract(lines: DataFrame, members: Members, skew_like: DataFrame | None
     )
 
 
-def enriched_sales(lines: DataFrame, members: Members, skew_like: DataFrame | None = None) -> DataFrame:
+def enriched_sales(
+    lines: DataFrame, members: Members, skew_like: DataFrame | None = None
+) -> DataFrame:
     """One row per line, described by the versions that hold its date. Works on a stream too."""
     wide = enrich(lines, members, _ENRICHMENT_COLUMNS, skew_like=skew_like)
-    return wide.select("sales_id", LOAD, SALE_DATE, *_member_columns(_ENRICHMENT_COLUMNS), "net_amount")
+    return wide.select(
+        "sales_id", LOAD, SALE_DATE, *_member_columns(_ENRICHMENT_COLUMNS), "net_amount"
+    )
 
 
 def _member_columns(columns: MemberColumns) -> list[str]:

@@ -105,7 +105,9 @@ def enrich(
         if dimension.label in chosen:
             fallbacks[dimension.label] = dimension.unknown_label
         found = F.col("_found")
-        shown = {name: F.when(found, F.col(name)).otherwise(text) for name, text in fallbacks.items()}
+        shown = {
+            name: F.when(found, F.col(name)).otherwise(text) for name, text in fallbacks.items()
+        }
         lines = lines.withColumns(shown).drop("_found")
     return lines
 

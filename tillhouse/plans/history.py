@@ -59,7 +59,8 @@ class FeedHistory:
         Its keys are text made of the load and the natural key. That identifies a version as well
         as a number does, and needs no pass over the data.
         """
-        identity = F.concat(F.coalesce(F.col(LOAD).cast("string"), F.lit("")), F.lit("/"), dimension.natural_key)
+        load = F.coalesce(F.col(LOAD).cast("string"), F.lit("initial"))
+        identity = F.concat_ws("/", load, dimension.natural_key)
         unknown = dimensions.unknown_member(self.spark, dimension)
         return (
             self.members(dimension)

@@ -14,7 +14,13 @@ from tillhouse.plans.staging import typed_key
 from tillhouse.plans.validation import feed_gate, is_initial
 
 # Bands of the days from a sale to its batch, each with the longest delay that it holds.
-DELAY_BANDS = {"future_dated": -1, "within_day": 1, "within_week": 7, "within_month": 31, "within_year": 366}
+DELAY_BANDS = {
+    "future_dated": -1,
+    "within_day": 1,
+    "within_week": 7,
+    "within_month": 31,
+    "within_year": 366,
+}
 LONGEST_DELAY = "over_a_year"
 
 
@@ -32,11 +38,12 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
         .groupBy(LOAD, band.otherwise(LONGEST_DELAY).alias("delay"))
         .agg(F.count("*").alias("num_lines"), total("net_amount").alias("net_amount"))
     )
-    return bands.withColumn("pct_of_batch", percent(count, F.sum(count).over(Window.partitionBy(LOAD))))
+    batch_lines = F.sum(count).over(Window.partitionBy(LOAD))
+    return bands.withColumn("pct_of_batch", percent(count, batch_lines))
 
 
 def reject_recovery(raw_sales: DataFrame) -> DataFrame:
-    """Invalid sales rows by reason: those whose id a valid row has brought, and those still lost."""
+    """Invalid sales rows by reason: those whose id a valid row brought, and those still lost."""
     sales_id, reason, rows = F.col("id"), F.col(REJECT_REASON), F.col("n")
     judged = group_sizes(feed_gate(SALES).tag(raw_sales), typed_key(SALES).alias("id"), reason)
     is_staged = F.col("is_staged")
@@ -45,8 +52,9 @@ def reject_recovery(raw_sales: DataFrame) -> DataFrame:
         "outstanding_rows": ~is_staged & sales_id.isNotNull(),
         "untraceable_rows": sales_id.isNull(),
     }
+    has_valid_row = F.bool_or(reason.isNull()).over(Window.partitionBy(sales_id))
     return (
-        judged.withColumn("is_staged", F.bool_or(reason.isNull()).over(Window.partitionBy(sales_id)))
+        judged.withColumn("is_staged", has_valid_row)
         .where(reason.isNotNull())
         .groupBy(reason)
         .agg(*(F.sum(F.when(fate, rows).otherwise(0)).alias(name) for name, fate in fates.items()))
@@ -54,7 +62,7 @@ def reject_recovery(raw_sales: DataFrame) -> DataFrame:
 
 
 def unloaded_days(attempts: DataFrame) -> DataFrame:
-    """The days within a batch log's span that no attempt loaded, with the attempts that failed to."""
+    """The days within a batch log's span that were never loaded, and how often each was tried."""
     day, tried = F.col(LOAD), F.col("tried")
     next_tried = F.lead(tried).over(Window.orderBy(tried))
     days = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.money import percent, total, total_or_zero
+from tillhouse.functions.money import percent, total
 from tillhouse.functions.text import first_label, is_blank, is_filled
 from tillhouse.model.dimensions import DIMENSIONS, Dimension
 from tillhouse.model.feeds import LOAD, SALES, Feed
@@ -14,7 +14,7 @@ from tillhouse.model.tables import DQ_FLAG
 from tillhouse.operators.constraints import foreign_key_gaps, surplus_rows
 from tillhouse.operators.frames import labelled_rows, sum_figures, union_labelled
 from tillhouse.operators.gate import REJECT_REASON
-from tillhouse.operators.profiling import COLUMN_NAME, group_sizes
+from tillhouse.operators.profiling import COLUMN_NAME
 from tillhouse.operators.scd import IS_CURRENT, VALID_FROM, VALID_TO
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans import staging
@@ -33,13 +33,15 @@ def outcome_counts(raw: DataFrame, feed: Feed) -> DataFrame:
     reason, copies, is_new = F.col(REJECT_REASON), F.col("count"), F.col("is_new")
     key = F.when(reason.isNull(), staging.staged_value(feed, feed.key)).alias("key")
     per_key = feed_gate(feed).tag(raw).groupBy(key, LOAD, reason).count()
-    first_load = F.row_number().over(Window.partitionBy("key").orderBy(LOAD)) == 1
-    per_key = per_key.withColumn("is_new", reason.isNull() & (first_load if feed is SALES else True))
+    has_winner = reason.isNull()
+    if feed is SALES:
+        has_winner &= F.row_number().over(Window.partitionBy("key").orderBy(LOAD)) == 1
 
     winners = is_new.cast("bigint")
     loser = F.when(is_new, staging.duplicate_reason(feed)).otherwise(staging.ALREADY_LOADED)
-    shares = F.stack(F.lit(2), F.lit(staging.STAGED), winners, F.coalesce(reason, loser), copies - winners)
-    outcomes = per_key.select(LOAD, shares.alias(staging.OUTCOME, "n"))
+    kept, others = (F.lit(staging.STAGED), winners), (F.coalesce(reason, loser), copies - winners)
+    shares = F.stack(F.lit(2), *kept, *others).alias(staging.OUTCOME, "n")
+    outcomes = per_key.withColumn("is_new", has_winner).select(LOAD, shares)
     return outcomes.groupBy(LOAD, staging.OUTCOME).agg(F.sum("n").alias("n"))
 
 

@@ -101,7 +101,9 @@ def resent_ids(raw_sales: DataFrame, staged: DataFrame) -> DataFrame:
     return known_keys(raw_sales.select(typed_key(SALES).alias(SALES.key)), staged, SALES.key)
 
 
-def screen(raw: DataFrame, feed: Feed, scratch: Scratch, known: DataFrame | None = None) -> DataFrame:
+def screen(
+    raw: DataFrame, feed: Feed, scratch: Scratch, known: DataFrame | None = None
+) -> DataFrame:
     """Every raw row with its `outcome`: `staged`, `already_loaded` or a reject reason.
 
     A valid sale is already loaded if an earlier load in `raw` brought its id, or if the id is
@@ -133,7 +135,7 @@ def staged_rows(screened: DataFrame, feed: Feed) -> DataFrame:
 
 
 def typed_or_set_aside(screened: DataFrame, feed: Feed, aside: str) -> DataFrame:
-    """All screened rows, typed. Those not kept also hold their screened row in the column `aside`."""
+    """All screened rows, typed. Those not kept also hold their raw form in the column `aside`."""
     as_screened = F.when(F.col(OUTCOME) != STAGED, F.struct("*"))
     return screened.select(*_staged_values(feed), as_screened.alias(aside))
 

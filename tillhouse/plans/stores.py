@@ -54,15 +54,16 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("store_id").orderBy(F.unix_date(day))
 
     def days(first: int, last: int) -> Column:
-        return F.coalesce(F.sum(revenue).over(by_day.rangeBetween(first, last)), F.lit(0)).cast(TOTAL)
+        in_range = F.sum(revenue).over(by_day.rangeBetween(first, last))
+        return F.coalesce(in_range, F.lit(0)).cast(TOTAL)
 
-    year_to_date = F.sum(revenue).over(Window.partitionBy("store_id", fiscal_year(day)).orderBy(day))
+    year_to_date = Window.partitionBy("store_id", fiscal_year(day)).orderBy(day)
     return daily_revenue(lines).select(
         "store_id",
         day,
         revenue.alias("net_revenue"),
         days(-6, 0).alias("net_7d"),
         days(-27, 0).alias("net_28d"),
-        year_to_date.cast(TOTAL).alias("fiscal_ytd"),
+        F.sum(revenue).over(year_to_date).cast(TOTAL).alias("fiscal_ytd"),
         days(-7, -7).alias("net_week_before"),
     )

@@ -1,4 +1,4 @@
-"""Raw rows whose values are implausible. Staging lets most of them through; people review them."""
+"""Raw rows whose values are implausible. Staging lets most of them through."""
 
 from collections.abc import Mapping
 from datetime import date

@@ -1,7 +1,8 @@
 """Ready-made entry points: functions of `(spark, data_dir)` that return a DataFrame.
 
-`data_dir` holds the raw feeds as Parquet. Entry points that run a job keep its tables in a
-temporary warehouse under `spark.checkpoint.dir`; `tillhouse.jobs` runs the same jobs on a lasting one.
+`data_dir` holds the raw feeds as Parquet. An entry point that runs a job keeps its tables in a
+temporary warehouse under `spark.checkpoint.dir`. To keep them, call the same job in
+`tillhouse.jobs` with a warehouse of your own.
 """
 
 from datetime import date

@@ -1,4 +1,4 @@
-"""Apply the batches in a folder of raw feeds, and look at deliveries that are still to be landed."""
+"""Apply the batches in a folder of raw feeds, and look at its CSV deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,9 @@ def daily_batch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     before = Warehouse(spark, warehouse.root)
     daily.apply_batches(warehouse, feeds, dates[-1:])
     new_facts = warehouse.read_appended(FACT, after_run=before.last_run(FACT))
-    return batches.changed_rows(steps.stored_members(before), steps.stored_members(warehouse), new_facts)
+    return batches.changed_rows(
+        steps.stored_members(before), steps.stored_members(warehouse), new_facts
+    )
 
 
 def late_batch_guard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def dim_date_build(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -
         steps.ensure_calendar(run)
         checks.verify_calendar(run, per_day, as_of)
     days = warehouse.read(DIM_DATE).join(per_day, "full_date", "left")
-    return days.select(*DIM_DATE.columns, F.coalesce("staged_sales", F.lit(0)).alias("staged_sales"))
+    return days.select(
+        *DIM_DATE.columns, F.coalesce("staged_sales", F.lit(0)).alias("staged_sales")
+    )
 
 
 def dimensions_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,9 @@ def dimensions_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.run() as run:
         together(spark, *(partial(build, run, dimension) for dimension in DIMENSIONS))
     stored = steps.stored_members(warehouse)
-    return union_labelled("dimension", {each.name: member_list(stored[each], each) for each in stored})
+    return union_labelled(
+        "dimension", {each.name: member_list(stored[each], each) for each in stored}
+    )
 
 
 def dim_store_scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:

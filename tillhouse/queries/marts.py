@@ -6,8 +6,21 @@ from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STORE, Dimension
 from tillhouse.plans import marts
 from tillhouse.plans.calendar import build_calendar
 from tillhouse.plans.history import FeedHistory
+from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.feeds import read_batch_log
 
+# What the four headline marts read besides keys. It is worked out once for all of them.
+_HEADLINE_FACT_COLUMNS = (
+    "date_key",
+    "quantity",
+    "gross_amount",
+    "discount_amount",
+    "tax_amount",
+    "net_amount",
+    "order_status",
+    "return_reason",
+)
+
 
 def _star(spark: SparkSession, data_dir: str, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
     """The facts keyed against one dimension, and that dimension."""
@@ -62,6 +75,7 @@ def mart_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     history = FeedHistory(spark, data_dir)
     stores, products = history.dimension(STORE), history.dimension(PRODUCT)
     facts = history.facts({STORE: stores, PRODUCT: products})
+    facts = Scratch(spark).save(facts.select(STORE.key, PRODUCT.key, *_HEADLINE_FACT_COLUMNS))
     return marts.headline_rows(facts, build_calendar(spark), stores, products)
 
 

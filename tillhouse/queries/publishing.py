@@ -49,7 +49,9 @@ def monthly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(MONTHLY_REFRESHES)
 
 
-def star_sales_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def star_sales_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export each sale with its day, customer, product and store, in a folder per fiscal year."""
     history = FeedHistory(spark, data_dir)
     members = {dimension: history.members(dimension) for dimension in DIMENSIONS}

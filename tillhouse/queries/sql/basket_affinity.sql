@@ -1,7 +1,8 @@
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY product_code) AS baskets
     FROM (
-        SELECT DISTINCT order_id, product_code FROM lines WHERE order_id <> '' AND product_code <> ''
+        SELECT DISTINCT order_id, product_code FROM lines
+        WHERE order_id <> '' AND product_code <> ''
     )
 )
 SELECT a.product_code AS product_a, b.product_code AS product_b, count(*) AS pair_orders,

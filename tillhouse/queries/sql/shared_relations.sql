@@ -14,7 +14,8 @@ store_judged AS (
         CASE
             WHEN batch_date IS NOT NULL AND (
                 opening_date NOT SIMILAR TO '|\d{4}-\d{2}-\d{2}'
-                OR latitude NOT SIMILAR TO '|-?\d+(\.\d+)?' OR longitude NOT SIMILAR TO '|-?\d+(\.\d+)?'
+                OR latitude NOT SIMILAR TO '|-?\d+(\.\d+)?'
+                OR longitude NOT SIMILAR TO '|-?\d+(\.\d+)?'
             ) THEN 'invalid_date_or_coordinates'
             WHEN coalesce(store_id, '') = '' OR (batch_date IS NOT NULL AND '' IN (
                 coalesce(opening_date, ''), coalesce(latitude, ''), coalesce(longitude, '')
@@ -52,8 +53,10 @@ product_read AS (
         CASE WHEN launch_date SIMILAR TO '\d{4}-\d{2}-\d{2}' AND launch_date NOT LIKE '0000%'
             THEN TRY_CAST(launch_date AS DATE) END AS t_launch_date,
         CASE WHEN mrp SIMILAR TO '-?\d+(\.\d+)?' THEN TRY_CAST(mrp AS DECIMAL(10, 2)) END AS t_mrp,
-        CASE WHEN tax_pct SIMILAR TO '-?\d+(\.\d+)?' THEN TRY_CAST(tax_pct AS DECIMAL(5, 2)) END AS t_tax,
-        CASE WHEN last_price_revision SIMILAR TO '\d{4}-\d{2}-\d{2}' AND last_price_revision NOT LIKE '0000%'
+        CASE WHEN tax_pct SIMILAR TO '-?\d+(\.\d+)?'
+            THEN TRY_CAST(tax_pct AS DECIMAL(5, 2)) END AS t_tax,
+        CASE WHEN last_price_revision SIMILAR TO '\d{4}-\d{2}-\d{2}'
+            AND last_price_revision NOT LIKE '0000%'
             THEN TRY_CAST(last_price_revision AS DATE) END AS t_revision
     FROM product_master
 ),
@@ -61,7 +64,8 @@ product_judged AS (
     SELECT *,
         CASE
             WHEN batch_date IS NOT NULL AND (
-                product_sk NOT SIMILAR TO '\d*' OR mrp NOT SIMILAR TO '|\d+(\.\d+)?' OR tax_pct NOT SIMILAR TO '|\d+(\.\d+)?'
+                product_sk NOT SIMILAR TO '\d*' OR mrp NOT SIMILAR TO '|\d+(\.\d+)?'
+                OR tax_pct NOT SIMILAR TO '|\d+(\.\d+)?'
                 OR launch_date NOT SIMILAR TO '|\d{4}-\d{2}-\d{2}'
                 OR last_price_revision NOT SIMILAR TO '|\d{4}-\d{2}-\d{2}'
             ) THEN 'invalid_numeric_or_date'
@@ -197,10 +201,12 @@ sales_read AS (
 sales_judged AS (
     SELECT *,
         CASE
-            WHEN tax_amount NOT SIMILAR TO '|\d+(\.\d+)?' OR net_amount NOT SIMILAR TO '|\d+(\.\d+)?' THEN
+            WHEN tax_amount NOT SIMILAR TO '|\d+(\.\d+)?'
+                OR net_amount NOT SIMILAR TO '|\d+(\.\d+)?' THEN
                 if(batch_date IS NULL, 'invalid_tax_or_net_amount', 'invalid_numeric_or_date_field')
             WHEN batch_date IS NOT NULL AND (
-                sales_id NOT SIMILAR TO '\d*' OR quantity NOT SIMILAR TO '\d*' OR gross_amount NOT SIMILAR TO '|\d+(\.\d+)?'
+                sales_id NOT SIMILAR TO '\d*' OR quantity NOT SIMILAR TO '\d*'
+                OR gross_amount NOT SIMILAR TO '|\d+(\.\d+)?'
                 OR discount_amount NOT SIMILAR TO '|\d+(\.\d+)?'
                 OR transaction_ts NOT SIMILAR TO '(?s)|\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d.*'
             ) THEN 'invalid_numeric_or_date_field'
@@ -234,7 +240,8 @@ valid_sales AS (
         t_discount AS discount_amount, t_tax AS tax_amount, t_net AS net_amount, payment_mode,
         order_status, return_reason,
         if(
-            if(return_reason <> '', order_status = 'DELIVERED', order_status SIMILAR TO 'RETURNED|CANCELLED'),
+            if(return_reason <> '', order_status = 'DELIVERED',
+                order_status IN ('RETURNED', 'CANCELLED')),
             'INCONSISTENT', 'OK'
         ) AS return_reason_dq_flag,
         batch_date, load_day, t_ts::DATE AS sale_date, place, is_resent

@@ -1,7 +1,9 @@
 WITH fields (batch_date, column_name, text, has_form, fits) AS (
-    SELECT batch_date, 'sales_id', sales_id, sales_id SIMILAR TO '\d+', t_id IS NOT NULL FROM sales_read
+    SELECT batch_date, 'sales_id', sales_id,
+        sales_id SIMILAR TO '\d+', t_id IS NOT NULL FROM sales_read
     UNION ALL SELECT batch_date, 'transaction_ts', transaction_ts,
-        transaction_ts SIMILAR TO '(?s)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d.*', t_ts IS NOT NULL FROM sales_read
+        transaction_ts SIMILAR TO '(?s)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d.*',
+        t_ts IS NOT NULL FROM sales_read
     UNION ALL SELECT batch_date, 'quantity', quantity,
         quantity SIMILAR TO '\d+', t_quantity IS NOT NULL FROM sales_read
     UNION ALL SELECT batch_date, 'gross_amount', gross_amount,

@@ -25,7 +25,7 @@ _RECORD = ["path", "record_no"]
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
-    """One row per record: its file's `path`, its `record_no` (the header is 0) and `record_text`."""
+    """One row per record: its file's `path`, `record_no` (the header is 0) and `record_text`."""
     text = F.col("value")
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
@@ -37,7 +37,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) ->
     )
     numbered = _number_records(scratch.save(_trace_splits(lines)))
     is_whole = ~F.col("starts_open") & ~F.col("ends_open")
-    records = numbered.where(is_whole).select(*_RECORD, text).union(_join_lines(numbered.where(~is_whole)))
+    single_lines = numbered.where(is_whole).select(*_RECORD, text)
+    records = single_lines.union(_join_lines(numbered.where(~is_whole)))
     return records.select(*_RECORD, without_carriage_return(text).alias("record_text"))
 
 
@@ -64,7 +65,7 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _trace_splits(lines: DataFrame) -> DataFrame:
-    """Each line's place in its split, once for a split that starts `outside` quotes, once `inside`."""
+    """Each line's place in its split, if that starts `outside` quotes and if it starts `inside`."""
     order = Window.partitionBy(*_SPLIT).orderBy("line_no")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     places = [
@@ -83,12 +84,12 @@ def _number_records(traced: DataFrame) -> DataFrame:
     summaries = traced.groupBy(*_SPLIT).agg(
         F.max_by("outside.ends_open", "line_no").alias("open_if_outside"),
         F.max_by("inside.ends_open", "line_no").alias("open_if_inside"),
-        F.count_if(~F.col("outside.ends_open")).alias("records_if_outside"),
-        F.count_if(~F.col("inside.ends_open")).alias("records_if_inside"),
+        F.count_if(~F.col("outside.ends_open")).alias("ends_if_outside"),
+        F.count_if(~F.col("inside.ends_open")).alias("ends_if_inside"),
     )
     order = Window.partitionBy("path").orderBy("split")
     starts_inside = F.col("starts_inside")
-    records = F.when(starts_inside, F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
+    records = F.when(starts_inside, F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
     starts = (
         _chain(summaries, order)
         .withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(order))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.forms import ISO
 from tillhouse.model.feeds import FEEDS
-from tillhouse.operators.frames import local_rows
+from tillhouse.operators.frames import local_rows, no_rows
 from tillhouse.operators.skew import lookup_join
 from tillhouse.runtime.files import list_entries
 from tillhouse.runtime.scratch import Scratch
@@ -55,16 +55,15 @@ def open_files(listing: DataFrame, incoming_dir: str, scratch: Scratch) -> Deliv
     wanted = wanted.select("file_id", F.concat_ws("/", "folder", "file_name").alias("path"))
     paths = [f"{incoming_dir}/{file.path}" for file in wanted.collect()]
     if not paths:
-        no_header = F.lit(None).cast("string")
-        return Deliveries(listing.withColumn("header_text", no_header), local_rows(spark, [], _RECORDS))
+        headless = listing.withColumn("header_text", F.lit(None).cast("string"))
+        return Deliveries(headless, no_rows(spark, _RECORDS))
 
     records = scratch.save(
         read_records(spark, paths, scratch).withColumn("path", F.substring_index("path", "/", -2))
     )
-    records = lookup_join(records, wanted, ["path"], "inner")
-    is_header = F.col("record_no") == 0
-    headers = records.where(is_header).select("file_id", F.col("record_text").alias("header_text"))
-    return Deliveries(
-        listing.join(headers, "file_id", "left"),
-        records.where(~is_header).select(F.col("record_no").alias("record_id"), "file_id", "record_text"),
+    records = lookup_join(records, wanted, ["path"], "inner").select(
+        F.col("record_no").alias("record_id"), "file_id", "record_text"
     )
+    is_header = F.col("record_id") == 0
+    headers = records.where(is_header).select("file_id", F.col("record_text").alias("header_text"))
+    return Deliveries(listing.join(headers, "file_id", "left"), records.where(~is_header))

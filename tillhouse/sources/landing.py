@@ -20,16 +20,19 @@ from tillhouse.sources.feeds import RawFeeds
 def drop_loads(spark: SparkSession, feeds: RawFeeds, landing_dir: str, name: str) -> None:
     """Hand over the raw rows of one or more whole loads."""
     hidden = f"{landing_dir}/.{name}"
-    writes = (partial(rows.write.parquet, f"{hidden}/feed={feed.name}") for feed, rows in feeds.items())
+    writes = (
+        partial(rows.write.parquet, f"{hidden}/feed={feed.name}") for feed, rows in feeds.items()
+    )
     together(spark, *writes)
     rename(spark, hidden, f"{landing_dir}/drop={name}")
 
 
 def stream_drops(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """All feeds as one stream, with the columns of all of them and the name of each row's `feed`."""
+    """All feeds as one stream, with all their columns and the name of each row's `feed`."""
     names = dict.fromkeys(name for feed in FEEDS for name in feed.columns)
     text = ", ".join(f"{name} string" for name in names)
-    return spark.readStream.schema(f"{text}, {LOAD} date, drop string, feed string").parquet(landing_dir)
+    schema = f"{text}, {LOAD} date, drop string, feed string"
+    return spark.readStream.schema(schema).parquet(landing_dir)
 
 
 def rows_of_feed(drops: DataFrame, feed: Feed) -> DataFrame:

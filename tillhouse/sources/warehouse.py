@@ -92,19 +92,22 @@ class Tables:
         return [self._path(table, part) for part in unused if part.run_id < newest]
 
     def _listed(self, table: Table) -> list[Part]:
-        names = list_names(self.spark, f"{self.root}/{table.name}")
+        names = list_names(self.spark, self._folder(table))
         return sorted(Part.of_folder(name) for name in names if name.startswith("part="))
 
     def _all_parts(self, table: Table) -> list[Part]:
         return [part for part in self._listed(table) if part.run_id in self._run_ids]
 
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
     def _path(self, table: Table, part: Part) -> str:
-        return f"{self.root}/{table.name}/{part.folder}"
+        return f"{self._folder(table)}/{part.folder}"
 
     def _read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}")
+        reader = self.spark.read.schema(table.schema).option("basePath", self._folder(table))
         rows = reader.parquet(*(self._path(table, part) for part in parts))
         return rows.selectExpr(*table.columns)
 
@@ -130,12 +133,13 @@ class Run(Tables):
         One write serves both, so `rows` is neither computed twice nor cached. They must have the
         column types of the table, which is not partitioned and gets no other append in this run.
         """
-        with Scratch(self.spark, parent=f"{self.root}/{table.name}") as work:
-            path = work.path("split")
+        with Scratch(self.spark, parent=self._folder(table)) as work:
+            path, target = work.path("split"), self._path(table, Part(self.run_id, APPEND))
             rows.withColumn("kept", F.col(aside).isNull()).write.partitionBy("kept").parquet(path)
             if "kept=true" in list_names(self.spark, path):
-                rename(self.spark, f"{path}/kept=true", self._path(table, Part(self.run_id, APPEND)))
-            yield self.spark.read.schema(rows.select(aside).schema).parquet(path).select(f"{aside}.*")
+                rename(self.spark, f"{path}/kept=true", target)
+            others = self.spark.read.schema(rows.select(aside).schema).parquet(path)
+            yield others.select(f"{aside}.*")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, at most once in a run, and return them as stored."""
@@ -153,7 +157,9 @@ class Run(Tables):
 
     def _write(self, table: Table, rows: DataFrame, kind: str, mode: str) -> DataFrame:
         part = Part(self.run_id, kind)
-        rows = rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in table.columns.items()))
+        rows = rows.selectExpr(
+            *(f"CAST({name} AS {to}) AS {name}" for name, to in table.columns.items())
+        )
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows.write.mode(mode).partitionBy(*table.partition_by).parquet(self._path(table, part))
@@ -179,16 +185,16 @@ class Warehouse(Tables):
     @contextmanager
     def run(self, label: str = "") -> Iterator[Run]:
         """Begin a run. What it writes becomes visible if the block ends without an error."""
-        self._run_ids = frozenset(self._done_runs())
+        self._run_ids = seen = frozenset(self._done_runs())
         run_id = max((int(name.split(".")[0]) for name in self._markers()), default=0) + 1
         marker = f"{self.root}/_runs/{run_id:08d}"
         create_marker(self.spark, f"{marker}.started")
         with Scratch(self.spark) as scratch:
             yield Run(self, run_id, scratch)
-        if self._done_runs().keys() != self._run_ids:
+        if self._done_runs().keys() != seen:
             raise ConcurrentRunError(f"{self.root} changed during run {run_id}; open it again")
         create_marker(self.spark, f"{marker}.{label}.done" if label else f"{marker}.done")
-        self._run_ids = self._run_ids | {run_id}
+        self._run_ids = seen | {run_id}
 
     def _markers(self) -> list[str]:
         return [name for name in list_names(self.spark, f"{self.root}/_runs") if name[0].isdigit()]

@@ -4,6 +4,8 @@ A sales id must be remembered for ever and a late sale is never dropped, so no w
 bound a state store. The state of these streams is the warehouse's own tables instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +18,7 @@ from tillhouse.plans.pricing import price_changes
 from tillhouse.plans.stores import daily_revenue
 from tillhouse.sources.feeds import loads_in
 from tillhouse.sources.landing import rows_of_feed
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Run, Warehouse
 from tillhouse.streaming import AVAILABLE_NOW, Trigger
 from tillhouse.streaming.sink import into_warehouse
 
@@ -69,8 +71,10 @@ def watch_prices(
     def apply(rows: DataFrame, label: str) -> None:
         with warehouse.run(label) as run:
             before = run.read(STAGING[PRODUCTS])
-            steps.stage_master(
-                run, PRODUCTS, rows, lambda kept: run.append(PRICE_CHANGES, price_changes(kept, before))
-            )
+            steps.stage_master(run, PRODUCTS, rows, partial(_announce_changes, run, before))
 
     return into_warehouse(products, warehouse, "prices", apply, trigger)
+
+
+def _announce_changes(run: Run, before: DataFrame, kept: DataFrame) -> None:
+    run.append(PRICE_CHANGES, price_changes(kept, before))
