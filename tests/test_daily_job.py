@@ -18,13 +18,15 @@ from tillhouse.model.tables import (
     ALL_TABLES,
     BATCH_COUNTERS,
     BATCH_EVENTS,
-    DIM,
+    CLOSED_VERSIONS,
+    CURRENT_MEMBERS,
     FACT,
     REJECTS,
     STAGING,
 )
 from tillhouse.queries.sql import expected_sql
 from tillhouse.sources.feeds import read_feeds
+from tillhouse.sources.star import read_dimension
 from tillhouse.sources.warehouse import Warehouse
 
 APRIL_5, APRIL_11, APRIL_12, APRIL_13 = (date(2024, 4, day) for day in (5, 11, 12, 13))
@@ -61,7 +63,7 @@ def attempts(shop: Warehouse, *columns: str) -> list[tuple]:
 
 def tier_of_sale(shop: Warehouse, sales_id: int) -> list[tuple]:
     facts = shop.read(FACT).where(F.col("sales_id") == sales_id)
-    return tuples(facts.join(shop.read(DIM[CUSTOMER]), CUSTOMER.key), "loyalty_tier")
+    return tuples(facts.join(read_dimension(shop, CUSTOMER), CUSTOMER.key), "loyalty_tier")
 
 
 def test_one_batch_at_a_time_gives_the_same_warehouse(spark, warehouse, messy_dir):
@@ -75,9 +77,9 @@ def test_one_batch_at_a_time_gives_the_same_warehouse(spark, warehouse, messy_di
         "stage_customer_upsert": warehouse.read(STAGING[CUSTOMERS]),
         "stage_sales_append": warehouse.read(STAGING[SALES]),
         "sales_quarantine": warehouse.read(REJECTS[SALES]),
-        "dim_customer_scd2_merge": warehouse.read(DIM[CUSTOMER]),
-        "dim_product_scd2_merge": warehouse.read(DIM[PRODUCT]),
-        "dim_store_scd1_merge": warehouse.read(DIM[STORE]),
+        "dim_customer_scd2_merge": read_dimension(warehouse, CUSTOMER),
+        "dim_product_scd2_merge": read_dimension(warehouse, PRODUCT),
+        "dim_store_scd1_merge": read_dimension(warehouse, STORE),
         "customer_summary": spark.table("vw_customer_summary"),
         "product_performance": spark.table("vw_product_performance"),
         "store_performance": spark.table("vw_store_performance"),
@@ -85,7 +87,9 @@ def test_one_batch_at_a_time_gives_the_same_warehouse(spark, warehouse, messy_di
     for name, result in results.items():
         assert_matches_sql(result, messy_dir, expected_sql(name))
     for dimension in DIMENSIONS:
-        keys = tuples(warehouse.read(DIM[dimension]).orderBy(LOAD, dimension.key), dimension.key)
+        keys = tuples(
+            read_dimension(warehouse, dimension).orderBy(LOAD, dimension.key), dimension.key
+        )
         assert [key for (key,) in keys] == [-1, *range(1, len(keys))]
 
 
@@ -132,7 +136,7 @@ def test_a_backlog_is_applied_up_to_its_first_faulty_batch():
 
 
 def test_a_second_delivery_changes_no_row(shop):
-    tables = [*STAGING.values(), *DIM.values(), FACT]
+    tables = [*STAGING.values(), *CURRENT_MEMBERS.values(), *CLOSED_VERSIONS.values(), FACT]
     before = [bag(shop.read(table)) for table in tables]
     deliver(shop, BATCH_DATE, BATCH)
     assert [bag(shop.read(table)) for table in tables] == before
@@ -142,7 +146,7 @@ def test_a_second_delivery_changes_no_row(shop):
 def test_a_second_change_on_one_day_leaves_a_version_that_matches_no_sale(shop):
     new_sale = sale(20, "2024-04-10 18:00:00", "C1,SKU1,ST1", KETTLE)
     deliver(shop, BATCH_DATE, {CUSTOMERS: [customer(9, "C1", "PLATINUM")], SALES: [new_sale]})
-    empty = shop.read(DIM[CUSTOMER]).where("valid_to < valid_from")
+    empty = read_dimension(shop, CUSTOMER).where("valid_to < valid_from")
     assert tuples(empty, "customer_id", "loyalty_tier") == [("C1", "GOLD")]
     assert tier_of_sale(shop, 20) == [("PLATINUM",)]
 

@@ -18,7 +18,7 @@ from tillhouse.jobs.publish import publish_tables, publish_views
 from tillhouse.model.dimensions import CUSTOMER, STORE
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, SALES, STORES
 from tillhouse.model.tables import (
-    DIM,
+    CURRENT_MEMBERS,
     DIM_DATE,
     FACT,
     FILE_LEDGER,
@@ -234,6 +234,7 @@ def test_reloading_raw_replaces_all_that_was_landed(spark, folder, copy):
         ("check", [], "385.00"),
         ("status", [], "685.30"),
         ("sql", ["SELECT sum(net_amount) FROM staging_sales_transaction"], "685.30"),
+        ("gaps", [], "last_status"),
         ("refresh-totals", [], "472.80"),
         ("rebuild-facts", [], "dimension"),
         ("unused-folders", [], "dw/dim_customer/part="),
@@ -266,19 +267,19 @@ def doubled(rows):
     ("table", "damage", "check", "complaint"),
     [
         (
-            DIM[CUSTOMER],
+            CURRENT_MEMBERS[CUSTOMER],
             doubled,
             lambda run: checks.verify_dimension(run, CUSTOMER),
             "current rows",
         ),
         (
-            DIM[STORE],
+            CURRENT_MEMBERS[STORE],
             lambda rows: rows.where("store_id <> 'ST1'"),
             lambda run: checks.verify_dimension(run, STORE, run.read(STAGING[STORES])),
             "2 members instead of 3",
         ),
         (
-            DIM[STORE],
+            CURRENT_MEMBERS[STORE],
             lambda rows: rows.where("store_id <> 'ST1'"),
             lambda run: checks.verify_constraints(checks.stored_violations(run)),
             "'store_fk': 3",

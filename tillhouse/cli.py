@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs import checks, daily
+from tillhouse.jobs.audit import batch_log
 from tillhouse.jobs.backfill import rebuild_facts
 from tillhouse.jobs.incoming import delivery_report, process_incoming
 from tillhouse.jobs.initial_load import initial_load, reload_raw
@@ -16,9 +17,10 @@ from tillhouse.jobs.profile import store_profile
 from tillhouse.jobs.publish import publish_tables, publish_views
 from tillhouse.jobs.status import growth_by_load, layer_sizes, raw_checksums
 from tillhouse.model.dimensions import DIMENSIONS
-from tillhouse.model.feeds import FEEDS, SALES
+from tillhouse.model.feeds import FEEDS, LOAD, SALES
 from tillhouse.model.tables import ALL_TABLES, DIM_DATE, FACT, MONTHLY_TOTALS, RAW, STAGING
 from tillhouse.plans.marts import revenue_by_month
+from tillhouse.plans.monitoring import unloaded_days
 from tillhouse.plans.reconciliation import fact_reconciliation
 from tillhouse.runtime.session import build_session
 from tillhouse.sources.feeds import read_feeds
@@ -78,6 +80,11 @@ def _status(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     return layer_sizes(warehouse)
 
 
+def _gaps(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """List the days between the first and the last batch that were never loaded."""
+    return unloaded_days(batch_log(warehouse)).orderBy(LOAD)
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Run a statement on the marts and tables."""
     publish_views(warehouse)
@@ -114,6 +121,7 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "profile": (_profile, ("report_dir",)),
     "check": (_check, ()),
     "status": (_status, ()),
+    "gaps": (_gaps, ()),
     "sql": (_sql, ("statement",)),
     "refresh-totals": (_refresh_totals, ()),
     "rebuild-facts": (_rebuild_facts, ()),

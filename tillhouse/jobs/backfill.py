@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.checks import verify_facts
-from tillhouse.jobs.steps import stored_members
 from tillhouse.model.feeds import SALES
 from tillhouse.model.tables import DIM_DATE, FACT, KEY_CHANGES, REBUILT_FACT, STAGING
 from tillhouse.plans.calendar import covered_sales
 from tillhouse.plans.facts import resolve_keys
 from tillhouse.plans.reconciliation import describe_key_changes, key_changes
+from tillhouse.sources.star import read_dimensions
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ def rebuild_facts(warehouse: Warehouse) -> DataFrame:
     The fact itself stays as it was loaded.
     """
     with warehouse.run() as run:
-        staged, loaded, members = run.read(STAGING[SALES]), run.read(FACT), stored_members(run)
+        staged, loaded, members = run.read(STAGING[SALES]), run.read(FACT), read_dimensions(run)
         lines = covered_sales(staged, run.read(DIM_DATE))
         rebuilt = run.replace(REBUILT_FACT, resolve_keys(lines, members, skew_like=staged))
         verify_facts(loaded, rebuilt)

@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.steps import stored_members
 from tillhouse.model.dimensions import DIMENSIONS, Dimension
 from tillhouse.model.feeds import FEEDS, SALES, Feed
-from tillhouse.model.tables import DIM, DIM_DATE, FACT, REJECTS, STAGING
+from tillhouse.model.tables import DIM_DATE, FACT, REJECTS, STAGING
 from tillhouse.operators.frames import sum_figures
 from tillhouse.plans import calendar, reconciliation
 from tillhouse.plans.facts import is_unknown
+from tillhouse.sources.star import read_dimension, read_dimensions
 from tillhouse.sources.warehouse import Run, Tables
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def verify_staging(run: Run, feed: Feed, raw: DataFrame) -> None:
 
 def verify_dimension(tables: Tables, dimension: Dimension, staged: DataFrame | None = None) -> None:
     """Each natural key has one current row, and there is one more key than `staged` has rows."""
-    found = reconciliation.dimension_integrity(tables.read(DIM[dimension]), dimension).first()
+    found = reconciliation.dimension_integrity(read_dimension(tables, dimension), dimension).first()
     _require(
         found.multi_current_keys == 0 and found.current_rows == found.entities,
         f"{dimension.name}: {found.entities} keys have {found.current_rows} current rows",
@@ -93,7 +93,7 @@ def verify_new_facts(run: Run) -> None:
 
 def stored_violations(tables: Tables) -> DataFrame:
     """Violations of the staging tables' primary keys and of the fact's foreign keys."""
-    parents = {each.key: rows for each, rows in stored_members(tables).items()}
+    parents = {each.key: rows for each, rows in read_dimensions(tables).items()}
     return reconciliation.constraint_violations(
         {feed: tables.read(STAGING[feed]) for feed in FEEDS},
         tables.read(FACT),

@@ -12,8 +12,7 @@ from tillhouse.jobs import steps
 from tillhouse.jobs.audit import Progress, audited_run, read_progress
 from tillhouse.model.dimensions import HISTORY_DIMENSIONS
 from tillhouse.model.feeds import Load, load_order
-from tillhouse.model.tables import DIM
-from tillhouse.operators.scd import IS_CURRENT
+from tillhouse.model.tables import CURRENT_MEMBERS
 from tillhouse.plans.batches import late_batch_verdicts
 from tillhouse.runtime.parallel import together
 from tillhouse.sources.feeds import RawFeeds, loads_in, of_loads
@@ -96,7 +95,7 @@ def batch_run(
 
 
 def _refuse_conflicts(run: Run, late: RawFeeds) -> None:
-    current = {each: run.read(DIM[each]).where(IS_CURRENT) for each in HISTORY_DIMENSIONS}
+    current = {each: run.read(CURRENT_MEMBERS[each]) for each in HISTORY_DIMENSIONS}
     refused = late_batch_verdicts(late, current).where(F.col("error_message").isNotNull()).first()
     if refused:
         raise LateBatchError(refused.error_message)

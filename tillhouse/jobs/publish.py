@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.audit import batch_log
-from tillhouse.jobs.steps import stored_members
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STORE
 from tillhouse.model.tables import ALL_TABLES, DIM_DATE, FACT
 from tillhouse.plans import marts
+from tillhouse.sources.star import read_dimensions
 from tillhouse.sources.warehouse import Tables
 
 
@@ -16,7 +16,7 @@ def publish_views(tables: Tables, attempts: DataFrame | None = None) -> list[str
     The views hold no rows and show the warehouse as it is now; publish again after a batch. The
     status view shows `attempts`, by default the warehouse's own log.
     """
-    facts, members = tables.read(FACT), stored_members(tables)
+    facts, members = tables.read(FACT), read_dimensions(tables)
     attempts = batch_log(tables) if attempts is None else attempts
     views = {
         "vw_monthly_sales_summary": marts.monthly_sales_summary(facts, tables.read(DIM_DATE)),
@@ -31,9 +31,10 @@ def publish_views(tables: Tables, attempts: DataFrame | None = None) -> list[str
 
 
 def publish_tables(tables: Tables) -> list[str]:
-    """Register every written table as a view named after its folder, such as `dw_fact_sales`."""
-    written = (table for table in ALL_TABLES if tables.parts(table))
-    return _register({table.name.replace("/", "_"): tables.read(table) for table in written})
+    """Register each table and whole dimension as a view, such as `dw_dim_customer`."""
+    views = {table.name.replace("/", "_"): tables.read(table) for table in ALL_TABLES}
+    views |= {f"dw_dim_{each.name}": rows for each, rows in read_dimensions(tables).items()}
+    return _register(views)
 
 
 def _register(views: dict[str, DataFrame]) -> list[str]:

@@ -11,7 +11,6 @@ from tillhouse.model.feeds import FEEDS, LOAD, SALES
 from tillhouse.model.tables import (
     BATCH_COUNTERS,
     BATCH_EVENTS,
-    DIM,
     FACT,
     RAW,
     REJECTS,
@@ -24,6 +23,7 @@ from tillhouse.operators.gate import REJECT_REASON
 from tillhouse.operators.profiling import column_checksums
 from tillhouse.plans.facts import is_unknown
 from tillhouse.plans.staging import DUPLICATE_REASONS
+from tillhouse.sources.star import read_dimension
 from tillhouse.sources.warehouse import Tables
 
 _DIMENSION_SIZES = {STORE: "store_rows", CUSTOMER: "customer_versions", PRODUCT: "product_versions"}
@@ -79,7 +79,7 @@ def growth_by_load(tables: Tables) -> DataFrame:
 def _star_sizes(tables: Tables, *keys: str) -> list[DataFrame]:
     facts = tables.read(FACT)
     sizes = [
-        tables.read(DIM[dimension]).groupBy(*keys).agg(_rows(name))
+        read_dimension(tables, dimension).groupBy(*keys).agg(_rows(name))
         for dimension, name in _DIMENSION_SIZES.items()
     ]
     fact_size = facts.groupBy(*keys).agg(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.model.dimensions import DIMENSIONS, Dimension
 from tillhouse.model.feeds import LOAD, SALES, Feed, Load
 from tillhouse.model.tables import (
-    DIM,
+    CLOSED_VERSIONS,
+    CURRENT_MEMBERS,
     DIM_DATE,
     FACT,
     INITIAL_SALES_REJECTS,
@@ -24,13 +25,15 @@ from tillhouse.model.tables import (
     STAGING,
 )
 from tillhouse.operators.merge import upsert
+from tillhouse.operators.scd import IS_CURRENT
 from tillhouse.plans import dimensions, staging
 from tillhouse.plans.calendar import build_calendar, covered_sales
-from tillhouse.plans.facts import Members, resolve_keys
+from tillhouse.plans.facts import resolve_keys
 from tillhouse.plans.validation import is_initial
 from tillhouse.runtime.parallel import together
 from tillhouse.sources.feeds import RawFeeds
-from tillhouse.sources.warehouse import Run, Tables
+from tillhouse.sources.star import read_dimensions
+from tillhouse.sources.warehouse import Run
 
 
 def update_warehouse(run: Run, feeds: RawFeeds, latest_applied: date | None = None) -> None:
@@ -119,19 +122,26 @@ def append_new_sales(run: Run, raw: DataFrame) -> None:
 
 def merge_dimension(run: Run, dimension: Dimension, kept: DataFrame) -> None:
     """Merge kept master rows into a dimension, which starts out as just its unknown member."""
-    table = DIM[dimension]
+    table = CURRENT_MEMBERS[dimension]
     exists = bool(run.parts(table))
-    stored = run.read(table) if exists else dimensions.unknown_member(run.spark, dimension)
+    current = run.read(table) if exists else dimensions.unknown_member(run.spark, dimension)
     if not dimension.keeps_history:
         latest = run.scratch.save(dimensions.latest_members(kept, dimension))
-        run.replace(table, dimensions.overwrite_members(stored, latest, dimension))
+        run.replace(table, dimensions.overwrite_members(current, latest, dimension))
         return
 
-    opened = run.scratch.save(dimensions.new_versions(kept, dimension, stored if exists else None))
+    opened = run.scratch.save(dimensions.new_versions(kept, dimension, current if exists else None))
     counts = opened.groupBy(LOAD).agg(F.count_if(dimensions.REPLACES), F.count("*")).collect()
+    closed = {load: replacing for load, replacing, _ in counts}
+    merged, writes = dimensions.add_versions(current, opened, dimension), []
     if counts or not exists:
-        run.replace(table, dimensions.add_versions(stored, opened, dimension))
-    run.report(f"dim_{dimension.name}_closed", {load: closed for load, closed, _ in counts})
+        writes.append(partial(run.replace, table, merged.where(IS_CURRENT)))
+    if any(closed.values()):
+        writes.append(
+            partial(run.append, CLOSED_VERSIONS[dimension], merged.where(~F.col(IS_CURRENT)))
+        )
+    together(run.spark, *writes)
+    run.report(f"dim_{dimension.name}_closed", closed)
     run.report(f"dim_{dimension.name}_inserted", {load: inserted for load, _, inserted in counts})
 
 
@@ -150,15 +160,10 @@ def append_facts(run: Run, latest_applied: date | None = None) -> None:
     staged = run.read_appended(STAGING[SALES], after_run=run.last_run(FACT))
     known_by = F.greatest(LOAD, F.lit(latest_applied)) if latest_applied else F.col(LOAD)
     lines = covered_sales(staged, run.read(DIM_DATE))
-    facts = resolve_keys(lines, stored_members(run), known_by=known_by, skew_like=staged)
+    facts = resolve_keys(lines, read_dimensions(run), known_by=known_by, skew_like=staged)
     run.report("fact_rows_appended", _rows_per_load(run.append(FACT, facts)))
 
 
-def stored_members(tables: Tables) -> Members:
-    """The three stored dimensions."""
-    return {dimension: tables.read(DIM[dimension]) for dimension in DIMENSIONS}
-
-
 def _resent_ids(run: Run, raw_sales: DataFrame) -> DataFrame | None:
     """The staged ids that come again, stored so that Spark knows whether it can broadcast them."""
     if not run.parts(STAGING[SALES]):

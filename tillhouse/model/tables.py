@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from tillhouse.functions.money import AMOUNT, TOTAL
-from tillhouse.model.dimensions import DIMENSIONS, Dimension
+from tillhouse.model.dimensions import DIMENSIONS, HISTORY_DIMENSIONS, Dimension
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, LOAD, PRODUCTS, SALES, STORES, Feed
 
 LAST_LOAD = "last_batch_date"
@@ -89,17 +89,20 @@ REJECTS = {
 }
 
 
-def _dimension(dimension: Dimension) -> Table:
+def _dimension(dimension: Dimension, rows: str) -> Table:
     """Besides its attributes, each row records the load that first brought it."""
     staged = STAGING[dimension.feed].columns
     columns = {dimension.key: "bigint", dimension.natural_key: "string"}
     columns |= {name: staged[name] for name in dimension.attributes}
     if dimension.keeps_history:
         columns |= {"valid_from": "date", "valid_to": "date", "is_current": "boolean"}
-    return Table(f"dw/dim_{dimension.name}", {**columns, LOAD: "date"})
+    return Table(f"dw/dim_{dimension.name}_{rows}", {**columns, LOAD: "date"})
 
 
-DIM = {dimension: _dimension(dimension) for dimension in DIMENSIONS}
+# A closed version never changes again. Kept apart, history is only appended to, and a batch
+# compares with and rewrites no more than the current rows.
+CURRENT_MEMBERS = {dimension: _dimension(dimension, "current") for dimension in DIMENSIONS}
+CLOSED_VERSIONS = {dimension: _dimension(dimension, "closed") for dimension in HISTORY_DIMENSIONS}
 
 DIM_DATE = Table(
     "dw/dim_date",
@@ -253,7 +256,8 @@ ALL_TABLES = (
     *RAW.values(),
     *STAGING.values(),
     *REJECTS.values(),
-    *DIM.values(),
+    *CURRENT_MEMBERS.values(),
+    *CLOSED_VERSIONS.values(),
     DIM_DATE,
     FACT,
     REBUILT_FACT,

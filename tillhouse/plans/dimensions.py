@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.dimensions import UNKNOWN_ID, UNKNOWN_KEY, UNKNOWN_VALID_FROM, Dimension
 from tillhouse.model.feeds import LOAD
-from tillhouse.model.tables import DIM
+from tillhouse.model.tables import CURRENT_MEMBERS
 from tillhouse.operators import scd
 from tillhouse.operators.frames import labelled_rows, union_all
 from tillhouse.operators.merge import upsert
@@ -24,7 +24,7 @@ def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
         scd.VALID_TO: scd.OPEN_END,
         scd.IS_CURRENT: True,
     }
-    columns = DIM[dimension].columns.items()
+    columns = CURRENT_MEMBERS[dimension].columns.items()
     row = [F.lit(values.get(name)).cast(data_type).alias(name) for name, data_type in columns]
     return spark.range(1, numPartitions=1).select(row)
 
@@ -35,25 +35,28 @@ def is_real_member(dimension: Dimension) -> Column:
 
 
 def new_versions(
-    kept: DataFrame, dimension: Dimension, stored: DataFrame | None = None
+    kept: DataFrame, dimension: Dimension, current: DataFrame | None = None
 ) -> DataFrame:
-    """The versions that kept rows open on top of a stored Type 2 dimension, as yet without keys.
+    """The versions that kept rows open on top of the `current` ones, as yet without keys.
 
     A version of the initial extract starts on the entity's own start date, and any other on its
     batch date. `replaces` tells whether it ends an earlier version.
     """
     key = dimension.natural_key
-    current = None if stored is None else stored.where(scd.IS_CURRENT)
     changes = scd.changed_states(kept, key, dimension.attributes, LOAD, current)
     versions = scd.as_versions(changes, key, LOAD, F.coalesce(LOAD, dimension.starts_on))
     versions = versions.withColumn(REPLACES, F.col(scd.PREVIOUS).isNotNull())
     return versions.selectExpr(*_unkeyed_columns(dimension), REPLACES)
 
 
-def add_versions(stored: DataFrame, opened: DataFrame, dimension: Dimension) -> DataFrame:
-    """A Type 2 dimension with its `new_versions` added and those that they replace closed."""
-    keyed = assign_keys(opened.drop(REPLACES), stored, dimension.key, LOAD, [dimension.natural_key])
-    return scd.close_versions(stored, opened, dimension.natural_key).unionByName(keyed)
+def add_versions(current: DataFrame, opened: DataFrame, dimension: Dimension) -> DataFrame:
+    """The `current` versions, closed where replaced, and the `new_versions` with their keys.
+
+    A version's successor has a higher key, so the highest key so far is always a current one.
+    """
+    key = dimension.natural_key
+    keyed = assign_keys(opened.drop(REPLACES), current, dimension.key, LOAD, [key])
+    return scd.close_versions(current, opened, key).unionByName(keyed)
 
 
 def latest_members(kept: DataFrame, dimension: Dimension) -> DataFrame:
@@ -111,4 +114,4 @@ def conflicts_per_load(kept: DataFrame, current: DataFrame, dimension: Dimension
 
 
 def _unkeyed_columns(dimension: Dimension) -> list[str]:
-    return [name for name in DIM[dimension].columns if name != dimension.key]
+    return [name for name in CURRENT_MEMBERS[dimension].columns if name != dimension.key]

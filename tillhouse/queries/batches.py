@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import daily, steps
+from tillhouse.jobs import daily
 from tillhouse.jobs.audit import batch_log
 from tillhouse.jobs.incoming import land_deliveries
 from tillhouse.model.dimensions import HISTORY_DIMENSIONS
@@ -13,6 +13,7 @@ from tillhouse.plans import batches, deliveries
 from tillhouse.plans.history import FeedHistory
 from tillhouse.sources.deliveries import read_delivery_tables
 from tillhouse.sources.feeds import daily_batches, loads_in, of_loads, read_feeds
+from tillhouse.sources.star import read_dimensions
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -33,7 +34,7 @@ def daily_batch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     daily.apply_batches(warehouse, feeds, dates[-1:])
     new_facts = warehouse.read_appended(FACT, after_run=before.last_run(FACT))
     return batches.changed_rows(
-        steps.stored_members(before), steps.stored_members(warehouse), new_facts
+        read_dimensions(before), read_dimensions(warehouse), new_facts
     )
 
 

@@ -16,7 +16,7 @@ from tillhouse.model.dimensions import (
     Dimension,
 )
 from tillhouse.model.feeds import LOAD, MASTERS, SALES
-from tillhouse.model.tables import DIM, DIM_DATE
+from tillhouse.model.tables import DIM_DATE
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans.calendar import sales_per_day
 from tillhouse.plans.dimensions import attribute_changes, member_list
@@ -26,6 +26,7 @@ from tillhouse.queries import RUN_DATE
 from tillhouse.runtime.parallel import together
 from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.feeds import initial_extract, initial_then_daily, read_feeds
+from tillhouse.sources.star import read_dimension, read_dimensions
 from tillhouse.sources.warehouse import Run, Warehouse
 
 
@@ -54,7 +55,7 @@ def dimensions_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with warehouse.run() as run:
         together(spark, *(partial(build, run, dimension) for dimension in DIMENSIONS))
-    stored = steps.stored_members(warehouse)
+    stored = read_dimensions(warehouse)
     return union_labelled(
         "dimension", {each.name: member_list(stored[each], each) for each in stored}
     )
@@ -90,4 +91,4 @@ def _merged(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFra
         with warehouse.run() as run:
             steps.merge_dimension(run, dimension, kept_rows(feeds[feed], feed))
     checks.verify_dimension(warehouse, dimension)
-    return warehouse.read(DIM[dimension]).drop(LOAD)
+    return read_dimension(warehouse, dimension).drop(LOAD)

@@ -14,6 +14,7 @@ from tillhouse.plans.facts import describe
 from tillhouse.plans.history import FeedHistory
 from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.feeds import initial_extract, initial_then_daily, read_feeds
+from tillhouse.sources.star import read_dimensions
 from tillhouse.sources.warehouse import Tables, Warehouse
 
 _MEMBER_COLUMNS = {
@@ -81,5 +82,5 @@ def _facts_with_members(tables: Tables) -> DataFrame:
     shown = [name for columns in _MEMBER_COLUMNS.values() for name in columns]
     stored = [name for name in FACT.columns if name not in FACT.partition_by]
     after_keys = stored.index(STORE.key) + 1
-    facts = describe(tables.read(FACT), steps.stored_members(tables), _MEMBER_COLUMNS)
+    facts = describe(tables.read(FACT), read_dimensions(tables), _MEMBER_COLUMNS)
     return facts.selectExpr(*stored[:after_keys], *shown, *stored[after_keys:])
