@@ -47,6 +47,15 @@ def test_records_survive_any_split(spark, scratch, tmp_path, line_end, split_byt
         assert records_of(spark, scratch, path) == records
 
 
+@pytest.mark.parametrize("chunk_bits", [0, 1, 3])
+def test_records_survive_any_chunks(spark, scratch, tmp_path, monkeypatch, chunk_bits):
+    monkeypatch.setattr(csv_records, "CHUNK_BITS", chunk_bits)
+    records = [csv_line(row) for row in odd_rows(200)]
+    path = tmp_path / "file.csv"
+    path.write_bytes("\n".join(records).encode())
+    assert records_of(spark, scratch, path) == records
+
+
 def test_a_runaway_quote_gives_one_broken_record(spark, scratch, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 50)
     path = tmp_path / "file.csv"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import SALT, measure_skew
+from tillhouse.operators.skew import lookup_join, measure_skew
 from tillhouse.runtime.scratch import Scratch
 
 POSITION = "position"
@@ -35,30 +35,26 @@ def mark_first(
 ) -> DataFrame:
     """Every row, with `is_first` and with `first_value`: the `carry` column of its key's first row.
 
-    Since the losers are wanted too, no limit can thin out a hot key before the shuffle. Its rows
-    are ranked in salted parts instead, and the winners of the parts then compete.
+    Since the losers are wanted too, no limit can thin out a hot key before the window's shuffle.
+    The rows of hot keys therefore bypass the window: they are stored with an id each, and then
+    look up the id of their key's first row.
     """
     skew = measure_skew(rows, keys)
     if not skew:
-        return _mark_within(rows, keys, order, carry)
-
-    part_keys = [*keys, SALT]
-    by_part = scratch.save(_mark_within(skew.salt(rows), part_keys, order, carry))
-    verdict = F.struct(SALT, FIRST_VALUE)
-    winners = keep_first(by_part.where(F.col(IS_FIRST) & skew.is_hot()), keys, [*order, SALT])
-    winners = skew.spread(winners.select(*keys, verdict.alias("_winner")))
-    # Compared as structs, null keys match each other as they do in a window.
-    winners = scratch.save(winners.select(F.struct(*part_keys).alias("_part"), "_winner"))
-    winner = F.coalesce("_winner", verdict)
-    return (
-        by_part.join(winners, F.struct(*part_keys) == F.col("_part"), "left")
-        .withColumn(IS_FIRST, F.col(IS_FIRST) & (winner[SALT] == F.col(SALT)))
-        .withColumn(FIRST_VALUE, winner[FIRST_VALUE])
-        .drop(SALT, "_part", "_winner")
+        return _mark_by_window(rows, keys, order, carry)
+
+    identity = {"_keys": F.struct(*keys), "_row": F.monotonically_increasing_id()}
+    hot = scratch.save(rows.where(skew.is_hot()).withColumns(identity))
+    firsts = keep_first(hot, keys, order).select("_keys", "_row", carry)
+    marked = (
+        lookup_join(hot, scratch.save(firsts.toDF("_keys", "_first_row", FIRST_VALUE)), ["_keys"])
+        .withColumn(IS_FIRST, F.col("_row") == F.col("_first_row"))
+        .drop(*identity, "_first_row")
     )
+    return _mark_by_window(rows.where(~skew.is_hot()), keys, order, carry).unionByName(marked)
 
 
-def _mark_within(rows: DataFrame, keys: Sequence[str], order: Order, carry: str) -> DataFrame:
+def _mark_by_window(rows: DataFrame, keys: Sequence[str], order: Order, carry: str) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns(
         {IS_FIRST: F.row_number().over(so_far) == 1, FIRST_VALUE: F.first(carry).over(so_far)}

@@ -1,9 +1,9 @@
 """The records of CSV files of any size, where a quoted field may span lines.
 
-Spark's `multiLine` option gives each file to a single task. Here a file is read as lines in
-ordinary splits instead. Whether a line ends its record depends on whether a quoted field was open
-before it, which a split cannot know. So each split is traced under both assumptions, and a pass
-over one summary row per split then settles which one was true.
+Spark's `multiLine` option gives each file to a single task. Here a file is read as lines, in
+ordinary splits, and worked on in chunks of lines. Whether a line ends its record depends on whether
+a quoted field was open before it, which a chunk cannot know. So each chunk is traced under both
+assumptions, and a pass over one summary row per chunk then settles which one was true.
 """
 
 from collections.abc import Sequence
@@ -20,22 +20,29 @@ from tillhouse.runtime.scratch import Scratch
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 _UNCLOSED_RECORD = '"'
 
-_SPLIT = ["path", "split"]
+# A chunk has at most 2^14 lines.
+CHUNK_BITS = 14
+
+_CHUNK = ["path", "chunk"]
 _RECORD = ["path", "record_no"]
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
     """One row per record: its file's `path`, `record_no` (the header is 0) and `record_text`."""
-    text = F.col("value")
+    text, line_no = F.col("value"), F.col("line_no")
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
         text,
-        ends_inside_quotes(text, starts_inside=False).alias("open_if_outside"),
-        ends_inside_quotes(text, starts_inside=True).alias("open_if_inside"),
     )
-    numbered = _number_records(scratch.save(_trace_splits(lines)))
+    steps = {
+        "chunk": F.struct("split", F.shiftright(line_no, CHUNK_BITS).alias("number")),
+        "open_if_outside": ends_inside_quotes(text, starts_inside=False),
+        "open_if_inside": ends_inside_quotes(text, starts_inside=True),
+    }
+    traced = scratch.save(_trace_chunks(lines.withColumns(steps)))
+    numbered = _number_lines(traced, scratch.save(_settle_chunks(traced)))
     is_whole = ~F.col("starts_open") & ~F.col("ends_open")
     single_lines = numbered.where(is_whole).select(*_RECORD, text)
     records = single_lines.union(_join_lines(numbered.where(~is_whole)))
@@ -64,9 +71,9 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _trace_splits(lines: DataFrame) -> DataFrame:
-    """Each line's place in its split, if that starts `outside` quotes and if it starts `inside`."""
-    order = Window.partitionBy(*_SPLIT).orderBy("line_no")
+def _trace_chunks(lines: DataFrame) -> DataFrame:
+    """Each line's place in its chunk, if that starts `outside` quotes and if it starts `inside`."""
+    order = Window.partitionBy(*_CHUNK).orderBy("line_no")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     places = [
         F.struct(
@@ -76,30 +83,34 @@ def _trace_splits(lines: DataFrame) -> DataFrame:
         ).alias(start)
         for start in ("outside", "inside")
     ]
-    return _chain(lines, order).select(*_SPLIT, "line_no", "value", *places)
+    return _chain(lines, order).select(*_CHUNK, "line_no", "value", *places)
 
 
-def _number_records(traced: DataFrame) -> DataFrame:
-    """Settle how each split starts, and give each line the number of its record in the file."""
-    summaries = traced.groupBy(*_SPLIT).agg(
+def _settle_chunks(traced: DataFrame) -> DataFrame:
+    """For each chunk: whether it `starts_inside` quotes, and the records before it as `offset`."""
+    summaries = traced.groupBy(*_CHUNK).agg(
         F.max_by("outside.ends_open", "line_no").alias("open_if_outside"),
         F.max_by("inside.ends_open", "line_no").alias("open_if_inside"),
         F.count_if(~F.col("outside.ends_open")).alias("ends_if_outside"),
         F.count_if(~F.col("inside.ends_open")).alias("ends_if_inside"),
     )
-    order = Window.partitionBy("path").orderBy("split")
+    order = Window.partitionBy("path").orderBy("chunk")
     starts_inside = F.col("starts_inside")
     records = F.when(starts_inside, F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
-    starts = (
+    return (
         _chain(summaries, order)
         .withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(order))
-        .select(*_SPLIT, starts_inside, (F.sum(records).over(order) - records).alias("offset"))
+        .select(*_CHUNK, starts_inside, (F.sum(records).over(order) - records).alias("offset"))
     )
-    place = F.when(starts_inside, F.col("inside")).otherwise(F.col("outside"))
+
+
+def _number_lines(traced: DataFrame, starts: DataFrame) -> DataFrame:
+    """Give each line its true place, and so the number of its record in the file."""
+    place = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
     return (
-        traced.join(starts, _SPLIT)
+        traced.join(starts, _CHUNK)
         .withColumn("place", place)
-        .select(*_SPLIT, "line_no", "value", "offset", "place.*")
+        .select(*_CHUNK, "line_no", "value", "offset", "place.*")
         .withColumn("record_no", F.col("offset") + F.col("records_before"))
     )
 
@@ -108,7 +119,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     """Put together the records that span several lines."""
     sizes = lines.groupBy(*_RECORD).agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
     runaway = sizes.where(F.col("bytes") > MAX_RECORD_BYTES)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "line_no", "value")))
     joined = (
         lines.join(runaway, _RECORD, "left_anti")
         .groupBy(*_RECORD)
