@@ -34,7 +34,7 @@ def records_of(spark, scratch, path) -> list[str]:
 @pytest.fixture(params=["whole files", "split files"])
 def either_reader(request, monkeypatch):
     if request.param == "split files":
-        monkeypatch.setattr(extracts, "MAX_UNSPLIT_FILE_BYTES", 0)
+        monkeypatch.setattr(extracts, "_files_by_size", lambda _spark, path: ([path], []))
 
 
 @pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", 61), ("\r\n", 97), ("\n", 10**6)])
@@ -81,3 +81,21 @@ def test_an_extract_is_bound_by_position_and_must_not_be_ragged(spark, scratch,
     path.write_bytes(f"{sound}too,short\r\n".encode())
     with pytest.raises((Py4JJavaError, PySparkException), match="(?i)malformed"):
         extracts.read_extract(spark, STORES, str(tmp_path), scratch).collect()
+
+
+def test_only_a_file_far_larger_than_the_others_is_split(spark, scratch, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    folder, header = tmp_path / STORES.file_name, csv_line(STORES.columns)
+    folder.mkdir()
+    (folder / "_SUCCESS").touch()
+    for name, copies in (("large", 200), ("small", 1)):
+        record = csv_line([name] * len(STORES.columns))
+        (folder / name).write_text("\n".join([header, *[record] * copies]))
+
+    loaded = extracts.read_extract(spark, STORES, str(tmp_path), scratch)
+
+    assert bag(loaded, "store_id") == {("large",): 200, ("small",): 1}
+    assert [path for path in loaded.inputFiles() if "parquet" not in path] == [
+        (folder / "small").as_uri()
+    ]

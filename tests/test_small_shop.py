@@ -237,7 +237,7 @@ def test_reloading_raw_replaces_all_that_was_landed(spark, folder, copy):
         ("gaps", [], "last_status"),
         ("refresh-totals", [], "472.80"),
         ("rebuild-facts", [], "dimension"),
-        ("unused-folders", [], "dw/dim_customer/part="),
+        ("unused-folders", [], "dw/dim_customer_current/part="),
     ],
 )
 def test_commands_print_their_result(copy, capsys, command, arguments, printed):

@@ -46,7 +46,7 @@ def batch_log(tables: Tables) -> DataFrame:
 
 def read_progress(tables: Tables) -> Progress:
     """Sum up the log, which takes one row for each batch date."""
-    if not tables.parts(BATCH_EVENTS):
+    if not tables.has(BATCH_EVENTS):
         return Progress()
     brought_rows = (F.col("status") == SUCCESS) & F.col("error_message").isNull()
     loads = (

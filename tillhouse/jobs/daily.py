@@ -46,8 +46,8 @@ def work_off(
 ) -> None:
     """Apply loads oldest first, several to a run, and stop at the first that fails.
 
-    If a run of several fails, they are taken one by one. The batches before the faulty one are
-    then applied, and it and the later ones stay pending.
+    If a run of several fails, each has a failed attempt on record and they are taken one by one.
+    The batches before the faulty one are then applied, and it and the later ones stay pending.
     """
     in_order = sorted(loads, key=load_order)
     late = [(load,) for load in in_order if progress.is_late(load)]

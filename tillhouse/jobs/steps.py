@@ -122,32 +122,17 @@ def append_new_sales(run: Run, raw: DataFrame) -> None:
 
 def merge_dimension(run: Run, dimension: Dimension, kept: DataFrame) -> None:
     """Merge kept master rows into a dimension, which starts out as just its unknown member."""
-    table = CURRENT_MEMBERS[dimension]
-    exists = bool(run.parts(table))
-    current = run.read(table) if exists else dimensions.unknown_member(run.spark, dimension)
-    if not dimension.keeps_history:
+    if dimension.keeps_history:
+        _merge_versions(run, dimension, kept)
+    else:
         latest = run.scratch.save(dimensions.latest_members(kept, dimension))
-        run.replace(table, dimensions.overwrite_members(current, latest, dimension))
-        return
-
-    opened = run.scratch.save(dimensions.new_versions(kept, dimension, current if exists else None))
-    counts = opened.groupBy(LOAD).agg(F.count_if(dimensions.REPLACES), F.count("*")).collect()
-    closed = {load: replacing for load, replacing, _ in counts}
-    merged, writes = dimensions.add_versions(current, opened, dimension), []
-    if counts or not exists:
-        writes.append(partial(run.replace, table, merged.where(IS_CURRENT)))
-    if any(closed.values()):
-        writes.append(
-            partial(run.append, CLOSED_VERSIONS[dimension], merged.where(~F.col(IS_CURRENT)))
-        )
-    together(run.spark, *writes)
-    run.report(f"dim_{dimension.name}_closed", closed)
-    run.report(f"dim_{dimension.name}_inserted", {load: inserted for load, _, inserted in counts})
+        merged = dimensions.overwrite_members(_current_members(run, dimension), latest, dimension)
+        run.replace(CURRENT_MEMBERS[dimension], merged)
 
 
 def ensure_calendar(run: Run) -> None:
     """Write the default calendar unless the warehouse has one."""
-    if not run.parts(DIM_DATE):
+    if not run.has(DIM_DATE):
         run.replace(DIM_DATE, build_calendar(run.spark))
 
 
@@ -164,9 +149,33 @@ def append_facts(run: Run, latest_applied: date | None = None) -> None:
     run.report("fact_rows_appended", _rows_per_load(run.append(FACT, facts)))
 
 
+def _current_members(run: Run, dimension: Dimension) -> DataFrame:
+    table = CURRENT_MEMBERS[dimension]
+    return run.read(table) if run.has(table) else dimensions.unknown_member(run.spark, dimension)
+
+
+def _merge_versions(run: Run, dimension: Dimension, kept: DataFrame) -> None:
+    """Open and close versions, writing only those of the two tables that change."""
+    is_new, current = not run.has(CURRENT_MEMBERS[dimension]), _current_members(run, dimension)
+    opened = run.scratch.save(dimensions.new_versions(kept, dimension, None if is_new else current))
+    counts = opened.groupBy(LOAD).agg(F.count_if(dimensions.REPLACES), F.count("*")).collect()
+    closed = {load: replacing for load, replacing, _ in counts}
+    inserted = {load: versions for load, _, versions in counts}
+
+    merged, is_current = dimensions.add_versions(current, opened, dimension), F.col(IS_CURRENT)
+    writes = []
+    if inserted or is_new:
+        writes.append(partial(run.replace, CURRENT_MEMBERS[dimension], merged.where(is_current)))
+    if any(closed.values()):
+        writes.append(partial(run.append, CLOSED_VERSIONS[dimension], merged.where(~is_current)))
+    together(run.spark, *writes)
+    run.report(f"dim_{dimension.name}_closed", closed)
+    run.report(f"dim_{dimension.name}_inserted", inserted)
+
+
 def _resent_ids(run: Run, raw_sales: DataFrame) -> DataFrame | None:
     """The staged ids that come again, stored so that Spark knows whether it can broadcast them."""
-    if not run.parts(STAGING[SALES]):
+    if not run.has(STAGING[SALES]):
         return None
     return run.scratch.save(staging.resent_ids(raw_sales, run.read(STAGING[SALES])))
 

@@ -38,13 +38,12 @@ def sum_figures(frames: Iterable[DataFrame], *keys: str) -> DataFrame:
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator of one row per entry: its name under `label`, then its columns.
 
-    The columns may be aggregates, which turns one pass over a table into a long-form report.
+    All entries have the same columns. They may be aggregates, which turns one pass over a table
+    into a long-form report.
     """
-    structs = [
-        F.struct(F.lit(name).alias(label), *(value.alias(key) for key, value in columns.items()))
-        for name, columns in rows.items()
-    ]
-    return F.inline(F.array(*structs))
+    names = list(next(iter(rows.values())))
+    cells = [cell for name, row in rows.items() for cell in (F.lit(name), *map(row.get, names))]
+    return F.stack(F.lit(len(rows)), *cells).alias(label, *names)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -13,11 +13,16 @@ _EPOCH = datetime(1970, 1, 1)
 class Entry:
     """One child of a folder. `modified_at` is in UTC."""
 
-    name: str
+    path: str
     is_folder: bool
     size: int
     modified_at: datetime
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in its terms."""
@@ -39,7 +44,7 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """A folder's children, or the file itself if `path` is one; none if it is missing."""
     return [
         Entry(
-            name=status.getPath().getName(),
+            path=status.getPath().toString(),
             is_folder=status.isDirectory(),
             size=status.getLen(),
             modified_at=_EPOCH + timedelta(milliseconds=status.getModificationTime()),

@@ -41,7 +41,7 @@ def list_incoming(spark: SparkSession, incoming_dir: str) -> DataFrame:
         {"folder": folder.name, "file_name": file.name, "modified_at": file.modified_at}
         for folder in list_entries(spark, incoming_dir)
         if folder.is_folder
-        for file in list_entries(spark, f"{incoming_dir}/{folder.name}")
+        for file in list_entries(spark, folder.path)
         if not file.is_folder
     ]
     return local_rows(spark, [{"file_id": at, **file} for at, file in enumerate(found)], _LISTING)

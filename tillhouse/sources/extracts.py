@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import field_value, is_well_formed, split_fields
 from tillhouse.model.feeds import LOAD, Feed
+from tillhouse.operators.frames import union_all
 from tillhouse.runtime.files import list_entries
 from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.csv_records import read_records
 
 # With line breaks allowed in values, Spark's CSV reader cannot share a file among tasks.
-MAX_UNSPLIT_FILE_BYTES = 512 * 1024 * 1024
+# Sharing one takes several times the work, which does not pay up to this size.
+SMALL_FILE_BYTES = 1024 * 1024 * 1024
 
 _VERBATIM_CSV = {
     "header": True,
@@ -32,12 +34,24 @@ def read_extract(spark: SparkSession, feed: Feed, extract_dir: str, scratch: Scr
     skipped, a record with the wrong number of fields fails the read.
     """
     path = f"{extract_dir}/{feed.file_name}"
-    if any(entry.size > MAX_UNSPLIT_FILE_BYTES for entry in list_entries(spark, path)):
-        rows = _bind_by_position(read_records(spark, [path], scratch), feed)
-    else:
+    oversized, others = _files_by_size(spark, path)
+    parts = []
+    if oversized:
+        parts.append(_bind_by_position(read_records(spark, oversized, scratch), feed))
+    if others:
         reader = spark.read.schema(feed.text_schema)
-        rows = reader.csv(path, multiLine=True, mode="FAILFAST", **_VERBATIM_CSV)
-    return rows.withColumn(LOAD, F.lit(None).cast("date"))
+        parts.append(reader.csv(others, multiLine=True, mode="FAILFAST", **_VERBATIM_CSV))
+    return union_all(parts).withColumn(LOAD, F.lit(None).cast("date"))
+
+
+def _files_by_size(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The files that would keep one task busy long after all others, and the other files."""
+    files = [entry for entry in list_entries(spark, path) if not entry.name.startswith(("_", "."))]
+    share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
+    limit = max(share, SMALL_FILE_BYTES)
+    oversized = [file.path for file in files if file.size > limit]
+    others = [file.path for file in files if file.size <= limit]
+    return oversized, others if oversized else [path]
 
 
 def _bind_by_position(records: DataFrame, feed: Feed) -> DataFrame:

@@ -66,6 +66,10 @@ class Tables:
         self.root = str(root).rstrip("/")
         self._run_ids = run_ids
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return bool(self.parts(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         return self._read_parts(table, self.parts(table))
