@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 from importlib import import_module
 from importlib.resources import files
 from pkgutil import iter_modules
@@ -14,8 +15,9 @@ from tests.support.expected import assert_matches_sql, connect
 from tests.support.rows import plan_of, tuples
 from tillhouse import queries
 from tillhouse.model.dimensions import DIMENSIONS, UNKNOWN_ID
-from tillhouse.model.feeds import FEEDS
+from tillhouse.model.feeds import FEEDS, SALES
 from tillhouse.queries import marts, sql
+from tillhouse.sources.feeds import of_loads, read_feeds
 
 MODULES = [
     import_module(f"{queries.__name__}.{each.name}") for each in iter_modules(queries.__path__)
@@ -154,6 +156,11 @@ def test_profiles_read_only_the_columns_they_need(result):
     assert "ReadSchema: struct<phone:string>" in plan_of(result("phone_quality"))
 
 
+def test_a_batch_is_picked_out_at_the_scan(spark, messy_dir):
+    (batch,) = of_loads(read_feeds(spark, messy_dir, [SALES]), [date(2025, 7, 7)]).values()
+    assert "EqualTo(batch_date,2025-07-07)" in plan_of(batch)
+
+
 def test_sales_are_thinned_out_before_their_only_wide_shuffle(spark, messy_dir):
     plan = plan_of(marts.monthly_sales_summary(spark, messy_dir))
     assert plan.count("hashpartitioning(_key") == 1

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import bag, tuples
-from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, write_csv_files
+from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, KETTLE, sale, write_csv_files
 from tillhouse.cli import main
 from tillhouse.jobs import checks, steps
 from tillhouse.jobs.incoming import delivery_report, process_incoming
@@ -205,6 +205,13 @@ def test_a_folder_of_only_stray_files_stops_being_pending(spark, copy, tmp_path)
     assert tuples(report, "files_junk", "error_message")[-1] == (1, "No valid files found")
 
 
+def test_a_folder_with_a_mistyped_year_is_just_a_late_batch(spark, copy, tmp_path):
+    late_sale = sale(30, "2024-04-09 12:00:00", "C1,SKU1,ST1", KETTLE)
+    write_csv_files(tmp_path / "incoming/0224-04-12", {SALES: [late_sale]})
+    report = delivery_report(process_incoming(spark, str(tmp_path / "incoming"), copy.root))
+    assert tuples(report, "batch_date", "net_appended")[0] == (date(224, 4, 12), Decimal(118))
+
+
 def test_a_loaded_warehouse_refuses_a_second_initial_load(folder):
     with pytest.raises(FileExistsError):
         main(["initial-load", str(folder / "warehouse"), str(folder / "extracts")])

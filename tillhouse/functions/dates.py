@@ -1,11 +1,18 @@
 """Calendar attributes of a date."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FISCAL_YEAR_FIRST_MONTH = 4
 
 
+def date_literal(day: date) -> Column:
+    """A date that came from the data. `lit` fails on years before 1000, which a typo can give."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def date_key(day: Column) -> Column:
     """The date as the number YYYYMMDD."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

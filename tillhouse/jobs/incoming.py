@@ -28,7 +28,7 @@ from tillhouse.plans.deliveries import (
 )
 from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.deliveries import Deliveries, list_incoming, open_files
-from tillhouse.sources.feeds import RawFeeds
+from tillhouse.sources.feeds import RawFeeds, in_loads
 from tillhouse.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def _apply_folders(warehouse: Warehouse, records: DataFrame, verdicts: DataFrame
 
     def apply(loads: Sequence[date]) -> None:
         with daily.batch_run(warehouse, feeds, loads, without_files=without_files) as run:
-            run.append(FILE_LEDGER, verdicts.where(is_sound & F.col(LOAD).isin(list(loads))))
+            run.append(FILE_LEDGER, verdicts.where(is_sound & in_loads(loads)))
 
     daily.work_off(list(has_sound_file), apply, read_progress(warehouse))
 

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
 from tillhouse.model.dimensions import DIMENSIONS, Dimension
 from tillhouse.model.feeds import LOAD, SALES, Feed, Load
 from tillhouse.model.tables import (
@@ -143,7 +144,7 @@ def append_facts(run: Run, latest_applied: date | None = None) -> None:
     of `latest_applied`, since they already stand there.
     """
     staged = run.read_appended(STAGING[SALES], after_run=run.last_run(FACT))
-    known_by = F.greatest(LOAD, F.lit(latest_applied)) if latest_applied else F.col(LOAD)
+    known_by = F.greatest(LOAD, date_literal(latest_applied)) if latest_applied else F.col(LOAD)
     lines = covered_sales(staged, run.read(DIM_DATE))
     facts = resolve_keys(lines, read_dimensions(run), known_by=known_by, skew_like=staged)
     run.report("fact_rows_appended", _rows_per_load(run.append(FACT, facts)))

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
 from tillhouse.model.feeds import FEEDS, LOAD, Feed, Load, load_order
 from tillhouse.model.tables import BATCH_COUNTERS, BATCH_EVENTS
 from tillhouse.operators.frames import union_all
@@ -46,11 +47,15 @@ def loads_in(feeds: RawFeeds) -> list[Load]:
     return sorted((row[LOAD] for row in dates.collect()), key=load_order)
 
 
+def in_loads(loads: Sequence[Load]) -> Column:
+    """Whether a row belongs to one of the loads. As a filter, this reaches the scan."""
+    dated = F.col(LOAD).isin([date_literal(load) for load in loads if load is not None])
+    return dated | F.col(LOAD).isNull() if None in loads else dated
+
+
 def of_loads(feeds: RawFeeds, loads: Sequence[Load]) -> RawFeeds:
-    """Each feed's rows of the given loads. The filter reaches the scan."""
-    wanted = F.col(LOAD).isin([load for load in loads if load is not None])
-    if None in loads:
-        wanted |= F.col(LOAD).isNull()
+    """Each feed's rows of the given loads."""
+    wanted = in_loads(loads)
     return {feed: rows.where(wanted) for feed, rows in feeds.items()}
 
 
