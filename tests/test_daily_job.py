@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tests.support.expected import assert_matches_sql
 from tests.support.rows import bag, tuples
 from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, KETTLE, customer, raw_feeds, sale
+from tillhouse.cli import main
 from tillhouse.jobs import daily, steps
 from tillhouse.jobs.audit import Progress, batch_log
+from tillhouse.jobs.incoming import land_deliveries
 from tillhouse.jobs.publish import publish_views
 from tillhouse.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE
 from tillhouse.model.feeds import CUSTOMERS, LOAD, SALES
@@ -21,11 +23,15 @@ from tillhouse.model.tables import (
     CLOSED_VERSIONS,
     CURRENT_MEMBERS,
     FACT,
+    FILE_LEDGER,
+    RAW,
     REJECTS,
     STAGING,
 )
 from tillhouse.queries.sql import expected_sql
+from tillhouse.sources.deliveries import read_delivery_tables
 from tillhouse.sources.feeds import read_feeds
+from tillhouse.sources.landing import drop_loads
 from tillhouse.sources.star import read_dimension
 from tillhouse.sources.warehouse import Warehouse
 
@@ -163,3 +169,24 @@ def test_a_harmless_late_batch_is_keyed_against_all_that_is_known(shop):
     sales = [sale(20 + day, f"2024-04-{day:02} 10:00:00", "C1,SKU1,ST1", KETTLE) for day in (4, 10)]
     deliver(shop, APRIL_5, {CUSTOMERS: [customer(99, "C1", "GOLD")], SALES: sales})
     assert (tier_of_sale(shop, 24), tier_of_sale(shop, 30)) == ([("SILVER",)], [("GOLD",)])
+
+
+@pytest.mark.parametrize("command", ["catch-up", "stream"])
+def test_parquet_batches_through_the_command_line(spark, shop, tmp_path, capsys, command):
+    records = {SALES: [sale(20, "2024-04-11 10:00:00", "C9,SKU1,ST1", KETTLE)]}
+    feeds, source = raw_feeds(spark, {APRIL_11: records}), str(tmp_path / "source")
+    if command == "stream":
+        drop_loads(spark, feeds, source, "only")
+    else:
+        for feed, rows in feeds.items():
+            rows.write.parquet(f"{source}/{feed.name}.parquet")
+    main([command, shop.root, source])
+    assert "|2024-04-11|3|6|4|8|803.30|4|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_landed_files_are_not_landed_again(spark, warehouse, messy_dir):
+    for _ in range(2):
+        land_deliveries(warehouse, read_delivery_tables(spark, messy_dir))
+    ledger, raw_sales = warehouse.read(FILE_LEDGER), warehouse.read(RAW[SALES])
+    assert_matches_sql(ledger, messy_dir, expected_sql("file_disposition_ledger"))
+    assert_matches_sql(raw_sales, messy_dir, expected_sql("raw_batch_append"))

@@ -110,7 +110,9 @@ def test_a_giant_basket_is_not_expanded_into_its_five_billion_pairs(spark, scrat
     assert tuples(found, "item_a", "item_b", "shared") == [(0, 1, 3)]
 
 
-def test_similar_pairs_are_all_those_within_two_edits(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("segments", [{2: 3}, {100: 6, 2: 3}, {100: 12, 2: 6}])
+def test_similar_pairs_are_all_those_within_two_edits(spark, scratch, monkeypatch, segments):
+    monkeypatch.setattr(similarity, "SEGMENTS_FROM_BLOCK_SIZE", segments)
     monkeypatch.setattr(similarity, "SLICE_ROWS", 2)
     rng = random.Random(4)
     texts = ["same"] * 7

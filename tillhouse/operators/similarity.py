@@ -3,11 +3,12 @@
 Cut a text into segments: two edits can damage no more than two of them, and the others survive
 in the other text, shifted by a known amount. Texts are therefore joined on what is left without
 each pair of segments (the pigeonhole filter of Li, Deng, Wang and Feng, VLDB 2011), and only those
-that agree there are compared. A text of any length has the same small number of signatures.
+that agree there are compared. The number of such signatures does not depend on the length.
 """
 
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +17,25 @@ from tillhouse.operators.skew import lookup_join
 from tillhouse.runtime.scratch import Scratch
 
 MAX_EDITS = 2
-SEGMENTS = 6
+# Segments to cut a text into, by the number of texts that its block has at least. More segments
+# cost more signatures, but leave less of a text unchecked, which a crowded block needs.
+SEGMENTS_FROM_BLOCK_SIZE = {1_000_000: 12, 500: 6, 2: 3}
 # Rows that share a text are paired in slices of about this many, to spread that work over tasks.
 SLICE_ROWS = 1000
 
-# How the shorter text can turn into the longer: the damaged segments, the characters gained in
-# all, and those gained in the first of the two. The last matters only if a segment lies between.
-_ALIGNMENTS = [
-    (first, second, gain, shift)
-    for first, second in combinations(range(SEGMENTS), 2)
-    for gain in range(MAX_EDITS + 1)
-    for shift in (range(-MAX_EDITS, MAX_EDITS + 1) if second > first + 1 else [0])
-    if abs(shift) + abs(gain - shift) <= MAX_EDITS
-]
+
+class Alignment(NamedTuple):
+    """One way in which a text can turn into another that is at least as long.
+
+    Of its `segments`, the `first` and `second` are damaged. It has a `gain` of characters in all,
+    of which the first accounts for `shift`.
+    """
+
+    segments: int
+    first: int
+    second: int
+    gain: int
+    shift: int
 
 
 def similar_pairs(
@@ -65,41 +72,57 @@ def similar_pairs(
 
 def _near_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """Each pair of different texts of a block within two edits, once."""
-    crowded = texts.groupBy(*block).count().where(F.col("count") > 1).drop("count")
-    texts = lookup_join(texts, crowded, block, "left_semi")
+    sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size"))
+    texts = lookup_join(texts, sizes.where(F.col("block_size") > 1), block, "inner")
 
-    def signed(side: str, alignments: Sequence[tuple[int, ...]]) -> DataFrame:
-        return texts.select(
+    def signed(side: str, max_edits: int) -> DataFrame:
+        return texts.select("*", F.inline(_alignments_for_block(max_edits))).select(
             *block,
             F.col("text").alias(f"text_{side}"),
             F.col("slices").alias(f"slices_{side}"),
-            F.inline(_as_structs(alignments)),
-        ).select(*block, f"text_{side}", f"slices_{side}", _signature(F.col(f"text_{side}")))
+            _signature(F.col("text")),
+        )
 
-    shorter = signed("a", [each for each in _ALIGNMENTS if each[2:] == (0, 0)])
-    longer = signed("b", _ALIGNMENTS)
     one, other = F.col("text_a"), F.col("text_b")
     distance = F.levenshtein(one, other, MAX_EDITS)
+    # Spark's size estimate overlooks that each text became many rows, so it must not broadcast.
+    shorter, longer = signed("a", max_edits=0).hint("merge"), signed("b", MAX_EDITS)
     return (
-        longer.join(shorter, [*block, "signature"])
+        longer.join(shorter, ["signature", *block])
         .where(((F.length(one) < F.length(other)) | (one < other)) & (distance > 0))
         .select(*block, one, "slices_a", other, "slices_b", distance.alias("distance"))
         .distinct()
     )
 
 
-def _as_structs(alignments: Sequence[tuple[int, ...]]) -> Column:
-    literal = F.expr(f"array({', '.join(map(str, alignments))})")
-    return literal.cast("array<struct<first:int,second:int,gain:int,shift:int>>")
+def _alignments(segments: int, max_edits: int) -> list[Alignment]:
+    """The alignments that so many edits allow. A shift matters only if a segment lies between."""
+    return [
+        Alignment(segments, first, second, gain, shift)
+        for first, second in combinations(range(segments), 2)
+        for gain in range(max_edits + 1)
+        for shift in (range(-max_edits, max_edits + 1) if second > first + 1 else [0])
+        if abs(shift) + abs(gain - shift) <= max_edits
+    ]
+
+
+def _alignments_for_block(max_edits: int) -> Column:
+    fields = ", ".join(f"{name} int" for name in Alignment._fields)
+    choices = []
+    for size, segments in sorted(SEGMENTS_FROM_BLOCK_SIZE.items(), reverse=True):
+        rows = ", ".join(str(tuple(each)) for each in _alignments(segments, max_edits))
+        literal = F.expr(f"array({rows})").cast(f"array<struct<{fields}>>")
+        choices.append(F.when(F.col("block_size") >= size, literal))
+    return F.coalesce(*choices)
 
 
 def _signature(text: Column) -> Column:
     """A hash of the parts of a text that an alignment leaves undamaged."""
-    first, second, gain, shift = map(F.col, ("first", "second", "gain", "shift"))
+    segments, first, second, gain, shift = map(F.col, Alignment._fields)
     shorter_length = F.length(text) - gain
 
     def edge(segment: Column) -> Column:
-        return F.floor(segment * shorter_length / SEGMENTS).cast("int")
+        return F.floor(segment * shorter_length / segments).cast("int")
 
     head = F.substr(text, F.lit(1), edge(first))
     middle = F.substr(text, edge(first + 1) + shift + 1, edge(second) - edge(first + 1))
