@@ -181,6 +181,8 @@ def test_parquet_batches_through_the_command_line(spark, shop, tmp_path, capsys,
         for feed, rows in feeds.items():
             rows.write.parquet(f"{source}/{feed.name}.parquet")
     main([command, shop.root, source])
+    assert "|3|2024-04-11|SUCCESS|" in capsys.readouterr().out.replace(" ", "")
+    main(["growth", shop.root])
     assert "|2024-04-11|3|6|4|8|803.30|4|" in capsys.readouterr().out.replace(" ", "")
 
 

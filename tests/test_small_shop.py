@@ -241,6 +241,7 @@ def test_reloading_raw_replaces_all_that_was_landed(spark, folder, copy):
         ("check", [], "385.00"),
         ("status", [], "685.30"),
         ("sql", ["SELECT sum(net_amount) FROM staging_sales_transaction"], "685.30"),
+        ("deliveries", [], "300.30"),
         ("gaps", [], "last_status"),
         ("refresh-totals", [], "472.80"),
         ("rebuild-facts", [], "dimension"),

@@ -19,7 +19,7 @@ from tillhouse.jobs.status import growth_by_load, layer_sizes, raw_checksums
 from tillhouse.model.dimensions import DIMENSIONS
 from tillhouse.model.feeds import FEEDS, LOAD, SALES
 from tillhouse.model.tables import ALL_TABLES, DIM_DATE, FACT, MONTHLY_TOTALS, RAW, STAGING
-from tillhouse.plans.marts import revenue_by_month
+from tillhouse.plans.marts import batch_status, revenue_by_month
 from tillhouse.plans.monitoring import unloaded_days
 from tillhouse.plans.reconciliation import fact_reconciliation
 from tillhouse.runtime.session import build_session
@@ -46,19 +46,20 @@ def _reload_raw(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Apply the pending dated folders of CSV files."""
-    return delivery_report(process_incoming(warehouse.spark, args.incoming_dir, warehouse.root))
+    updated = process_incoming(warehouse.spark, args.incoming_dir, warehouse.root)
+    return batch_status(batch_log(updated))
 
 
 def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Apply the loads in a folder of Parquet feeds that the warehouse lacks."""
     daily.catch_up(warehouse, read_feeds(warehouse.spark, args.data_dir))
-    return growth_by_load(warehouse)
+    return batch_status(batch_log(warehouse))
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Apply the drops that have arrived in a landing folder since the last time."""
     update_warehouse(stream_drops(warehouse.spark, args.landing_dir), warehouse).awaitTermination()
-    return growth_by_load(warehouse)
+    return batch_status(batch_log(warehouse))
 
 
 def _profile(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -80,6 +81,16 @@ def _status(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     return layer_sizes(warehouse)
 
 
+def _growth(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """Show the size of the star after each load, newest first."""
+    return growth_by_load(warehouse).orderBy(LOAD, ascending=False)
+
+
+def _deliveries(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """Show each delivered folder's files, counters and added revenue, newest first."""
+    return delivery_report(warehouse).orderBy(LOAD, ascending=False)
+
+
 def _gaps(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     """List the days between the first and the last batch that were never loaded."""
     return unloaded_days(batch_log(warehouse)).orderBy(LOAD)
@@ -121,6 +132,8 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "profile": (_profile, ("report_dir",)),
     "check": (_check, ()),
     "status": (_status, ()),
+    "growth": (_growth, ()),
+    "deliveries": (_deliveries, ()),
     "gaps": (_gaps, ()),
     "sql": (_sql, ("statement",)),
     "refresh-totals": (_refresh_totals, ()),

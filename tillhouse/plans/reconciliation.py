@@ -35,8 +35,10 @@ def outcome_counts(raw: DataFrame, feed: Feed) -> DataFrame:
     per_key = feed_gate(feed).tag(raw).groupBy(key, LOAD, reason).count()
     has_winner = reason.isNull()
     if feed is SALES:
+        # Rows are one per key and load by now, and only an id's first load stages it.
         has_winner &= F.row_number().over(Window.partitionBy("key").orderBy(LOAD)) == 1
 
+    # Each group of copies splits into its winner, if it has one, and the others.
     winners = is_new.cast("bigint")
     loser = F.when(is_new, staging.duplicate_reason(feed)).otherwise(staging.ALREADY_LOADED)
     kept, others = (F.lit(staging.STAGED), winners), (F.coalesce(reason, loser), copies - winners)
