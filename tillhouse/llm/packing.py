@@ -28,6 +28,7 @@ from tillhouse.runtime.scratch import Scratch
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, id_bits int, ids binary"
 )
+_SEQUENCES = "sequence_id long, ids array<int>, boundaries array<long>"
 _SLOTS = "length long, first_rank long, end_rank long, repeats long, sequence long, position long"
 
 
@@ -128,7 +129,7 @@ def assemble_sequences(packed: DataFrame, *, max_length: int, pad_id: int) -> Da
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "id_bits", "ids")))
     grouped = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     grouped = grouped.withColumn("boundaries", F.col("pieces.offset"))
-    return map_batches(grouped, assemble, "sequence_id long, ids array<int>, boundaries array<long>")
+    return map_batches(grouped, assemble, _SEQUENCES)
 
 
 def plan_patterns(histogram: Mapping[int, int], max_length: int) -> list[Pattern]:

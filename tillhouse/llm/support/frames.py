@@ -27,6 +27,23 @@ def broadcast_if_few(narrow_rows: DataFrame) -> DataFrame:
     return F.broadcast(narrow_rows) if narrow_rows.count() <= BROADCAST_ROWS else narrow_rows
 
 
+def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
+    """At most `size` rows, chosen by a hash of `key`. Only about that many leave their task."""
+    lot = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < size).orderBy(lot, key).limit(size)
+
+
+def one_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """The least row of each value of `key`, which becomes a long. Rows without one are left out."""
+    others = F.struct(*(name for name in rows.columns if name != key))
+    return (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).cast("long").alias(key))
+        .agg(F.min(others).alias("least"))
+        .select(key, "least.*")
+    )
+
+
 def is_finite_vector(vector: Column) -> Column:
     """Whether the vector is there, with no component that is null, infinite or not a number."""
     is_finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < float("inf"))

@@ -28,10 +28,15 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LENGTH_SEEDS = mix(np.arange(_LONGEST_VECTORISED_SPAN + 1))
 
 
+def readable(text: Column) -> Column:
+    """A text as tasks expect it: valid UTF-8, with null made empty."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
+
+
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """The `doc_id` and `text` that tasks expect: a long, and valid UTF-8 with null made empty."""
-    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
+    """`doc_id` as a long, the readable `text`, and any further columns."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, readable(F.col("text")).alias("text"), *more)
 
 
 @dataclass(frozen=True)
@@ -55,6 +60,11 @@ class Texts:
         """The bytes of all texts."""
         return self.padded[:-8]
 
+    @property
+    def longs(self) -> np.ndarray:
+        """For each position, the eight bytes from there on as one little-endian number."""
+        return np.ndarray(len(self.data) + 1, "<u8", self.padded, strides=(1,))
+
     def ascii_lower(self) -> "Texts":
         """The texts with A to Z in lower case."""
         return Texts(self.padded + (self.padded - ord("A") < 26) * np.uint8(32), self.offsets)
@@ -109,8 +119,7 @@ class Spans:
 
 def hash_bytes(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of bytes, which are taken eight at a time."""
-    longs = np.ndarray(len(texts.data) + 1, "<u8", texts.padded, strides=(1,))
-    seeds = _LENGTH_SEEDS.take(lengths, mode="clip")
+    longs, seeds = texts.longs, _LENGTH_SEEDS.take(lengths, mode="clip")
     hashes = chain(seeds, longs[starts] & _LOW_BYTES.take(lengths, mode="clip"))
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONGEST_VECTORISED_SPAN, 8):

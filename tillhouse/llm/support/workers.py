@@ -9,8 +9,10 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.llm.support.texts import BLOCK_BYTES, Texts, readable, text_blocks
 from tillhouse.runtime.files import locate
 from tillhouse.runtime.scratch import Scratch
 
@@ -34,6 +36,24 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_texts(
+    spark: SparkSession,
+    text: Column,
+    function: Callable[[Texts], pa.Array],
+    result_type: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> Column:
+    """A column with one value per text, which `function` computes for a block of texts at once."""
+    _ship_package(spark)
+
+    @F.arrow_udf(result_type)
+    def in_blocks(strings: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": strings})], block_bytes)
+        return pa.concat_arrays([function(texts) for _, texts in blocks])
+
+    return in_blocks(readable(text))
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the sources to the executors once, unless they came in an archive already."""
     if spark.sparkContext in _supplied or not _PACKAGE.is_dir():

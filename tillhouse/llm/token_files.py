@@ -57,7 +57,8 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    write = partial(_write_file, folder, tokenizer, end_id, id_bits(tokenizer_path, end_id), block_ids)
+    bits = id_bits(tokenizer_path, end_id)
+    write = partial(_write_file, folder, tokenizer, end_id, bits, block_ids)
     map_batches(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
