@@ -1,16 +1,26 @@
 """The corpus operators with production settings, on a folder of `<table>.parquet`.
 
 Each function takes a session and the folder, and returns a DataFrame. The tables are `documents`
-(doc_id, text, lang, source), `labels` (doc_id, quality) and `embeddings` (vec_id, embedding, label).
+(doc_id, text, lang, source), `labels` (doc_id, quality) and `embeddings` (vec_id, embedding,
+label).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.curriculum import plan_curriculum, ramp_schedule, word_count
+from tillhouse.llm.jaccard_join import jaccard_classes
+from tillhouse.llm.kneser_ney import KneserNey
+from tillhouse.llm.language import train_language_model
 from tillhouse.llm.packing import cut_pieces, pack_pieces
+from tillhouse.llm.parity_sketch import Similarity
+from tillhouse.llm.quality import train_quality_model
+from tillhouse.llm.segment_search import top_k_inner_product
 from tillhouse.llm.support.encoder import tokenizer_file
+from tillhouse.llm.support.frames import is_finite_vector
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.vector_dedup import cosine_classes
 from tillhouse.runtime.scratch import Scratch
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -18,6 +28,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 4096
 TOKEN_LIMIT = 512
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +36,86 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's `doc_id`, as text, leaves that remainder. False for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th vector, the 20 others with the highest inner product, in steps of 1/64."""
+    steps = F.transform("embedding", lambda component: F.floor(64 * component.cast("double")))
+    vectors = read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    vectors = vectors.select("vec_id", steps.alias("embedding"))
+    return top_k_inner_product(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of vectors with one label and a cosine of 0.93 or more, and which one is kept."""
+    return cosine_classes(read_table(spark, data_dir, "embeddings"), 0.93, within="label")
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose 3-word shingles have a Jaccard similarity of 0.9 or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_classes(docs, Similarity(words=3, percent=90)).select(
+        "doc_id", "n_shingles", "component_id", "n_links"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a held-out third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    score = model.score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its switches, by a model blind to a held-out third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    verdict = train_language_model(docs.where(~held_out)).identify(F.col("text"))
+    return docs.select("doc_id", verdict.alias("verdict")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("verdict.lang").alias("lang_pred"),
+        F.col("verdict.score").alias("score"),
+        F.size("verdict.spans").alias("n_spans"),
+    )
+
+
+def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of all but a held-out seventh of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = KneserNey.train(docs.where(~held_out), Scratch(spark).path("model"), order=3)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a curriculum takes, in the order of their first use."""
+    docs = read_table(spark, data_dir, "documents")
+    words = word_count(F.col("text")).alias("words")
+    sized = Scratch(spark).save(docs.select("doc_id", "source", words))
+    plan = plan_curriculum(sized, ramp_schedule(sized, SOURCE_WEIGHTS), F.col("words"))
+    return plan.select(
+        "document.doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size("positions")).alias("taken"),
+        F.array_min("positions").alias("first_position"),
+    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 512 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
