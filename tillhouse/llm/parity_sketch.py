@@ -102,18 +102,19 @@ class ShingleSets(NamedTuple):
     def signatures(self, similarity: Similarity) -> Signatures:
         """The parts of each sketch, cut for its own size band and that of its smallest partner.
 
-        Linked sets meet in the band of the smaller, which bounds in how many parts they differ.
-        By the pigeonhole principle they agree in one of any `needed` parts, and also within the
-        first `needed` of each in any order that all sets share. Empty parts say least, so they come
-        last in that order and are listed only to make up the number.
+        Linked sets meet in the band of the smaller, and their sizes bound in how many parts they
+        differ. By the pigeonhole principle they agree in one of any `needed` parts, and also within
+        the first `needed` of each in any order that all sets share. Empty parts say least, so they
+        come last in that order and are listed only to make up the number.
         """
         tops, percent = similarity.band_tops, similarity.percent
         own = np.searchsorted(tops, self.sizes)
         lower = np.searchsorted(tops, -(-self.sizes * percent // 100))
         owners = np.concatenate([np.flatnonzero(self.sizes), np.flatnonzero(lower < own)])
         bands = np.concatenate([own[self.sizes > 0], lower[lower < own]])
-        needed = tops[bands] * (100 - percent) // percent + 1
-        parts = needed + needed // 4 + 2 * np.sqrt(needed).astype(np.int64) + 3
+        most_needed = tops[bands] * (100 - percent) // percent + 1
+        parts = most_needed + most_needed // 4 + 2 * np.sqrt(most_needed).astype(np.int64) + 3
+        needed = np.minimum(self.sizes[owners], tops[bands]) * (100 - percent) // percent + 1
 
         sets, first_parts = self.take(owners), offsets_of(parts)
         places = scale(sets.hashes, np.repeat(parts, sets.sizes))
