@@ -1,5 +1,6 @@
 """Build small DataFrames and read results back."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -35,6 +36,13 @@ def plan_of(rows: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows the shuffles of a frame that has been collected have moved, all together."""
+    final_plan = plan_of(collected).partition("== Initial Plan ==")[0]
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", final_plan)
+    return sum(round(float(count)) for count in counts)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold for a block."""

@@ -2,49 +2,76 @@
 
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support.messy_feeds import ODD_TEXT, csv_line
-from tests.support.rows import bag, frame, settings, tuples
+from tests.support.rows import bag, frame, settings, shuffled_rows, tuples
 from tillhouse.model.feeds import STORES
 from tillhouse.sources import csv_records, extracts
 
+HEADER = csv_line(STORES.columns[::-1]).encode()
+RECORD = b"a,b,c,d,e,f,g,h,i,j,k"
+
 
 def odd_rows(count: int) -> list[tuple]:
     rng = random.Random(5)
 
     def value() -> str | None:
-        return rng.choice([*ODD_TEXT, "".join(rng.choices('a",\n\r \\', k=rng.randrange(6)))])
+        return rng.choice([*ODD_TEXT, "".join(rng.choices('a",\n\r\0 \\', k=rng.randrange(6)))])
 
     rows = [tuple(value() for _ in STORES.columns) for _ in range(count)]
-    return [*rows, rows[0], (None,) * len(STORES.columns)]
+    return [*rows, rows[0], (None,) * len(STORES.columns), ('\0"', *rows[0][1:])]
 
 
 def records_of(spark, scratch, path) -> list[str]:
     found = sorted(
-        tuples(csv_records.read_records(spark, [str(path)], scratch), "record_no", "record_text")
+        tuples(csv_records.read_records(spark, [str(path)], scratch), "line_no", "record_text")
     )
-    assert [number for number, _ in found] == list(range(len(found)))
+    heights = (text.count("\n") + 1 for _, text in found[:-1])
+    assert [number for number, _ in found] == list(accumulate(heights, initial=0))
     return [text for _, text in found]
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def either_reader(request, monkeypatch):
-    if request.param == "split files":
-        monkeypatch.setattr(extracts, "_files_by_size", lambda _spark, path: ([path], []))
+@pytest.fixture
+def split_after(spark, scratch, monkeypatch):
+    """Have CSV files cut into splits of so many bytes, but not the Parquet files made from them."""
+    read_lines = csv_records._read_lines
+
+    def choose(split_bytes: int) -> None:
+        def read_in_splits(*arguments):
+            with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+                return scratch.save(read_lines(*arguments))
+
+        monkeypatch.setattr(csv_records, "_read_lines", read_in_splits)
+
+    return choose
+
+
+@pytest.fixture(params=[17, 10**6], ids=["many splits", "one split"])
+def load(request, spark, scratch, tmp_path, split_after):
+    """Read some bytes as the extract of the stores."""
+    split_after(request.param)
+
+    def read(content: bytes) -> list[tuple]:
+        (tmp_path / STORES.file_name).write_bytes(content)
+        rows = extracts.read_extract(spark, STORES, str(tmp_path), scratch)
+        return sorted(tuples(rows, *STORES.columns))
+
+    return read
 
 
 @pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", 61), ("\r\n", 97), ("\n", 10**6)])
-def test_records_survive_any_split(spark, scratch, tmp_path, line_end, split_bytes):
+def test_records_survive_any_split(spark, scratch, tmp_path, split_after, line_end, split_bytes):
     records = [csv_line(row) for row in odd_rows(25)]
     records += ["", 'plain 5" quote', 'ends in a quote"', csv_line(["many\n" * 60]), "last"]
     path = tmp_path / "file.csv"
     path.write_bytes(("\N{BOM}" + line_end.join(records)).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        assert records_of(spark, scratch, path) == records
+    split_after(split_bytes)
+    assert records_of(spark, scratch, path) == records
 
 
 @pytest.mark.parametrize("chunk_bits", [0, 1, 3])
@@ -56,14 +83,12 @@ def test_records_survive_any_chunks(spark, scratch, tmp_path, monkeypatch, chunk
     assert records_of(spark, scratch, path) == records
 
 
-def test_a_runaway_quote_gives_one_broken_record(spark, scratch, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 50)
-    path = tmp_path / "file.csv"
-    path.write_text('header\n"a\nb"\n"never closed\n' + "more,rows\n" * 20)
-    assert records_of(spark, scratch, path) == ["header", '"a\nb"', '"']
+def test_a_closed_record_of_any_length_is_whole_and_an_open_one_is_not(spark, scratch, tmp_path):
+    path, long = tmp_path / "file.csv", csv_line(["more,rows\n" * 50_000])
+    path.write_text(f'header\n{long}\n"a\nb"\n"never closed\n' + "more,rows\n" * 50_000)
+    assert records_of(spark, scratch, path) == ["header", long, '"a\nb"', '"never closed']
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_an_extract_comes_back_with_only_empty_text_turned_null(spark, scratch, tmp_path):
     rows = odd_rows(300)
     extracts.write_extract(frame(spark, STORES.text_schema, rows, 3), STORES, str(tmp_path))
@@ -71,31 +96,34 @@ def test_an_extract_comes_back_with_only_empty_text_turned_null(spark, scratch,
     assert bag(loaded) == Counter((*(value or None for value in row), None) for row in rows)
 
 
-@pytest.mark.usefixtures("either_reader")
-def test_an_extract_is_bound_by_position_and_must_not_be_ragged(spark, scratch, tmp_path):
-    path, values = tmp_path / STORES.file_name, tuple("abcdefghijk")
-    sound = f"{csv_line(STORES.columns[::-1])}\r\n{csv_line(values)}\r\n"
-    path.write_bytes(sound.encode())
-    assert tuples(extracts.read_extract(spark, STORES, str(tmp_path), scratch)) == [(*values, None)]
+def test_an_extract_is_bound_by_position_and_short_records_are_padded(load):
+    found = load(b"\r\n".join([HEADER, RECORD, b"", b'"two\r\nlines",short', b""]))
+    assert found == [tuple("abcdefghijk"), ("two\r\nlines", "short", *[None] * 9)]
 
-    path.write_bytes(f"{sound}too,short\r\n".encode())
-    with pytest.raises((Py4JJavaError, PySparkException), match="(?i)malformed"):
-        extracts.read_extract(spark, STORES, str(tmp_path), scratch).collect()
 
+@pytest.mark.parametrize(
+    ("content", "line"),
+    [
+        (b"\r".join([HEADER, RECORD, RECORD]), 1),
+        (b"too,short\n" + RECORD, 1),
+        (HEADER + b'\n"Joe"s shop,b', 2),
+        (HEADER + b"\nCaf\xe9,b", 2),
+        (HEADER + b'\n"a\nb"\n' + RECORD + b",l", 4),
+    ],
+    ids=["carriage returns", "short header", "early quote", "not UTF-8", "long record"],
+)
+def test_an_unfit_extract_fails_and_names_its_line(load, content, line):
+    with pytest.raises((Py4JJavaError, PySparkException), match=f"record in line {line} of .*csv"):
+        load(content)
 
-def test_only_a_file_far_larger_than_the_others_is_split(spark, scratch, tmp_path, monkeypatch):
-    monkeypatch.setattr(extracts, "SMALL_FILE_BYTES", 0)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
-    folder, header = tmp_path / STORES.file_name, csv_line(STORES.columns)
-    folder.mkdir()
-    (folder / "_SUCCESS").touch()
-    for name, copies in (("large", 200), ("small", 1)):
-        record = csv_line([name] * len(STORES.columns))
-        (folder / name).write_text("\n".join([header, *[record] * copies]))
 
-    loaded = extracts.read_extract(spark, STORES, str(tmp_path), scratch)
+def test_an_empty_extract_does_not_pass_for_an_empty_table(load):
+    assert load(HEADER) == []
+    with pytest.raises(FileNotFoundError):
+        load(b"")
+
 
-    assert bag(loaded, "store_id") == {("large",): 200, ("small",): 1}
-    assert [path for path in loaded.inputFiles() if "parquet" not in path] == [
-        (folder / "small").as_uri()
-    ]
+def test_lines_that_are_whole_records_are_not_shuffled(spark, scratch, tmp_path):
+    (tmp_path / STORES.file_name).write_bytes(b"\n".join([HEADER, *[b'"a,b",c'] * 500]))
+    loaded = extracts.read_extract(spark, STORES, str(tmp_path), scratch)
+    assert (len(loaded.collect()), shuffled_rows(loaded)) == (500, 0)

@@ -51,6 +51,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains(_QUOTE), F.transform(fields, unquote)).otherwise(plain_fields)
 
 
+def field_count(record: Column) -> Column:
+    """How many fields a record has; null if it is broken."""
+    return F.when(is_well_formed(record), F.size(split_fields(record)))
+
+
 def field_value(fields: Column, position: Column | int) -> Column:
     """The field at a position counted from 1; null if it is empty or the record is too short."""
     return F.nullif(F.try_element_at(fields, F.lit(position)), F.lit(""))

@@ -1,128 +1,153 @@
 """The records of CSV files of any size, where a quoted field may span lines.
 
-Spark's `multiLine` option gives each file to a single task. Here a file is read as lines, in
-ordinary splits, and worked on in chunks of lines. Whether a line ends its record depends on whether
-a quoted field was open before it, which a chunk cannot know. So each chunk is traced under both
-assumptions, and a pass over one summary row per chunk then settles which one was true.
+Spark's `multiLine` option gives each file to a single task, and its parser repairs broken records
+without saying so. Here a file is read as lines, in ordinary splits. Whether a line ends its record
+depends on whether a quoted field was open before it, which a chunk of lines cannot know. So each
+chunk is traced under both assumptions, and a pass over one summary row per chunk settles which one
+was true. Only the lines of records that span several are then brought together.
+
+Lines end at a line feed, and a record loses one final carriage return.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import ends_inside_quotes, without_carriage_return
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.skew import lookup_join
+from tillhouse.runtime.parallel import together
 from tillhouse.runtime.scratch import Scratch
 
-# A stray quote can swallow the rest of a file. A record beyond this size is not put together, but
-# reported as what it is: a quote that was never closed.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
-_UNCLOSED_RECORD = '"'
-
-# A chunk has at most 2^14 lines.
-CHUNK_BITS = 14
+# A chunk has at most 2^12 lines.
+CHUNK_BITS = 12
 
-_CHUNK = ["path", "chunk"]
-_RECORD = ["path", "record_no"]
+_SPLIT = ["path", "split"]
+_RECORD = ["path", "line_no"]
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], scratch: Scratch) -> DataFrame:
-    """One row per record: its file's `path`, `record_no` (the header is 0) and `record_text`."""
-    text, line_no = F.col("value"), F.col("line_no")
-    lines = spark.read.text(list(paths), lineSep="\n").select(
+    """One row per record: its file's `path`, the `line_no` where it starts, and `record_text`.
+
+    The header starts in line 0. A record of any length is returned whole if its quotes close. One
+    that is still open at the end of its file is returned as its first line, which shows it broken.
+    """
+    lines = scratch.save(_read_lines(spark, paths))
+    chunks = scratch.save(_settle(_summarise(lines)))
+    splits, spanning = together(
+        spark,
+        partial(scratch.save, chunks.select(*_SPLIT, "shift").distinct()),
+        partial(scratch.save, _spanning_lines(chunks)),
+    )
+    single_lines = lines.join(spanning, "id", "left_anti")
+    single_lines = lookup_join(single_lines, splits, _SPLIT, skew_like=lines)
+    in_order = F.sort_array(F.collect_list(F.struct("id", "value")))
+    return (
+        lines.join(spanning.where("is_wanted"), "id")
+        .groupBy(*_RECORD)
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+        .union(single_lines.select("path", F.col("id") + F.col("shift"), "value"))
+        .select(*_RECORD, without_carriage_return(F.col("value")).alias("record_text"))
+    )
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with an `id` that counts up within its split, and what it does to quoting."""
+    text = F.col("value")
+    return spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
+        F.monotonically_increasing_id().alias("id"),
         text,
+        ends_inside_quotes(text, starts_inside=False).alias("opens"),
+        (~ends_inside_quotes(text, starts_inside=True)).alias("closes"),
     )
-    steps = {
-        "chunk": F.struct("split", F.shiftright(line_no, CHUNK_BITS).alias("number")),
-        "open_if_outside": ends_inside_quotes(text, starts_inside=False),
-        "open_if_inside": ends_inside_quotes(text, starts_inside=True),
-    }
-    traced = scratch.save(_trace_chunks(lines.withColumns(steps)))
-    numbered = _number_lines(traced, scratch.save(_settle_chunks(traced)))
-    is_whole = ~F.col("starts_open") & ~F.col("ends_open")
-    single_lines = numbered.where(is_whole).select(*_RECORD, text)
-    records = single_lines.union(_join_lines(numbered.where(~is_whole)))
-    return records.select(*_RECORD, without_carriage_return(text).alias("record_text"))
-
-
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn what each step does to the quote state into what all steps up to it do together.
-
-    A step keeps the state, flips it, or sets it whatever it was. The outcome of a chain is hence
-    its last setting, or else its start, flipped as often as the steps after that did.
-    """
-    if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flipped = F.col("flipped")
-    setting = F.last(F.when(if_outside == if_inside, if_outside != flipped), True).over(so_far)
+
+
+def _summarise(lines: DataFrame) -> DataFrame:
+    """Per chunk, the lines at which the state turns, if it starts outside quotes and if inside."""
+    step = F.when(F.col("opens") | F.col("closes"), F.struct("id", "opens", "closes"))
+
+    def turns(starts_inside: bool) -> Column:
+        def follow(so_far: Column, line: Column) -> Column:
+            is_inside = _is_odd(so_far) != starts_inside
+            does_turn = F.when(is_inside, line["closes"]).otherwise(line["opens"])
+            return F.when(does_turn, F.array_append(so_far, line["id"])).otherwise(so_far)
+
+        return F.aggregate("steps", F.array().cast("array<bigint>"), follow)
+
     return (
-        steps.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
-        .withColumns(
-            {
-                "open_if_outside": F.coalesce(setting, F.lit(False)) != flipped,
-                "open_if_inside": F.coalesce(setting, F.lit(True)) != flipped,
-            }
+        lines.groupBy(*_SPLIT, F.shiftright("id", CHUNK_BITS))
+        .agg(
+            F.min("id").alias("first"),
+            F.max("id").alias("last"),
+            F.sort_array(F.collect_list(step)).alias("steps"),
         )
-        .drop("flipped")
+        .withColumns({"outside": turns(starts_inside=False), "inside": turns(starts_inside=True)})
+        .select(*_SPLIT, "first", "last", "outside", "inside")
     )
 
 
-def _trace_chunks(lines: DataFrame) -> DataFrame:
-    """Each line's place in its chunk, if that starts `outside` quotes and if it starts `inside`."""
-    order = Window.partitionBy(*_CHUNK).orderBy("line_no")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    places = [
-        F.struct(
-            F.lag(f"open_if_{start}", 1, start == "inside").over(order).alias("starts_open"),
-            F.col(f"open_if_{start}").alias("ends_open"),
-            F.count_if(~F.col(f"open_if_{start}")).over(before).alias("records_before"),
-        ).alias(start)
-        for start in ("outside", "inside")
-    ]
-    return _chain(lines, order).select(*_CHUNK, "line_no", "value", *places)
-
-
-def _settle_chunks(traced: DataFrame) -> DataFrame:
-    """For each chunk: whether it `starts_inside` quotes, and the records before it as `offset`."""
-    summaries = traced.groupBy(*_CHUNK).agg(
-        F.max_by("outside.ends_open", "line_no").alias("open_if_outside"),
-        F.max_by("inside.ends_open", "line_no").alias("open_if_inside"),
-        F.count_if(~F.col("outside.ends_open")).alias("ends_if_outside"),
-        F.count_if(~F.col("inside.ends_open")).alias("ends_if_inside"),
-    )
-    order = Window.partitionBy("path").orderBy("chunk")
-    starts_inside = F.col("starts_inside")
-    records = F.when(starts_inside, F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
+def _settle(chunks: DataFrame) -> DataFrame:
+    """Each chunk's true `turns`, and the `shift` from its ids to line numbers.
+
+    `open_since` is the first line of a record that runs into the chunk, and `never_closed` that of
+    a record that runs to the end of the file.
+    """
+    order = Window.partitionBy("path").orderBy("split", "first")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_file = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
+    last_turn = F.max(F.array_max("turns") + F.col("shift")).over(so_far)
     return (
-        _chain(summaries, order)
-        .withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(order))
-        .select(*_CHUNK, starts_inside, (F.sum(records).over(order) - records).alias("offset"))
+        _with_ends_inside(chunks, so_far)
+        .withColumn("starts_inside", F.lag(ends_inside, 1, False).over(order))
+        .withColumn("shift", F.sum(F.expr("last - first + 1")).over(so_far) - F.col("last") - 1)
+        .withColumn("turns", F.when(starts_inside, F.col("inside")).otherwise(F.col("outside")))
+        .withColumn("left_open", F.when(ends_inside, last_turn))
+        .select(
+            *(*_SPLIT, "first", "last", "shift", "turns", starts_inside, ends_inside),
+            F.lag("left_open").over(order).alias("open_since"),
+            F.last("left_open").over(whole_file).alias("never_closed"),
+        )
     )
 
 
-def _number_lines(traced: DataFrame, starts: DataFrame) -> DataFrame:
-    """Give each line its true place, and so the number of its record in the file."""
-    place = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
+def _with_ends_inside(chunks: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Work out the state at the end of each chunk, for a file that starts outside quotes.
+
+    A chunk keeps the state, flips it, or sets it whatever it was. The outcome is hence the last
+    setting, or else the start, flipped as often as the chunks after that did.
+    """
+    if_outside, if_inside = _is_odd(F.col("outside")), ~_is_odd(F.col("inside"))
+    flipped = F.col("flipped")
+    setting = F.last(F.when(if_outside == if_inside, if_outside != flipped), True).over(so_far)
+    chunks = chunks.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
+    return chunks.withColumn("ends_inside", F.coalesce(setting, F.lit(False)) != flipped)
+
+
+def _spanning_lines(chunks: DataFrame) -> DataFrame:
+    """The lines of records that do not end in their first: `id`, and the record's `line_no`."""
+    edges = F.array_compact(
+        F.concat(
+            F.array(F.when(F.col("starts_inside"), F.col("first"))),
+            "turns",
+            F.array(F.when(F.col("ends_inside"), F.col("last"))),
+        )
+    )
+    at, line_no, shift = F.col("at"), F.col("line_no"), F.col("shift")
+    carried_over = F.when(at == 0, F.col("open_since"))
+    is_wanted = ~line_no.eqNullSafe(F.col("never_closed")) | (F.col("id") + shift == line_no)
     return (
-        traced.join(starts, _CHUNK)
-        .withColumn("place", place)
-        .select(*_CHUNK, "line_no", "value", "offset", "place.*")
-        .withColumn("record_no", F.col("offset") + F.col("records_before"))
+        chunks.withColumn("edges", edges)
+        .select("*", F.posexplode("edges").alias("at", "begin"))
+        .where(at % 2 == 0)
+        .withColumn("line_no", F.coalesce(carried_over, F.col("begin") + shift))
+        .withColumn("id", F.explode(F.sequence("begin", F.get("edges", at + 1))))
+        .select("id", line_no, is_wanted.alias("is_wanted"))
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records that span several lines."""
-    sizes = lines.groupBy(*_RECORD).agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
-    runaway = sizes.where(F.col("bytes") > MAX_RECORD_BYTES)
-    in_order = F.sort_array(F.collect_list(F.struct("chunk", "line_no", "value")))
-    joined = (
-        lines.join(runaway, _RECORD, "left_anti")
-        .groupBy(*_RECORD)
-        .agg(F.array_join(in_order["value"], "\n").alias("value"))
-    )
-    return union_all([joined, runaway.select(*_RECORD, F.lit(_UNCLOSED_RECORD).alias("value"))])
+def _is_odd(turns: Column) -> Column:
+    return F.size(turns) % 2 == 1

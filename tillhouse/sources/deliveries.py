@@ -62,7 +62,7 @@ def open_files(listing: DataFrame, incoming_dir: str, scratch: Scratch) -> Deliv
         read_records(spark, paths, scratch).withColumn("path", F.substring_index("path", "/", -2))
     )
     records = lookup_join(records, wanted, ["path"], "inner").select(
-        F.col("record_no").alias("record_id"), "file_id", "record_text"
+        F.col("line_no").alias("record_id"), "file_id", "record_text"
     )
     is_header = F.col("record_id") == 0
     headers = records.where(is_header).select("file_id", F.col("record_text").alias("header_text"))

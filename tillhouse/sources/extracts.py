@@ -1,19 +1,25 @@
-"""Full CSV extracts. A feed's extract is a file, or a folder of files, named `<table name>.csv`."""
+"""Full CSV extracts. A feed's extract is a file, or a folder of files, named `<table name>.csv`.
 
-from pyspark.sql import DataFrame, SparkSession
+Every file is read by the same rules, whatever its size. Fields bind to columns by position. A short
+record is padded with nulls, while a broken or long one makes the file unfit, as does a header with
+the wrong number of fields.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import field_value, is_well_formed, split_fields
+from tillhouse.functions.csv_text import (
+    field_count,
+    field_value,
+    is_well_formed,
+    split_fields,
+    without_byte_order_mark,
+)
 from tillhouse.model.feeds import LOAD, Feed
-from tillhouse.operators.frames import union_all
 from tillhouse.runtime.files import list_entries
 from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.csv_records import read_records
 
-# With line breaks allowed in values, Spark's CSV reader cannot share a file among tasks.
-# Sharing one takes several times the work, which does not pay up to this size.
-SMALL_FILE_BYTES = 1024 * 1024 * 1024
-
 _VERBATIM_CSV = {
     "header": True,
     "escape": '"',
@@ -28,39 +34,33 @@ def write_extract(raw: DataFrame, feed: Feed, extract_dir: str) -> None:
 
 
 def read_extract(spark: SparkSession, feed: Feed, extract_dir: str, scratch: Scratch) -> DataFrame:
-    """An extract as raw rows of the initial load, with columns bound by position.
+    """An extract as raw rows of the initial load.
 
     Empty fields become null and all other text is kept exactly. Since a full extract cannot be
-    skipped, a record with the wrong number of fields fails the read.
+    skipped, an unfit file fails the read, with its name and line. So does one that is not UTF-8,
+    and one whose lines end in carriage returns alone, which make it one overlong header.
     """
     path = f"{extract_dir}/{feed.file_name}"
-    oversized, others = _files_by_size(spark, path)
-    parts = []
-    if oversized:
-        parts.append(_bind_by_position(read_records(spark, oversized, scratch), feed))
-    if others:
-        reader = spark.read.schema(feed.text_schema)
-        parts.append(reader.csv(others, multiLine=True, mode="FAILFAST", **_VERBATIM_CSV))
-    return union_all(parts).withColumn(LOAD, F.lit(None).cast("date"))
+    if not any(entry.size for entry in list_entries(spark, path)):
+        raise FileNotFoundError(f"{path} is missing or has not even a header")
+    records = read_records(spark, [path], scratch)
+    text, fields, is_header = F.col("record_text"), F.col("fields"), F.col("line_no") == 0
+    is_row = ~is_header & (text != "")
+    fewest = F.when(is_header, len(feed.columns)).otherwise(1)
+    is_fit = is_well_formed(text) & F.size(fields).between(fewest, len(feed.columns))
+    complaint = F.format_string("Malformed record in line %d of %s", F.col("line_no") + 1, "path")
+    # A generator keeps the optimizer from dropping the headers before they have been checked.
+    rows = F.when(~is_fit, F.raise_error(complaint)).when(is_row, F.array(fields))
+    checked = records.withColumn("fields", split_fields(text)).withColumn("fields", F.explode(rows))
+    return bind_by_position(checked, feed).withColumn(LOAD, F.lit(None).cast("date"))
 
 
-def _files_by_size(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
-    """The files that would keep one task busy long after all others, and the other files."""
-    files = [entry for entry in list_entries(spark, path) if not entry.name.startswith(("_", "."))]
-    share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
-    limit = max(share, SMALL_FILE_BYTES)
-    oversized = [file.path for file in files if file.size > limit]
-    others = [file.path for file in files if file.size <= limit]
-    return oversized, others if oversized else [path]
+def header_fits(header: Column, columns: Column) -> Column:
+    """Whether a header is sound and has so many fields. What they are called does not matter."""
+    return field_count(without_byte_order_mark(header)).eqNullSafe(columns)
 
 
-def _bind_by_position(records: DataFrame, feed: Feed) -> DataFrame:
-    text, fields = F.col("record_text"), F.col("fields")
-    fits = is_well_formed(text) & (F.size(fields) == len(feed.columns))
-    complaint = F.format_string("Malformed record %d in %s", "record_no", "path")
-    return (
-        records.where((F.col("record_no") > 0) & (text != ""))
-        .withColumn("fields", split_fields(text))
-        .withColumn("fields", F.when(fits, fields).otherwise(F.raise_error(complaint)))
-        .select([field_value(fields, at).alias(name) for at, name in enumerate(feed.columns, 1)])
-    )
+def bind_by_position(records: DataFrame, feed: Feed) -> DataFrame:
+    """The array `fields` as the feed's text columns."""
+    positions = enumerate(feed.columns, start=1)
+    return records.select([field_value(F.col("fields"), at).alias(name) for at, name in positions])
