@@ -1,10 +1,12 @@
 """The distributed median, components, pair counts and similarity join against brute force."""
 
+import math
 import random
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations, pairwise
+from string import ascii_lowercase
 
 import pytest
 
@@ -110,8 +112,21 @@ def test_a_giant_basket_is_not_expanded_into_its_five_billion_pairs(spark, scrat
     assert tuples(found, "item_a", "item_b", "shared") == [(0, 1, 3)]
 
 
-@pytest.mark.parametrize("segments", [{2: 3}, {100: 6, 2: 3}, {100: 12, 2: 6}])
-def test_similar_pairs_are_all_those_within_two_edits(spark, scratch, monkeypatch, segments):
+@pytest.mark.usefixtures("compiled")
+def test_names_with_a_common_prefix_are_not_all_compared(spark, scratch):
+    rng = random.Random(3)
+    names = {"placeholder " + "".join(rng.choices(ascii_lowercase, k=6)) for _ in range(20_000)}
+    texts = frame(spark, "town int, text string, slices bigint", [(1, one, 1) for one in names], 8)
+    compared = similarity.candidate_pairs(scratch.save(texts), ["town"], scratch)
+    assert 5_000 < compared.where("text_a < text_b").count() < math.comb(len(names), 2) / 1000
+
+
+@pytest.mark.parametrize(
+    ("segments", "crowd"),
+    [({2: 3}, 500), ({100: 6, 2: 3}, 500), ({100: 12, 2: 6}, 500), ({3: 6, 2: 3}, 3)],
+)
+def test_similar_pairs_are_all_those_within_two_edits(spark, scratch, monkeypatch, segments, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     monkeypatch.setattr(similarity, "SEGMENTS_FROM_BLOCK_SIZE", segments)
     monkeypatch.setattr(similarity, "SLICE_ROWS", 2)
     rng = random.Random(4)

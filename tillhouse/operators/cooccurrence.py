@@ -85,11 +85,13 @@ def _add_deferred(pairs: DataFrame, in_large: DataFrame, min_baskets: int) -> Da
     """Count the deferred baskets of a pair's items that do hold the other item as well."""
     unchecked = F.array_union("deferred_a", "deferred_b")
     holds_a = F.array_contains("deferred_a", F.col("basket"))
-    return (
+    lookups = (
         pairs.where(F.col("shared") + F.size(unchecked) >= min_baskets)
         .withColumn("basket", F.explode_outer(unchecked))
         .withColumn("item", F.when(holds_a, F.col("item_b")).otherwise(F.col("item_a")))
-        .join(in_large, ["basket", "item"], "left")
+    )
+    return (
+        lookup_join(lookups, in_large, ["basket", "item"])
         .groupBy("item_a", "item_b", "baskets_a", "baskets_b")
         .agg((F.max("shared") + F.count("size")).alias("shared"))
         .where(F.col("shared") >= min_baskets)

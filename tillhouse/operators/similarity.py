@@ -7,12 +7,13 @@ that agree there are compared. The number of such signatures does not depend on
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import lookup_join
 from tillhouse.runtime.scratch import Scratch
 
@@ -22,6 +23,8 @@ MAX_EDITS = 2
 SEGMENTS_FROM_BLOCK_SIZE = {1_000_000: 12, 500: 6, 2: 3}
 # Rows that share a text are paired in slices of about this many, to spread that work over tasks.
 SLICE_ROWS = 1000
+# A signature is crowded if more texts than this hold it in one role. No tile pairs many more.
+CROWD = 500
 
 
 class Alignment(NamedTuple):
@@ -52,7 +55,7 @@ def similar_pairs(
     identical = texts.where(F.col("holders") > 1).select(
         *block, "text", "slices", "text", "slices", F.lit(0)
     )
-    pairs = _near_texts(texts, block).union(identical)
+    pairs = _near_texts(texts, block, scratch).union(identical)
 
     holders = lookup_join(rows, texts, [*block, "text"], "inner").select(
         *block, "text", F.pmod(F.xxhash64("id"), F.col("slices")), "id"
@@ -70,31 +73,71 @@ def similar_pairs(
     )
 
 
-def _near_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+def _near_texts(texts: DataFrame, block: Sequence[str], scratch: Scratch) -> DataFrame:
     """Each pair of different texts of a block within two edits, once."""
-    sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size"))
-    texts = lookup_join(texts, sizes.where(F.col("block_size") > 1), block, "inner")
-
-    def signed(side: str, max_edits: int) -> DataFrame:
-        return texts.select("*", F.inline(_alignments_for_block(max_edits))).select(
-            *block,
-            F.col("text").alias(f"text_{side}"),
-            F.col("slices").alias(f"slices_{side}"),
-            _signature(F.col("text")),
-        )
-
     one, other = F.col("text_a"), F.col("text_b")
     distance = F.levenshtein(one, other, MAX_EDITS)
-    # Spark's size estimate overlooks that each text became many rows, so it must not broadcast.
-    shorter, longer = signed("a", max_edits=0).hint("merge"), signed("b", MAX_EDITS)
     return (
-        longer.join(shorter, ["signature", *block])
+        candidate_pairs(texts, block, scratch)
         .where(((F.length(one) < F.length(other)) | (one < other)) & (distance > 0))
         .select(*block, one, "slices_a", other, "slices_b", distance.alias("distance"))
         .distinct()
     )
 
 
+def candidate_pairs(texts: DataFrame, block: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Every comparison that distinct rows of `text` and `slices` need; `text_a` is never longer.
+
+    Each text takes part in two roles, as the shorter of a pair and as the longer. The texts of a
+    crowded signature become a block of their own, in which only the `rest` that the signature left
+    out is cut up again. That ends when the rest is so short that all of them are close anyway.
+    """
+    sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size"))
+    carried = [*block, "text", "slices"]
+    rows = lookup_join(texts, sizes.where(F.col("block_size") > 1), block, "inner").select(
+        *(*carried, "block_size", F.col("text").alias("rest"), F.xxhash64(*block).alias("scope")),
+        F.explode(F.lit([True, False])).alias("is_shorter"),
+    )
+    is_shorter, size, found = F.col("is_shorter"), F.col("block_size"), []
+    unchanged, edited = _alignments_for_block(0), _alignments_for_block(MAX_EDITS)
+    while True:
+        signed = rows.select("*", F.inline(F.when(is_shorter, unchanged).otherwise(edited)))
+        signed = signed.select(*carried, is_shorter, size, *_cut_up(F.col("rest")))
+        crowded = scratch.save(
+            signed.where(size > CROWD)
+            .groupBy("scope")
+            .agg(F.count_if(is_shorter).alias("shorter"), F.count_if(~is_shorter).alias("longer"))
+            .where(F.least("shorter", "longer") > 0)
+            .select("scope", F.greatest("shorter", "longer").alias("crowd"))
+            .where(F.col("crowd") > CROWD)
+        )
+        if crowded.isEmpty():
+            return union_all([*found, _join_roles(signed, block, F.lit(1))])
+        signed = lookup_join(signed.drop(size), crowded, ["scope"])
+        goes_on = F.col("crowd").isNotNull() & (F.col("shorter_rest") > MAX_EDITS)
+        parts = F.coalesce(F.ceil(F.col("crowd") / CROWD), F.lit(1))
+        found.append(_join_roles(signed.where(~goes_on), block, parts))
+        rests = signed.where(goes_on).withColumnRenamed("crowd", "block_size")
+        rows = scratch.save(rests.drop("shorter_rest").distinct())
+
+
+def _join_roles(signed: DataFrame, block: Sequence[str], parts: Column) -> DataFrame:
+    """Pair the shorter with the longer texts of each signature, in `parts` by `parts` tiles."""
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            *(*block, "scope"),
+            *(F.col(name).alias(f"{name}_{own}") for name in ("text", "slices")),
+            F.pmod(F.xxhash64("text"), parts).alias(f"part_{own}"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias(f"part_{other}"),
+        )
+
+    # Spark's size estimate overlooks that each text became many rows, so it must not broadcast.
+    shorter = side(signed.where("is_shorter"), "a", "b").hint("merge")
+    longer = side(signed.where("NOT is_shorter"), "b", "a")
+    return longer.join(shorter, ["scope", "part_a", "part_b", *block])
+
+
 def _alignments(segments: int, max_edits: int) -> list[Alignment]:
     """The alignments that so many edits allow. A shift matters only if a segment lies between."""
     return [
@@ -116,15 +159,25 @@ def _alignments_for_block(max_edits: int) -> Column:
     return F.coalesce(*choices)
 
 
-def _signature(text: Column) -> Column:
-    """A hash of the parts of a text that an alignment leaves undamaged."""
+def _cut_up(text: Column) -> list[Column]:
+    """An alignment's signature, as the new `scope`, and the damaged `rest` of the text.
+
+    The signature hashes the old scope with the undamaged parts. `shorter_rest` is the length of
+    the rest in the shorter text of a pair.
+    """
     segments, first, second, gain, shift = map(F.col, Alignment._fields)
     shorter_length = F.length(text) - gain
 
     def edge(segment: Column) -> Column:
         return F.floor(segment * shorter_length / segments).cast("int")
 
-    head = F.substr(text, F.lit(1), edge(first))
-    middle = F.substr(text, edge(first + 1) + shift + 1, edge(second) - edge(first + 1))
-    tail = F.substr(text, edge(second + 1) + gain + 1)
-    return F.xxhash64(shorter_length, first, second, head, middle, tail).alias("signature")
+    cuts = [edge(first), edge(first + 1) + shift, edge(second) + shift, edge(second + 1) + gain]
+    head, one, middle, other, tail = (
+        F.substr(text, start + 1, stop - start)
+        for start, stop in pairwise([F.lit(0), *cuts, F.length(text)])
+    )
+    return [
+        F.xxhash64("scope", shorter_length, first, second, head, middle, tail).alias("scope"),
+        F.concat(one, other).alias("rest"),
+        (cuts[1] - cuts[0] + cuts[3] - cuts[2] - gain).alias("shorter_rest"),
+    ]
