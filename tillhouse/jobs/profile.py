@@ -11,28 +11,25 @@ from tillhouse.model.feeds import FEEDS, SALES, STORES
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans import profiling, staging, value_checks
 from tillhouse.runtime.parallel import together
+from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.exports import export
 from tillhouse.sources.feeds import RawFeeds
 
 
-def profile_suite(feeds: RawFeeds, as_of: date) -> dict[str, Callable[[], DataFrame]]:
-    """The suite's reports by name, each ready to be planned."""
+def _separate_reports(feeds: RawFeeds, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+    """The reports that need a pass of their own, by name, each ready to be planned."""
     stores, products, customers, sales = (feeds[feed] for feed in FEEDS)
     staged_stores = staging.latest_rows(staging.kept_rows(stores, STORES), STORES)
     reports = [
-        partial(profiling.blank_profile, feeds),
         partial(profiling.duplicate_keys, feeds),
         partial(profiling.duplicate_identities, customers),
         partial(profiling.duplicate_order_lines, sales),
         partial(profiling.value_frequencies, feeds),
         partial(profiling.date_format_census, feeds),
-        partial(profiling.timestamp_format_census, customers, sales),
         partial(profiling.top_malformed_update_times, customers),
         partial(profiling.kyc_length_profile, customers),
         partial(profiling.phone_quality, customers),
         partial(profiling.negative_phone_sample, customers),
-        partial(profiling.sales_numeric_validity, sales),
-        partial(profiling.reason_by_status, sales),
         partial(profiling.orphan_counts, feeds),
         partial(value_checks.store_value_checks, stores, as_of),
         partial(value_checks.product_value_checks, products),
@@ -45,14 +42,27 @@ def profile_suite(feeds: RawFeeds, as_of: date) -> dict[str, Callable[[], DataFr
 
 def store_profile(feeds: RawFeeds, report_dir: str, as_of: date) -> DataFrame:
     """Write each report to its own new folder. Returns the `row_count` of reports and feeds."""
+    spark = feeds[SALES].sparkSession
+    stored: dict[str, DataFrame] = {}
 
-    def store(name: str, report: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
-        return name, export(report(), f"{report_dir}/{name}").agg(F.count("*").alias("row_count"))
+    def store(name: str, report: DataFrame) -> None:
+        stored[name] = export(report, f"{report_dir}/{name}")
 
-    writes = (partial(store, name, report) for name, report in profile_suite(feeds, as_of).items())
-    sizes = dict(together(feeds[SALES].sparkSession, *writes))
+    def store_separate(name: str, plan: Callable[[], DataFrame]) -> None:
+        store(name, plan())
+
+    def store_tallied() -> None:
+        with Scratch(spark) as scratch:
+            tallies = scratch.save(profiling.sales_tallies(feeds[SALES]))
+            reports = profiling.tallied_reports(feeds, tallies)
+            together(spark, *(partial(store, *report) for report in reports.items()))
+
+    separate = (partial(store_separate, *each) for each in _separate_reports(feeds, as_of).items())
+    together(spark, store_tallied, *separate)
+    sizes = {name: stored[name].agg(F.count("*").alias("row_count")) for name in sorted(stored)}
+    per_feed = stored["blank_profile"].groupBy(F.col("feed").alias("name"))
     index = {
         "report": union_labelled("name", sizes),
-        "feed": profiling.row_counts(feeds).withColumnRenamed("feed", "name"),
+        "feed": per_feed.agg(F.max("total_rows").alias("row_count")),
     }
     return union_labelled("kind", index)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import how_many
 from tillhouse.functions.text import first_label, is_blank, matches
 from tillhouse.operators.frames import labelled_rows, sum_figures
 
@@ -62,11 +63,25 @@ def column_checksums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return figures.select(COLUMN_NAME, "row_count", "null_count", "distinct_count", "total_chars")
 
 
+def text_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row: the `table_rows`, and the `null_cells` and `total_chars` of some text columns."""
+    nulls = how_many(F.col(name).isNull() for name in columns)
+    return rows.agg(
+        F.count("*").alias("table_rows"),
+        F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells"),
+        F.coalesce(F.sum(F.length(F.concat_ws("", *columns))), F.lit(0)).alias("total_chars"),
+    )
+
+
+def shape_of(value: Column, shapes: Mapping[str, str]) -> Column:
+    """The name of the first pattern that a value matches, else that of a blank or other shape."""
+    cases = {name: matches(value, pattern) for name, pattern in shapes.items()}
+    return first_label({**cases, BLANK_SHAPE: is_blank(value)}).otherwise(OTHER_SHAPE)
+
+
 def shape_counts(
     rows: DataFrame, columns: Sequence[str], shapes: Mapping[str, str], output: str
 ) -> DataFrame:
     """How many values of each column take each shape, named by the first pattern they match."""
-    value = F.col(VALUE)
-    cases = {name: matches(value, pattern) for name, pattern in shapes.items()}
-    shape = first_label({**cases, BLANK_SHAPE: is_blank(value)}).otherwise(OTHER_SHAPE)
+    shape = shape_of(F.col(VALUE), shapes)
     return group_sizes(cells(rows, columns), COLUMN_NAME, shape.alias(output))

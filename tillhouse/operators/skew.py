@@ -8,6 +8,7 @@ worst. Results never depend on what was salted, and nothing relies on adaptive e
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +60,34 @@ class Skew:
 
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     """Find the hot buckets of `keys`. Unless `rows` is small, this runs a job over them."""
+    return _measure_all(rows, [keys])[0]
+
+
+@dataclass(frozen=True)
+class KeySpread:
+    """Rows that will be joined on each of some columns in turn."""
+
+    rows: DataFrame
+    columns: Sequence[str]
+
+    @cached_property
+    def skews(self) -> Mapping[str, Skew]:
+        """The hot buckets of every column, measured in one pass when first asked for."""
+        return dict(zip(self.columns, _measure_all(self.rows, [[name] for name in self.columns])))
+
+
+def _measure_all(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[Skew]:
     if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
-        return Skew(keys)
-    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
-    fair_share = max(MIN_ROWS_PER_PART, sum(sizes.values()) // BUCKETS + 1)
-    parts = {bucket: size // fair_share for bucket, size in sizes.items()}
-    return Skew(keys, {bucket: count for bucket, count in parts.items() if count > 1})
+        return [Skew(keys) for keys in key_lists]
+    buckets = rows.select(F.posexplode(F.array(*map(_bucket, key_lists))))
+    counts = buckets.groupBy(buckets.columns).count().collect()
+    row_count = sum(size for _, _, size in counts) // len(key_lists)
+    fair_share = max(MIN_ROWS_PER_PART, row_count // BUCKETS + 1)
+    parts: list[dict[int, int]] = [{} for _ in key_lists]
+    for position, bucket, size in counts:
+        if size >= 2 * fair_share:
+            parts[position][bucket] = size // fair_share
+    return [Skew(keys, hot) for keys, hot in zip(key_lists, parts)]
 
 
 def lookup_join(
@@ -74,17 +97,20 @@ def lookup_join(
     how: str = "left",
     *,
     condition: Column | None = None,
-    skew_like: DataFrame | None = None,
+    skew_like: DataFrame | KeySpread | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that has few rows per key.
 
     A table within the session's broadcast limit is left to Spark to broadcast. Beyond it, the
     join shuffles with hot keys salted. If `rows` is costly to compute, or a stream, pass as
-    `skew_like` stored rows whose keys are spread alike. Keys must have one type on both sides;
-    `condition` may name any other column of either side.
+    `skew_like` stored rows whose keys are spread alike; several joins can share a `KeySpread` of
+    them. Keys must have one type on both sides; `condition` may name any other column of either.
     """
     if not fits_broadcast(table):
-        skew = measure_skew(rows if skew_like is None else skew_like, keys)
+        if isinstance(skew_like, KeySpread):
+            (skew,) = (skew_like.skews[key] for key in keys)
+        else:
+            skew = measure_skew(rows if skew_like is None else skew_like, keys)
         if skew:
             rows, table, keys = skew.salt(rows), skew.spread(table), [*keys, SALT]
     renamed = {key: f"_table_{key}" for key in keys}

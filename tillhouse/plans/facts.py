@@ -4,16 +4,16 @@ A lookup never drops or multiplies a sale: an entity's versions do not overlap,
 a match goes to the unknown member.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.model.dimensions import UNKNOWN_ID, UNKNOWN_KEY, Dimension
+from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STORE, UNKNOWN_ID, UNKNOWN_KEY, Dimension
 from tillhouse.model.feeds import LOAD
 from tillhouse.operators.scd import VALID_FROM, VALID_TO
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import KeySpread, lookup_join
 from tillhouse.plans.calendar import SALE_DATE
 from tillhouse.plans.dimensions import is_real_member
 
@@ -21,6 +21,14 @@ Members = Mapping[Dimension, DataFrame]
 # For each dimension, the names under which some of its columns are wanted: {output: source}.
 MemberColumns = Mapping[Dimension, Mapping[str, str]]
 
+# What tells the member or version of a fact without its surrogate key.
+VERSION_COLUMNS: MemberColumns = {
+    CUSTOMER: {"customer_id": "customer_id", "customer_valid_from": VALID_FROM},
+    PRODUCT: {"product_code": "product_code", "product_valid_from": VALID_FROM},
+    STORE: {"store_id": "store_id"},
+}
+VERSION_NAMES = tuple(name for columns in VERSION_COLUMNS.values() for name in columns)
+
 _SINCE = "_member_since"
 
 
@@ -32,7 +40,7 @@ def attach_member(
     *,
     how: str = "left",
     known_by: Column | None = None,
-    skew_like: DataFrame | None = None,
+    skew_like: DataFrame | KeySpread | None = None,
 ) -> DataFrame:
     """Add `columns` of the member, or version, that holds on the sale date; null without one.
 
@@ -61,10 +69,10 @@ def resolve_keys(
     """Sales lines as facts: with their date key and their key in each of the given dimensions."""
     sale_date = F.col(SALE_DATE)
     facts = lines.withColumns({"date_key": date_key(sale_date), "sale_year": F.year(sale_date)})
-    skew_like = lines if skew_like is None else skew_like
+    spread = _natural_key_spread(lines if skew_like is None else skew_like, members)
     for dimension, rows in members.items():
         key = dimension.key
-        facts = attach_member(facts, rows, dimension, [key], known_by=known_by, skew_like=skew_like)
+        facts = attach_member(facts, rows, dimension, [key], known_by=known_by, skew_like=spread)
         facts = facts.withColumn(key, F.coalesce(key, _unknown_key(rows, dimension)))
     return facts
 
@@ -76,10 +84,10 @@ def is_unknown(facts: DataFrame, dimension: Dimension) -> Column:
 
 def describe(facts: DataFrame, members: Members, columns: MemberColumns) -> DataFrame:
     """The star join: stored facts with columns of the members that their keys point to."""
-    described = facts
+    described, spread = facts, KeySpread(facts, [dimension.key for dimension in columns])
     for dimension, chosen in columns.items():
         table = members[dimension].select(dimension.key, *_renamed(chosen))
-        described = lookup_join(described, table, [dimension.key], "inner", skew_like=facts)
+        described = lookup_join(described, table, [dimension.key], "inner", skew_like=spread)
     return described
 
 
@@ -95,11 +103,11 @@ def enrich(
 
     A line without a match shows the unknown member: its id, its name and null attributes.
     """
-    skew_like = lines if skew_like is None else skew_like
+    spread = _natural_key_spread(lines if skew_like is None else skew_like, columns)
     for dimension, chosen in columns.items():
         wanted = [F.lit(True).alias("_found"), *_renamed(chosen)]
         lines = attach_member(
-            lines, members[dimension], dimension, wanted, known_by=known_by, skew_like=skew_like
+            lines, members[dimension], dimension, wanted, known_by=known_by, skew_like=spread
         )
         fallbacks = {dimension.natural_key: UNKNOWN_ID}
         if dimension.label in chosen:
@@ -112,6 +120,10 @@ def enrich(
     return lines
 
 
+def _natural_key_spread(rows: DataFrame, dimensions: Iterable[Dimension]) -> KeySpread:
+    return KeySpread(rows, [dimension.natural_key for dimension in dimensions])
+
+
 def _renamed(columns: Mapping[str, str]) -> list[Column]:
     return [F.col(source).alias(name) for name, source in columns.items()]
 

@@ -3,7 +3,7 @@
 They read every row as it was landed, valid or not, and only report.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.forms import DMY, ISO, SINT, TIMESTAMP, UDEC, UINT
@@ -20,6 +20,7 @@ from tillhouse.operators.profiling import (
     group_sizes,
     repeated,
     shape_counts,
+    shape_of,
     value_counts,
 )
 from tillhouse.operators.skew import lookup_join
@@ -111,8 +112,8 @@ def date_format_census(feeds: RawFeeds) -> DataFrame:
 
 def timestamp_format_census(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """The shapes of customer update times and of sale times."""
-    updates = shape_counts(customers, ["last_updated_ts"], UPDATE_TIME_SHAPES, "ts_pattern")
-    return updates.union(shape_counts(sales, ["transaction_ts"], SALE_TIME_SHAPES, "ts_pattern"))
+    sale_times = shape_counts(sales, ["transaction_ts"], SALE_TIME_SHAPES, "ts_pattern")
+    return _update_times(customers).union(sale_times)
 
 
 def top_malformed_update_times(customers: DataFrame, limit: int = 30) -> DataFrame:
@@ -151,6 +152,41 @@ def negative_phone_sample(customers: DataFrame, limit: int = 20) -> DataFrame:
 
 def sales_numeric_validity(sales: DataFrame) -> DataFrame:
     """One row: quantities that are no positive whole number, and amounts that lack their form."""
+    return sales.agg(*_bad_numbers())
+
+
+def sales_tallies(sales: DataFrame) -> DataFrame:
+    """The counts behind four reports on sales, from one pass, per order status and time format."""
+    shape = shape_of(F.col("transaction_ts"), SALE_TIME_SHAPES).alias("ts_pattern")
+    blanks = (F.count_if(is_blank(F.col(name))).alias(name) for name in SALES.columns)
+    return sales.groupBy("order_status", shape).agg(
+        F.count("*").alias("n"),
+        F.struct(*blanks).alias("blanks"),
+        F.struct(*_bad_numbers()).alias("bad_numbers"),
+    )
+
+
+def tallied_reports(feeds: RawFeeds, tallies: DataFrame) -> dict[str, DataFrame]:
+    """Those four reports by name, with the figures of the sales taken from their `tallies`."""
+    sums = sum_figures([tallies.select("n", "blanks.*")])
+    blanks = {name: {"total_rows": F.col("n"), "blank_rows": F.col(name)} for name in SALES.columns}
+    blank_sales = sums.select(F.lit(SALES.name), labelled_rows(COLUMN_NAME, blanks))
+    sale_times = tallies.groupBy(F.lit("transaction_ts"), "ts_pattern").sum("n")
+    no_reason = F.col("blanks.return_reason")
+    reasons = (F.col("n") - no_reason).alias("has_reason"), no_reason.alias("no_reason")
+    return {
+        "blank_profile": blank_profile({feed: feeds[feed] for feed in MASTERS}).union(blank_sales),
+        "timestamp_format_census": _update_times(feeds[CUSTOMERS]).union(sale_times),
+        "sales_numeric_validity": sum_figures([tallies.select("bad_numbers.*")]),
+        "reason_by_status": sum_figures([tallies.select("order_status", *reasons)], "order_status"),
+    }
+
+
+def _update_times(customers: DataFrame) -> DataFrame:
+    return shape_counts(customers, ["last_updated_ts"], UPDATE_TIME_SHAPES, "ts_pattern")
+
+
+def _bad_numbers() -> list[Column]:
     quantity = F.col("quantity")
     amounts = {
         "bad_gross_amount": "gross_amount",
@@ -158,10 +194,10 @@ def sales_numeric_validity(sales: DataFrame) -> DataFrame:
         "bad_tax": "tax_amount",
         "bad_net_amount": "net_amount",
     }
-    return sales.agg(
+    return [
         F.count_if(~UINT.holds(quantity) | matches(quantity, "0+")).alias("bad_quantity"),
         *(F.count_if(~UDEC.holds(F.col(name))).alias(output) for output, name in amounts.items()),
-    )
+    ]
 
 
 def reason_by_status(sales: DataFrame) -> DataFrame:

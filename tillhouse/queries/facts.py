@@ -4,25 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import checks, steps
 from tillhouse.jobs.backfill import rebuild_facts
-from tillhouse.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE
+from tillhouse.model.dimensions import DIMENSIONS, STORE
 from tillhouse.model.feeds import LOAD, MASTERS, SALES
 from tillhouse.model.tables import FACT
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans import reconciliation
 from tillhouse.plans.calendar import build_calendar
-from tillhouse.plans.facts import describe
+from tillhouse.plans.facts import VERSION_COLUMNS, VERSION_NAMES, describe
 from tillhouse.plans.history import FeedHistory
 from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.feeds import initial_extract, initial_then_daily, read_feeds
 from tillhouse.sources.star import read_dimensions
 from tillhouse.sources.warehouse import Tables, Warehouse
 
-_MEMBER_COLUMNS = {
-    CUSTOMER: {"customer_id": "customer_id", "customer_valid_from": "valid_from"},
-    PRODUCT: {"product_code": "product_code", "product_valid_from": "valid_from"},
-    STORE: {"store_id": "store_id"},
-}
-
 
 def fact_sales_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and reconcile the fact of the initial extract; return it with its members' ids."""
@@ -79,8 +73,7 @@ def _keyed_lines(history: FeedHistory) -> DataFrame:
 
 def _facts_with_members(tables: Tables) -> DataFrame:
     """The stored fact, with the members' natural keys placed after their surrogate keys."""
-    shown = [name for columns in _MEMBER_COLUMNS.values() for name in columns]
     stored = [name for name in FACT.columns if name not in FACT.partition_by]
     after_keys = stored.index(STORE.key) + 1
-    facts = describe(tables.read(FACT), read_dimensions(tables), _MEMBER_COLUMNS)
-    return facts.selectExpr(*stored[:after_keys], *shown, *stored[after_keys:])
+    facts = describe(tables.read(FACT), read_dimensions(tables), VERSION_COLUMNS)
+    return facts.selectExpr(*stored[:after_keys], *VERSION_NAMES, *stored[after_keys:])
