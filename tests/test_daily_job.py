@@ -1,21 +1,33 @@
 """The daily job under backlogs, failures, repeated deliveries and batches that come late."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.expected import assert_matches_sql
-from tests.support.rows import bag, tuples
-from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, KETTLE, customer, raw_feeds, sale
+from tests.support.rows import bag, frame, tuples
+from tests.support.small_shop import (
+    BATCH,
+    BATCH_DATE,
+    INITIAL,
+    KETTLE,
+    Records,
+    customer,
+    raw_feeds,
+    sale,
+    write_csv_files,
+)
 from tillhouse.cli import main
 from tillhouse.jobs import daily, steps
-from tillhouse.jobs.audit import Progress, batch_log
-from tillhouse.jobs.incoming import land_deliveries
+from tillhouse.jobs.audit import batch_log
+from tillhouse.jobs.checks import DamagedBatchError
+from tillhouse.jobs.incoming import apply_deliveries, land_deliveries, process_incoming
 from tillhouse.jobs.publish import publish_views
 from tillhouse.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE
-from tillhouse.model.feeds import CUSTOMERS, LOAD, SALES
+from tillhouse.model.feeds import CUSTOMERS, LOAD, SALES, STORES
 from tillhouse.model.tables import (
     ALL_TABLES,
     BATCH_COUNTERS,
@@ -23,17 +35,20 @@ from tillhouse.model.tables import (
     CLOSED_VERSIONS,
     CURRENT_MEMBERS,
     FACT,
+    FILE_FAULTS,
     FILE_LEDGER,
+    MONTHLY_TOTALS,
     RAW,
     REJECTS,
     STAGING,
 )
 from tillhouse.queries.sql import expected_sql
-from tillhouse.sources.deliveries import read_delivery_tables
-from tillhouse.sources.feeds import read_feeds
-from tillhouse.sources.landing import drop_loads
+from tillhouse.sources.deliveries import Deliveries, read_delivery_tables
+from tillhouse.sources.feeds import loads_in, read_feeds
+from tillhouse.sources.landing import drop_loads, stream_drops
 from tillhouse.sources.star import read_dimension
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.loads import update_warehouse
 
 APRIL_5, APRIL_11, APRIL_12, APRIL_13 = (date(2024, 4, day) for day in (5, 11, 12, 13))
 
@@ -57,6 +72,10 @@ def deliver(shop: Warehouse, load: date, records) -> None:
     daily.apply_batches(shop, raw_feeds(shop.spark, {load: records}), [load])
 
 
+def one_sale(sales_id: int) -> Records:
+    return {SALES: [sale(sales_id, "2024-04-11 10:00:00", "C1,SKU1,ST1", KETTLE)]}
+
+
 def visible_parts(shop: Warehouse) -> dict:
     reopened = Warehouse(shop.spark, shop.root)
     return {table.name: reopened.parts(table) for table in ALL_TABLES if table is not BATCH_EVENTS}
@@ -124,21 +143,124 @@ def test_a_failed_batch_is_logged_leaves_nothing_and_stays_pending(spark, shop,
     assert tier_of_sale(restarted, 20) == [("PLATINUM",)]
 
 
-def test_a_backlog_is_applied_up_to_its_first_faulty_batch():
-    tried, applied = [], []
+@pytest.mark.parametrize("batches_per_run", [1, 2, 31, "stream"])
+def test_a_backlog_stops_at_its_faulty_batch_and_logs_no_other_as_failed(
+    spark, shop, tmp_path, monkeypatch, batches_per_run
+):
+    feeds = raw_feeds(spark, {day: one_sale(day.day) for day in (APRIL_13, APRIL_12, APRIL_11)})
+    drop_loads(spark, feeds, landing_dir := str(tmp_path / "landing"), "all")
+    land_raw = steps.land_raw
+
+    def work_off() -> None:
+        if batches_per_run == "stream":
+            update_warehouse(stream_drops(spark, landing_dir), shop).awaitTermination()
+        else:
+            daily.catch_up(shop, feeds, batches_per_run)
 
-    def apply(loads):
-        tried.append(list(loads))
-        if APRIL_12 in loads:
+    def land_all_but_the_second(run, rows):
+        if APRIL_12 in loads_in(rows):
             raise OSError("unreadable")
-        applied.extend(loads)
+        land_raw(run, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="unreadable"):
+        patch.setattr(steps, "land_raw", land_all_but_the_second)
+        work_off()
+    stopped = [(APRIL_11, "SUCCESS"), (APRIL_12, "FAILED")]
+    assert attempts(shop, LOAD, "status") == stopped
+
+    work_off()
+    resumed = [(APRIL_12, "SUCCESS"), (APRIL_13, "SUCCESS")]
+    assert attempts(shop, LOAD, "status") == stopped + resumed
+
+
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (lambda facts: facts.union(facts), "duplicate_facts = 1, net_difference = 118.00"),
+        (lambda facts: facts.withColumn("product_key", F.lit(99)), "dangling_facts = 1"),
+        (lambda facts: facts.withColumn("sales_id", F.lit(None)), "null_keys = 1"),
+        (lambda facts: facts.withColumn("sales_id", F.lit(7)), "ids_already_stored = 1"),
+    ],
+)
+def test_a_damaged_batch_is_not_published(shop, monkeypatch, damage, complaint):
+    resolve_keys, before = steps.resolve_keys, visible_parts(shop)
+    monkeypatch.setattr(steps, "resolve_keys", lambda *a, **b: damage(resolve_keys(*a, **b)))
+    with pytest.raises(DamagedBatchError):
+        deliver(shop, APRIL_11, one_sale(20))
+    assert visible_parts(shop) == before
+    assert attempts(shop, "status", "error_message") == [
+        ("FAILED", f"The batch was not published: {complaint}")
+    ]
 
-    with pytest.raises(OSError, match="unreadable"):
-        daily.work_off(
-            [APRIL_13, APRIL_5, APRIL_12, APRIL_11], apply, Progress(frozenset([BATCH_DATE]))
-        )
-    assert tried == [[APRIL_5], [APRIL_11, APRIL_12, APRIL_13], [APRIL_11], [APRIL_12]]
-    assert applied == [APRIL_5, APRIL_11]
+
+def test_a_batch_opens_no_earlier_fact_file(shop):
+    for file in Path(shop.root, FACT.name).rglob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    deliver(shop, APRIL_11, one_sale(20))
+    assert attempts(shop, "status", "fact_rows_appended") == [("SUCCESS", 1)]
+
+
+def test_new_rows_under_an_applied_date_are_a_second_delivery(spark, shop):
+    grown = {**BATCH, SALES: [*BATCH[SALES], *one_sale(20)[SALES]]}
+    feeds = raw_feeds(spark, {None: INITIAL, BATCH_DATE: grown})
+    assert [daily.catch_up(shop, feeds) for _ in range(2)] == [[BATCH_DATE], []]
+    assert attempts(shop, *BATCH_COUNTERS) == [(0, 0, 0, 1, 0, 0, 0, 0, 1)]
+
+
+def test_a_refused_folder_is_logged_once_and_holds_up_no_other(spark, shop, tmp_path):
+    for day in (APRIL_5, APRIL_11):
+        write_csv_files(tmp_path / f"incoming/{day}", {CUSTOMERS: [customer(9, "C1", "BRONZE")]})
+    for _ in range(2):
+        shop = process_incoming(spark, str(tmp_path / "incoming"), shop.root)
+    assert attempts(shop, LOAD, "status") == [(APRIL_5, "FAILED"), (APRIL_11, "SUCCESS")]
+    assert bag(shop.read(FILE_LEDGER), "outcome") == {("refused",): 1, ("processed",): 1}
+
+
+def test_a_late_store_row_replaces_only_an_older_one(shop):
+    closed = [line.rpartition(",")[0] + ",CLOSED" for line in INITIAL[STORES]]
+    deliver(shop, APRIL_5, {STORES: closed})
+    staged = shop.read(STAGING[STORES]).select("store_id", "store_status", "last_batch_date")
+    assert sorted(tuples(staged)) == [("ST1", "CLOSED", APRIL_5), ("ST2", "ACTIVE", BATCH_DATE)]
+    members = read_dimension(shop, STORE).where("store_key > 0")
+    assert bag(members, "store_id", "store_status") == bag(staged, "store_id", "store_status")
+
+
+def test_records_that_are_each_broken_make_a_file_junk_although_their_quotes_pair_up(spark, shop):
+    # Deliberately damaged records, made up for the test.
+    endings = ['"cut off', "", 'screen 15"', ""]
+    records = [(at, 1, one_sale(20 + at)[SALES][0] + ending) for at, ending in enumerate(endings)]
+    file = 1, str(APRIL_11), SALES.file_name, datetime(2024, 4, 11), ",".join(SALES.columns)
+    columns = "folder string, file_name string, modified_at timestamp_ntz, header_text string"
+    delivered = Deliveries(
+        frame(spark, f"file_id bigint, {columns}", [file]),
+        frame(spark, "record_id bigint, file_id bigint, record_text string", records),
+    )
+    apply_deliveries(shop, delivered)
+    assert tuples(shop.read(FILE_LEDGER), "outcome", "rows_loaded") == [("junk", 0)]
+    assert tuples(shop.read(FILE_FAULTS), "fault", "record_no") == [("broken_record", 1)]
+    assert attempts(shop, "error_message") == [("No valid files found",)]
+
+
+def test_a_withdrawn_batch_leaves_what_the_other_loads_alone_would(spark, shop, warehouse):
+    resent = {CUSTOMERS: BATCH[CUSTOMERS][:1], SALES: BATCH[SALES][1:3] * 2}
+    daily.catch_up(warehouse, raw_feeds(spark, {None: INITIAL, APRIL_11: resent}))
+    feeds = raw_feeds(spark, {None: INITIAL, BATCH_DATE: BATCH, APRIL_11: resent})
+    daily.catch_up(shop, feeds)
+    for each in (warehouse, shop):
+        main(["refresh-totals", each.root])
+
+    main(["withdraw", shop.root, str(BATCH_DATE)])
+    assert daily.catch_up(Warehouse(spark, shop.root), feeds) == []
+    for each in (warehouse, shop):
+        deliver(Warehouse(spark, each.root), APRIL_12, {SALES: BATCH[SALES]})
+        main(["refresh-totals", each.root])
+    expected, found = (Warehouse(spark, each.root) for each in (warehouse, shop))
+    layers = [STAGING, REJECTS, CURRENT_MEMBERS, CLOSED_VERSIONS]
+    for table in (*(table for layer in layers for table in layer.values()), FACT, MONTHLY_TOTALS):
+        rows = [bag(side.read(table).drop("loaded_at")) for side in (expected, found)]
+        assert rows[0] == rows[1], table.name
+    with pytest.raises(ValueError, match="holds no batch"):
+        main(["withdraw", shop.root, str(BATCH_DATE)])
 
 
 def test_a_second_delivery_changes_no_row(shop):

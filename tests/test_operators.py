@@ -3,14 +3,16 @@
 from collections import Counter
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import bag, frame, plan_of, tuples
+from tests.support.rows import bag, frame, plan_of, shuffled_rows, tuples
 from tillhouse.operators import scd
+from tillhouse.operators import merge
 from tillhouse.operators.constraints import foreign_key_gaps, surplus_rows
 from tillhouse.operators.frames import sum_figures
 from tillhouse.operators.gate import Gate
-from tillhouse.operators.merge import known_keys, upsert
+from tillhouse.operators.merge import key_blocks, known_keys, upsert
 from tillhouse.operators.numbering import assign_keys, number_rows
 
 MAY_1, MAY_5, MAY_9 = (date(2024, 5, day) for day in (1, 5, 9))
@@ -36,14 +38,31 @@ def test_upsert_overwrites_with_nulls_and_deletes_nothing(spark):
     assert sorted(tuples(upsert(target, changes, "id"))) == [(1, None), (2, "stays"), (3, "new")]
 
 
-def test_known_keys_are_looked_for_only_within_the_incoming_range(spark, scratch):
-    history = scratch.save(frame(spark, "id int, other int", [(1, 0), (2, 0), (4, 0), (9, 0)]))
-    incoming = frame(spark, "id int", [(2,), (2,), (5,), (None,)])
-    known = known_keys(incoming, history, "id")
-    assert tuples(known) == [(2,)]
-    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,5)]" in plan_of(known)
-    assert "ReadSchema: struct<id:int>" in plan_of(known)
-    assert known_keys(incoming.limit(0), history, "id").isEmpty()
+@pytest.mark.parametrize(("zones", "ranges"), [(4096, 32), (8, 3)])
+def test_known_keys_are_found_exactly(spark, scratch, monkeypatch, zones, ranges):
+    monkeypatch.setattr(merge, "ZONES", zones)
+    monkeypatch.setattr(merge, "SCAN_RANGES", ranges)
+    extremes = [None, -(2**63), -65, -1, 0, 63, 64, 2**63 - 1]
+    stored, sent = ([*extremes, *(step * at**2 for at in range(90))] for step in (1, 4))
+    incoming = frame(spark, "id bigint", zip([*sent, 62, -2]))
+    blocks = key_blocks(frame(spark, "id bigint", zip(stored)), "id")
+    history = scratch.save(blocks.union(blocks))
+    known = sorted(tuples(known_keys(incoming, history, "id", scratch)))
+    assert known == sorted(zip(set(stored) & set(sent) - {None}))
+    assert known_keys(incoming.limit(0), history, "id", scratch).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_very_old_key_does_not_drag_history_into_the_shuffle(spark, scratch):
+    moved = []
+    for size in (6_400, 640_000):
+        history = scratch.save(key_blocks(spark.range(size), "id"))
+        incoming = spark.range(size, size + 640).union(spark.range(3, 4))
+        known = known_keys(incoming, history, "id", scratch)
+        assert tuples(known) == [(3,)]
+        assert "LessThanOrEqual(block,0)" in plan_of(known)
+        moved.append(shuffled_rows(known))
+    assert moved == [12, 12]
 
 
 def test_figures_line_up_by_key_with_zeros_for_gaps(spark):

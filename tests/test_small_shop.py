@@ -13,8 +13,8 @@ from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, KETTLE, sale, w
 from tillhouse.cli import main
 from tillhouse.jobs import checks, steps
 from tillhouse.jobs.incoming import delivery_report, process_incoming
-from tillhouse.jobs.monthly_totals import refresh_monthly_totals
 from tillhouse.jobs.publish import publish_tables, publish_views
+from tillhouse.jobs.totals import refresh_monthly_totals
 from tillhouse.model.dimensions import CUSTOMER, STORE
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, SALES, STORES
 from tillhouse.model.tables import (
@@ -242,6 +242,7 @@ def test_reloading_raw_replaces_all_that_was_landed(spark, folder, copy):
         ("status", [], "685.30"),
         ("sql", ["SELECT sum(net_amount) FROM staging_sales_transaction"], "685.30"),
         ("deliveries", [], "300.30"),
+        ("faults", [], "cut off"),
         ("gaps", [], "last_status"),
         ("refresh-totals", [], "472.80"),
         ("rebuild-facts", [], "dimension"),
@@ -253,6 +254,12 @@ def test_commands_print_their_result(copy, capsys, command, arguments, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_a_whole_result_can_be_stored(spark, shop, tmp_path):
+    output, statement = str(tmp_path / "result"), "SELECT -sales_id FROM dw_fact_sales"
+    main(["--rows", "1", "--output", output, "sql", shop.root, statement])
+    assert spark.read.parquet(output).count() == 7
+
+
 def test_the_profile_finds_the_planted_faults(spark, shop, tmp_path):
     main(["--as-of", "2024-04-10", "profile", shop.root, str(tmp_path)])
     found = {

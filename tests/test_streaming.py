@@ -9,22 +9,23 @@ from tests.support.expected import assert_matches_sql
 from tests.support.messy_feeds import BATCH_DATES
 from tests.support.rows import bag
 from tillhouse.jobs.audit import batch_log
+from tillhouse.jobs.totals import daily_store_revenue
 from tillhouse.model.dimensions import DIMENSIONS
 from tillhouse.model.feeds import FEEDS, LOAD, PRODUCTS, SALES
 from tillhouse.model.tables import (
-    DAILY_STORE_REVENUE,
     FACT,
     PRICE_CHANGES,
     REJECTS,
     SALES_FIELD_DEFECTS,
     STAGING,
+    STORE_REVENUE_ADDITIONS,
 )
 from tillhouse.plans.history import FeedHistory
 from tillhouse.plans.pricing import price_changes
 from tillhouse.plans.reconciliation import fact_reconciliation
 from tillhouse.plans.stores import daily_revenue
 from tillhouse.queries.sql import expected_sql
-from tillhouse.sources.feeds import of_loads, read_feeds
+from tillhouse.sources.feeds import in_loads, of_loads, read_feeds
 from tillhouse.sources.landing import drop_loads, rows_of_feed, stream_drops
 from tillhouse.streaming import loads, rows
 
@@ -79,7 +80,10 @@ def test_store_revenue_stream(spark, replay, warehouse, messy_dir):
     replay([SALES], lambda sales: loads.total_store_revenue(sales, warehouse))
     expected = bag(daily_revenue(FeedHistory(spark, messy_dir).lines()))
     assert expected
-    assert bag(warehouse.read(DAILY_STORE_REVENUE)) == expected
+    assert bag(daily_store_revenue(warehouse)) == expected
+    later_lines = FeedHistory(spark, messy_dir).lines().where(in_loads(OLDEST_FIRST[1]))
+    rewritten = warehouse.read_appended(STORE_REVENUE_ADDITIONS, after_run=1)
+    assert bag(rewritten) == bag(daily_revenue(later_lines))
 
 
 def test_price_stream(spark, replay, warehouse, messy_dir):

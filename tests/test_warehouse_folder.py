@@ -1,5 +1,6 @@
 """Runs become visible wholly or not at all, and scratch folders clean up only after themselves."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -68,9 +69,23 @@ def test_a_run_that_another_writer_overtook_is_refused(spark, warehouse):
 @pytest.mark.parametrize("values", [(1, -2, 3), (1,), (-2,), ()])
 def test_one_write_appends_some_rows_and_sets_the_others_aside(spark, warehouse, values):
     rows = numbers(spark, *values).withColumn("aside", F.when(F.col("n") < 0, F.struct("n")))
-    with warehouse.run() as run, run.append_except(NUMBERS, rows, "aside") as others:
-        assert tuples(others) == [(n,) for n in values if n < 0]
-    assert stored(warehouse) == [n for n in values if n > 0]
+    table = replace(NUMBERS, sets_aside=True)
+    with warehouse.run() as run:
+        assert tuples(run.append_except(table, rows, "aside")) == [(n,) for n in values if n < 0]
+    with warehouse.run() as run:
+        run.append(table, numbers(spark, 9))
+    assert sorted(tuples(warehouse.read(table))) == [(n,) for n in (*values, 9) if n > 0]
+
+
+def test_a_follower_hears_of_each_commit_and_cannot_spoil_it(spark, warehouse):
+    seen = []
+    warehouse.follow("test", lambda tables: seen.append(stored(tables)) or 1 / 0)
+    with pytest.raises(OSError), warehouse.run() as run:
+        run.append(NUMBERS, numbers(spark, 1))
+        raise OSError
+    with Warehouse(spark, warehouse.root).run() as run:
+        run.append(NUMBERS, numbers(spark, 2))
+    assert seen == [[2]]
 
 
 def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):

@@ -6,28 +6,43 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import checks, daily
+from tillhouse.jobs.arrivals import take_arrivals
 from tillhouse.jobs.audit import batch_log
 from tillhouse.jobs.backfill import rebuild_facts
 from tillhouse.jobs.incoming import delivery_report, process_incoming
 from tillhouse.jobs.initial_load import initial_load, reload_raw
-from tillhouse.jobs.monthly_totals import refresh_monthly_totals
 from tillhouse.jobs.profile import store_profile
 from tillhouse.jobs.publish import publish_tables, publish_views
 from tillhouse.jobs.status import growth_by_load, layer_sizes, raw_checksums
+from tillhouse.jobs.totals import refresh_monthly_totals
+from tillhouse.jobs.withdrawal import withdraw_batch
 from tillhouse.model.dimensions import DIMENSIONS
 from tillhouse.model.feeds import FEEDS, LOAD, SALES
-from tillhouse.model.tables import ALL_TABLES, DIM_DATE, FACT, MONTHLY_TOTALS, RAW, STAGING
+from tillhouse.model.tables import (
+    ALL_TABLES,
+    DIM_DATE,
+    FACT,
+    FILE_FAULTS,
+    MONTHLY_TOTALS,
+    RAW,
+    STAGING,
+)
 from tillhouse.plans.marts import batch_status, revenue_by_month
 from tillhouse.plans.monitoring import unloaded_days
 from tillhouse.plans.reconciliation import fact_reconciliation
 from tillhouse.runtime.session import build_session
+from tillhouse.sources.arrivals import read_arrivals
+from tillhouse.sources.exports import export
 from tillhouse.sources.feeds import read_feeds
 from tillhouse.sources.landing import stream_drops
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.loads import update_warehouse
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[Warehouse, argparse.Namespace], DataFrame | None]
 
 
@@ -56,6 +71,19 @@ def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return batch_status(batch_log(warehouse))
 
 
+def _arrivals(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Take pending second and out-of-order deliveries in the order in which they arrived."""
+    for arrival in take_arrivals(warehouse, read_arrivals(warehouse.spark, args.data_dir)):
+        log.info("Settled %s of %s", arrival.receipt, arrival.batch_date)
+    return batch_status(batch_log(warehouse))
+
+
+def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Take an applied batch out again, as if it had never come."""
+    batch_date = date.fromisoformat(args.batch_date)
+    return layer_sizes(withdraw_batch(warehouse.spark, warehouse.root, batch_date))
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Apply the drops that have arrived in a landing folder since the last time."""
     update_warehouse(stream_drops(warehouse.spark, args.landing_dir), warehouse).awaitTermination()
@@ -91,6 +119,11 @@ def _deliveries(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     return delivery_report(warehouse).orderBy(LOAD, ascending=False)
 
 
+def _faults(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """Show the wrong columns and bad records of the junk files, newest folder first."""
+    return warehouse.read(FILE_FAULTS).orderBy(F.desc("folder"), "file_name", "record_no")
+
+
 def _gaps(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     """List the days between the first and the last batch that were never loaded."""
     return unloaded_days(batch_log(warehouse)).orderBy(LOAD)
@@ -128,12 +161,15 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "reload-raw": (_reload_raw, ("extract_dir",)),
     "daily": (_daily, ("incoming_dir",)),
     "catch-up": (_catch_up, ("data_dir",)),
+    "arrivals": (_arrivals, ("data_dir",)),
+    "withdraw": (_withdraw, ("batch_date",)),
     "stream": (_stream, ("landing_dir",)),
     "profile": (_profile, ("report_dir",)),
     "check": (_check, ()),
     "status": (_status, ()),
     "growth": (_growth, ()),
     "deliveries": (_deliveries, ()),
+    "faults": (_faults, ()),
     "gaps": (_gaps, ()),
     "sql": (_sql, ("statement",)),
     "refresh-totals": (_refresh_totals, ()),
@@ -149,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--as-of", type=date.fromisoformat, default=date.today(), help="run date (default: today)"
     )
     parser.add_argument("--rows", type=int, default=60, help="result rows to print (default: 60)")
+    parser.add_argument("--output", help="new folder to which the whole result goes, as Parquet")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (command, arguments) in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -159,10 +196,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the head of its result."""
+    """Run one command, store its result if asked to, and print the head of it."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     result = args.command(Warehouse(build_session(), args.warehouse_dir), args)
     if result is not None:
-        result.show(args.rows, truncate=False)
+        stored = export(result, args.output) if args.output else result
+        stored.show(args.rows, truncate=False)

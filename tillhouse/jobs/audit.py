@@ -1,6 +1,6 @@
 """The audit log: one row for every attempt to apply a batch, kept also when the attempt fails."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -18,14 +18,20 @@ from tillhouse.sources.warehouse import Run, Tables, Warehouse, utc_now
 NO_VALID_FILES = "No valid files found"
 
 Event = dict[str, Any]
+Counters = Mapping[str, Mapping[Load, int]]
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a warehouse has come: the loads whose rows it holds, and the last id handed out."""
+    """How far a warehouse has come.
+
+    It holds the rows of the `applied` loads. A delivery that came with a receipt is `settled` once
+    it has been applied or refused, and is then no longer pending.
+    """
 
     applied: frozenset[Load] = frozenset()
     last_batch_id: int = 0
+    settled: frozenset[tuple[Load, str]] = frozenset()
 
     @property
     def latest(self) -> date | None:
@@ -48,66 +54,60 @@ def read_progress(tables: Tables) -> Progress:
     """Sum up the log, which takes one row for each batch date."""
     if not tables.has(BATCH_EVENTS):
         return Progress()
-    brought_rows = (F.col("status") == SUCCESS) & F.col("error_message").isNull()
+    succeeded = F.col("status") == SUCCESS
+    settled = F.when(succeeded | (F.col("conflicts") > 0), F.col("receipt"))
     loads = (
         tables.read(BATCH_EVENTS)
         .groupBy(LOAD)
-        .agg(F.bool_or(brought_rows).alias("applied"), F.max("batch_id").alias("batch_id"))
+        .agg(
+            F.bool_or(succeeded & F.col("error_message").isNull()).alias("applied"),
+            F.max("batch_id").alias("batch_id"),
+            F.collect_set(settled).alias("receipts"),
+        )
         .collect()
     )
-    applied = frozenset(row[LOAD] for row in loads if row.applied)
-    return Progress(applied, max((row.batch_id for row in loads), default=0))
+    return Progress(
+        frozenset(row[LOAD] for row in loads if row.applied),
+        max((row.batch_id for row in loads), default=0),
+        frozenset((row[LOAD], receipt) for row in loads for receipt in row.receipts),
+    )
 
 
-@contextmanager
-def audited_run(
-    warehouse: Warehouse,
-    loads: Sequence[Load],
-    progress: Progress,
-    *,
-    label: str = "",
-    without_files: Collection[Load] = (),
-) -> Iterator[Run]:
-    """A warehouse run in which each of the loads is logged as an attempt of its own.
-
-    `RUNNING` and `FAILED` are recorded in runs of their own, and so outlive a failure. `SUCCESS`
-    is part of the run itself: it becomes visible exactly when the rows do.
-    """
-    started = [
-        {"batch_id": batch_id, LOAD: load, "started_at": utc_now(), "status": RUNNING}
-        for batch_id, load in enumerate(loads, progress.last_batch_id + 1)
-    ]
-    with warehouse.run() as notice:
-        _record(notice, started)
-    counters: Mapping[str, Mapping[Load, int]] = {}
-    try:
-        with warehouse.run(label) as run:
-            counters = run.counters
-            yield run
-            _record(run, [_succeeded(event, counters, without_files) for event in started])
-    except Exception as error:
-        with warehouse.run() as notice:
-            _record(notice, [_ended(event, FAILED, counters, str(error)) for event in started])
-        raise
+def started(batch_id: int, load: Load, **details: Any) -> Event:
+    """The event with which an attempt begins, now."""
+    return {"batch_id": batch_id, LOAD: load, "started_at": utc_now(), "status": RUNNING, **details}
 
 
-def _succeeded(
-    started: Event, counters: Mapping[str, Mapping[Load, int]], without_files: Collection[Load]
-) -> Event:
-    if started[LOAD] in without_files:
-        return _ended(started, SUCCESS, {}, NO_VALID_FILES)
-    return _ended(started, SUCCESS, {name: counters.get(name, {}) for name in BATCH_COUNTERS})
+def ended(attempt: Event, status: str, counters: Counters, message: str | None = None) -> Event:
+    """The event with which an attempt ends, with the counters of its own load."""
+    counts = {name: per_load.get(attempt[LOAD], 0) for name, per_load in counters.items()}
+    return attempt | counts | {"status": status, "finished_at": utc_now(), "error_message": message}
 
 
-def _ended(
-    started: Event,
-    status: str,
-    counters: Mapping[str, Mapping[Load, int]],
-    message: str | None = None,
-) -> Event:
-    counts = {name: per_load.get(started[LOAD], 0) for name, per_load in counters.items()}
-    return started | counts | {"status": status, "finished_at": utc_now(), "error_message": message}
+def succeeded(attempt: Event, counters: Counters) -> Event:
+    """The end of an attempt that was applied. A step that had nothing to do counts 0."""
+    return ended(attempt, SUCCESS, {name: counters.get(name, {}) for name in BATCH_COUNTERS})
 
 
-def _record(run: Run, events: Sequence[Event]) -> None:
+def record(run: Run, events: Sequence[Event]) -> None:
+    """Log events that become visible exactly when the run's rows do."""
     run.append(BATCH_EVENTS, local_rows(run.spark, events, BATCH_EVENTS.schema))
+
+
+def announce(warehouse: Warehouse, event: Event) -> None:
+    """Log an event at once, so that it outlives any failure that follows."""
+    with warehouse.run() as notice:
+        record(notice, [event])
+
+
+@contextmanager
+def attempted_run(warehouse: Warehouse, attempt: Event, label: str = "") -> Iterator[Run]:
+    """A run for an announced attempt, which is logged as `FAILED` if the run does not finish."""
+    counters: Counters = {}
+    try:
+        with warehouse.run(label) as run:
+            counters = run.counters
+            yield run
+    except Exception as error:
+        announce(warehouse, ended(attempt, FAILED, counters, str(error)))
+        raise

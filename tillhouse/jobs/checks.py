@@ -1,17 +1,21 @@
 """Checks on what a run has written. One that fails raises, so the run never becomes visible."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.dimensions import DIMENSIONS, Dimension
 from tillhouse.model.feeds import FEEDS, SALES, Feed
-from tillhouse.model.tables import DIM_DATE, FACT, REJECTS, STAGING
+from tillhouse.model.tables import DIM_DATE, FACT, REJECTS, SALES_IDS, STAGING
 from tillhouse.operators.frames import sum_figures
-from tillhouse.plans import calendar, reconciliation
+from tillhouse.operators.merge import known_keys
+from tillhouse.plans import calendar, publication, reconciliation
 from tillhouse.plans.facts import is_unknown
+from tillhouse.runtime.parallel import together
 from tillhouse.sources.star import read_dimension, read_dimensions
 from tillhouse.sources.warehouse import Run, Tables
 
@@ -22,6 +26,46 @@ class CheckFailedError(RuntimeError):
     """The warehouse's tables disagree with each other."""
 
 
+class DamagedBatchError(CheckFailedError):
+    """A batch breaks a rule. `faults` has the figures of all rules, and the message the broken."""
+
+    def __init__(self, faults: Mapping[str, int | Decimal]) -> None:
+        broken = ", ".join(f"{rule} = {figure}" for rule, figure in faults.items() if figure)
+        super().__init__(f"The batch was not published: {broken}")
+        self.faults = faults
+
+
+def verify_batch(run: Run) -> None:
+    """The keys, references and totals of what a run is about to publish are sound.
+
+    Of the fact and the staged sales, only the new rows are read.
+    """
+    last_keyed = run.before.last_run(FACT)
+    facts, members, days = run.appended(FACT), read_dimensions(run), run.read(DIM_DATE)
+    staged = calendar.covered_sales(run.read_appended(STAGING[SALES], last_keyed), days)
+
+    def new_rows() -> dict[str, int | Decimal]:
+        measures = [
+            publication.key_faults(facts),
+            publication.dangling_facts(facts, members, days),
+            publication.bad_current_keys(members),
+            publication.net_difference(facts, staged),
+        ]
+        return sum_figures(measures).first().asDict()
+
+    def ids_already_stored() -> int:
+        if not run.has(SALES_IDS):
+            return 0
+        staged_before = known_keys(facts, run.read(SALES_IDS), SALES.key, run.scratch)
+        not_keyed_yet = run.before.read_appended(STAGING[SALES], last_keyed)
+        return staged_before.join(not_keyed_yet, SALES.key, "left_anti").count()
+
+    faults, repeats = together(run.spark, new_rows, ids_already_stored)
+    faults["ids_already_stored"] = repeats
+    if any(faults.values()):
+        raise DamagedBatchError(faults)
+
+
 def verify_staging(run: Run, feed: Feed, raw: DataFrame) -> None:
     """After a first load: staged keys are unique, and every raw row is staged or rejected."""
     staged = run.read(STAGING[feed])

@@ -1,21 +1,22 @@
 """Apply dated batches to a warehouse: each wholly or not at all, in order, and on the record."""
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import steps
-from tillhouse.jobs.audit import Progress, audited_run, read_progress
+from tillhouse.jobs import audit, checks, steps
+from tillhouse.jobs.audit import Event, Progress, read_progress
 from tillhouse.model.dimensions import HISTORY_DIMENSIONS
-from tillhouse.model.feeds import Load, load_order
-from tillhouse.model.tables import CURRENT_MEMBERS
+from tillhouse.model.feeds import LOAD, Load, load_order
+from tillhouse.model.tables import CURRENT_MEMBERS, FAILED, RAW, SUCCESS
 from tillhouse.plans.batches import late_batch_verdicts
 from tillhouse.runtime.parallel import together
-from tillhouse.sources.feeds import RawFeeds, loads_in, of_loads
+from tillhouse.runtime.scratch import Scratch
+from tillhouse.sources.feeds import RawFeeds, in_loads, loads_in, of_loads, rows_per_load
 from tillhouse.sources.warehouse import Run, Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,74 +29,145 @@ class LateBatchError(RuntimeError):
     """A batch would change customer or product history behind batches already applied."""
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """Raw rows to apply, and how their sender keeps track of them.
+
+    The log keeps each load's receipt. The run that settles some loads, by applying or by refusing
+    them, bears the label of the last of them, and `on_settled(run, loads, applied)` may add to it.
+    Loads `without_files` brought nothing usable, and are only logged.
+    """
+
+    feeds: RawFeeds
+    receipts: Mapping[Load, str] = field(default_factory=dict)
+    labels: Mapping[Load, str] = field(default_factory=dict)
+    without_files: Collection[Load] = ()
+    on_settled: Callable[[Run, Sequence[Load], bool], None] = lambda run, loads, applied: None
+
+
 def catch_up(
     warehouse: Warehouse, feeds: RawFeeds, batches_per_run: int = BATCHES_PER_RUN
 ) -> list[Load]:
-    """Apply the loads in `feeds` that the warehouse does not hold yet, and return them."""
+    """Work off the loads in `feeds` that bring something new, and return them.
+
+    A load is looked at again once its number of rows has changed. If its date was applied before,
+    the rows that were not landed then are a second delivery.
+    """
     progress = read_progress(warehouse)
-    waiting = [load for load in loads_in(feeds) if load not in progress.applied]
-    work_off(waiting, partial(apply_batches, warehouse, feeds), progress, batches_per_run)
+    receipts = {load: f"{rows} rows" for load, rows in rows_per_load(feeds).items()}
+    waiting = [load for load in receipts if (load, receipts[load]) not in progress.settled]
+    with Scratch(warehouse.spark) as scratch:
+        if again := [load for load in waiting if load in progress.applied]:
+            feeds = {
+                feed: scratch.save(rows.exceptAll(warehouse.read(RAW[feed]).where(in_loads(again))))
+                for feed, rows in of_loads(feeds, waiting).items()
+            }
+            waiting = loads_in(feeds)
+        work_off(warehouse, Backlog(feeds, receipts), waiting, batches_per_run)
     return waiting
 
 
 def work_off(
+    warehouse: Warehouse,
+    backlog: Backlog,
     loads: Sequence[Load],
-    apply: Callable[[Sequence[Load]], None],
-    progress: Progress,
     batches_per_run: int = BATCHES_PER_RUN,
 ) -> None:
-    """Apply loads oldest first, several to a run, and stop at the first that fails.
+    """Apply loads oldest first, and stop at the first that fails; it and the later stay pending.
 
-    If a run of several fails, each has a failed attempt on record and they are taken one by one.
-    The batches before the faulty one are then applied, and it and the later ones stay pending.
+    A late load that would corrupt history is refused once and for all, and holds up no other.
     """
-    in_order = sorted(loads, key=load_order)
+    progress, in_order = read_progress(warehouse), sorted(loads, key=load_order)
     late = [(load,) for load in in_order if progress.is_late(load)]
-    for group in [*late, *batched(in_order[len(late) :], batches_per_run)]:
+    for number, group in enumerate([*late, *batched(in_order[len(late) :], batches_per_run)]):
         try:
-            apply(group)
-        except Exception:
-            if len(group) == 1:
-                raise
-            log.exception("A run of %d batches failed; applying them one by one", len(group))
-            for load in group:
-                apply([load])
+            _apply(warehouse, backlog, group, read_progress(warehouse) if number else progress)
+        except LateBatchError as refusal:
+            log.warning("%s", refusal)
 
 
-def apply_batches(
-    warehouse: Warehouse, feeds: RawFeeds, loads: Sequence[Load], label: str = ""
-) -> None:
-    """Apply these loads of the feeds in one run. A load seen before counts as a new delivery."""
+def apply_batches(warehouse: Warehouse, feeds: RawFeeds, loads: Sequence[Load]) -> None:
+    """Apply these loads of the feeds, oldest first. A load seen before counts as a new delivery.
+
+    Unlike `work_off`, this raises LateBatchError when it refuses a load.
+    """
     if loads:
-        with batch_run(warehouse, feeds, loads, label=label):
-            log.info("Publishing %d batches", len(loads))
+        _apply(warehouse, Backlog(feeds), sorted(loads, key=load_order), read_progress(warehouse))
 
 
-@contextmanager
-def batch_run(
-    warehouse: Warehouse,
-    feeds: RawFeeds,
-    loads: Sequence[Load],
-    *,
-    label: str = "",
-    without_files: Collection[Load] = (),
-) -> Iterator[Run]:
-    """`apply_batches`, with a block whose own writes or checks stand or fall with the batches."""
-    progress, rows = read_progress(warehouse), of_loads(feeds, loads)
-    with audited_run(warehouse, loads, progress, label=label, without_files=without_files) as run:
-        if late := [load for load in loads if progress.is_late(load)]:
-            _refuse_conflicts(run, of_loads(rows, late))
-        if set(loads) - set(without_files):
-            together(
-                run.spark,
-                partial(steps.update_warehouse, run, rows, progress.latest),
-                partial(steps.land_raw, run, rows),
-            )
-        yield run
-
-
-def _refuse_conflicts(run: Run, late: RawFeeds) -> None:
+def _apply(
+    warehouse: Warehouse, backlog: Backlog, loads: Sequence[Load], progress: Progress
+) -> None:
+    """Leave the same tables and the same attempts as applying the loads one at a time.
+
+    Only the first load is announced. If one pass over all of them succeeds, the others' attempts
+    are logged with it. If it fails it leaves no trace, and the first attempt goes on alone.
+    """
+
+    def attempt_at(position: int) -> Event:
+        load = loads[position]
+        details = {"receipt": backlog.receipts.get(load), "is_late": progress.is_late(load)}
+        return audit.started(progress.last_batch_id + 1 + position, load, conflicts=0, **details)
+
+    first = attempt_at(0)
+    audit.announce(warehouse, first)
+    if len(loads) > 1 and not first["is_late"]:
+        attempts = [first, *map(attempt_at, range(1, len(loads)))]
+        try:
+            with warehouse.run(backlog.labels.get(loads[-1], "")) as run:
+                _update(run, backlog, attempts, progress)
+            return
+        except Exception:
+            log.exception("A pass over %d batches failed; applying them one by one", len(loads))
+
+    _apply_alone(warehouse, backlog, first, progress)
+    for load in loads[1:]:
+        _apply(warehouse, backlog, [load], read_progress(warehouse))
+
+
+def _apply_alone(
+    warehouse: Warehouse, backlog: Backlog, attempt: Event, progress: Progress
+) -> None:
+    load = attempt[LOAD]
+    with audit.attempted_run(warehouse, attempt, backlog.labels.get(load, "")) as run:
+        refusal = _refusal(run, backlog, attempt) if attempt["is_late"] else None
+        if refusal:
+            backlog.on_settled(run, [load], False)
+            audit.record(run, [refusal])
+        else:
+            _update(run, backlog, [attempt], progress)
+    if refusal:
+        raise LateBatchError(refusal["error_message"])
+
+
+def _update(run: Run, backlog: Backlog, attempts: Sequence[Event], progress: Progress) -> None:
+    """Write every layer for the attempts' loads, check the result, and log their success."""
+    loads = [attempt[LOAD] for attempt in attempts]
+    if set(loads) - set(backlog.without_files):
+        rows, behind = of_loads(backlog.feeds, loads), attempts[0]["is_late"]
+        together(
+            run.spark,
+            partial(steps.update_warehouse, run, rows, progress.latest if behind else None),
+            partial(steps.land_raw, run, rows),
+        )
+        checks.verify_batch(run)
+    backlog.on_settled(run, loads, True)
+
+    def end_of(attempt: Event) -> Event:
+        if attempt[LOAD] in backlog.without_files:
+            return audit.ended(attempt, SUCCESS, {}, audit.NO_VALID_FILES)
+        return audit.succeeded(attempt, run.counters)
+
+    ends = [end_of(attempt) | {"batches_in_pass": len(attempts)} for attempt in attempts]
+    audit.record(run, [*attempts[1:], *ends])
+
+
+def _refusal(run: Run, backlog: Backlog, attempt: Event) -> Event | None:
+    """How a late attempt ends if its rows would open versions; None if they are harmless."""
     current = {each: run.read(CURRENT_MEMBERS[each]) for each in HISTORY_DIMENSIONS}
-    refused = late_batch_verdicts(late, current).where(F.col("error_message").isNotNull()).first()
-    if refused:
-        raise LateBatchError(refused.error_message)
+    verdicts = late_batch_verdicts(of_loads(backlog.feeds, [attempt[LOAD]]), current)
+    refused = verdicts.where(F.col("status") == FAILED).first()
+    if refused is None:
+        return None
+    conflicts = sum(refused[f"{each.name}_conflicts"] for each in current)
+    return audit.ended(attempt | {"conflicts": conflicts}, FAILED, {}, refused.error_message)

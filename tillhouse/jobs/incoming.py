@@ -7,21 +7,22 @@ pending for as long as it has none.
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.jobs import daily, steps
-from tillhouse.jobs.audit import batch_log, read_progress
-from tillhouse.model.feeds import FEEDS, LOAD
-from tillhouse.model.tables import BATCH_COUNTERS, FACT, FILE_LEDGER
+from tillhouse.jobs.audit import batch_log
+from tillhouse.model.feeds import FEEDS, LOAD, Load
+from tillhouse.model.tables import BATCH_COUNTERS, FACT, FILE_FAULTS, FILE_LEDGER
 from tillhouse.operators.dedup import keep_first
 from tillhouse.plans.deliveries import (
     JUNK,
     PROCESSED,
+    REFUSED,
     delivered_rows,
+    file_faults,
     folder_date,
     judge_files,
     pending_files,
@@ -29,7 +30,7 @@ from tillhouse.plans.deliveries import (
 from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.deliveries import Deliveries, list_incoming, open_files
 from tillhouse.sources.feeds import RawFeeds, in_loads
-from tillhouse.sources.warehouse import Tables, Warehouse
+from tillhouse.sources.warehouse import Run, Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +44,23 @@ def process_incoming(spark: SparkSession, incoming_dir: str, warehouse_dir: str)
         if pending.isEmpty():
             log.info("Nothing is pending in %s", incoming_dir)
         else:
-            deliveries = open_files(pending, incoming_dir, scratch)
-            _apply_folders(warehouse, deliveries.records, scratch.save(judge_files(deliveries)))
+            apply_deliveries(warehouse, open_files(pending, incoming_dir, scratch))
     return warehouse
 
 
+def apply_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> None:
+    """Judge the pending files, and apply each dated folder of them as a batch, oldest first.
+
+    Junk is set aside at once. Sound files enter the ledger only together with their batch, as
+    processed, or as refused if it came too late; a refused folder holds up no other.
+    """
+    pending = pending_files(deliveries.files, warehouse.read(FILE_LEDGER))
+    with Scratch(warehouse.spark) as scratch:
+        verdicts = scratch.save(judge_files(replace(deliveries, files=pending)))
+        if not verdicts.isEmpty():
+            _apply_folders(warehouse, deliveries.records, verdicts)
+
+
 def land_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> None:
     """Land the sound pending files and stop there, for a warehouse that is only a raw archive."""
     pending = pending_files(deliveries.files, warehouse.read(FILE_LEDGER))
@@ -55,6 +68,7 @@ def land_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> None:
         verdicts = run.scratch.save(judge_files(replace(deliveries, files=pending)))
         steps.land_raw(run, _delivered_feeds(deliveries.records, verdicts))
         run.append(FILE_LEDGER, verdicts)
+        run.append(FILE_FAULTS, file_faults(deliveries.records, verdicts))
 
 
 def delivery_report(tables: Tables) -> DataFrame:
@@ -88,21 +102,23 @@ def delivery_report(tables: Tables) -> DataFrame:
 
 
 def _apply_folders(warehouse: Warehouse, records: DataFrame, verdicts: DataFrame) -> None:
-    """Set junk aside at once, but mark sound files processed only together with their batch."""
     is_sound = F.col("outcome") == PROCESSED
     with warehouse.run() as run:
         run.append(FILE_LEDGER, verdicts.where(~is_sound))
+        run.append(FILE_FAULTS, file_faults(records, verdicts))
 
     dated = verdicts.where(F.col(LOAD).isNotNull())
     has_sound_file = dict(dated.groupBy(LOAD).agg(F.bool_or(is_sound)).collect())
     without_files = {load for load, sound in has_sound_file.items() if not sound}
-    feeds = _delivered_feeds(records, verdicts)
 
-    def apply(loads: Sequence[date]) -> None:
-        with daily.batch_run(warehouse, feeds, loads, without_files=without_files) as run:
-            run.append(FILE_LEDGER, verdicts.where(is_sound & in_loads(loads)))
+    def enter_in_ledger(run: Run, loads: Sequence[Load], applied: bool) -> None:
+        files = verdicts.where(is_sound & in_loads(loads))
+        refusal = {"outcome": F.lit(REFUSED), "reason": F.lit("too_late"), "rows_loaded": F.lit(0)}
+        run.append(FILE_LEDGER, files if applied else files.withColumns(refusal))
 
-    daily.work_off(list(has_sound_file), apply, read_progress(warehouse))
+    feeds = _delivered_feeds(records, verdicts)
+    backlog = daily.Backlog(feeds, without_files=without_files, on_settled=enter_in_ledger)
+    daily.work_off(warehouse, backlog, list(has_sound_file))
 
 
 def _delivered_feeds(records: DataFrame, verdicts: DataFrame) -> RawFeeds:

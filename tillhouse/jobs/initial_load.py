@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillhouse.jobs import checks, steps
-from tillhouse.jobs.audit import audited_run, read_progress
+from tillhouse.jobs import audit, checks, steps
 from tillhouse.model.dimensions import DIMENSIONS
 from tillhouse.model.feeds import FEEDS, SALES, Feed
 from tillhouse.model.tables import RAW, STAGING
@@ -24,13 +23,16 @@ def initial_load(
 ) -> Warehouse:
     """Load raw, staging, rejects, dimensions and fact, and publish them if the layers reconcile."""
     warehouse = Warehouse(spark, warehouse_dir)
-    progress = read_progress(warehouse)
+    progress = audit.read_progress(warehouse)
     if progress.applied:
         raise FileExistsError(f"{warehouse_dir} is loaded already; use a new folder")
-    with audited_run(warehouse, [None], progress) as run:
+    attempt = audit.started(progress.last_batch_id + 1, None)
+    audit.announce(warehouse, attempt)
+    with audit.attempted_run(warehouse, attempt) as run:
         reload_raw(run, extract_dir)
         steps.update_warehouse(run, {feed: run.read(RAW[feed]) for feed in FEEDS})
         _verify_layers(run, as_of or date.today())
+        audit.record(run, [audit.succeeded(attempt, run.counters)])
     return warehouse
 
 
@@ -58,4 +60,5 @@ def _verify_layers(run: Run, as_of: date) -> None:
         *(partial(checks.verify_dimension, run, each, staged[each.feed]) for each in DIMENSIONS),
         partial(checks.verify_calendar, run, sales_per_day(staged[SALES]), as_of),
         partial(checks.verify_new_facts, run),
+        partial(checks.verify_batch, run),
     )

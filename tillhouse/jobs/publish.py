@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.audit import batch_log
+from tillhouse.jobs.totals import daily_store_revenue
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STORE
 from tillhouse.model.tables import ALL_TABLES, DIM_DATE, FACT
 from tillhouse.plans import marts
@@ -13,12 +14,26 @@ from tillhouse.sources.warehouse import Tables
 def publish_views(tables: Tables, attempts: DataFrame | None = None) -> list[str]:
     """Register the six marts and the batch status as views of the session, and name them.
 
-    The views hold no rows and show the warehouse as it is now; publish again after a batch. The
-    status view shows `attempts`, by default the warehouse's own log.
+    The views hold no rows. They move on with each run that this process commits to the warehouse,
+    and never show one that is running or has failed. For the runs of another process, open the
+    warehouse and publish again. The status view shows `attempts`, by default the warehouse's log.
     """
+    spark = tables.spark
+    tables.follow((spark, "marts"), lambda now: _register(_marts(now.through(spark), attempts)))
+    return _register(_marts(tables, attempts))
+
+
+def publish_tables(tables: Tables) -> list[str]:
+    """Register each table and whole dimension, as it is now, as a view like `dw_dim_customer`."""
+    views = {table.name.replace("/", "_"): tables.read(table) for table in ALL_TABLES}
+    views |= {f"dw_dim_{each.name}": rows for each, rows in read_dimensions(tables).items()}
+    return _register(views | {"marts_daily_store_revenue": daily_store_revenue(tables)})
+
+
+def _marts(tables: Tables, attempts: DataFrame | None) -> dict[str, DataFrame]:
     facts, members = tables.read(FACT), read_dimensions(tables)
     attempts = batch_log(tables) if attempts is None else attempts
-    views = {
+    return {
         "vw_monthly_sales_summary": marts.monthly_sales_summary(facts, tables.read(DIM_DATE)),
         "vw_store_performance": marts.store_performance(facts, members[STORE]),
         "vw_product_performance": marts.product_performance(facts, members[PRODUCT]),
@@ -27,14 +42,6 @@ def publish_views(tables: Tables, attempts: DataFrame | None = None) -> list[str
         "vw_channel_payment_mix": marts.channel_payment_mix(facts),
         "vw_etl_batch_status": marts.batch_status(attempts),
     }
-    return _register(views)
-
-
-def publish_tables(tables: Tables) -> list[str]:
-    """Register each table and whole dimension as a view, such as `dw_dim_customer`."""
-    views = {table.name.replace("/", "_"): tables.read(table) for table in ALL_TABLES}
-    views |= {f"dw_dim_{each.name}": rows for each, rows in read_dimensions(tables).items()}
-    return _register(views)
 
 
 def _register(views: dict[str, DataFrame]) -> list[str]:

@@ -23,9 +23,10 @@ from tillhouse.model.tables import (
     LAST_LOAD,
     RAW,
     REJECTS,
+    SALES_IDS,
     STAGING,
 )
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import key_blocks, known_keys, upsert
 from tillhouse.operators.scd import IS_CURRENT
 from tillhouse.plans import dimensions, staging
 from tillhouse.plans.calendar import build_calendar, covered_sales
@@ -38,11 +39,16 @@ from tillhouse.sources.warehouse import Run
 
 
 def update_warehouse(run: Run, feeds: RawFeeds, latest_applied: date | None = None) -> None:
-    """Stage all four feeds, merge the dimensions, and only then append the facts."""
-    masters = (
-        partial(stage_master, run, each.feed, feeds[each.feed], partial(merge_dimension, run, each))
-        for each in DIMENSIONS
-    )
+    """Stage all four feeds, merge the dimensions, and only then append the facts.
+
+    For loads that come late, `latest_applied` is the newest batch date that the warehouse holds.
+    """
+
+    def merge(dimension: Dimension) -> None:
+        feed, into_dimension = dimension.feed, partial(merge_dimension, run, dimension)
+        stage_master(run, feed, feeds[feed], into_dimension, is_late=latest_applied is not None)
+
+    masters = (partial(merge, dimension) for dimension in DIMENSIONS)
     sales = partial(stage_sales, run, feeds[SALES])
     together(run.spark, sales, *masters, partial(ensure_calendar, run))
     append_facts(run, latest_applied)
@@ -78,24 +84,32 @@ def stage_sales(run: Run, raw: DataFrame) -> None:
     table = STAGING[SALES]
     screened = staging.screen(raw, SALES, run.scratch, _resent_ids(run, raw))
     rows = staging.typed_or_set_aside(screened, SALES, "set_aside")
-    with run.append_except(table, rows, "set_aside") as not_kept:
-        together(
-            run.spark,
-            partial(quarantine, run, SALES, not_kept),
-            lambda: run.report("sales_rows_appended", _rows_per_load(run.appended(table))),
-        )
+    not_kept = run.append_except(table, rows, "set_aside")
+    together(
+        run.spark,
+        partial(quarantine, run, SALES, not_kept),
+        lambda: run.report("sales_rows_appended", _rows_per_load(run.appended(table))),
+    )
 
 
 def stage_master(
-    run: Run, feed: Feed, raw: DataFrame, *consumers: Callable[[DataFrame], object]
+    run: Run,
+    feed: Feed,
+    raw: DataFrame,
+    *consumers: Callable[[DataFrame], object],
+    is_late: bool = False,
 ) -> None:
-    """Upsert a master's kept rows and quarantine the rest. Each consumer gets the kept rows too."""
+    """Upsert a master's kept rows and quarantine the rest. Each consumer gets the kept rows too.
+
+    A late row counts as kept, but goes no further if a newer load has brought its entity.
+    """
     screened = run.scratch.save(staging.screen(raw, feed, run.scratch))
     kept = staging.staged_rows(screened, feed)
+    fresh = staging.not_superseded(kept, run.read(STAGING[feed]), feed) if is_late else kept
     together(
         run.spark,
-        *(partial(consumer, kept) for consumer in consumers),
-        partial(_upsert_staged, run, feed, kept),
+        *(partial(consumer, fresh) for consumer in consumers),
+        partial(_upsert_staged, run, feed, kept, fresh),
         partial(quarantine, run, feed, screened),
     )
 
@@ -175,16 +189,22 @@ def _merge_versions(run: Run, dimension: Dimension, kept: DataFrame) -> None:
 
 
 def _resent_ids(run: Run, raw_sales: DataFrame) -> DataFrame | None:
-    """The staged ids that come again, stored so that Spark knows whether it can broadcast them."""
+    """The staged ids that come again, stored so that Spark knows whether it can broadcast them.
+
+    The ids staged since the last lookup join the bitmap first. No earlier sale is read again.
+    """
     if not run.has(STAGING[SALES]):
         return None
-    return run.scratch.save(staging.resent_ids(raw_sales, run.read(STAGING[SALES])))
+    unlisted = run.read_appended(STAGING[SALES], after_run=run.last_run(SALES_IDS) - 1)
+    run.append(SALES_IDS, key_blocks(unlisted, SALES.key))
+    incoming = raw_sales.select(staging.typed_key(SALES).alias(SALES.key))
+    return run.scratch.save(known_keys(incoming, run.read(SALES_IDS), SALES.key, run.scratch))
 
 
-def _upsert_staged(run: Run, feed: Feed, kept: DataFrame) -> None:
+def _upsert_staged(run: Run, feed: Feed, kept: DataFrame, fresh: DataFrame) -> None:
     counts = _rows_per_load(kept)
     if counts:
-        latest = staging.latest_rows(kept, feed).withColumnRenamed(LOAD, LAST_LOAD)
+        latest = staging.latest_rows(fresh, feed).withColumnRenamed(LOAD, LAST_LOAD)
         run.replace(STAGING[feed], upsert(run.read(STAGING[feed]), latest, feed.key))
     run.report(f"{feed.entity}_rows_upserted", counts)
 

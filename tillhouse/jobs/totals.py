@@ -1,4 +1,4 @@
-"""Keep stored monthly totals current by adding only what was staged since the last refresh."""
+"""Keep stored totals current by adding only what was staged since the last refresh."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import year_month
 from tillhouse.functions.money import total
 from tillhouse.model.feeds import LOAD, SALES
-from tillhouse.model.tables import MONTHLY_REFRESHES, MONTHLY_TOTALS, STAGING
+from tillhouse.model.tables import (
+    MONTHLY_REFRESHES,
+    MONTHLY_TOTALS,
+    STAGING,
+    STORE_REVENUE_ADDITIONS,
+)
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.frames import sum_figures
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.calendar import SALE_DATE, sales_lines
-from tillhouse.sources.warehouse import Run
+from tillhouse.plans.stores import daily_revenue
+from tillhouse.sources.warehouse import Run, Tables
 
 _MONTH = "year_month"
 
@@ -24,6 +31,28 @@ def refresh_monthly_totals(run: Run) -> None:
     run.replace(MONTHLY_TOTALS, upsert(stored, latest, _MONTH))
 
 
+def add_store_revenue(run: Run) -> None:
+    """Append what the newly staged sales add to their store-days, and touch no other day."""
+    staged = run.read_appended(STAGING[SALES], after_run=run.last_run(STORE_REVENUE_ADDITIONS))
+    run.append(STORE_REVENUE_ADDITIONS, daily_revenue(sales_lines(staged)))
+
+
+def daily_store_revenue(tables: Tables) -> DataFrame:
+    """The current totals of each store and day."""
+    return sum_figures([tables.read(STORE_REVENUE_ADDITIONS)], "store_id", SALE_DATE)
+
+
+def recount_totals(run: Run) -> None:
+    """Work out afresh whichever totals the warehouse keeps, after staged sales were taken out."""
+    lines = sales_lines(run.read(STAGING[SALES]))
+    if run.has(MONTHLY_TOTALS):
+        months = lines.groupBy(year_month(F.col(SALE_DATE)).alias(_MONTH))
+        totals = F.count("*").alias("total_lines"), total("net_amount").alias("total_net")
+        run.replace(MONTHLY_TOTALS, months.agg(*totals))
+    if run.has(STORE_REVENUE_ADDITIONS):
+        run.replace(STORE_REVENUE_ADDITIONS, daily_revenue(lines))
+
+
 def month_refreshes(new_lines: DataFrame, stored: DataFrame) -> DataFrame:
     """For each load and month: the lines added, the totals after them, and whether it had any."""
     added = new_lines.groupBy(LOAD, year_month(F.col(SALE_DATE)).alias(_MONTH)).agg(

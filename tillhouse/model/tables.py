@@ -13,12 +13,17 @@ DQ_FLAG = "return_reason_dq_flag"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's folder under the warehouse root, its column types and its file layout."""
+    """A table's folder under the warehouse root, its column types and its file layout.
+
+    A table that `sets_aside` has its rows in a subfolder of each part, so that the write which
+    adds them can put other rows beside them.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    sets_aside: bool = False
 
     @property
     def schema(self) -> str:
@@ -49,10 +54,15 @@ STAGING = {
     PRODUCTS: Table("staging/product_master", {**_staged_columns(PRODUCTS), LAST_LOAD: "date"}),
     CUSTOMERS: Table("staging/customer", {**_staged_columns(CUSTOMERS), LAST_LOAD: "date"}),
     SALES: Table(
-        "staging/sales_transaction", {**_staged_columns(SALES), DQ_FLAG: "string", LOAD: "date"}
+        "staging/sales_transaction",
+        {**_staged_columns(SALES), DQ_FLAG: "string", LOAD: "date"},
+        sets_aside=True,
     ),
 }
 
+# The ids of the sales that were staged before the last run to write here, as a bitmap.
+SALES_IDS = Table("staging/sales_ids", {"block": "bigint", "present": "bigint"}, sort_by=("block",))
+
 
 def _rejects(name: str, *raw_columns: str) -> Table:
     columns = {LOAD: "date", "reject_reason": "string", **_text(raw_columns)}
@@ -162,6 +172,7 @@ KEY_CHANGES = Table(
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+WITHDRAWN = "WITHDRAWN"
 BATCH_COUNTERS = (
     "store_rows_upserted",
     "product_rows_upserted",
@@ -174,6 +185,8 @@ BATCH_COUNTERS = (
     "fact_rows_appended",
 )
 
+# A receipt tells deliveries of one date apart. A late one is refused if it has conflicts. Batches
+# that were applied in one pass share its start and its end.
 BATCH_EVENTS = Table(
     "audit/batch_events",
     {
@@ -184,6 +197,10 @@ BATCH_EVENTS = Table(
         "status": "string",
         **dict.fromkeys(BATCH_COUNTERS, "bigint"),
         "error_message": "string",
+        "receipt": "string",
+        "is_late": "boolean",
+        "conflicts": "bigint",
+        "batches_in_pass": "int",
     },
 )
 
@@ -199,6 +216,22 @@ FILE_LEDGER = Table(
     },
 )
 
+FILE_FAULTS = Table(
+    "audit/file_faults",
+    {
+        "file_id": "bigint",
+        "folder": "string",
+        "file_name": "string",
+        "modified_at": "timestamp_ntz",
+        "reason": "string",
+        "fault": "string",
+        "column_name": "string",
+        "record_no": "bigint",
+        "field_count": "int",
+        "record_text": "string",
+    },
+)
+
 MONTHLY_TOTALS = Table(
     "marts/monthly_totals", {"year_month": "string", "total_lines": "bigint", "total_net": TOTAL}
 )
@@ -216,8 +249,9 @@ MONTHLY_REFRESHES = Table(
     },
 )
 
-DAILY_STORE_REVENUE = Table(
-    "marts/daily_store_revenue",
+# What each run added to the store-days that it touched. Their sums are the totals.
+STORE_REVENUE_ADDITIONS = Table(
+    "marts/store_revenue_additions",
     {
         "store_id": "string",
         "sale_date": "date",
@@ -255,6 +289,7 @@ SALES_FIELD_DEFECTS = Table(
 ALL_TABLES = (
     *RAW.values(),
     *STAGING.values(),
+    SALES_IDS,
     *REJECTS.values(),
     *CURRENT_MEMBERS.values(),
     *CLOSED_VERSIONS.values(),
@@ -264,9 +299,10 @@ ALL_TABLES = (
     KEY_CHANGES,
     BATCH_EVENTS,
     FILE_LEDGER,
+    FILE_FAULTS,
     MONTHLY_TOTALS,
     MONTHLY_REFRESHES,
-    DAILY_STORE_REVENUE,
+    STORE_REVENUE_ADDITIONS,
     PRICE_CHANGES,
     SALES_FIELD_DEFECTS,
 )

@@ -1,21 +1,64 @@
 """Merges as pure functions of a stored table and its changes, since Parquet has no `MERGE`."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import Scratch
+
+# A block is 2^6 consecutive keys, which are the bits of one long.
+_BLOCK_BITS = 6
+# How finely the blocks to look up are surveyed, and in how many ranges they reach the scan.
+ZONES = 4096
+SCAN_RANGES = 32
+
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Insert or overwrite whole rows by key, nulls included. Both sides hold a key at most once."""
     return target.join(changes.select(key), key, "left_anti").unionByName(changes)
 
 
-def known_keys(incoming: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The keys of `history` that occur in `incoming` too.
+def key_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """A whole-number key as a bitmap: the `block` of every 64 keys, and which are `present`.
 
-    Only the history's key column is read, and only within the range of the incoming keys. That
-    bound reaches the scan, so where keys rise over time, Parquet statistics skip the older files.
+    The bitmaps of several tables may be appended to each other without being merged.
     """
-    keys = incoming.select(key)
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    in_range = history.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(keys.distinct(), key, "left_semi")
+    value = F.col(key).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(value, 64).cast("int"))
+    blocks = rows.where(value.isNotNull()).groupBy(F.shiftright(value, _BLOCK_BITS).alias("block"))
+    return blocks.agg(F.bit_or(bit).alias("present"))
+
+
+def known_keys(incoming: DataFrame, history: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The keys of `incoming` that `history`, which is stored `key_blocks`, holds too; each once.
+
+    Only the ranges of history that the incoming keys touch pass its scan. Where keys rise over
+    time that is next to nothing, and an old key that comes again adds its own block and no more.
+    """
+    wanted = scratch.save(key_blocks(incoming, key)).toDF("block", "wanted")
+    shared = F.bit_or(F.col("present").bitwiseAND(F.col("wanted")))
+    return (
+        history.where(_within_ranges_of(wanted))
+        .join(wanted, "block")
+        .groupBy("block")
+        .agg(shared.alias("shared"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("shared", "bit") == 1)
+        .select((F.shiftleft("block", _BLOCK_BITS) + F.col("bit")).alias(key))
+    )
+
+
+def _within_ranges_of(blocks: DataFrame) -> Column:
+    """A filter of a few ranges that hold all of these blocks, and leave out the widest gaps."""
+    for zone_bits in count(0, 6):
+        zones = blocks.groupBy(F.shiftright("block", zone_bits)).agg(F.min("block"), F.max("block"))
+        spans = sorted(zone[1:] for zone in zones.limit(ZONES + 1).collect())
+        if len(spans) <= ZONES:
+            break
+    if not spans:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted(by_gap[: SCAN_RANGES - 1])
+    ranges = [(spans[a][0], spans[b - 1][1]) for a, b in zip([0, *cuts], [*cuts, len(spans)])]
+    return F.expr(" OR ".join(f"block >= {low} AND block <= {high}" for low, high in ranges))

@@ -10,7 +10,7 @@ from tillhouse.model.tables import FAILED, SUCCESS
 from tillhouse.operators.frames import union_all, union_labelled
 from tillhouse.operators.scd import VALID_FROM, VALID_TO
 from tillhouse.plans.dimensions import conflicts_per_load, is_real_member
-from tillhouse.plans.facts import Members
+from tillhouse.plans.facts import VERSION_NAMES, Members
 from tillhouse.plans.staging import kept_rows
 from tillhouse.sources.feeds import RawFeeds
 
@@ -54,6 +54,34 @@ def changed_rows(before: Members, after: Members, new_facts: DataFrame) -> DataF
     return union_labelled("target", changes)
 
 
+def changed_facts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sales whose facts differ between two described fact tables, with the kind of `change`."""
+    versions = F.struct(*VERSION_NAMES).alias("versions")
+    before, after = F.col("before"), F.col("after")
+    old, new = (
+        facts.select(SALES.key, F.struct(LOAD, "net_amount", versions).alias(side))
+        for facts, side in ((old, "before"), (new, "after"))
+    )
+    change = first_label(
+        {
+            "removed": after.isNull(),
+            "added": before.isNull(),
+            "replaced": ~before[LOAD].eqNullSafe(after[LOAD]),
+            "rekeyed": before["versions"] != after["versions"],
+        }
+    )
+    compared = [
+        side[name].alias(f"{prefix}_{name}")
+        for name in (LOAD, "net_amount")
+        for prefix, side in (("old", before), ("new", after))
+    ]
+    return (
+        old.join(new, SALES.key, "full")
+        .select(SALES.key, change.alias("change"), *compared, "after.versions.*")
+        .where(F.col("change").isNotNull())
+    )
+
+
 def _changed_members(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
     if dimension.keeps_history:
         change, values, validity = "closed", F.struct(VALID_TO), [VALID_FROM, VALID_TO]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import (
+    field_count,
     field_value,
     is_well_formed,
     split_fields,
@@ -17,6 +18,13 @@ from tillhouse.sources.deliveries import Deliveries
 
 PROCESSED = "processed"
 JUNK = "junk"
+REFUSED = "refused"
+
+COLUMN_MISMATCH = "column_mismatch"
+LOAD_FAILED = "load_failed"
+
+# The records of a file are numbered in stretches of up to 2^16 ids, each in a task of its own.
+STRETCH_BITS = 16
 
 # A file that is uploaded again is a new delivery.
 FILE_IDENTITY = ["folder", "file_name", "modified_at"]
@@ -82,8 +90,8 @@ def judge_files(deliveries: Deliveries) -> DataFrame:
             "bad_folder": folder_date().isNull(),
             "unknown_file": F.col("expected").isNull(),
             "unreadable": F.size("header") == 0,
-            "column_mismatch": ~F.col("header_ok"),
-            "load_failed": ~F.col("well_formed") | (F.col("most_fields") > F.size("header")),
+            COLUMN_MISMATCH: ~F.col("header_ok"),
+            LOAD_FAILED: ~F.col("well_formed") | (F.col("most_fields") > F.size("header")),
         }
     )
     sound = F.col("reason").isNull()
@@ -95,7 +103,7 @@ def judge_files(deliveries: Deliveries) -> DataFrame:
             "file_id",
             *FILE_IDENTITY,
             folder_date().alias(LOAD),
-            "header",
+            *("header", "missing", "extra"),
             F.when(sound, PROCESSED).otherwise(JUNK).alias("outcome"),
             "reason",
             F.coalesce(F.when(sound, F.col("filled_records")), F.lit(0)).alias("rows_loaded"),
@@ -103,6 +111,30 @@ def judge_files(deliveries: Deliveries) -> DataFrame:
     )
 
 
+def file_faults(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Why exactly each junk file is junk: one row per wrong column or bad record, else just one."""
+    file, reason = ["file_id", *FILE_IDENTITY, "reason"], F.col("reason")
+    mismatched = verdicts.where(reason == COLUMN_MISMATCH)
+    failed = verdicts.where(reason == LOAD_FAILED).select(*file, F.size("header").alias("columns"))
+    fault = first_label(
+        {
+            "broken_record": F.col("field_count").isNull(),
+            "long_record": F.col("field_count") > F.col("columns"),
+        }
+    )
+    faults = (
+        _numbered(lookup_join(records, failed, ["file_id"], "inner"))
+        .withColumn("field_count", field_count(F.col("record_text")))
+        .select(*file, fault.alias("fault"), "record_no", "field_count", "record_text")
+        .where(F.col("fault").isNotNull())
+    )
+    for kind in ("missing", "extra"):
+        names = F.lit(f"{kind}_column").alias("fault"), F.explode(kind).alias("column_name")
+        faults = faults.unionByName(mismatched.select(*file, *names), allowMissingColumns=True)
+    others = verdicts.where(~reason.isin(COLUMN_MISMATCH, LOAD_FAILED))
+    return faults.unionByName(others.select(*file, reason.alias("fault")), allowMissingColumns=True)
+
+
 def delivered_rows(records: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFrame:
     """The raw rows in a feed's sound files, with fields matched to columns by header name."""
     positions = [F.array_position("header", name).cast("int").alias(name) for name in feed.columns]
@@ -116,6 +148,16 @@ def delivered_rows(records: DataFrame, verdicts: DataFrame, feed: Feed) -> DataF
     )
 
 
+def _numbered(records: DataFrame) -> DataFrame:
+    """Records with their `record_no` in their file, from 1. No task sees a whole large file."""
+    stretch = ["file_id", "stretch"]
+    records = records.withColumn("stretch", F.shiftright("record_id", STRETCH_BITS))
+    earlier = F.sum("count").over(Window.partitionBy("file_id").orderBy("stretch")) - F.col("count")
+    offsets = records.groupBy(*stretch).count().select(*stretch, earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(*stretch).orderBy("record_id"))
+    return records.join(offsets, stretch).withColumn("record_no", F.col("earlier") + place)
+
+
 def _is_csv() -> Column:
     return F.col("file_name").endswith(".csv")
 

@@ -7,7 +7,7 @@ from tillhouse.model.dimensions import UNKNOWN_ID, UNKNOWN_KEY, UNKNOWN_VALID_FR
 from tillhouse.model.feeds import LOAD
 from tillhouse.model.tables import CURRENT_MEMBERS
 from tillhouse.operators import scd
-from tillhouse.operators.frames import labelled_rows, union_all
+from tillhouse.operators.frames import labelled_rows, local_rows, union_all
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.numbering import assign_keys
 
@@ -24,9 +24,7 @@ def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
         scd.VALID_TO: scd.OPEN_END,
         scd.IS_CURRENT: True,
     }
-    columns = CURRENT_MEMBERS[dimension].columns.items()
-    row = [F.lit(values.get(name)).cast(data_type).alias(name) for name, data_type in columns]
-    return spark.range(1, numPartitions=1).select(row)
+    return local_rows(spark, [values], CURRENT_MEMBERS[dimension].schema)
 
 
 def is_real_member(dimension: Dimension) -> Column:

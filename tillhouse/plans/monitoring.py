@@ -62,14 +62,15 @@ def reject_recovery(raw_sales: DataFrame) -> DataFrame:
 
 
 def unloaded_days(attempts: DataFrame) -> DataFrame:
-    """The days within a batch log's span that were never loaded, and how often each was tried."""
+    """The days within a batch log's span that were never loaded, and how their attempts ended."""
     day, tried = F.col(LOAD), F.col("tried")
+    outcome = F.struct("status", "error_message")
     next_tried = F.lead(tried).over(Window.orderBy(tried))
     days = (
         attempts.groupBy(day.alias("tried"))
         .agg(
             F.count("*").alias("attempts"),
-            F.max_by("status", "batch_id").alias("last_status"),
+            F.max_by(outcome, F.struct("started_at", "batch_id")).alias("last"),
             F.bool_or(F.col("status") == SUCCESS).alias("loaded"),
         )
         .withColumn("until", F.coalesce(F.date_sub(next_tried, 1), tried))
@@ -78,5 +79,6 @@ def unloaded_days(attempts: DataFrame) -> DataFrame:
     return days.where((day != tried) | ~F.col("loaded")).select(
         day,
         F.when(day == tried, F.col("attempts")).otherwise(0).alias("attempts"),
-        F.when(day == tried, F.col("last_status")).alias("last_status"),
+        F.when(day == tried, F.col("last.status")).alias("last_status"),
+        F.when(day == tried, F.col("last.error_message")).alias("last_error"),
     )

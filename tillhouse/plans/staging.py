@@ -10,13 +10,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.forms import DMY
 from tillhouse.functions.logic import evaluated_once
 from tillhouse.functions.text import first_label, is_blank, is_filled
 from tillhouse.model.feeds import CUSTOMERS, DELIVERED, LOAD, RETURN_STATUSES, SALES, Feed
-from tillhouse.model.tables import DQ_FLAG, STAGED_NAMES, Table
+from tillhouse.model.tables import DQ_FLAG, LAST_LOAD, STAGED_NAMES, Table
 from tillhouse.operators.dedup import FIRST_VALUE, IS_FIRST, keep_first, mark_first
 from tillhouse.operators.gate import REJECT_REASON
-from tillhouse.operators.merge import known_keys
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.validation import feed_gate, is_initial
 from tillhouse.runtime.scratch import Scratch
@@ -96,9 +96,18 @@ def latest_rows(kept: DataFrame, feed: Feed) -> DataFrame:
     return keep_first(kept, [feed.key], [F.desc_nulls_last(LOAD)])
 
 
-def resent_ids(raw_sales: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ids of staged sales that some raw row brings again."""
-    return known_keys(raw_sales.select(typed_key(SALES).alias(SALES.key)), staged, SALES.key)
+def not_superseded(kept: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
+    """The kept master rows, less those whose entity was staged from a newer load."""
+    newer = staged.select(F.col(feed.key).alias(_KEY), LAST_LOAD).dropna()
+    is_older = is_initial() | (F.col(LOAD) < F.col(LAST_LOAD))
+    return kept.join(newer, (F.col(feed.key) == F.col(_KEY)) & is_older, "left_anti")
+
+
+def with_padded_dates(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Raw rows in which a day-first date such as `7-4-1986` has its leading zeros, and so reads."""
+    lone_digit = r"(?<!\d)(?=\d-)"
+    dates = (column.name for column in feed.typed if column.form is DMY)
+    return raw.withColumns({name: F.regexp_replace(name, lone_digit, "0") for name in dates})
 
 
 def screen(

@@ -60,6 +60,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not create {path}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, new_location = locate(spark, target)

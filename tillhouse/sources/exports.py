@@ -6,4 +6,5 @@ from pyspark.sql import DataFrame
 def export(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows to a folder that does not exist yet, and return them as stored."""
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*quoted)

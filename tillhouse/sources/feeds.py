@@ -43,8 +43,13 @@ def read_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loads_in(feeds: RawFeeds) -> list[Load]:
     """The loads that any of the feeds has rows for, oldest first: at most one for each day."""
-    dates = union_all(rows.select(LOAD) for rows in feeds.values()).distinct()
-    return sorted((row[LOAD] for row in dates.collect()), key=load_order)
+    return list(rows_per_load(feeds))
+
+
+def rows_per_load(feeds: RawFeeds) -> dict[Load, int]:
+    """How many rows each load has in all feeds together, oldest first."""
+    sizes = union_all(rows.select(LOAD) for rows in feeds.values()).groupBy(LOAD).count()
+    return dict(sorted(sizes.collect(), key=lambda size: load_order(size[LOAD])))
 
 
 def in_loads(loads: Sequence[Load]) -> Column:

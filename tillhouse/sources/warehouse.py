@@ -11,7 +11,7 @@ writer at a time, and any number of readers.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence, Set
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple, Self
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.feeds import Load, load_order
 from tillhouse.model.tables import Table
 from tillhouse.operators.frames import no_rows
-from tillhouse.runtime.files import create_marker, list_names, rename
+from tillhouse.runtime.files import create_folder, create_marker, list_names
 from tillhouse.runtime.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,12 @@ log = logging.getLogger(__name__)
 SNAPSHOT = "snapshot"
 APPEND = "append"
 
+_KEPT = "kept"
+_KEPT_ROWS, _OTHER_ROWS = f"{_KEPT}=true", f"{_KEPT}=false"
+
+# For each topic, the warehouse folder that is followed and what to call after each of its runs.
+_followers: dict[object, tuple[str, Callable[["Tables"], None]]] = {}
+
 
 class ConcurrentRunError(RuntimeError):
     """Another writer finished a run after this one had read the warehouse."""
@@ -95,6 +101,17 @@ class Tables:
         unused = (part for part in self._listed(table) if part not in used)
         return [self._path(table, part) for part in unused if part.run_id < newest]
 
+    def through(self, spark: SparkSession) -> "Tables":
+        """The same tables as they stand now, read through that session."""
+        return Tables(spark, self.root, self._run_ids)
+
+    def follow(self, topic: object, follower: Callable[["Tables"], None]) -> None:
+        """Call `follower` after each run that this process commits here, through whichever handle.
+
+        It takes the place of the topic's earlier follower, whichever folder that one followed.
+        """
+        _followers[topic] = self.root, follower
+
     def _listed(self, table: Table) -> list[Part]:
         names = list_names(self.spark, self._folder(table))
         return sorted(Part.of_folder(name) for name in names if name.startswith("part="))
@@ -108,19 +125,24 @@ class Tables:
     def _path(self, table: Table, part: Part) -> str:
         return f"{self._folder(table)}/{part.folder}"
 
+    def _rows_path(self, table: Table, part: Part) -> str:
+        path = self._path(table, part)
+        return f"{path}/{_KEPT_ROWS}" if table.sets_aside else path
+
     def _read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema).option("basePath", self._folder(table))
-        rows = reader.parquet(*(self._path(table, part) for part in parts))
+        rows = reader.parquet(*(self._rows_path(table, part) for part in parts))
         return rows.selectExpr(*table.columns)
 
 
 class Run(Tables):
-    """One all-or-nothing change. Its reads include what it has written so far."""
+    """One all-or-nothing change. Unlike `before`, it reads what it has written so far."""
 
     def __init__(self, before: Tables, run_id: int, scratch: Scratch) -> None:
         super().__init__(before.spark, before.root, before._run_ids | {run_id})
+        self.before = before.through(before.spark)
         self.run_id = run_id
         self.scratch = scratch
         self.started_at = utc_now()
@@ -130,20 +152,19 @@ class Run(Tables):
         """Add rows to a table, and return them as stored."""
         return self._write(table, rows, APPEND, "append")
 
-    @contextmanager
-    def append_except(self, table: Table, rows: DataFrame, aside: str) -> Iterator[DataFrame]:
-        """Append the rows whose struct `aside` is null, and lend the block the other rows' structs.
+    def append_except(self, table: Table, rows: DataFrame, aside: str) -> DataFrame:
+        """Append the rows whose struct `aside` is null, and return the other rows' structs.
 
-        One write serves both, so `rows` is neither computed twice nor cached. They must have the
-        column types of the table, which is not partitioned and gets no other append in this run.
+        One write puts both in their final place, so `rows` is neither computed twice nor cached.
+        They must have the column types of the table, which sets rows aside and gets no other
+        append in this run.
         """
-        with Scratch(self.spark, parent=self._folder(table)) as work:
-            path, target = work.path("split"), self._path(table, Part(self.run_id, APPEND))
-            rows.withColumn("kept", F.col(aside).isNull()).write.partitionBy("kept").parquet(path)
-            if "kept=true" in list_names(self.spark, path):
-                rename(self.spark, f"{path}/kept=true", target)
-            others = self.spark.read.schema(rows.select(aside).schema).parquet(path)
-            yield others.select(f"{aside}.*")
+        path = self._path(table, Part(self.run_id, APPEND))
+        rows.withColumn(_KEPT, F.col(aside).isNull()).write.partitionBy(_KEPT).parquet(path)
+        for folder in (_KEPT_ROWS, _OTHER_ROWS):
+            create_folder(self.spark, f"{path}/{folder}")
+        others = self.spark.read.schema(rows.select(aside).schema).parquet(f"{path}/{_OTHER_ROWS}")
+        return others.select(f"{aside}.*")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, at most once in a run, and return them as stored."""
@@ -166,7 +187,7 @@ class Run(Tables):
         )
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.mode(mode).partitionBy(*table.partition_by).parquet(self._path(table, part))
+        rows.write.mode(mode).partitionBy(*table.partition_by).parquet(self._rows_path(table, part))
         return self._read_parts(table, [part])
 
 
@@ -199,6 +220,15 @@ class Warehouse(Tables):
             raise ConcurrentRunError(f"{self.root} changed during run {run_id}; open it again")
         create_marker(self.spark, f"{marker}.{label}.done" if label else f"{marker}.done")
         self._run_ids = seen | {run_id}
+        self._tell_followers()
+
+    def _tell_followers(self) -> None:
+        """The run is committed by now, so a follower's failure must not pass for the run's."""
+        for follower in [follower for root, follower in _followers.values() if root == self.root]:
+            try:
+                follower(self)
+            except Exception:
+                log.exception("A follower of %s failed", self.root)
 
     def _markers(self) -> list[str]:
         return [name for name in list_names(self.spark, f"{self.root}/_runs") if name[0].isdigit()]

@@ -5,17 +5,16 @@ bound a state store. The state of these streams is the warehouse's own tables in
 """
 
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs import daily, steps
-from tillhouse.model.feeds import FEEDS, PRODUCTS, SALES
-from tillhouse.model.tables import DAILY_STORE_REVENUE, PRICE_CHANGES, STAGING
-from tillhouse.operators.frames import sum_figures
-from tillhouse.plans.calendar import SALE_DATE, sales_lines
+from tillhouse.jobs.totals import add_store_revenue
+from tillhouse.model.feeds import FEEDS, PRODUCTS
+from tillhouse.model.tables import PRICE_CHANGES, STAGING
 from tillhouse.plans.pricing import price_changes
-from tillhouse.plans.stores import daily_revenue
 from tillhouse.sources.feeds import loads_in
 from tillhouse.sources.landing import rows_of_feed
 from tillhouse.sources.warehouse import Run, Warehouse
@@ -26,11 +25,16 @@ from tillhouse.streaming.sink import into_warehouse
 def update_warehouse(
     drops: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Run the daily job on a stream of all feeds; loads that arrive together go in date order."""
+    """Run the daily job on a stream of all feeds; loads that arrive together go in date order.
+
+    If a load fails, those before it stay applied, and a restart goes on from the failed one.
+    """
 
     def apply(rows: DataFrame, label: str) -> None:
         feeds = {feed: rows_of_feed(rows, feed) for feed in FEEDS}
-        daily.apply_batches(warehouse, feeds, loads_in(feeds), label)
+        labels = {load: f"{label}-{load or 'initial'}" for load in loads_in(feeds)}
+        waiting = takewhile(lambda load: not warehouse.has_run(labels[load]), reversed(labels))
+        daily.work_off(warehouse, daily.Backlog(feeds, labels=labels), list(waiting))
 
     return into_warehouse(drops, warehouse, "batches", apply, trigger)
 
@@ -55,10 +59,7 @@ def total_store_revenue(
     def apply(rows: DataFrame, label: str) -> None:
         with warehouse.run(label) as run:
             steps.append_new_sales(run, rows)
-            uncounted = run.read_appended(STAGING[SALES], run.last_run(DAILY_STORE_REVENUE))
-            additions = daily_revenue(sales_lines(uncounted))
-            totals = sum_figures([run.read(DAILY_STORE_REVENUE), additions], "store_id", SALE_DATE)
-            run.replace(DAILY_STORE_REVENUE, totals)
+            add_store_revenue(run)
 
     return into_warehouse(sales, warehouse, "store_revenue", apply, trigger)
 

@@ -17,10 +17,11 @@ def into_warehouse(
     trigger: Trigger,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `apply(rows, label)` for each micro-batch; it must write in one run with that label.
+    """Call `apply(rows, label)` for each micro-batch that has no finished run with that label.
 
     Spark repeats a micro-batch if it stops between our run and its own checkpoint. The label tells
-    that the work is done. The checkpoint lies in the warehouse folder, so the two stay together.
+    that the work is done; an `apply` that takes several runs derives their labels from it, and
+    skips those itself. The checkpoint lies in the warehouse folder, so the two stay together.
     """
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
