@@ -1,14 +1,21 @@
 """Apply the batches in a folder of raw feeds, and look at its CSV deliveries."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
 from tillhouse.jobs import daily
 from tillhouse.jobs.audit import batch_log
-from tillhouse.jobs.incoming import land_deliveries
+from tillhouse.jobs.extract_files import reload_from_files
+from tillhouse.jobs.incoming import apply_deliveries, delivery_report, land_deliveries
 from tillhouse.model.dimensions import HISTORY_DIMENSIONS
 from tillhouse.model.feeds import LOAD, SALES
-from tillhouse.model.tables import BATCH_COUNTERS, FACT, FILE_LEDGER, RAW
+from tillhouse.model.tables import BATCH_COUNTERS, FACT, FILE_FAULTS, FILE_LEDGER, RAW
+from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.operators.profiling import text_sizes
 from tillhouse.plans import batches, deliveries
 from tillhouse.plans.history import FeedHistory
 from tillhouse.sources.deliveries import read_delivery_tables
@@ -16,6 +23,11 @@ from tillhouse.sources.feeds import daily_batches, loads_in, of_loads, read_feed
 from tillhouse.sources.star import read_dimensions
 from tillhouse.sources.warehouse import Warehouse
 
+_RELOAD_REPORT = (
+    "file_id bigint, feed string, status string, short_records bigint, "
+    "table_rows bigint, null_cells bigint, total_chars bigint"
+)
+
 
 def backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring an empty warehouse up to date, and return the audit rows of the daily batches."""
@@ -60,6 +72,33 @@ def file_disposition_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir).read(FILE_LEDGER).drop("modified_at")
 
 
+def junk_file_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the deliveries, and return each junk file's wrong columns or bad records."""
+    return _landed(spark, data_dir).read(FILE_FAULTS).drop("modified_at")
+
+
+def incoming_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On a warehouse of all landed loads, apply the later deliveries and report on each folder."""
+    feeds, warehouse = read_feeds(spark, data_dir), Warehouse.temporary(spark)
+    loads, delivered = loads_in(feeds), read_delivery_tables(spark, data_dir)
+    daily.apply_batches(warehouse, feeds, loads)
+    is_past = deliveries.folder_date() <= date_literal(max(filter(None, loads), default=date.min))
+    later_files = delivered.files.where(~is_past.eqNullSafe(True))
+    apply_deliveries(warehouse, replace(delivered, files=later_files))
+    return delivery_report(warehouse)
+
+
+def extract_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each delivered feed file as a full extract: its verdict, and its raw table after it."""
+    warehouse = Warehouse.temporary(spark)
+    reports = [no_rows(spark, _RELOAD_REPORT)]
+    for feed, file in reload_from_files(warehouse, read_delivery_tables(spark, data_dir)):
+        verdict = map(F.lit, (file.file_id, feed.name, file.status, file.short_records))
+        sizes = text_sizes(warehouse.read(RAW[feed]), feed.columns)
+        reports.append(sizes.select(*verdict, "*").toDF(*reports[0].columns))
+    return union_all(reports)
+
+
 def raw_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries in empty raw tables, and return the raw sales."""
     return _landed(spark, data_dir).read(RAW[SALES]).selectExpr(LOAD, *SALES.columns)

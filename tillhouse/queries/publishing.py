@@ -4,21 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, total_or_zero
-from tillhouse.jobs import steps
-from tillhouse.jobs.monthly_totals import refresh_monthly_totals
+from tillhouse.jobs import daily, steps
 from tillhouse.jobs.publish import publish_views
+from tillhouse.jobs.totals import refresh_monthly_totals
 from tillhouse.model.dimensions import CUSTOMER, DIMENSIONS
-from tillhouse.model.feeds import SALES
-from tillhouse.model.tables import MONTHLY_REFRESHES
+from tillhouse.model.feeds import LOAD, SALES
+from tillhouse.model.tables import MONTHLY_REFRESHES, SUCCESS
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans.customers import masked_history
 from tillhouse.plans.extracts import star_extract
 from tillhouse.plans.history import FeedHistory
 from tillhouse.runtime.scratch import Scratch
 from tillhouse.sources.exports import export
-from tillhouse.sources.feeds import initial_then_daily, read_batch_log, read_feeds
+from tillhouse.sources.feeds import (
+    daily_batches,
+    initial_then_daily,
+    loads_in,
+    read_batch_log,
+    read_feeds,
+)
 from tillhouse.sources.warehouse import Warehouse
 
+_STATUS_VIEW = "vw_etl_batch_status"
 # The columns in which each mart counts lines and sums their value.
 _MART_MEASURES = {
     "vw_monthly_sales_summary": ("num_transactions", "total_net_revenue"),
@@ -36,7 +43,24 @@ def marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.run() as run:
         steps.update_star_only(run, read_feeds(spark, data_dir))
     views = publish_views(warehouse, read_batch_log(spark, data_dir))
-    return union_labelled("view_name", {view: _view_totals(spark, view) for view in views})
+    totals = {view: _view_totals(view, spark.table(view)) for view in views}
+    return union_labelled("view_name", totals)
+
+
+def live_mart_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views once, after the initial load, and read their totals as batches arrive."""
+    feeds, warehouse = read_feeds(spark, data_dir), Warehouse.temporary(spark)
+    dates, scratch = loads_in(daily_batches(feeds)), Scratch(spark)
+    daily.apply_batches(warehouse, feeds, [None])
+    views, figures = publish_views(warehouse), {}
+    applied_batches = (F.col("status") == SUCCESS) & F.col(LOAD).isNotNull()
+    for phase, batches in {"initial": [], "backlog": dates[:-1], "latest": dates[-1:]}.items():
+        daily.apply_batches(warehouse, feeds, batches)
+        rows = {view: spark.table(view) for view in views}
+        rows[_STATUS_VIEW] = rows[_STATUS_VIEW].where(applied_batches)
+        totals = {view: _view_totals(view, rows[view]) for view in views}
+        figures[phase] = scratch.save(union_labelled("view_name", totals))
+    return union_labelled("phase", figures)
 
 
 def monthly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +91,11 @@ def customer_history_masked(
     return export(history, output_dir or Scratch(spark).path("customer_history"))
 
 
-def _view_totals(spark: SparkSession, view: str) -> DataFrame:
+def _view_totals(view: str, rows: DataFrame) -> DataFrame:
     lines, value = F.lit(None).cast("bigint"), F.lit(None).cast(TOTAL)
     if view in _MART_MEASURES:
         line_column, value_column = _MART_MEASURES[view]
         lines, value = F.coalesce(F.sum(line_column), F.lit(0)), total_or_zero(value_column)
-    return spark.table(view).agg(
+    return rows.agg(
         F.count("*").alias("row_count"), lines.alias("total_lines"), value.alias("total_value")
     )

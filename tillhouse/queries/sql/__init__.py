@@ -1,9 +1,11 @@
 """What the entry points should return, stated independently in DuckDB SQL for the tests.
 
 Each file is named after an entry point and reads the feed tables as views of the same names.
-Surrogate keys and free-form messages are not fixed, so the files leave those columns out.
+Surrogate keys and free-form messages are not fixed, so the files leave those columns out. A line
+`-- include <name>` stands for the text of another file.
 """
 
+import re
 from importlib.resources import files
 
 
@@ -18,4 +20,5 @@ def with_shared_relations(statement: str) -> str:
 
 
 def _read(name: str) -> str:
-    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"-- include (\w+)", lambda line: _read(line[1]), text)

@@ -3,7 +3,9 @@ WITH days AS (
         AS batch_date
     FROM etl_batch_log
 )
-SELECT batch_date, count(batch_id) AS attempts, arg_max(status, batch_id) AS last_status
+SELECT batch_date, count(batch_id) AS attempts,
+    last(status ORDER BY started_at, batch_id) AS last_status,
+    last(error_message ORDER BY started_at, batch_id) AS last_error
 FROM days LEFT JOIN etl_batch_log USING (batch_date)
 GROUP BY batch_date
 HAVING count(*) FILTER (status = 'SUCCESS') = 0

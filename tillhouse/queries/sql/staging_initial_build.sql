@@ -1,3 +1,18 @@
+WITH padded AS (
+    SELECT * REPLACE (
+        regexp_replace(regexp_replace(dob, '^(\d-)', '0\1'), '-(\d-)', '-0\1') AS dob,
+        regexp_replace(regexp_replace(onboard_date, '^(\d-)', '0\1'), '-(\d-)', '-0\1')
+            AS onboard_date
+    )
+    FROM customer_management_system
+),
+padded_fates AS (
+    WITH customer_management_system AS (SELECT * FROM padded)
+    SELECT * FROM (
+        -- include shared_relations
+        SELECT * FROM row_fates
+    )
+)
 SELECT feed,
     coalesce(defect, CASE
         WHEN place = 1 THEN 'staged'
@@ -9,6 +24,6 @@ SELECT feed,
         SELECT count(*) FROM kept_sales
         WHERE batch_date IS NULL AND return_reason_dq_flag = 'INCONSISTENT'
     ), 0) AS inconsistent_rows
-FROM row_fates
+FROM padded_fates
 WHERE batch_date IS NULL
 GROUP BY feed, outcome

@@ -15,11 +15,14 @@ from tillhouse.sources.warehouse import Run, Warehouse
 
 
 def staging_initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the initial extract, and count each feed's stored rows by what became of them."""
+    """Stage the initial extract, and count each feed's stored rows by what became of them.
+
+    Here, unlike in the warehouse jobs, a customer's dates may have a day or month of one digit.
+    """
     feeds, warehouse = initial_extract(read_feeds(spark, data_dir)), Warehouse.temporary(spark)
 
     def build(run: Run, feed: Feed) -> None:
-        steps.stage_feed(run, feed, feeds[feed])
+        steps.stage_feed(run, feed, staging.with_padded_dates(feeds[feed], feed))
         checks.verify_staging(run, feed, feeds[feed])
 
     with warehouse.run() as run:
