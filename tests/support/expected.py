@@ -1,5 +1,6 @@
 """Run DuckDB SQL on a data folder, and compare results with it."""
 
+import tomllib
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -28,15 +29,22 @@ def fetch(data_dir: str, statement: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the statement's rows and types in all the columns that the statement has."""
+    """The statement finds rows, and the result has the same rows and types in its columns."""
     expected = connect(data_dir).sql(sql)
     found = result.select(*expected.columns)
     types = [str(data_type).lower() for data_type in expected.types]
     assert [_SPARK_TYPES.get(name, name) for name in types] == [name for _, name in found.dtypes]
     wanted, got = _bag(expected.fetchall()), _bag(found.collect())
+    assert wanted, "The statement finds no rows, so the comparison would prove nothing"
     assert wanted == got, f"missing {list(wanted - got)[:3]}, unexpected {list(got - wanted)[:3]}"
 
 
+def assert_has_declared_columns(result: DataFrame, name: str) -> None:
+    """An entry point's result has exactly the columns, order and types that users rely on."""
+    declared = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(declared[name].split())
+
+
 def _bag(rows: list[tuple]) -> Counter:
     def comparable(value):
         return f"{value:.10g}" if isinstance(value, float) else value

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from tillhouse.functions.forms import DMY, ISO, SDEC, TIMESTAMP, UDEC, UINT
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, LOAD, PRODUCTS, SALES, STORES, Feed, Load
 from tillhouse.model.tables import BATCH_COUNTERS
+from tillhouse.sources.arrivals import ROW_TABLES
 
 BATCH_DATES = (date(2025, 7, 7), date(2025, 7, 8), date(2025, 10, 1), date(2025, 12, 31))
 ALL_LOADS = (None, None, None, *BATCH_DATES)
@@ -68,6 +69,7 @@ def write_messy_tables(
         _write(folder, feed.name, rows, schema, files=3)
     _write_deliveries(folder, rng, scale)
     _write_batch_log(folder, rng, scale)
+    _write_arrivals(folder, rng, scale)
 
 
 def messy_rows(rng: random.Random, feed: Feed, count: int) -> list[dict[str, str | None]]:
@@ -199,6 +201,28 @@ def _write_batch_log(folder: Path, rng: random.Random, scale: float) -> None:
     _write(folder, "etl_batch_log", attempts, pa.schema({**columns, "error_message": pa.string()}))
 
 
+def _write_arrivals(folder: Path, rng: random.Random, scale: float) -> None:
+    """Deliveries that arrive against the order of their ids, and rows of one that is not listed."""
+    sent = {
+        9: (BATCH_DATES[-1], FEEDS),
+        8: (BATCH_DATES[0], [SALES]),
+        7: (date(2025, 9, 1), FEEDS),
+        6: (BATCH_DATES[-1], [CUSTOMERS, SALES]),
+        5: (date(2025, 11, 1), [STORES]),
+    }
+    listed = [
+        {"delivery_id": number, LOAD: day, "arrived_at": datetime(2026, 1, 20 - number)}
+        for number, (day, _) in sent.items()
+    ]
+    columns = {"delivery_id": pa.int64(), LOAD: pa.date32(), "arrived_at": pa.timestamp("us")}
+    _write(folder, "extra_deliveries", listed, pa.schema(columns))
+    for feed, name in ROW_TABLES.items():
+        senders = [0, *(number for number, (_, feeds) in sent.items() if feed in feeds)]
+        rows = messy_rows(rng, feed, int(FEED_SIZES[feed] * scale))
+        schema = pa.schema({**dict.fromkeys(feed.columns, pa.string()), "delivery_id": pa.int64()})
+        _write(folder, name, [{**row, "delivery_id": rng.choice(senders)} for row in rows], schema)
+
+
 def _write(folder: Path, name: str, rows: list[dict], schema: pa.Schema, files: int = 1) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True)

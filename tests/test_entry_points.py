@@ -1,6 +1,7 @@
 """Every entry point that has a fixed result against its independent statement in SQL."""
 
 import inspect
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import date
 from importlib import import_module
@@ -8,14 +9,17 @@ from importlib.resources import files
 from pkgutil import iter_modules
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support.expected import assert_matches_sql, connect
-from tests.support.rows import plan_of, tuples
+from tests.support.by_hand import replay_deliveries
+from tests.support.expected import assert_has_declared_columns, assert_matches_sql, connect
+from tests.support.rows import bag, plan_of, tuples
 from tillhouse import queries
 from tillhouse.model.dimensions import DIMENSIONS, UNKNOWN_ID
 from tillhouse.model.feeds import FEEDS, SALES
+from tillhouse.plans.facts import VERSION_NAMES
+from tillhouse.plans.profiling import sales_tallies, tallied_reports
 from tillhouse.queries import marts, sql
 from tillhouse.sources.feeds import of_loads, read_feeds
 
@@ -26,7 +30,7 @@ ENTRY_POINTS = {
     name: function
     for module in MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
+    if function.__module__ == module.__name__ != sql.__name__ and not name.startswith("_")
 }
 STATED = sorted(
     {file.name.removesuffix(".sql") for file in files(sql).iterdir() if file.name.endswith(".sql")}
@@ -38,13 +42,25 @@ Result = Callable[[str], DataFrame]
 
 
 @pytest.fixture(scope="module")
-def result(spark, messy_dir) -> Result:
+def written_plans() -> dict[str, list[str]]:
+    """For each entry point that has run, the plan of everything that it wrote on the way."""
+    return defaultdict(list)
+
+
+@pytest.fixture(scope="module")
+def result(spark, messy_dir, written_plans) -> Result:
     """The result of an entry point on the messy tables. Each job runs once for all tests here."""
-    results = {}
+    results, write = {}, DataFrameWriter.parquet
 
     def run(name: str) -> DataFrame:
+        def note_and_write(writer: DataFrameWriter, path: str) -> None:
+            written_plans[name].append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            write(writer, path)
+
         if name not in results:
-            results[name] = ENTRY_POINTS[name](spark, messy_dir)
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(DataFrameWriter, "parquet", note_and_write)
+                results[name] = ENTRY_POINTS[name](spark, messy_dir)
         return results[name]
 
     return run
@@ -53,8 +69,53 @@ def result(spark, messy_dir) -> Result:
 @pytest.mark.parametrize("name", STATED)
 def test_result_on_messy_tables(result, messy_dir, name):
     assert_matches_sql(result(name), messy_dir, sql.expected_sql(name))
-    plan = plan_of(result(name))
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize("name", ENTRY_POINTS)
+def test_columns_are_as_declared_and_no_step_is_slow_by_design(result, written_plans, name):
+    assert_has_declared_columns(result(name), name)
+    plans = "".join([plan_of(result(name)), *written_plans[name]])
+    assert not [operator for operator in SLOW_OPERATORS if operator in plans]
+
+
+def test_deliveries_in_any_order_are_applied_or_refused_as_by_hand(result, messy_dir):
+    by_hand = replay_deliveries(messy_dir, lambda is_late, has_masters: True)
+    assert sorted(tuples(result("out_of_order_catch_up"))) == sorted(by_hand.attempts)
+    assert {row[2:5:2] for row in by_hand.attempts} == {
+        (False, "SUCCESS"),
+        (True, "SUCCESS"),
+        (True, "FAILED"),
+    }
+
+
+def test_late_sales_take_the_versions_of_their_sale_date(result, messy_dir):
+    by_hand = replay_deliveries(messy_dir, lambda is_late, has_masters: is_late and not has_masters)
+    found = bag(result("late_sales_only_batch"), "sales_id", "delivery_id", *VERSION_NAMES)
+    assert found and found == Counter(fact for fact in by_hand.facts if fact[1] is not None)
+
+
+def test_versions_replaced_on_their_first_day_keep_their_facts(result, messy_dir):
+    by_hand = replay_deliveries(messy_dir, lambda is_late, has_masters: not is_late)
+    found = result("same_day_second_change")
+    shown = "customer_id", "version_no", "delivery_id", "valid_from", "valid_to", "num_facts"
+    assert bag(found.where("customer_key > 0"), *shown) == Counter(
+        (key, number, version.delivery_id, version.valid_from, version.valid_to, version.facts)
+        for key, versions in by_hand.versions["customer"].items()
+        for number, version in enumerate(versions, 1)
+    )
+    assert found.where("is_empty AND delivery_id IS NOT NULL").count() > 0
+    assert found.agg(F.sum("num_facts")).first()[0] == len(by_hand.facts)
+
+
+def test_views_published_once_show_each_new_batch(result):
+    live = {(phase, view): figures for phase, view, *figures in tuples(result("live_mart_views"))}
+    phases = ("initial", "backlog", "latest")
+    assert [live[phase, "vw_etl_batch_status"][0] for phase in phases] == [0, 3, 4]
+    lines = [live[phase, "vw_channel_payment_mix"][1] for phase in phases]
+    loads = tuples(result("fact_reconciliation").orderBy("batch_date"), "fact_rows")
+    assert lines == [sum(rows for (rows,) in loads[:count]) for count in (1, 4, 5)]
+    for view, *figures in tuples(result("marts_publish").where("total_lines IS NOT NULL")):
+        assert live["latest", view] == figures
 
 
 @pytest.mark.parametrize(
@@ -101,8 +162,16 @@ def test_profile_index_lists_each_stored_report_and_feed(result, messy_dir):
         assert row_count == len(connect(messy_dir).sql(statement).fetchall()), name
 
 
-def test_published_views_hold_the_marts(spark, result, messy_dir):
-    totals = {view: figures for view, *figures in tuples(result("marts_publish"))}
+def test_reports_from_one_pass_over_the_sales_equal_the_separate_ones(spark, messy_dir):
+    feeds = read_feeds(spark, messy_dir)
+    for name, report in tallied_reports(feeds, sales_tallies(feeds[SALES])).items():
+        assert_has_declared_columns(report, name)
+        assert_matches_sql(report, messy_dir, sql.expected_sql(name))
+
+
+def test_published_views_hold_the_marts(spark, messy_dir):
+    published = ENTRY_POINTS["marts_publish"](spark, messy_dir)
+    totals = {view: figures for view, *figures in tuples(published)}
     assert totals.pop("vw_etl_batch_status") == [12, None, None]
     assert len(totals) == 6
     for view in totals:
