@@ -60,7 +60,8 @@ def documents(
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with a column of nonsense under each name that the operators use inside."""
-    return rows.withColumns({name: F.lit("?") for name in CLASHING_NAMES if name not in rows.columns})
+    unused = (name for name in CLASHING_NAMES if name not in rows.columns)
+    return rows.withColumns(dict.fromkeys(unused, F.lit("?")))
 
 
 def library_ids(name: str, text: str | None) -> list[int]:

@@ -30,7 +30,7 @@ def brute_force(rows, similarity: Similarity) -> list[tuple]:
             links[one].append(other)
             links[other].append(one)
     lowest = lowest_reachable(links)
-    return sorted((doc_id, len(sets[doc_id]), len(links[doc_id]), lowest[doc_id]) for doc_id in sets)
+    return sorted((node, len(sets[node]), len(links[node]), lowest[node]) for node in sets)
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -42,7 +42,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def families(seed: int) -> list[tuple[int, str | None]]:
-    """Chains and crowds of edited texts of many sizes, growing texts, copies and a shared passage."""
+    """Chains and crowds of edited texts, growing texts, exact copies and a shared passage."""
     rng, texts = random.Random(seed), [None, "", " ", "One", "one", "one two", "two one", "É", "é"]
     for size in (4, 9, 15, 28, 45, 70, 110, 170, 400):
         base = latest = prose(rng, size)
@@ -57,7 +57,7 @@ def families(seed: int) -> list[tuple[int, str | None]]:
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 90), Similarity(1, 50)], ids=str)
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 90), Similarity(1, 50)])
 def test_classes_equal_brute_force(spark, similarity):
     rows = families(similarity.words)
     found = jaccard_classes(documents(spark, rows), similarity)
@@ -70,7 +70,8 @@ def test_classes_are_the_same_with_small_tiles_and_distributed_components(spark,
     monkeypatch.setattr(tile_links, "EDGES_PER_TASK", 0)
     monkeypatch.setattr("tillhouse.llm.support.frames.BROADCAST_ROWS", -1)
     rows = families(9)
-    assert sorted(tuples(jaccard_classes(documents(spark, rows)))) == brute_force(rows, Similarity())
+    found = jaccard_classes(documents(spark, rows))
+    assert sorted(tuples(found)) == brute_force(rows, Similarity())
 
 
 @pytest.mark.parametrize("percent", [34, 50, 80, 90, 100])
@@ -107,7 +108,8 @@ def test_a_passage_in_every_document_brings_no_candidates(spark, monkeypatch):
 
 def test_odd_rows_and_very_long_texts(spark):
     rows = [*ODD_ROWS, (1, long_text()), (2, f"{long_text()} and a different end"), (3, None)]
-    found = {doc_id: figures for doc_id, *figures in tuples(jaccard_classes(documents(spark, rows)))}
+    classes = jaccard_classes(documents(spark, rows))
+    found = {doc_id: figures for doc_id, *figures in tuples(classes)}
     expected = brute_force([row for row in rows if row[0] is not None], Similarity())
     assert found == {doc_id: figures for doc_id, *figures in expected}
     assert found[2][1:] == [1, 1]

@@ -132,7 +132,8 @@ def test_the_mix_meets_its_targets(result, table):
 
 
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, data_dir, table, scratch):
-    odd = documents(spark, [(*row, "en", None, None) for row in ODD_ROWS], "lang string, source string, n_chars bigint")
+    odd_rows = [(*row, "en", None, None) for row in ODD_ROWS]
+    odd = documents(spark, odd_rows, "lang string, source string, n_chars bigint")
     docs = with_clashing_columns(table("documents")).unionByName(odd)
     kept = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:

@@ -45,7 +45,8 @@ def test_token_files_give_back_every_id_in_order(spark, tmp_path):
 
     stored = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     assert read_manifest(spark, folder).count() > 3
-    assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in stored) == Counter(
+    found = Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in stored)
+    assert found == Counter(
         (doc_id, *expected_ids(BYTE_TOKENIZER, text), 2) for doc_id, text in rows
     )
     named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
@@ -84,7 +85,8 @@ def test_each_id_lies_in_one_place_of_one_sequence(spark, rows, limit):
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     pieces = cut_pieces(documents(spark, rows), tokenizer, max_length=limit, end_id=2)
     packed = pack_pieces(pieces, max_length=limit)
-    sequences = {row[0]: row for row in assemble_sequences(packed, max_length=limit, pad_id=7).collect()}
+    assembled = assemble_sequences(packed, max_length=limit, pad_id=7)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     assert sorted(sequences) == list(range(len(sequences)))
 
     found, ends = Counter(), defaultdict(lambda: [0])
@@ -102,7 +104,8 @@ def test_each_id_lies_in_one_place_of_one_sequence(spark, rows, limit):
     )
     for number, (*boundaries, used) in ends.items():
         assert sequences[number].boundaries == boundaries
-        assert sequences[number].ids[used:] == ([] if used.bit_count() == 1 else [7] * (limit - used))
+        padding = 0 if used.bit_count() == 1 else limit - used
+        assert sequences[number].ids[used:] == [7] * padding
     assert sum(len(ids) for _, ids in whole) > 0.95 * limit * len(sequences)
 
 

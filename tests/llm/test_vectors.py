@@ -28,7 +28,7 @@ def brute_force_top_k(queries, candidates, k):
             for vec_id, vector in candidates
             if vec_id != query_id
         )
-        best += [(query_id, at + 1, vec_id, -score) for at, (score, vec_id) in enumerate(scored[:k])]
+        best += [(query_id, at + 1, other, -score) for at, (score, other) in enumerate(scored[:k])]
     return sorted(best)
 
 
@@ -82,7 +82,7 @@ def test_few_smooth_vectors_are_scored_exactly(monkeypatch):
     tile = {"vec_id": range(4000), "embedding": walks.tolist(), "is_query": np.arange(4000) < 100}
     scored, exact = [], segment_search._exact_scores
     monkeypatch.setattr(
-        segment_search, "_exact_scores", lambda *pairs: scored.append(len(pairs[2])) or exact(*pairs)
+        segment_search, "_exact_scores", lambda *args: scored.append(len(args[2])) or exact(*args)
     )
     assert len(segment_search._search_tile(5, 64, True, pa.table(tile))) == 500
     assert sum(scored) < 0.03 * 100 * 3900
@@ -114,8 +114,8 @@ def true_links(values, labels) -> dict[int, list[int]]:
 
 def classes(spark, values, labels, **options) -> list[tuple]:
     rows = zip(range(len(values)), values.tolist(), labels.tolist())
-    found = cosine_classes(vectors(spark, rows, more=", topic int"), 0.93, within="topic", **options)
-    return sorted(tuples(found))
+    given = vectors(spark, rows, more=", topic int")
+    return sorted(tuples(cosine_classes(given, 0.93, within="topic", **options)))
 
 
 def test_recall_is_high_close_to_the_threshold_and_no_link_is_false(spark):
