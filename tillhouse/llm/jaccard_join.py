@@ -4,7 +4,7 @@
 2. Each sketch is cut into parts, per size band. Parts are counted over the whole corpus, and each
    node keeps only as many of its rarest as the pigeonhole principle asks for. A passage that many
    documents share thus brings no candidates, and a node without a near copy drops out altogether.
-3. The remaining nodes are gathered in blocks of bounded size around their commonest part, and the
+3. The remaining nodes are gathered in blocks of bounded size around one of their parts, and the
    blocks are joined on the parts that they hold. Each pair of blocks that meets is a tile.
 4. A tile rules out pairs by the Hamming distance of their sketches and verifies the rest.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.parity_sketch import ShingleSets, Similarity, linked_pairs
 from tillhouse.llm.support.arrays import offsets_of, to_binaries
-from tillhouse.llm.support.frames import broadcast_if_few, hash_part
+from tillhouse.llm.support.frames import broadcast_if_few, hash_part, shuffles_released
 from tillhouse.llm.support.links import TILE_REPORT, classes_of, report_tile
 from tillhouse.llm.support.texts import id_and_text, text_blocks
 from tillhouse.llm.support.workers import Batches, map_batches
@@ -71,15 +71,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     texts = id_and_text(docs, F.expr(_VERSION).alias("version")).where("doc_id IS NOT NULL")
-    members = scratch.save(_members(texts, similarity, scratch))
-    nodes = members.where(F.col("doc_id") == F.col("node"))
-    prefixes = scratch.save(_prefixes(texts, nodes, similarity, scratch))
-    placed = scratch.save(_place_in_blocks(prefixes, nodes))
-    tiles = scratch.save(_tiles(prefixes, placed))
-
-    in_tiles = tiles.select(F.explode(F.array("left", "right")).alias("block")).distinct()
-    compared = scratch.save(placed.join(in_tiles, "block", "left_semi"))
-    blocks = scratch.save(_blocks(texts, compared, similarity))
+    with shuffles_released(docs.sparkSession):
+        members = scratch.save(_members(texts, similarity, scratch))
+        nodes = members.where(F.col("doc_id") == F.col("node"))
+        prefixes = scratch.save(_prefixes(texts, nodes, similarity, scratch))
+        placed = scratch.save(_place_in_blocks(prefixes, nodes))
+        tiles = scratch.save(_tiles(prefixes, placed))
+        in_tiles = tiles.select(F.explode(F.array("left", "right")).alias("block")).distinct()
+        compared = scratch.save(placed.join(in_tiles, "block", "left_semi"))
+        blocks = scratch.save(_blocks(texts, compared, similarity))
     filled = tiles.join(blocks.toDF("left", "left_nodes"), "left").join(
         blocks.toDF("right", "right_nodes"), "right"
     )
@@ -104,7 +104,7 @@ def _members(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
         .toDF("doc_id", "set", "rows")
         .select("doc_id", "set.*", "rows")
     )
-    repeated_sets = (
+    repeated_sets = scratch.save(
         described.where(F.col("n_shingles") > 0)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
@@ -151,10 +151,15 @@ def _prefixes(
 
 
 def _place_in_blocks(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Give each node one `block`. Near copies mostly share a home, which is split if crowded."""
+    """Give each node one `block`: its home, or a slice of that if it is crowded.
+
+    The home is one of the node's parts, drawn by a min-hash that is weighted by frequency. Near
+    copies thus mostly share a home, and a node travels to few tiles.
+    """
+    draw = F.log((F.shiftrightunsigned("signature", 11) + 1) / 2.0**53) / F.col("frequency")
     homes = (
         prefixes.groupBy("doc_id")
-        .agg(F.max(F.struct("frequency", "signature"))["signature"].alias("home"))
+        .agg(F.max(F.struct(draw, "signature"))["signature"].alias("home"))
         .join(nodes, "doc_id")
     )
     load = F.greatest(F.count("*") / NODES_PER_BLOCK, F.sum("n_shingles") / SHINGLES_PER_BLOCK)

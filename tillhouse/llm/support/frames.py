@@ -1,8 +1,9 @@
 """DataFrame building blocks that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import Scratch
@@ -11,6 +12,22 @@ from tillhouse.runtime.scratch import Scratch
 BROADCAST_ROWS = 1_000_000
 ROWS_PER_SLICE = 100_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as soon as it ends, for steps that are stored.
+
+    Otherwise they fill the executors' disks until the application next collects its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
 def parts_for(amount: int, per_part: int) -> int:
     """How many parts of that size the amount needs; at least one."""
