@@ -140,10 +140,11 @@ def _prefixes(
     commonest_first = Window.partitionBy("doc_id", "version", "band").orderBy(
         F.desc("frequency"), "signature"
     )
+    # A semi join with the nodes would be pushed ahead, and shuffle every part a second time.
     return (
         map_batches(texts, owned_parts, schema)
         .join(recurring, "signature")
-        .join(nodes, ["doc_id", "version"], "left_semi")
+        .join(nodes.select("doc_id", "version"), ["doc_id", "version"])
         .withColumn("rank", F.dense_rank().over(commonest_first))
         .where(F.col("rank") > F.col("spare"))
         .select("doc_id", "signature", "frequency")
