@@ -13,8 +13,8 @@ from tillhouse.llm.support.arrays import distinct, offsets_of, ranges, scale
 from tillhouse.llm.support.pre_tokens import cutter_for
 from tillhouse.llm.support.texts import Texts
 
-CACHED_WORDS = 1 << 22
-CACHED_IDS = 1 << 24
+CACHED_WORDS = 1 << 21
+CACHED_IDS = 1 << 23
 _PARTS_PER_CALL = 2048
 
 
@@ -43,7 +43,7 @@ class Encoder:
     """Encodes whole texts as the library does without special tokens, truncation or padding.
 
     The ids of recent words lie in a pool, which a direct-mapped table indexes by 64-bit hash. Both
-    have a fixed size, some 100 MB together, and start afresh when the pool is full.
+    have a fixed size, some 50 MB together, and start afresh when the pool is full.
     """
 
     def __init__(self, definition: bytes, words: int = CACHED_WORDS, ids: int = CACHED_IDS) -> None:
