@@ -1,7 +1,8 @@
 """From a table of raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, including any further ones, whatever they are
+called. Texts of any length are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,11 @@ MIN_LANGUAGE_SHARE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the `labels` table takes for poor."""
+    """Drop the documents that a classifier trained on the `labels` table takes for poor.
+
+    Each row is judged by its text alone, so repeated rows share their fate and other nulls do not
+    matter. A null or empty text gets the model's prior. A tie stays, so without labels all rows do.
+    """
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(F.col("text")) >= MIN_QUALITY)
 
@@ -36,25 +41,35 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those in which no language has half of the words.
 
-    The languages are learned from `lang`. If no document has one, none can be recognised or kept.
+    Null and empty texts thus go. The languages are learned from `lang`, but each row is judged by
+    its text alone, even if its `lang` is null. If no row has one, none can be recognised or kept.
     """
     verdict = train_language_model(docs).identify(F.col("text"))
     return docs.where(verdict["score"] >= MIN_LANGUAGE_SHARE)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies."""
+    """Keep the lowest id of each group of exact and near copies.
+
+    Of rows with one id, one stays at most. Rows without an id or without words are in no group.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents to meet the sources' weights, in training order."""
+    """Leave out and repeat documents to meet the sources' weights, in training order.
+
+    A repeat keeps its id. Null is a source of its own, and a row without words is never taken.
+    """
     schedule = ramp_schedule(docs, SOURCE_WEIGHTS)
     return in_training_order(plan_curriculum(docs, schedule, word_count(F.col("text"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its packed ids and its place in a sequence."""
+    """One row per piece of a document, with its packed ids and its place in a sequence.
+
+    Every input row is packed on its own, repeated or not. A null or empty text is the end id alone.
+    """
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     pieces = cut_pieces(docs, tokenizer, max_length=SEQUENCE_LENGTH, end_id=END_ID)
     return pack_pieces(pieces, max_length=SEQUENCE_LENGTH)

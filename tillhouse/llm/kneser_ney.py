@@ -3,7 +3,7 @@
 The model is the unpruned counts of `ngram_counts` and three discounts per order. Workers map the
 sorted hash arrays into memory and work out probabilities as they score, so scoring needs neither a
 shuffle nor a broadcast. The arrays take about seven bytes per distinct n-gram and must be within
-reach of every worker: train on a reference corpus, and score any amount of text with it.
+reach of every worker: train on a chosen corpus, and score any amount of text with it.
 
 A text is one sentence. Its tokens are the stretches between ASCII white space, with A to Z in lower
 case, and then an end. The lowest order is interpolated with equal chances for every known token
