@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.dimensions import DIMENSIONS, Dimension
 from tillhouse.model.feeds import FEEDS, SALES, Feed
-from tillhouse.model.tables import DIM_DATE, FACT, REJECTS, SALES_IDS, STAGING
+from tillhouse.model.tables import CURRENT_MEMBERS, DIM_DATE, FACT, REJECTS, SALES_IDS, STAGING
 from tillhouse.operators.frames import sum_figures
 from tillhouse.operators.merge import known_keys
 from tillhouse.plans import calendar, publication, reconciliation
@@ -43,12 +43,16 @@ def verify_batch(run: Run) -> None:
     last_keyed = run.before.last_run(FACT)
     facts, members, days = run.appended(FACT), read_dimensions(run), run.read(DIM_DATE)
     staged = calendar.covered_sales(run.read_appended(STAGING[SALES], last_keyed), days)
+    rewritten = {
+        each: rows if run.last_run(CURRENT_MEMBERS[each]) == run.run_id else rows.limit(0)
+        for each, rows in members.items()
+    }
 
     def new_rows() -> dict[str, int | Decimal]:
         measures = [
             publication.key_faults(facts),
             publication.dangling_facts(facts, members, days),
-            publication.bad_current_keys(members),
+            publication.bad_current_keys(rewritten),
             publication.net_difference(facts, staged),
         ]
         return sum_figures(measures).first().asDict()

@@ -53,11 +53,14 @@ def catch_up(
     A load is looked at again once its number of rows has changed. If its date was applied before,
     the rows that were not landed then are a second delivery.
     """
-    progress = read_progress(warehouse)
-    receipts = {load: f"{rows} rows" for load, rows in rows_per_load(feeds).items()}
-    waiting = [load for load in receipts if (load, receipts[load]) not in progress.settled]
+    progress, sizes = read_progress(warehouse), rows_per_load(feeds)
+    receipts = {load: f"{rows} rows" for load, rows in sizes.items()}
+    waiting = [load for load in sizes if (load, receipts[load]) not in progress.settled]
+    if known := [load for load in waiting if load in progress.applied]:
+        landed = rows_per_load(of_loads({feed: warehouse.read(RAW[feed]) for feed in feeds}, known))
+        waiting = [load for load in waiting if sizes[load] != landed.get(load)]
     with Scratch(warehouse.spark) as scratch:
-        if again := [load for load in waiting if load in progress.applied]:
+        if again := [load for load in waiting if load in known]:
             feeds = {
                 feed: scratch.save(rows.exceptAll(warehouse.read(RAW[feed]).where(in_loads(again))))
                 for feed, rows in of_loads(feeds, waiting).items()

@@ -9,7 +9,7 @@ from tillhouse.runtime.scratch import Scratch
 
 # A block is 2^6 consecutive keys, which are the bits of one long.
 _BLOCK_BITS = 6
-# How finely the blocks to look up are surveyed, and in how many ranges they reach the scan.
+# How finely the blocks to look up are mapped, and in how many ranges they reach the scan.
 ZONES = 4096
 SCAN_RANGES = 32
 
