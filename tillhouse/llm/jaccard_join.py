@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.parity_sketch import ShingleSets, Similarity, linked_pairs
 from tillhouse.llm.support.arrays import offsets_of, to_binaries
-from tillhouse.llm.support.frames import broadcast_if_few, hash_part, shuffles_released
+from tillhouse.llm.support.frames import (
+    broadcast_if_few,
+    hash_part,
+    shuffles_released,
+    small_batches,
+)
 from tillhouse.llm.support.links import TILE_REPORT, classes_of, report_tile
 from tillhouse.llm.support.texts import id_and_text, text_blocks
 from tillhouse.llm.support.workers import Batches, map_batches
@@ -71,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     texts = id_and_text(docs, F.expr(_VERSION).alias("version")).where("doc_id IS NOT NULL")
-    with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession), small_batches(docs.sparkSession):
         members = scratch.save(_members(texts, similarity, scratch))
         nodes = members.where(F.col("doc_id") == F.col("node"))
         prefixes = scratch.save(_prefixes(texts, nodes, similarity, scratch))
@@ -80,11 +85,11 @@ def _classes(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
         in_tiles = tiles.select(F.explode(F.array("left", "right")).alias("block")).distinct()
         compared = scratch.save(placed.join(in_tiles, "block", "left_semi"))
         blocks = scratch.save(_blocks(texts, compared, similarity))
-    filled = tiles.join(blocks.toDF("left", "left_nodes"), "left").join(
-        blocks.toDF("right", "right_nodes"), "right"
-    )
-    reports = map_batches(filled, partial(_verify, similarity), TILE_REPORT)
-    return classes_of(members, reports, scratch)
+        filled = tiles.join(blocks.toDF("left", "left_nodes"), "left").join(
+            blocks.toDF("right", "right_nodes"), "right"
+        )
+        reports = map_batches(filled, partial(_verify, similarity), TILE_REPORT)
+        return classes_of(members, reports, scratch)
 
 
 def _members(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

@@ -1,7 +1,7 @@
 """DataFrame building blocks that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,21 +12,28 @@ from tillhouse.runtime.scratch import Scratch
 BROADCAST_ROWS = 1_000_000
 ROWS_PER_SLICE = 100_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files as soon as it ends, for steps that are stored.
 
     Otherwise they fill the executors' disks until the application next collects its garbage.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send rows to Python 4 MB at a time, for steps whose shuffles fill the executors' heaps."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 22))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def parts_for(amount: int, per_part: int) -> int:
