@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.support.arrays import distinct, ranges, run_starts
-from tillhouse.llm.support.frames import parts_for
+from tillhouse.llm.support.frames import parts_for, shuffles_released
 from tillhouse.llm.support.hash_tables import HashTable, MappedTable, hash_columns
 from tillhouse.llm.support.texts import BLOCK_BYTES, Texts, id_and_text, text_blocks
 from tillhouse.llm.support.workers import Batches, map_batches
@@ -99,12 +99,13 @@ def count_ngrams(
 ) -> NgramCounts:
     """Count every n-gram up to `order` of every text, without pruning, into tables in `folder`."""
     texts = id_and_text(docs).select("text")
-    counts = _count_words(texts, folder, order, entries_per_shard)
-    parcels = map_batches(texts, partial(_count_highest_order, counts), _PARCELS)
-    for length in range(order, 0, -1):
-        store = partial(_store_ngrams, counts, length)
-        parcels = _per_shard(parcels, counts.table(length), store, _PARCELS)
-    parcels.write.format("noop").mode("append").save()
+    with shuffles_released(docs.sparkSession):
+        counts = _count_words(texts, folder, order, entries_per_shard)
+        parcels = map_batches(texts, partial(_count_highest_order, counts), _PARCELS)
+        for length in range(order, 0, -1):
+            store = partial(_store_ngrams, counts, length)
+            parcels = _per_shard(parcels, counts.table(length), store, _PARCELS)
+        parcels.write.format("noop").mode("append").save()
     return counts
 
 
