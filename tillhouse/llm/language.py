@@ -14,16 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.support.arrays import list_sums, owners_of, run_starts, to_lists
+from tillhouse.llm.support.frames import hash_part
 from tillhouse.llm.support.texts import Texts, id_and_text
 from tillhouse.llm.support.workers import map_texts
 from tillhouse.llm.word_crf import WordCrf, letter_runs
+from tillhouse.operators.dedup import top_per_key
 
 UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 3_000
 # The model takes half a megabyte per language.
 MAX_LANGUAGES = 256
 
-_DOCUMENTS_PER_LANGUAGE = 1_000
+# A language is thinned out in lots, so that at most a thousand of its rows meet in one task.
+_LOTS_PER_LANGUAGE = 250
+_DOCUMENTS_PER_LOT = 4
 _EXCERPTS_PER_DOCUMENT = 8
 _EXCERPT_CHARACTERS = 160
 # A task holds a few numbers per word and language, so more languages mean smaller blocks.
@@ -78,15 +82,10 @@ def _excerpts(docs: DataFrame, max_documents: int) -> DataFrame:
     """Stretches from all over the sampled texts. Only the hashes of texts are ranked."""
     labelled = id_and_text(docs, F.col("lang").cast("string"), F.xxhash64("text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    lots = labelled.select("lang", "draw", hash_part(_LOTS_PER_LANGUAGE, "draw").alias("lot"))
+    shortlist = top_per_key(lots.distinct(), ["lang", "lot"], ["draw"], _DOCUMENTS_PER_LOT)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = (
-        labelled.select("lang", "draw")
-        .distinct()
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= _DOCUMENTS_PER_LANGUAGE)
-        .orderBy("turn", "draw", "lang")
-        .limit(max_documents)
-    )
+    drawn = shortlist.withColumn("turn", turn).orderBy("turn", "draw", "lang").limit(max_documents)
     length = F.length("text")
     stride = F.greatest(F.ceil(length / _EXCERPTS_PER_DOCUMENT), F.lit(_EXCERPT_CHARACTERS))
     excerpts = F.transform(
