@@ -65,9 +65,8 @@ def test_classes_equal_brute_force(spark, similarity):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_classes_are_the_same_with_small_tiles_and_distributed_components(spark, monkeypatch):
+def test_classes_are_the_same_with_small_tiles_and_no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "NODES_PER_BLOCK", 8)
-    monkeypatch.setattr(tile_links, "EDGES_PER_TASK", 0)
     monkeypatch.setattr("tillhouse.llm.support.frames.BROADCAST_ROWS", -1)
     rows = families(9)
     found = jaccard_classes(documents(spark, rows))

@@ -2,6 +2,7 @@
 
 A tile compares two blocks of bounded size. It never emits the pairs that it links. It reports one
 row per linked node, with its number of links and the lowest node that it reaches within the tile.
+Those spanning edges are contracted into components by the whole cluster, however few they are.
 """
 
 import numpy as np
@@ -9,16 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.support.workers import Batches, map_batches
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import lookup_join
 from tillhouse.runtime.scratch import Scratch
 
 TILE_REPORT = "node long, root long, links long"
 
-# So many edges take 16 MB. Up to here one task joins them up, beyond it the whole cluster.
-EDGES_PER_TASK = 1_000_000
-
 
 def report_tile(
     ids: tuple[np.ndarray, np.ndarray], copies: tuple[np.ndarray, np.ndarray], linked: np.ndarray
@@ -41,7 +38,7 @@ def classes_of(members: DataFrame, reports: DataFrame, scratch: Scratch) -> Data
     nodes = scratch.save(
         reports.groupBy("node")
         .agg(F.sum("links").alias("links"))
-        .join(_components(edges, scratch), "node")
+        .join(connected_components(edges, scratch).drop("component_size"), "node")
     )
     return (
         lookup_join(members, nodes, ["node"])
@@ -51,19 +48,6 @@ def classes_of(members: DataFrame, reports: DataFrame, scratch: Scratch) -> Data
     )
 
 
-def _components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    def join_up(batches: Batches) -> Batches:
-        ends = [np.column_stack(batch.columns) for batch in batches]
-        if ends:
-            nodes, codes = np.unique(np.concatenate(ends), return_inverse=True)
-            lowest = nodes[_lowest_reachable(len(nodes), *codes.reshape(-1, 2).T)]
-            yield pa.record_batch({"node": nodes, "component": lowest})
-
-    if edges.count() > EDGES_PER_TASK:
-        return connected_components(edges, scratch).select("node", "component")
-    return map_batches(edges.repartition(1), join_up, "node long, component long")
-
-
 def _lowest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For nodes 0 to `count` - 1, the lowest in their component, by hooking and pointer jumping."""
     roots = np.arange(count)
