@@ -13,7 +13,6 @@ from tests.support.rows import bag, tuples
 from tillhouse.llm import jaccard_join
 from tillhouse.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tillhouse.llm.parity_sketch import ShingleSets, Similarity
-from tillhouse.llm.support import links as tile_links
 from tillhouse.llm.support.texts import Texts
 
 
