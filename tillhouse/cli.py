@@ -12,6 +12,7 @@ from tillhouse.jobs import checks, daily
 from tillhouse.jobs.arrivals import take_arrivals
 from tillhouse.jobs.audit import batch_log
 from tillhouse.jobs.backfill import rebuild_facts
+from tillhouse.jobs.erasure import contacts_by_layer, erase_opted_out
 from tillhouse.jobs.incoming import delivery_report, process_incoming
 from tillhouse.jobs.initial_load import initial_load, reload_raw
 from tillhouse.jobs.profile import store_profile
@@ -84,6 +85,13 @@ def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return layer_sizes(withdraw_batch(warehouse.spark, warehouse.root, batch_date))
 
 
+def _erase_opted_out(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """Rewrite the customer tables without the email and phone of those who have opted out."""
+    for folder in erase_opted_out(warehouse):
+        log.warning("To complete the erasure, remove %s", folder)
+    return contacts_by_layer(warehouse)
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Apply the drops that have arrived in a landing folder since the last time."""
     update_warehouse(stream_drops(warehouse.spark, args.landing_dir), warehouse).awaitTermination()
@@ -163,6 +171,7 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "catch-up": (_catch_up, ("data_dir",)),
     "arrivals": (_arrivals, ("data_dir",)),
     "withdraw": (_withdraw, ("batch_date",)),
+    "erase-opted-out": (_erase_opted_out, ()),
     "stream": (_stream, ("landing_dir",)),
     "profile": (_profile, ("report_dir",)),
     "check": (_check, ()),

@@ -66,6 +66,13 @@ def update_star_only(run: Run, feeds: RawFeeds) -> None:
     append_facts(run)
 
 
+def load_master(run: Run, dimension: Dimension, raw: DataFrame) -> None:
+    """Take one master alone through all its layers: raw, rejects, staging and dimension."""
+    feed, into_dimension = dimension.feed, partial(merge_dimension, run, dimension)
+    stage = partial(stage_master, run, feed, raw, into_dimension)
+    together(run.spark, stage, partial(land_raw, run, {feed: raw}))
+
+
 def land_raw(run: Run, feeds: RawFeeds) -> None:
     """Append rows to the raw tables as they came, in one folder per batch date."""
     together(run.spark, *(partial(run.append, RAW[feed], rows) for feed, rows in feeds.items()))

@@ -232,6 +232,10 @@ FILE_FAULTS = Table(
     },
 )
 
+ERASURES = Table(
+    "audit/erasures", {"erased_at": "timestamp_ntz", "layer": "string", "rows_erased": "bigint"}
+)
+
 MONTHLY_TOTALS = Table(
     "marts/monthly_totals", {"year_month": "string", "total_lines": "bigint", "total_net": TOTAL}
 )
@@ -300,6 +304,7 @@ ALL_TABLES = (
     BATCH_EVENTS,
     FILE_LEDGER,
     FILE_FAULTS,
+    ERASURES,
     MONTHLY_TOTALS,
     MONTHLY_REFRESHES,
     STORE_REVENUE_ADDITIONS,

@@ -1,4 +1,4 @@
-"""Second deliveries, late deliveries and a withdrawal, on the warehouse of a folder's loads."""
+"""Second and late deliveries, a withdrawal and an erasure, on the warehouse of a folder's loads."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, total_or_zero
-from tillhouse.jobs import checks, daily
+from tillhouse.jobs import checks, daily, steps
 from tillhouse.jobs.arrivals import take_arrivals
 from tillhouse.jobs.audit import batch_log, read_progress
+from tillhouse.jobs.erasure import contacts_by_layer, erase_opted_out
 from tillhouse.jobs.withdrawal import withdraw_batch
 from tillhouse.model.dimensions import CUSTOMER, DIMENSIONS
-from tillhouse.model.feeds import LOAD
+from tillhouse.model.feeds import CUSTOMERS, LOAD
 from tillhouse.model.tables import BATCH_COUNTERS, CURRENT_MEMBERS, FACT
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.scd import IS_CURRENT, VALID_FROM, VALID_TO
 from tillhouse.plans.batches import changed_facts
 from tillhouse.plans.facts import VERSION_COLUMNS, VERSION_NAMES, describe
 from tillhouse.sources.arrivals import DELIVERY_ID, Arrival, read_arrivals
-from tillhouse.sources.feeds import daily_batches, loads_in, read_feeds
+from tillhouse.sources.feeds import daily_batches, loads_in, read_feed, read_feeds
 from tillhouse.sources.star import read_dimension, read_dimensions
 from tillhouse.sources.warehouse import Tables, Warehouse
 
@@ -103,6 +104,20 @@ def batch_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def opt_out_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all customers, erase the email and phone of the opted-out, and count what is left.
+
+    There is one row for each of the layers raw, staging, rejects and dimension. The warehouse is a
+    temporary one, so the files with the real values are removed as well.
+    """
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.run() as run:
+        steps.load_master(run, CUSTOMER, read_feed(spark, data_dir, CUSTOMERS))
+    if left_over := erase_opted_out(warehouse):
+        raise OSError(f"Could not remove {left_over}")
+    return contacts_by_layer(warehouse)
+
+
 def _warehouse_of_all_loads(spark: SparkSession, data_dir: str) -> Warehouse:
     feeds, warehouse = read_feeds(spark, data_dir), Warehouse.temporary(spark)
     daily.apply_batches(warehouse, feeds, [None, *loads_in(daily_batches(feeds))])

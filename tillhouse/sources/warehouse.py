@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.feeds import Load, load_order
 from tillhouse.model.tables import Table
 from tillhouse.operators.frames import no_rows
-from tillhouse.runtime.files import create_folder, create_marker, list_names
+from tillhouse.runtime.files import create_folder, create_marker, list_names, locate
 from tillhouse.runtime.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -198,10 +198,14 @@ class Warehouse(Tables):
         super().__init__(spark, root, frozenset())
         self._run_ids = frozenset(self._done_runs())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Self:
+    @staticmethod
+    def temporary(spark: SparkSession) -> "TemporaryWarehouse":
         """An empty warehouse in the shared folder that lasts as long as the application."""
-        return cls(spark, Scratch(spark).path("warehouse"))
+        return TemporaryWarehouse(spark)
+
+    def give_up_unused(self, table: Table) -> list[str]:
+        """The table's unused folders that are left for their owner to remove, which is all."""
+        return self.unused_folders(table)
 
     def has_run(self, label: str) -> bool:
         """Whether a run with this label is done. Lets a replayed stream batch be skipped."""
@@ -236,3 +240,17 @@ class Warehouse(Tables):
     def _done_runs(self) -> dict[int, str]:
         done = (name.removesuffix(".done") for name in self._markers() if name.endswith(".done"))
         return {int(run_id): label for run_id, _, label in (name.partition(".") for name in done)}
+
+
+class TemporaryWarehouse(Warehouse):
+    """A warehouse in a new folder of its own making, and so the only kind that removes anything."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, Scratch(spark).path("warehouse"))
+
+    def give_up_unused(self, table: Table) -> list[str]:
+        """Remove the table's unused folders. Frames that were read from them stop working."""
+        for folder in self.unused_folders(table):
+            system, location = locate(self.spark, folder)
+            system.delete(location, True)
+        return self.unused_folders(table)
