@@ -18,7 +18,8 @@ from tillhouse.sources.warehouse import Warehouse
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -67,8 +68,9 @@ def compiled(spark) -> Iterator[None]:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, and hot keys salted."""
+    """Make small tables take the paths of large ones: no broadcasts, salted keys and upserts."""
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_ROWS_PER_PART", 4)
+    monkeypatch.setattr("tillhouse.sources.warehouse.SMALL_TABLE_BYTES", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -44,7 +44,7 @@ from tillhouse.model.tables import (
 )
 from tillhouse.queries.sql import expected_sql
 from tillhouse.sources.deliveries import Deliveries, read_delivery_tables
-from tillhouse.sources.feeds import loads_in, read_feeds
+from tillhouse.sources.feeds import loads_in, of_loads, read_feeds
 from tillhouse.sources.landing import drop_loads, stream_drops
 from tillhouse.sources.star import read_dimension
 from tillhouse.sources.warehouse import Warehouse
@@ -314,3 +314,35 @@ def test_landed_files_are_not_landed_again(spark, warehouse, messy_dir):
     ledger, raw_sales = warehouse.read(FILE_LEDGER), warehouse.read(RAW[SALES])
     assert_matches_sql(ledger, messy_dir, expected_sql("file_disposition_ledger"))
     assert_matches_sql(raw_sales, messy_dir, expected_sql("raw_batch_append"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_large_masters_get_the_same_rows_from_their_changes_alone(
+    spark, messy_dir, warehouse, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_UPSERT_SHARE", 100)
+    feeds = read_feeds(spark, messy_dir, [CUSTOMERS])
+    for load in loads_in(feeds):
+        with warehouse.run() as run:
+            steps.load_master(run, CUSTOMER, of_loads(feeds, [load])[CUSTOMERS])
+    for table in (STAGING[CUSTOMERS], CURRENT_MEMBERS[CUSTOMER]):
+        first, *later = warehouse.parts(table)
+        assert first.run_id == 1 and len(later) > 1
+    staged, members = warehouse.read(STAGING[CUSTOMERS]), read_dimension(warehouse, CUSTOMER)
+    assert_matches_sql(staged, messy_dir, expected_sql("stage_customer_upsert"))
+    assert_matches_sql(members, messy_dir, expected_sql("dim_customer_scd2_merge"))
+    assert set(bag(members, CUSTOMER.key).values()) == {1}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_changed_customer_is_one_written_row_and_takes_the_new_sales(spark, shop):
+    records = {
+        CUSTOMERS: [customer(9, "C1", "PLATINUM")],
+        SALES: [sale(50, "2024-04-11 12:00:00", "C1,SKU1,ST1", KETTLE)],
+    }
+    daily.apply_batches(shop, raw_feeds(spark, {APRIL_11: records}), [APRIL_11])
+    for table in (STAGING[CUSTOMERS], CURRENT_MEMBERS[CUSTOMER]):
+        written = spark.read.parquet(f"{shop.root}/{table.name}/{shop.parts(table)[-1].folder}")
+        assert tuples(written, "customer_id", "loyalty_tier") == [("C1", "PLATINUM")]
+    new_fact = shop.read(FACT).where("sales_id = 50")
+    assert tuples(new_fact, CUSTOMER.key) == tuples(written, CUSTOMER.key)

@@ -16,7 +16,7 @@ from tillhouse.model.feeds import CUSTOMERS
 from tillhouse.model.tables import ERASURES, REJECTS
 from tillhouse.sources.warehouse import Tables, Warehouse
 
-# C1 opts out with the batch, which also repeats and garbles it. C2 opts in again, and c1 is another.
+# C1 opts out with the batch, which also repeats and garbles it. C2 opts in again; c1 is another.
 LOADS = {
     None: [
         customer(1, "C1", "BRONZE"),
@@ -71,7 +71,8 @@ def shop(spark, loaded_root, tmp_path) -> Warehouse:
     return Warehouse(spark, str(shutil.copytree(loaded_root, tmp_path / "shop")))
 
 
-def test_only_the_contacts_of_the_opted_out_change_and_only_once(shop, as_if_large):
+@pytest.mark.usefixtures("as_if_large")
+def test_only_the_contacts_of_the_opted_out_change_and_only_once(shop):
     expected = contents(shop, redacting="C1")
     for _ in range(2):
         erase_opted_out(shop)
@@ -107,6 +108,18 @@ def test_a_stopped_erasure_changes_nothing_and_its_rerun_leaves_no_copy(spark, m
     assert contents(warehouse) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_values_that_an_upsert_only_covers_are_erased_too(spark):
+    warehouse = Warehouse.temporary(spark)
+    plain = customer(1, "C1", "GOLD", opt_out="Y")
+    for record in (plain, plain.replace("c1@example.com,-555-0100", "REDACTED,REDACTED")):
+        raw = raw_feeds(spark, {BATCH_DATE: {CUSTOMERS: [record]}})[CUSTOMERS]
+        with warehouse.run() as run:
+            steps.stage_master(run, CUSTOMERS, raw)
+    assert files_with_values(warehouse.root)
+    assert erase_opted_out(warehouse) == files_with_values(warehouse.root) == []
+
+
 def test_an_empty_warehouse_has_nothing_to_erase(warehouse):
     assert erase_opted_out(warehouse) == []
     assert tuples(contacts_by_layer(warehouse)) == [(layer, 0, 0, 0, 0, 0) for layer in LAYERS]

@@ -1,5 +1,6 @@
 """Runs become visible wholly or not at all, and scratch folders clean up only after themselves."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import frame, tuples
+from tests.support.rows import bag, frame, tuples
 from tillhouse.model.tables import Table
 from tillhouse.runtime.parallel import together
 from tillhouse.runtime.scratch import Scratch, shared_folder
@@ -39,6 +40,24 @@ def test_a_table_is_its_last_snapshot_and_the_appends_since(spark, warehouse):
     assert Path(replaced).name == "part=00000001-append"
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_table_stores_only_its_changes_until_they_are_many(spark, warehouse):
+    table, expected = Table("demo/prices", {"price": "bigint", "item": "bigint"}, key="item"), {}
+    changes = [
+        ({item: item for item in range(5000)}, ["snapshot"]),
+        ({1: 10, -1: 7}, ["snapshot", "upsert"]),
+        ({1: None, 2: 20}, ["snapshot", "upsert", "upsert"]),
+        ({item: -item for item in range(2, 3000)}, ["snapshot", "upsert", "upsert", "upsert"]),
+        ({3: 30}, ["snapshot"]),
+    ]
+    for prices, kinds in changes:
+        with warehouse.run() as run:
+            run.upsert(table, frame(spark, "item bigint, price bigint", prices.items()))
+        expected |= prices
+        assert [part.kind for part in warehouse.parts(table)] == kinds
+        assert bag(warehouse.read(table)) == Counter(zip(expected.values(), expected))
+
+
 def test_only_the_run_itself_sees_its_writes_until_it_is_done(spark, warehouse):
     with warehouse.run("first") as run:
         run.append(NUMBERS, numbers(spark, 1))

@@ -23,7 +23,7 @@ from tillhouse.model.tables import (
 from tillhouse.operators.frames import local_rows, union_all, union_labelled
 from tillhouse.plans.erasure import IS_ERASED, contact_census, opted_out_ids, without_contacts
 from tillhouse.runtime.parallel import together
-from tillhouse.sources.warehouse import Run, Tables, Warehouse
+from tillhouse.sources.warehouse import UPSERT, Run, Tables, Warehouse
 
 LAYERS = {
     "raw": (RAW[CUSTOMERS],),
@@ -61,8 +61,9 @@ def contacts_by_layer(tables: Tables) -> DataFrame:
 
 
 def _erase(run: Run, table: Table, ids: DataFrame) -> int:
+    """A table with upserts is always rewritten, since its files also hold overwritten rows."""
     rows = without_contacts(run.before.read(table), ids)
     erased = rows.where(IS_ERASED).count()
-    if erased:
+    if erased or any(part.kind == UPSERT for part in run.parts(table)):
         run.replace(table, rows)
     return erased

@@ -26,8 +26,8 @@ from tillhouse.model.tables import (
     SALES_IDS,
     STAGING,
 )
-from tillhouse.operators.merge import key_blocks, known_keys, upsert
-from tillhouse.operators.scd import IS_CURRENT
+from tillhouse.operators.merge import key_blocks, known_keys
+from tillhouse.operators.scd import IS_CURRENT, close_versions
 from tillhouse.plans import dimensions, staging
 from tillhouse.plans.calendar import build_calendar, covered_sales
 from tillhouse.plans.facts import resolve_keys
@@ -184,11 +184,13 @@ def _merge_versions(run: Run, dimension: Dimension, kept: DataFrame) -> None:
     closed = {load: replacing for load, replacing, _ in counts}
     inserted = {load: versions for load, _, versions in counts}
 
-    merged, is_current = dimensions.add_versions(current, opened, dimension), F.col(IS_CURRENT)
+    keyed, is_current = dimensions.keyed_versions(current, opened, dimension), F.col(IS_CURRENT)
     writes = []
     if inserted or is_new:
-        writes.append(partial(run.replace, CURRENT_MEMBERS[dimension], merged.where(is_current)))
+        added = current.unionByName(keyed) if is_new else keyed
+        writes.append(partial(run.upsert, CURRENT_MEMBERS[dimension], added.where(is_current)))
     if any(closed.values()):
+        merged = close_versions(current, opened, dimension.natural_key).unionByName(keyed)
         writes.append(partial(run.append, CLOSED_VERSIONS[dimension], merged.where(~is_current)))
     together(run.spark, *writes)
     run.report(f"dim_{dimension.name}_closed", closed)
@@ -212,7 +214,7 @@ def _upsert_staged(run: Run, feed: Feed, kept: DataFrame, fresh: DataFrame) -> N
     counts = _rows_per_load(kept)
     if counts:
         latest = staging.latest_rows(fresh, feed).withColumnRenamed(LOAD, LAST_LOAD)
-        run.replace(STAGING[feed], upsert(run.read(STAGING[feed]), latest, feed.key))
+        run.upsert(STAGING[feed], latest)
     run.report(f"{feed.entity}_rows_upserted", counts)
 
 

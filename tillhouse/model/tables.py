@@ -16,7 +16,7 @@ class Table:
     """A table's folder under the warehouse root, its column types and its file layout.
 
     A table that `sets_aside` has its rows in a subfolder of each part, so that the write which
-    adds them can put other rows beside them.
+    adds them can put other rows beside them. One with a `key` takes upserts by that column.
     """
 
     name: str
@@ -24,6 +24,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     sets_aside: bool = False
+    key: str | None = None
 
     @property
     def schema(self) -> str:
@@ -49,10 +50,14 @@ def _staged_columns(feed: Feed) -> dict[str, str]:
     return {STAGED_NAMES.get(name, name): types.get(name, "string") for name in feed.columns}
 
 
+def _staged_master(name: str, feed: Feed) -> Table:
+    return Table(f"staging/{name}", {**_staged_columns(feed), LAST_LOAD: "date"}, key=feed.key)
+
+
 STAGING = {
-    STORES: Table("staging/store_information", {**_staged_columns(STORES), LAST_LOAD: "date"}),
-    PRODUCTS: Table("staging/product_master", {**_staged_columns(PRODUCTS), LAST_LOAD: "date"}),
-    CUSTOMERS: Table("staging/customer", {**_staged_columns(CUSTOMERS), LAST_LOAD: "date"}),
+    STORES: _staged_master("store_information", STORES),
+    PRODUCTS: _staged_master("product_master", PRODUCTS),
+    CUSTOMERS: _staged_master("customer", CUSTOMERS),
     SALES: Table(
         "staging/sales_transaction",
         {**_staged_columns(SALES), DQ_FLAG: "string", LOAD: "date"},
@@ -99,19 +104,19 @@ REJECTS = {
 }
 
 
-def _dimension(dimension: Dimension, rows: str) -> Table:
+def _dimension(dimension: Dimension, rows: str, key: str | None = None) -> Table:
     """Besides its attributes, each row records the load that first brought it."""
     staged = STAGING[dimension.feed].columns
     columns = {dimension.key: "bigint", dimension.natural_key: "string"}
     columns |= {name: staged[name] for name in dimension.attributes}
     if dimension.keeps_history:
         columns |= {"valid_from": "date", "valid_to": "date", "is_current": "boolean"}
-    return Table(f"dw/dim_{dimension.name}_{rows}", {**columns, LOAD: "date"})
+    return Table(f"dw/dim_{dimension.name}_{rows}", {**columns, LOAD: "date"}, key=key)
 
 
 # A closed version never changes again. Kept apart, history is only appended to, and a batch
-# compares with and rewrites no more than the current rows.
-CURRENT_MEMBERS = {dimension: _dimension(dimension, "current") for dimension in DIMENSIONS}
+# compares with no more than the current rows.
+CURRENT_MEMBERS = {each: _dimension(each, "current", each.natural_key) for each in DIMENSIONS}
 CLOSED_VERSIONS = {dimension: _dimension(dimension, "closed") for dimension in HISTORY_DIMENSIONS}
 
 DIM_DATE = Table(

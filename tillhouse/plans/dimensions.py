@@ -47,14 +47,18 @@ def new_versions(
     return versions.selectExpr(*_unkeyed_columns(dimension), REPLACES)
 
 
-def add_versions(current: DataFrame, opened: DataFrame, dimension: Dimension) -> DataFrame:
-    """The `current` versions, closed where replaced, and the `new_versions` with their keys.
+def keyed_versions(current: DataFrame, opened: DataFrame, dimension: Dimension) -> DataFrame:
+    """The `new_versions` with keys above those of the `current` ones.
 
     A version's successor has a higher key, so the highest key so far is always a current one.
     """
-    key = dimension.natural_key
-    keyed = assign_keys(opened.drop(REPLACES), current, dimension.key, LOAD, [key])
-    return scd.close_versions(current, opened, key).unionByName(keyed)
+    return assign_keys(opened.drop(REPLACES), current, dimension.key, LOAD, [dimension.natural_key])
+
+
+def add_versions(current: DataFrame, opened: DataFrame, dimension: Dimension) -> DataFrame:
+    """The `current` versions, closed where replaced, and the `new_versions` with their keys."""
+    keyed = keyed_versions(current, opened, dimension)
+    return scd.close_versions(current, opened, dimension.natural_key).unionByName(keyed)
 
 
 def latest_members(kept: DataFrame, dimension: Dimension) -> DataFrame:

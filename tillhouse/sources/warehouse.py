@@ -2,6 +2,7 @@
 
     <root>/<layer>/<table>/part=00000007-snapshot/   the whole table as of run 7
     <root>/<layer>/<table>/part=00000009-append/     rows that run 9 added
+    <root>/<layer>/<table>/part=00000009-upsert/     or, in a table with a key, inserted and changed
     <root>/_runs/00000009.started
     <root>/_runs/00000009.done                       created last
 
@@ -21,14 +22,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import Load, load_order
 from tillhouse.model.tables import Table
+from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.frames import no_rows
+from tillhouse.operators.merge import upsert
 from tillhouse.runtime.files import create_folder, create_marker, list_names, locate
 from tillhouse.runtime.scratch import Scratch
+from tillhouse.runtime.sizes import estimated_bytes
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT = "snapshot"
 APPEND = "append"
+UPSERT = "upsert"
+
+# Upserts cost every reader a join. A table is rewritten instead while that is one task's work, and
+# whenever its upserts have grown to this share of it.
+SMALL_TABLE_BYTES = 64 * 1024 * 1024
+MAX_UPSERT_SHARE = 0.2
 
 _KEPT = "kept"
 _KEPT_ROWS, _OTHER_ROWS = f"{_KEPT}=true", f"{_KEPT}=false"
@@ -78,7 +88,12 @@ class Tables:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return self._read_parts(table, self.parts(table))
+        others, upserts = self._parts_by_role(table)
+        rows = self._read_parts(table, others)
+        if not upserts:
+            return rows
+        newest = keep_first(self._read_parts(table, upserts, "part"), [table.key], [F.desc("part")])
+        return upsert(rows, newest.drop("part"), table.key).selectExpr(*table.columns)
 
     def read_appended(self, table: Table, after_run: int) -> DataFrame:
         """The rows that later runs added to a table; older folders are not opened."""
@@ -86,7 +101,7 @@ class Tables:
         return self._read_parts(table, [part for part in later if part.kind == APPEND])
 
     def parts(self, table: Table) -> list[Part]:
-        """The parts that make up the table: its last snapshot and the appends since."""
+        """The parts that make up the table: its last snapshot and what was written since."""
         parts = self._all_parts(table)
         start = max((part.run_id for part in parts if part.kind == SNAPSHOT), default=0)
         return [part for part in parts if part.run_id >= start]
@@ -112,6 +127,11 @@ class Tables:
         """
         _followers[topic] = self.root, follower
 
+    def _parts_by_role(self, table: Table) -> tuple[list[Part], list[Part]]:
+        parts = self.parts(table)
+        upserts = [part for part in parts if part.kind == UPSERT]
+        return [part for part in parts if part.kind != UPSERT], upserts
+
     def _listed(self, table: Table) -> list[Part]:
         names = list_names(self.spark, self._folder(table))
         return sorted(Part.of_folder(name) for name in names if name.startswith("part="))
@@ -129,12 +149,12 @@ class Tables:
         path = self._path(table, part)
         return f"{path}/{_KEPT_ROWS}" if table.sets_aside else path
 
-    def _read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+    def _read_parts(self, table: Table, parts: Sequence[Part], *extra: str) -> DataFrame:
         if not parts:
             return no_rows(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema).option("basePath", self._folder(table))
         rows = reader.parquet(*(self._rows_path(table, part) for part in parts))
-        return rows.selectExpr(*table.columns)
+        return rows.selectExpr(*table.columns, *extra)
 
 
 class Run(Tables):
@@ -170,6 +190,17 @@ class Run(Tables):
         """Make `rows` the whole table, at most once in a run, and return them as stored."""
         return self._write(table, rows, SNAPSHOT, "errorifexists")
 
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """Insert or overwrite whole rows, each key once, as the table's only write in this run."""
+        size, upserted = (
+            estimated_bytes(self._read_parts(table, parts)) if parts else 0
+            for parts in self._parts_by_role(table)
+        )
+        if size <= SMALL_TABLE_BYTES or upserted >= MAX_UPSERT_SHARE * size:
+            self.replace(table, upsert(self.read(table), changes, table.key))
+        else:
+            self._write(table, changes, UPSERT, "errorifexists")
+
     def appended(self, table: Table) -> DataFrame:
         """The rows that this run has added to a table."""
         return self.read_appended(table, after_run=self.run_id - 1)
