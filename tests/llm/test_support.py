@@ -107,7 +107,7 @@ def test_a_hash_index_finds_what_it_holds_and_nothing_else(size, stored_as):
     assert found.tolist() == [*range(size), *[-1] * 500]
 
 
-def test_arrays_in_a_remote_store_are_fetched_once_and_mapped(tmp_path, monkeypatch):
+def test_arrays_in_a_remote_store_are_fetched_once_per_version(tmp_path, monkeypatch):
     store, resolve = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), task_files._resolve
     monkeypatch.setattr(
         task_files, "_resolve", lambda path: resolve(path) if path[0] == "/" else (store, path)
@@ -118,3 +118,5 @@ def test_arrays_in_a_remote_store_are_fetched_once_and_mapped(tmp_path, monkeypa
         mapped = task_files.map_arrays("remote/arrays")["values"]
         assert (mapped.tolist(), mapped.flags.owndata) == ([0, 1, 2, 3, 4], False)
     assert len(list((tmp_path / "fetched").iterdir())) == 1
+    task_files.save_arrays("remote/arrays", {"values": np.arange(50, dtype=np.uint16)})
+    assert task_files.map_arrays("remote/arrays")["values"].tolist() == list(range(50))

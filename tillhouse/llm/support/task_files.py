@@ -56,11 +56,13 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
 
 
 def _mappable(path: str) -> str:
-    """The file itself if it is mounted, else a copy among the executor's fetched files."""
+    """The file itself if it is mounted, else a copy of its present version on the executor."""
     system, name = _resolve(path)
     if isinstance(system, fs.LocalFileSystem):
         return name
-    copy = os.path.join(SparkFiles.getRootDirectory(), xxhash.xxh3_128_hexdigest(path.encode()))
+    info = system.get_file_info(name)
+    version = f"{path} {info.size} {info.mtime_ns}".encode()
+    copy = os.path.join(SparkFiles.getRootDirectory(), xxhash.xxh3_128_hexdigest(version))
     if not os.path.exists(copy):
         with system.open_input_stream(name, compression=None) as source, create_file(copy) as sink:
             while chunk := source.read(1 << 22):
