@@ -11,6 +11,7 @@ from tillhouse.model.tables import (
     MONTHLY_TOTALS,
     STAGING,
     STORE_REVENUE_ADDITIONS,
+    Table,
 )
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.frames import sum_figures
@@ -24,17 +25,16 @@ _MONTH = "year_month"
 
 def refresh_monthly_totals(run: Run) -> None:
     """Merge newly staged sales into their months, and record what each load did to each month."""
-    staged = run.read_appended(STAGING[SALES], after_run=run.last_run(MONTHLY_TOTALS))
-    stored = run.read(MONTHLY_TOTALS)
-    refreshes = run.append(MONTHLY_REFRESHES, month_refreshes(sales_lines(staged), stored))
+    lines, stored = _uncounted_lines(run, MONTHLY_TOTALS), run.read(MONTHLY_TOTALS)
+    refreshes = run.append(MONTHLY_REFRESHES, month_refreshes(lines, stored))
     latest = keep_first(refreshes, [_MONTH], [F.desc_nulls_last(LOAD)]).select(stored.columns)
     run.replace(MONTHLY_TOTALS, upsert(stored, latest, _MONTH))
 
 
 def add_store_revenue(run: Run) -> None:
     """Append what the newly staged sales add to their store-days, and touch no other day."""
-    staged = run.read_appended(STAGING[SALES], after_run=run.last_run(STORE_REVENUE_ADDITIONS))
-    run.append(STORE_REVENUE_ADDITIONS, daily_revenue(sales_lines(staged)))
+    lines = _uncounted_lines(run, STORE_REVENUE_ADDITIONS)
+    run.append(STORE_REVENUE_ADDITIONS, daily_revenue(lines))
 
 
 def daily_store_revenue(tables: Tables) -> DataFrame:
@@ -68,3 +68,10 @@ def month_refreshes(new_lines: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumns(totals)
         .withColumn("restated", F.col("total_lines") > F.col("added_lines"))
     )
+
+
+def _uncounted_lines(run: Run, totals: Table) -> DataFrame:
+    """New totals start from the staged table as it stands: a withdrawal replaces its appends."""
+    if not run.has(totals):
+        return sales_lines(run.read(STAGING[SALES]))
+    return sales_lines(run.read_appended(STAGING[SALES], after_run=run.last_run(totals)))
