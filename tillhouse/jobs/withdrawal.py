@@ -14,8 +14,9 @@ from tillhouse.functions.dates import date_literal
 from tillhouse.jobs import audit, checks, steps
 from tillhouse.jobs.totals import recount_totals
 from tillhouse.model.dimensions import DIMENSIONS, Dimension
-from tillhouse.model.feeds import LOAD, SALES, load_order
+from tillhouse.model.feeds import LOAD, SALES, Load, load_order
 from tillhouse.model.tables import (
+    BATCH_EVENTS,
     CLOSED_VERSIONS,
     CURRENT_MEMBERS,
     FACT,
@@ -33,19 +34,20 @@ from tillhouse.plans import dimensions, staging
 from tillhouse.runtime.parallel import together
 from tillhouse.sources.feeds import in_loads
 from tillhouse.sources.star import read_dimension
-from tillhouse.sources.warehouse import Run, Tables, Warehouse
+from tillhouse.sources.warehouse import SNAPSHOT, Run, Tables, Warehouse
 
 
 def withdraw_batch(spark: SparkSession, warehouse_dir: str, batch_date: date) -> Warehouse:
     """Leave staging, rejects, dimensions and fact as if the batch had never come.
 
     Earlier loads keep their facts and keys. The date stays on record as applied, so no catch-up
-    takes it again. Raises ValueError unless the date is applied and not yet withdrawn, and also if
-    another date came late or twice, since the raw tables do not keep the order of arrival.
+    takes it again. A load that was only landed stays unapplied.
+
+    Raises ValueError unless the date is applied and not yet withdrawn, and also where the raw
+    tables cannot replay the others: if one came late or twice, or if a raw table has been replaced.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    withdrawn = [*_earlier_withdrawals(warehouse, batch_date), batch_date]
-    remains = ~in_loads(withdrawn).eqNullSafe(True)
+    remains = in_loads(_remaining_loads(warehouse, batch_date))
     is_earlier = ~(F.col(LOAD) >= date_literal(batch_date)).eqNullSafe(True)
     attempt = audit.started(audit.read_progress(warehouse).last_batch_id + 1, batch_date)
     audit.announce(warehouse, attempt)
@@ -60,8 +62,8 @@ def withdraw_batch(spark: SparkSession, warehouse_dir: str, batch_date: date) ->
     return warehouse
 
 
-def _earlier_withdrawals(tables: Tables, batch_date: date) -> list[date]:
-    """The dates withdrawn so far, once the log has shown that this one can be."""
+def _remaining_loads(tables: Tables, batch_date: date) -> list[Load]:
+    """The applied loads that stay, once the log has shown that this one can be withdrawn."""
     ended = audit.batch_log(tables).where(F.col("error_message").isNull())
     attempts = ended.orderBy("batch_id").select("status", LOAD).collect()
     withdrawn = [load for status, load in attempts if status == WITHDRAWN]
@@ -71,7 +73,17 @@ def _earlier_withdrawals(tables: Tables, batch_date: date) -> list[date]:
     others = [load for load in applied if load != batch_date]
     if others != sorted(set(others), key=load_order):
         raise ValueError("Batches that came late or twice cannot be replayed as they arrived")
-    return withdrawn
+    if _applied_since_raw_reload(tables) < len(applied):
+        raise ValueError("A raw table has been replaced, so the applied loads cannot be replayed")
+    return [load for load in others if load not in withdrawn]
+
+
+def _applied_since_raw_reload(tables: Tables) -> int:
+    """How many loads were applied by the last run that replaced a raw table, or after it."""
+    parts = (part for table in RAW.values() for part in tables.parts(table))
+    reload = max((part.run_id for part in parts if part.kind == SNAPSHOT), default=1)
+    events = tables.read_appended(BATCH_EVENTS, after_run=reload - 1)
+    return events.where((F.col("status") == SUCCESS) & F.col("error_message").isNull()).count()
 
 
 def _redo_sales(run: Run, remains: Column, is_earlier: Column) -> None:
