@@ -104,6 +104,18 @@ def test_a_passage_in_every_document_brings_no_candidates(spark, monkeypatch):
     assert tiles[0].count() <= 3
 
 
+def test_a_crowd_of_heavily_edited_copies_fills_few_tiles(spark, monkeypatch):
+    rng, tiles, find_tiles = random.Random(5), [], jaccard_join._tiles
+    base = prose(rng, 200)
+    rows = [(at, edited(rng, base, 1 + at % 12)) for at in range(400)]
+    monkeypatch.setattr(
+        jaccard_join, "_tiles", lambda *tables: tiles.append(find_tiles(*tables)) or tiles[0]
+    )
+    found = jaccard_classes(documents(spark, rows))
+    assert sorted(tuples(found)) == brute_force(rows, Similarity())
+    assert tiles[0].count() <= 3
+
+
 def test_odd_rows_and_very_long_texts(spark):
     rows = [*ODD_ROWS, (1, long_text()), (2, f"{long_text()} and a different end"), (3, None)]
     classes = jaccard_classes(documents(spark, rows))

@@ -5,7 +5,8 @@
    node keeps only as many of its rarest as the pigeonhole principle asks for. A passage that many
    documents share thus brings no candidates, and a node without a near copy drops out altogether.
 3. The remaining nodes are gathered in blocks of bounded size around one of their parts, and the
-   blocks are joined on the parts that they hold. Each pair of blocks that meets is a tile.
+   blocks are joined on the parts that they hold. Each pair of blocks that meets is a tile. A crowd
+   of similar texts is packed into full blocks, since a block travels to each of its tiles.
 4. A tile rules out pairs by the Hamming distance of their sketches and verifies the rest.
 
 No link is missed. Shingles are told apart by 64-bit hashes. Texts are read four times but not
@@ -36,6 +37,9 @@ from tillhouse.runtime.scratch import Scratch
 
 NODES_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 1 << 18
+# A home of this many nodes takes in the homes that it meets, and in the next pass those they meet.
+CROWD_NODES = 32
+GATHERING_PASSES = 2
 
 # Tells apart the texts of rows that repeat an id.
 _VERSION = "hash(text)"
@@ -80,7 +84,8 @@ def _classes(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
         members = scratch.save(_members(texts, similarity, scratch))
         nodes = members.where(F.col("doc_id") == F.col("node"))
         prefixes = scratch.save(_prefixes(texts, nodes, similarity, scratch))
-        placed = scratch.save(_place_in_blocks(prefixes, nodes))
+        homes = _gather_crowds(scratch.save(_homes(prefixes, nodes)), prefixes, scratch)
+        placed = scratch.save(_place_in_blocks(homes))
         tiles = scratch.save(_tiles(prefixes, placed))
         in_tiles = tiles.select(F.explode(F.array("left", "right")).alias("block")).distinct()
         compared = scratch.save(placed.join(in_tiles, "block", "left_semi"))
@@ -156,18 +161,46 @@ def _prefixes(
     )
 
 
-def _place_in_blocks(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Give each node one `block`: its home, or a slice of that if it is crowded.
+def _homes(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that have a part to join on, each with its `home`.
 
     The home is one of the node's parts, drawn by a min-hash that is weighted by frequency. Near
     copies thus mostly share a home, and a node travels to few tiles.
     """
     draw = F.log((F.shiftrightunsigned("signature", 11) + 1) / 2.0**53) / F.col("frequency")
-    homes = (
+    return (
         prefixes.groupBy("doc_id")
         .agg(F.max(F.struct(draw, "signature"))["signature"].alias("home"))
         .join(nodes, "doc_id")
     )
+
+
+def _gather_crowds(homes: DataFrame, prefixes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Merge each home into the largest crowd with which it shares a part, if there is one.
+
+    Heavily edited copies of a text each draw a home of their own. Left there, every one of them
+    would have the whole crowd sent to it. Homes only decide where a pair is compared, not whether.
+    """
+    for _ in range(GATHERING_PASSES):
+        crowds = scratch.save(homes.groupBy("home").count().where(F.col("count") >= CROWD_NODES))
+        if crowds.isEmpty():
+            break
+        residents = homes.join(broadcast_if_few(crowds), "home")
+        residents = residents.select("doc_id", F.struct("count", "home").alias("crowd"))
+        largest = F.max("crowd").alias("crowd")
+        offers = scratch.save(
+            prefixes.join(broadcast_if_few(residents), "doc_id").groupBy("signature").agg(largest)
+        )
+        reached = prefixes.join(broadcast_if_few(offers), "signature").groupBy("doc_id")
+        moves = reached.agg(largest).join(homes, "doc_id").groupBy("home").agg(largest)
+        moved = lookup_join(homes, moves, ["home"])
+        moved = moved.withColumn("home", F.coalesce("crowd.home", "home"))
+        homes = scratch.save(moved.drop("crowd"))
+    return homes
+
+
+def _place_in_blocks(homes: DataFrame) -> DataFrame:
+    """Give each node one `block`: its home, or a slice of that if it is crowded."""
     load = F.greatest(F.count("*") / NODES_PER_BLOCK, F.sum("n_shingles") / SHINGLES_PER_BLOCK)
     crowded = homes.groupBy("home").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
     block = F.xxhash64("home", hash_part(F.coalesce("parts", F.lit(1)), "doc_id"))
