@@ -38,7 +38,7 @@ from tillhouse.runtime.session import build_session
 from tillhouse.sources.arrivals import read_arrivals
 from tillhouse.sources.exports import export
 from tillhouse.sources.feeds import read_feeds
-from tillhouse.sources.landing import stream_drops
+from tillhouse.sources.landing import stream_folders
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.loads import update_warehouse
 
@@ -94,7 +94,8 @@ def _erase_opted_out(warehouse: Warehouse, _args: argparse.Namespace) -> DataFra
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Apply the drops that have arrived in a landing folder since the last time."""
-    update_warehouse(stream_drops(warehouse.spark, args.landing_dir), warehouse).awaitTermination()
+    drops = stream_folders(warehouse.spark, args.landing_dir)
+    update_warehouse(drops, warehouse).awaitTermination()
     return batch_status(batch_log(warehouse))
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import FEEDS, LOAD, Feed
+from tillhouse.operators.frames import no_rows
 from tillhouse.runtime.files import rename
 from tillhouse.runtime.parallel import together
 from tillhouse.sources.feeds import RawFeeds
 
+FOLDER = "folder"
+
 
 def drop_loads(spark: SparkSession, feeds: RawFeeds, landing_dir: str, name: str) -> None:
     """Hand over the raw rows of one or more whole loads."""
@@ -38,3 +41,31 @@ def stream_drops(spark: SparkSession, landing_dir: str) -> DataFrame:
 def rows_of_feed(drops: DataFrame, feed: Feed) -> DataFrame:
     """One feed's raw rows from `stream_drops`, or from one of its micro-batches."""
     return drops.where(F.col("feed") == feed.name).selectExpr(*feed.columns, LOAD)
+
+
+def stream_folders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A stream that only announces the drops: the `feed` and `folder` of each file that arrives."""
+    schema = (
+        "path string, modificationTime timestamp, length long, content binary, "
+        "drop string, feed string"
+    )
+    files = spark.readStream.format("binaryFile").schema(schema).load(landing_dir)
+    return files.select("feed", F.regexp_replace("path", "/[^/]*$", "").alias(FOLDER))
+
+
+def read_arrived(spark: SparkSession, batch: DataFrame) -> RawFeeds:
+    """Each feed's raw rows in a micro-batch of `stream_drops` or of `stream_folders`.
+
+    Announced folders are read where they lie, so a step scans only its own feed and columns.
+    """
+    if FOLDER not in batch.columns:
+        return {feed: rows_of_feed(batch, feed) for feed in FEEDS}
+    folders = dict(batch.groupBy("feed").agg(F.collect_set(FOLDER)).collect())
+
+    def read(feed: Feed) -> DataFrame:
+        if feed.name not in folders:
+            return no_rows(spark, feed.raw_schema)
+        reader = spark.read.schema(feed.raw_schema).option("recursiveFileLookup", True)
+        return reader.parquet(*sorted(folders[feed.name]))
+
+    return {feed: read(feed) for feed in FEEDS}

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs import daily, steps
 from tillhouse.jobs.totals import add_store_revenue
-from tillhouse.model.feeds import FEEDS, PRODUCTS
+from tillhouse.model.feeds import PRODUCTS
 from tillhouse.model.tables import PRICE_CHANGES, STAGING
 from tillhouse.plans.pricing import price_changes
 from tillhouse.sources.feeds import loads_in
-from tillhouse.sources.landing import rows_of_feed
+from tillhouse.sources.landing import read_arrived
 from tillhouse.sources.warehouse import Run, Warehouse
 from tillhouse.streaming import AVAILABLE_NOW, Trigger
 from tillhouse.streaming.sink import into_warehouse
@@ -28,10 +28,11 @@ def update_warehouse(
     """Run the daily job on a stream of all feeds; loads that arrive together go in date order.
 
     If a load fails, those before it stay applied, and a restart goes on from the failed one.
+    Prefer `stream_folders` as the source: a stream of rows has each micro-batch cached whole.
     """
 
     def apply(rows: DataFrame, label: str) -> None:
-        feeds = {feed: rows_of_feed(rows, feed) for feed in FEEDS}
+        feeds = read_arrived(warehouse.spark, rows)
         labels = {load: f"{label}-{load or 'initial'}" for load in loads_in(feeds)}
         waiting = takewhile(lambda load: not warehouse.has_run(labels[load]), reversed(labels))
         daily.work_off(warehouse, daily.Backlog(feeds, labels=labels), list(waiting))
