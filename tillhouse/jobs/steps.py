@@ -179,7 +179,8 @@ def _current_members(run: Run, dimension: Dimension) -> DataFrame:
 def _merge_versions(run: Run, dimension: Dimension, kept: DataFrame) -> None:
     """Open and close versions, writing only those of the two tables that change."""
     is_new, current = not run.has(CURRENT_MEMBERS[dimension]), _current_members(run, dimension)
-    opened = run.scratch.save(dimensions.new_versions(kept, dimension, None if is_new else current))
+    touched = current if is_new else run.read(CURRENT_MEMBERS[dimension], wanted=kept)
+    opened = run.scratch.save(dimensions.new_versions(kept, dimension, None if is_new else touched))
     counts = opened.groupBy(LOAD).agg(F.count_if(dimensions.REPLACES), F.count("*")).collect()
     closed = {load: replacing for load, replacing, _ in counts}
     inserted = {load: versions for load, _, versions in counts}
@@ -190,7 +191,7 @@ def _merge_versions(run: Run, dimension: Dimension, kept: DataFrame) -> None:
         added = current.unionByName(keyed) if is_new else keyed
         writes.append(partial(run.upsert, CURRENT_MEMBERS[dimension], added.where(is_current)))
     if any(closed.values()):
-        merged = close_versions(current, opened, dimension.natural_key).unionByName(keyed)
+        merged = close_versions(touched, opened, dimension.natural_key).unionByName(keyed)
         writes.append(partial(run.append, CLOSED_VERSIONS[dimension], merged.where(~is_current)))
     together(run.spark, *writes)
     run.report(f"dim_{dimension.name}_closed", closed)

@@ -24,6 +24,7 @@ from tillhouse.model.feeds import Load, load_order
 from tillhouse.model.tables import Table
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.frames import no_rows
+from tillhouse.operators.key_filter import thin_out
 from tillhouse.operators.merge import upsert
 from tillhouse.runtime.files import create_folder, create_marker, list_names, locate
 from tillhouse.runtime.scratch import Scratch
@@ -86,10 +87,15 @@ class Tables:
         """Whether the table was ever written."""
         return bool(self.parts(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
+    def read(self, table: Table, wanted: DataFrame | None = None) -> DataFrame:
+        """The table's rows; none if it was never written.
+
+        If only the keys of some `wanted` rows matter, most other rows end at the scan.
+        """
         others, upserts = self._parts_by_role(table)
         rows = self._read_parts(table, others)
+        if wanted is not None:
+            rows = thin_out(rows, wanted, table.key)
         if not upserts:
             return rows
         newest = keep_first(self._read_parts(table, upserts, "part"), [table.key], [F.desc("part")])
