@@ -87,7 +87,7 @@ def stage_feed(run: Run, feed: Feed, raw: DataFrame) -> None:
 
 
 def stage_sales(run: Run, raw: DataFrame) -> None:
-    """Append the sales whose ids are new, in one shuffle and one write, and quarantine bad ones."""
+    """Append the sales whose ids are new, in one write, and quarantine bad ones."""
     table = STAGING[SALES]
     screened = staging.screen(raw, SALES, run.scratch, _resent_ids(run, raw))
     rows = staging.typed_or_set_aside(screened, SALES, "set_aside")

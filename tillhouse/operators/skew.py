@@ -58,6 +58,11 @@ class Skew:
         return F.when(self.is_hot(), counts[_bucket(self.keys)]).otherwise(1)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a shuffle of all the rows costs less than finding out how to avoid it."""
+    return estimated_bytes(rows) <= SMALL_INPUT_BYTES
+
+
 def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     """Find the hot buckets of `keys`. Unless `rows` is small, this runs a job over them."""
     return _measure_all(rows, [keys])[0]
@@ -77,7 +82,7 @@ class KeySpread:
 
 
 def _measure_all(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[Skew]:
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+    if is_small(rows):
         return [Skew(keys) for keys in key_lists]
     buckets = rows.select(F.posexplode(F.array(*map(_bucket, key_lists))))
     counts = buckets.groupBy(buckets.columns).count().collect()

@@ -17,7 +17,8 @@ from tillhouse.model.feeds import CUSTOMERS, DELIVERED, LOAD, RETURN_STATUSES, S
 from tillhouse.model.tables import DQ_FLAG, LAST_LOAD, STAGED_NAMES, Table
 from tillhouse.operators.dedup import FIRST_VALUE, IS_FIRST, keep_first, mark_first
 from tillhouse.operators.gate import REJECT_REASON
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.key_filter import key_bitmap, split_by_bitmap
+from tillhouse.operators.skew import is_small, lookup_join
 from tillhouse.plans.validation import feed_gate, is_initial
 from tillhouse.runtime.scratch import Scratch
 
@@ -118,19 +119,29 @@ def screen(
     A valid sale is already loaded if an earlier load in `raw` brought its id, or if the id is
     among the `known` ones. The first write wins, so such a row is neither staged nor rejected.
     """
-    rows = feed_gate(feed).tag(raw).withColumn(_KEY, typed_key(feed))
-    valid_first = [F.col(REJECT_REASON).isNotNull(), *_precedence(feed)]
-    marked = mark_first(rows, _unique_by(feed), valid_first, LOAD, scratch)
+    contested, alone = split_contested(raw, feed, scratch, known)
+    screened = _screen_contested(contested, feed, scratch, known)
+    if alone is None:
+        return screened
+    outcome = F.coalesce(REJECT_REASON, F.lit(STAGED)).alias(OUTCOME)
+    return feed_gate(feed).tag(alone).select(*feed.columns, LOAD, outcome).unionByName(screened)
 
-    seen_earlier = ~F.col(LOAD).eqNullSafe(F.col(FIRST_VALUE))
-    if known is not None:
-        known = known.toDF(_KEY).withColumn("_known", F.lit(True))
-        marked = lookup_join(marked, known, [_KEY], skew_like=rows)
-        seen_earlier |= F.col("_known")
 
-    fate = first_label({ALREADY_LOADED: seen_earlier, STAGED: F.col(IS_FIRST)})
-    outcome = F.coalesce(REJECT_REASON, fate.otherwise(duplicate_reason(feed)))
-    return marked.withColumn(OUTCOME, outcome).selectExpr(*feed.columns, LOAD, OUTCOME)
+def split_contested(
+    raw: DataFrame, feed: Feed, scratch: Scratch, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The raw rows whose key may be repeated or `known`, and the others, which need no shuffle.
+
+    Only the keys are shuffled to tell them apart. A small input counts as contested throughout.
+    """
+    if is_small(raw):
+        return raw, None
+    rows, keys = raw.withColumn(_KEY, typed_key(feed)), _unique_by(feed)
+    disputed = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    if known is not None:
+        disputed = disputed.union(known)
+    contested, alone = split_by_bitmap(rows, keys, scratch.save(key_bitmap(disputed)))
+    return scratch.save(contested.drop(_KEY)), alone.drop(_KEY)
 
 
 def is_rejected() -> Column:
@@ -162,6 +173,24 @@ def rejected_rows(screened: DataFrame, layout: Table) -> DataFrame:
     )
 
 
+def _screen_contested(
+    raw: DataFrame, feed: Feed, scratch: Scratch, known: DataFrame | None
+) -> DataFrame:
+    rows = feed_gate(feed).tag(raw).withColumn(_KEY, typed_key(feed))
+    valid_first = [F.col(REJECT_REASON).isNotNull(), *_precedence(feed)]
+    marked = mark_first(rows, _unique_by(feed), valid_first, LOAD, scratch)
+
+    seen_earlier = ~F.col(LOAD).eqNullSafe(F.col(FIRST_VALUE))
+    if known is not None:
+        known = known.toDF(_KEY).withColumn("_known", F.lit(True))
+        marked = lookup_join(marked, known, [_KEY], skew_like=rows)
+        seen_earlier |= F.col("_known")
+
+    fate = first_label({ALREADY_LOADED: seen_earlier, STAGED: F.col(IS_FIRST)})
+    outcome = F.coalesce(REJECT_REASON, fate.otherwise(duplicate_reason(feed)))
+    return marked.withColumn(OUTCOME, outcome).selectExpr(*feed.columns, LOAD, OUTCOME)
+
+
 def _unique_by(feed: Feed) -> list[str]:
     return [_KEY] if feed is SALES else [_KEY, LOAD]
 

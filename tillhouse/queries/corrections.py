@@ -95,13 +95,19 @@ def same_day_second_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Withdraw the earliest daily batch, and list the facts that go, come or change with it."""
+    """Withdraw the earliest daily batch, and list the facts that go, come or change with it.
+
+    A withdrawal carries the facts and keys of the initial load over, so only the others can differ.
+    """
+
+    def daily_facts(side: Tables) -> DataFrame:
+        facts = side.read(FACT).where(F.col(LOAD).isNotNull())
+        return describe(facts, read_dimensions(side), VERSION_COLUMNS)
+
     old = new = _warehouse_of_all_loads(spark, data_dir)
     if dates := read_progress(old).applied - {None}:
         new = withdraw_batch(spark, old.root, min(dates))
-    return changed_facts(
-        *(describe(side.read(FACT), read_dimensions(side), VERSION_COLUMNS) for side in (old, new))
-    )
+    return changed_facts(daily_facts(old), daily_facts(new))
 
 
 def opt_out_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

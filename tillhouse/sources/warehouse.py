@@ -41,6 +41,13 @@ UPSERT = "upsert"
 SMALL_TABLE_BYTES = 64 * 1024 * 1024
 MAX_UPSERT_SHARE = 0.2
 
+# Labels fit a small dictionary. Ids and amounts outgrow it early, and so skip its costly lookups.
+_COMPRESSION = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.dictionary.page.size": str(64 * 1024),
+}
+
 _KEPT = "kept"
 _KEPT_ROWS, _OTHER_ROWS = f"{_KEPT}=true", f"{_KEPT}=false"
 
@@ -186,7 +193,8 @@ class Run(Tables):
         append in this run.
         """
         path = self._path(table, Part(self.run_id, APPEND))
-        rows.withColumn(_KEPT, F.col(aside).isNull()).write.partitionBy(_KEPT).parquet(path)
+        writer = rows.withColumn(_KEPT, F.col(aside).isNull()).write.options(**_COMPRESSION)
+        writer.partitionBy(_KEPT).parquet(path)
         for folder in (_KEPT_ROWS, _OTHER_ROWS):
             create_folder(self.spark, f"{path}/{folder}")
         others = self.spark.read.schema(rows.select(aside).schema).parquet(f"{path}/{_OTHER_ROWS}")
@@ -224,7 +232,8 @@ class Run(Tables):
         )
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.mode(mode).partitionBy(*table.partition_by).parquet(self._rows_path(table, part))
+        writer = rows.write.mode(mode).options(**_COMPRESSION)
+        writer.partitionBy(*table.partition_by).parquet(self._rows_path(table, part))
         return self._read_parts(table, [part])
 
 
