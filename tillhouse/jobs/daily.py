@@ -167,8 +167,11 @@ def _update(run: Run, backlog: Backlog, attempts: Sequence[Event], progress: Pro
 
 def _refusal(run: Run, backlog: Backlog, attempt: Event) -> Event | None:
     """How a late attempt ends if its rows would open versions; None if they are harmless."""
-    current = {each: run.read(CURRENT_MEMBERS[each]) for each in HISTORY_DIMENSIONS}
-    verdicts = late_batch_verdicts(of_loads(backlog.feeds, [attempt[LOAD]]), current)
+    late = of_loads(backlog.feeds, [attempt[LOAD]])
+    current = {
+        each: run.read(CURRENT_MEMBERS[each], wanted=late[each.feed]) for each in HISTORY_DIMENSIONS
+    }
+    verdicts = late_batch_verdicts(late, current)
     refused = verdicts.where(F.col("status") == FAILED).first()
     if refused is None:
         return None

@@ -111,8 +111,9 @@ def stage_master(
     A late row counts as kept, but goes no further if a newer load has brought its entity.
     """
     screened = run.scratch.save(staging.screen(raw, feed, run.scratch))
-    kept = staging.staged_rows(screened, feed)
-    fresh = staging.not_superseded(kept, run.read(STAGING[feed]), feed) if is_late else kept
+    fresh = kept = staging.staged_rows(screened, feed)
+    if is_late:
+        fresh = staging.not_superseded(kept, run.read(STAGING[feed], wanted=kept), feed)
     together(
         run.spark,
         *(partial(consumer, fresh) for consumer in consumers),
