@@ -68,6 +68,16 @@ def test_only_the_run_itself_sees_its_writes_until_it_is_done(spark, warehouse):
     assert warehouse.has_run("first")
 
 
+def test_rows_are_dealt_into_folders_without_a_sort(spark, warehouse):
+    table = Table("demo/dealt", {"id": "bigint", "pile": "int"}, partition_by=("pile",))
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    with warehouse.run() as run:
+        assert int(spark.conf.get(open_files)) > 1
+        run.append(table, spark.range(80, numPartitions=1).selectExpr("id", "id % 20 AS pile"))
+    assert spark.conf.get(open_files) == "0"
+    assert bag(warehouse.read(table)) == Counter((at, at % 20) for at in range(80))
+
+
 def test_a_failed_run_leaves_nothing_visible(spark, warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.run() as run:
         run.replace(NUMBERS, numbers(spark, 1))

@@ -1,12 +1,13 @@
 """DataFrame building blocks that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import Scratch
+from tillhouse.runtime.session import setting
 
 # Rows of a few numbers each take some 64 MB at this count, once Spark has hashed them.
 BROADCAST_ROWS = 1_000_000
@@ -18,22 +19,12 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
 
     Otherwise they fill the executors' disks until the application next collects its garbage.
     """
-    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Send rows to Python 4 MB at a time, for steps whose shuffles fill the executors' heaps."""
-    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 22))
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 22))
 
 
 def parts_for(amount: int, per_part: int) -> int:

@@ -28,6 +28,7 @@ from tillhouse.operators.key_filter import thin_out
 from tillhouse.operators.merge import upsert
 from tillhouse.runtime.files import create_folder, create_marker, list_names, locate
 from tillhouse.runtime.scratch import Scratch
+from tillhouse.runtime.session import setting
 from tillhouse.runtime.sizes import estimated_bytes
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,9 @@ UPSERT = "upsert"
 SMALL_TABLE_BYTES = 64 * 1024 * 1024
 MAX_UPSERT_SHARE = 0.2
 
+# A task that may keep this many files open fills as many folders without sorting its rows first.
+OPEN_FILES_PER_TASK = 16
+
 # Labels fit a small dictionary. Ids and amounts outgrow it early, and so skip its costly lookups.
 _COMPRESSION = {
     "compression": "zstd",
@@ -264,7 +268,8 @@ class Warehouse(Tables):
         run_id = max((int(name.split(".")[0]) for name in self._markers()), default=0) + 1
         marker = f"{self.root}/_runs/{run_id:08d}"
         create_marker(self.spark, f"{marker}.started")
-        with Scratch(self.spark) as scratch:
+        open_files = "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK)
+        with Scratch(self.spark) as scratch, setting(self.spark, *open_files):
             yield Run(self, run_id, scratch)
         if self._done_runs().keys() != seen:
             raise ConcurrentRunError(f"{self.root} changed during run {run_id}; open it again")
