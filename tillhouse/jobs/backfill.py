@@ -7,7 +7,7 @@ from tillhouse.model.feeds import SALES
 from tillhouse.model.tables import DIM_DATE, FACT, KEY_CHANGES, REBUILT_FACT, STAGING
 from tillhouse.plans.calendar import covered_sales
 from tillhouse.plans.facts import resolve_keys
-from tillhouse.plans.reconciliation import describe_key_changes, key_changes
+from tillhouse.plans.reconciliation import describe_key_changes, key_changes, with_new_keys
 from tillhouse.sources.star import read_dimensions
 from tillhouse.sources.warehouse import Warehouse
 
@@ -15,12 +15,15 @@ from tillhouse.sources.warehouse import Warehouse
 def rebuild_facts(warehouse: Warehouse) -> DataFrame:
     """Write a second fact table keyed against today's dimensions, and list the keys that differ.
 
-    The fact itself stays as it was loaded.
+    Every sale is keyed again, but only its id, date and references go through the lookups. The fact
+    itself stays as it was loaded.
     """
     with warehouse.run() as run:
         staged, loaded, members = run.read(STAGING[SALES]), run.read(FACT), read_dimensions(run)
         lines = covered_sales(staged, run.read(DIM_DATE))
-        rebuilt = run.replace(REBUILT_FACT, resolve_keys(lines, members, skew_like=staged))
+        keyed = resolve_keys(lines, members, skew_like=staged)
+        changes = run.replace(KEY_CHANGES, key_changes(loaded, keyed, members))
+        rebuilt = run.replace(REBUILT_FACT, with_new_keys(loaded, changes, members))
         verify_facts(loaded, rebuilt)
-        changes = run.replace(KEY_CHANGES, key_changes(loaded, rebuilt, members))
+        verify_facts(lines, rebuilt)
     return describe_key_changes(changes, members)

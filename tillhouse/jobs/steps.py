@@ -137,9 +137,13 @@ def quarantine(run: Run, feed: Feed, screened: DataFrame) -> None:
 
 def append_new_sales(run: Run, raw: DataFrame) -> None:
     """Stage the kept sales whose ids are new, without keeping the rejects."""
-    kept, resent = staging.kept_rows(raw, SALES), _resent_ids(run, raw)
+    resent = _resent_ids(run, raw)
+    contested, alone = staging.split_contested(raw, SALES, run.scratch, resent)
+    kept = staging.kept_rows(contested, SALES)
     if resent is not None:
         kept = kept.join(resent, SALES.key, "left_anti")
+    if alone is not None:
+        kept = staging.valid_rows(alone, SALES).unionByName(kept)
     run.append(STAGING[SALES], kept)
 
 

@@ -15,6 +15,7 @@ from tillhouse.operators.constraints import foreign_key_gaps, surplus_rows
 from tillhouse.operators.frames import labelled_rows, sum_figures, union_labelled
 from tillhouse.operators.gate import REJECT_REASON
 from tillhouse.operators.profiling import COLUMN_NAME
+from tillhouse.operators.key_filter import key_bitmap, split_by_bitmap
 from tillhouse.operators.scd import IS_CURRENT, VALID_FROM, VALID_TO
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans import staging
@@ -230,6 +231,19 @@ def key_changes(loaded: DataFrame, rebuilt: DataFrame, members: Members) -> Data
     return changes.where(F.col("old_key") != F.col("new_key"))
 
 
+def with_new_keys(facts: DataFrame, changes: DataFrame, members: Members) -> DataFrame:
+    """All facts, with stored `key_changes` made. Next to none of the others are shuffled."""
+    new_keys = [
+        F.max(F.when(F.col("dimension") == each.name, F.col("new_key"))).alias(each.key)
+        for each in members
+    ]
+    per_sale = changes.groupBy(SALES.key).agg(F.struct(*new_keys).alias("new"))
+    touched, others = split_by_bitmap(facts, [SALES.key], key_bitmap(changes.select(SALES.key)))
+    keys = {each.key: F.coalesce(F.col("new")[each.key], each.key) for each in members}
+    rekeyed = touched.join(per_sale, SALES.key, "left").withColumns(keys).drop("new")
+    return others.unionByName(rekeyed)
+
+
 def describe_key_changes(changes: DataFrame, members: Members) -> DataFrame:
     """Stored `key_changes` in business terms: `resolved` from unknown, or `moved` to a version."""
     starts = {
