@@ -58,6 +58,15 @@ def test_a_large_table_stores_only_its_changes_until_they_are_many(spark, wareho
         assert bag(warehouse.read(table)) == Counter(zip(expected.values(), expected))
 
 
+def test_one_change_does_not_rewrite_a_table_of_ten_megabytes(spark, warehouse):
+    table = Table("demo/notes", {"item": "bigint", "note": "binary"}, key="item")
+    for items in (160_000, 1):
+        notes = spark.range(items).selectExpr("id AS item", "unhex(sha2(string(id), 512)) AS note")
+        with warehouse.run() as run:
+            run.upsert(table, notes)
+    assert [part.kind for part in warehouse.parts(table)] == ["snapshot", "upsert"]
+
+
 def test_only_the_run_itself_sees_its_writes_until_it_is_done(spark, warehouse):
     with warehouse.run("first") as run:
         run.append(NUMBERS, numbers(spark, 1))

@@ -39,7 +39,7 @@ UPSERT = "upsert"
 
 # Upserts cost every reader a join. A table is rewritten instead while that is one task's work, and
 # whenever its upserts have grown to this share of it.
-SMALL_TABLE_BYTES = 64 * 1024 * 1024
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
 MAX_UPSERT_SHARE = 0.2
 
 # A task that may keep this many files open fills as many folders without sorting its rows first.
