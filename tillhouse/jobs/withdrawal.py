@@ -7,7 +7,7 @@ raw tables, all in one run. The raw tables keep the withdrawn rows, as the recor
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
@@ -28,6 +28,7 @@ from tillhouse.model.tables import (
     SUCCESS,
     WITHDRAWN,
 )
+from tillhouse.operators.key_filter import thin_out
 from tillhouse.operators.merge import key_blocks
 from tillhouse.operators.scd import IS_CURRENT, OPEN_END, VALID_TO
 from tillhouse.plans import dimensions, staging
@@ -105,17 +106,20 @@ def _redo_master(run: Run, dimension: Dimension, remains: Column, is_earlier: Co
         run.replace(CURRENT_MEMBERS[dimension], merged)
         return
 
-    members, is_current = run.scratch.save(_reopened(members, dimension)), F.col(IS_CURRENT)
-    current = members.where(is_current)
-    opened = run.scratch.save(dimensions.new_versions(kept.where(~is_earlier), dimension, current))
+    closed = run.before.read(CLOSED_VERSIONS[dimension]).where(is_earlier)
+    closed, is_current = run.scratch.save(_reopened(closed, members, dimension)), F.col(IS_CURRENT)
+    current, later = members.unionByName(closed).where(is_current), kept.where(~is_earlier)
+    touched = thin_out(current, later, dimension.natural_key)
+    opened = run.scratch.save(dimensions.new_versions(later, dimension, touched))
     merged = dimensions.add_versions(current, opened, dimension)
     run.replace(CURRENT_MEMBERS[dimension], merged.where(is_current))
-    run.replace(CLOSED_VERSIONS[dimension], members.unionByName(merged).where(~is_current))
+    run.replace(CLOSED_VERSIONS[dimension], closed.unionByName(merged).where(~is_current))
 
 
-def _reopened(versions: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions with each entity's last one current again."""
-    by_age = Window.partitionBy(dimension.natural_key).orderBy(dimension.key)
-    return versions.withColumn(IS_CURRENT, F.lead(dimension.key).over(by_age).isNull()).withColumn(
-        VALID_TO, F.when(F.col(IS_CURRENT), F.lit(OPEN_END)).otherwise(F.col(VALID_TO))
-    )
+def _reopened(closed: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """The closed ones of some versions, current again where they are their entity's last."""
+    last = versions.groupBy(dimension.natural_key).agg(F.max(dimension.key).alias("_last"))
+    is_last = F.col(dimension.key) == F.col("_last")
+    valid_to = F.when(is_last, F.lit(OPEN_END)).otherwise(F.col(VALID_TO))
+    reopened = {IS_CURRENT: is_last, VALID_TO: valid_to}
+    return closed.join(last, dimension.natural_key).withColumns(reopened).drop("_last")

@@ -8,6 +8,7 @@ from tillhouse.model.feeds import LOAD
 from tillhouse.model.tables import CURRENT_MEMBERS
 from tillhouse.operators import scd
 from tillhouse.operators.frames import labelled_rows, local_rows, union_all
+from tillhouse.operators.key_filter import key_bitmap, split_by_bitmap
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.numbering import assign_keys
 
@@ -57,8 +58,9 @@ def keyed_versions(current: DataFrame, opened: DataFrame, dimension: Dimension)
 
 def add_versions(current: DataFrame, opened: DataFrame, dimension: Dimension) -> DataFrame:
     """The `current` versions, closed where replaced, and the `new_versions` with their keys."""
-    keyed = keyed_versions(current, opened, dimension)
-    return scd.close_versions(current, opened, dimension.natural_key).unionByName(keyed)
+    key, keyed = dimension.natural_key, keyed_versions(current, opened, dimension)
+    touched, others = split_by_bitmap(current, [key], key_bitmap(opened.select(key)))
+    return union_all([scd.close_versions(touched, opened, key), others, keyed])
 
 
 def latest_members(kept: DataFrame, dimension: Dimension) -> DataFrame:
