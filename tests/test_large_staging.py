@@ -4,7 +4,9 @@ import pytest
 
 from tests.support.rows import bag, shuffled_rows
 from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, KETTLE, raw_feeds, sale
-from tillhouse.model.feeds import SALES
+from tillhouse.jobs import steps
+from tillhouse.model.feeds import LOAD, SALES
+from tillhouse.model.tables import STAGING
 from tillhouse.plans import staging
 
 
@@ -23,3 +25,16 @@ def test_sales_with_new_and_single_ids_are_not_shuffled(request, spark, raw_sale
     screened = staging.screen(raw_sales, SALES, scratch, known)
     assert bag(screened) == expected
     assert 0 < shuffled_rows(screened) < 50
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_appending_sales_ranks_only_repeated_and_resent_ids(raw_sales, warehouse, monkeypatch):
+    ranked, keep = [], staging.kept_rows
+    monkeypatch.setattr(
+        staging, "kept_rows", lambda raw, feed: ranked.append(bag(raw, feed.key)) or keep(raw, feed)
+    )
+    for instalment in (f"{LOAD} IS NULL", f"{LOAD} IS NOT NULL"):
+        with warehouse.run() as run:
+            steps.append_new_sales(run, raw_sales.where(instalment))
+    assert ranked == [{("100",): 2}, {("1",): 1}]
+    assert bag(warehouse.read(STAGING[SALES])) == bag(keep(raw_sales, SALES))
