@@ -5,7 +5,8 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import local_rows
@@ -43,6 +44,26 @@ def shuffled_rows(collected: DataFrame) -> int:
     return sum(round(float(count)) for count in counts)
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle that is planned for a frame, the names of the columns that cross it."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[set[str]]]:
+    """The `shuffled_columns` of everything that is written within a block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        shuffles.extend(shuffled_columns(writer._df))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield shuffles
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold for a block."""

@@ -30,7 +30,7 @@ from tillhouse.operators.merge import key_blocks, known_keys
 from tillhouse.operators.scd import IS_CURRENT, close_versions
 from tillhouse.plans import dimensions, staging
 from tillhouse.plans.calendar import build_calendar, covered_sales
-from tillhouse.plans.facts import resolve_keys
+from tillhouse.plans.facts import label_codes, resolve_keys
 from tillhouse.plans.validation import is_initial
 from tillhouse.runtime.parallel import together
 from tillhouse.sources.feeds import RawFeeds
@@ -171,8 +171,10 @@ def append_facts(run: Run, latest_applied: date | None = None) -> None:
     """
     staged = run.read_appended(STAGING[SALES], after_run=run.last_run(FACT))
     known_by = F.greatest(LOAD, date_literal(latest_applied)) if latest_applied else F.col(LOAD)
-    lines = covered_sales(staged, run.read(DIM_DATE))
-    facts = resolve_keys(lines, read_dimensions(run), known_by=known_by, skew_like=staged)
+    members = read_dimensions(run)
+    codes = label_codes(staged, members)
+    lines = codes.encode(covered_sales(staged, run.read(DIM_DATE)))
+    facts = codes.decode(resolve_keys(lines, members, known_by=known_by, skew_like=staged))
     run.report("fact_rows_appended", _rows_per_load(run.append(FACT, facts)))
 
 

@@ -158,6 +158,16 @@ _FACT_COLUMNS = {
     "sale_year": "int",
 }
 
+# The columns that a fact takes over from its sale and that have few different values.
+FACT_LABELS = (
+    "sales_channel",
+    "quantity",
+    "payment_mode",
+    "order_status",
+    "return_reason",
+    DQ_FLAG,
+)
+
 # A filter on the year skips folders, and one on the date key skips pages within the sorted files.
 FACT = Table("dw/fact_sales", _FACT_COLUMNS, partition_by=("sale_year",), sort_by=("date_key",))
 REBUILT_FACT = Table("dw/fact_sales_rebuilt", _FACT_COLUMNS, FACT.partition_by, FACT.sort_by)

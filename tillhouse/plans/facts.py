@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key
 from tillhouse.model.dimensions import CUSTOMER, PRODUCT, STORE, UNKNOWN_ID, UNKNOWN_KEY, Dimension
 from tillhouse.model.feeds import LOAD
+from tillhouse.model.tables import FACT_LABELS
+from tillhouse.operators.codebook import Codebook, learn_codebook
 from tillhouse.operators.scd import VALID_FROM, VALID_TO
-from tillhouse.operators.skew import KeySpread, lookup_join
+from tillhouse.operators.skew import KeySpread, is_small, lookup_join
 from tillhouse.plans.calendar import SALE_DATE
 from tillhouse.plans.dimensions import is_real_member
+from tillhouse.runtime.sizes import fits_broadcast
 
 Members = Mapping[Dimension, DataFrame]
 # For each dimension, the names under which some of its columns are wanted: {output: source}.
@@ -67,14 +70,20 @@ def resolve_keys(
     skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """Sales lines as facts: with their date key and their key in each of the given dimensions."""
-    sale_date = F.col(SALE_DATE)
-    facts = lines.withColumns({"date_key": date_key(sale_date), "sale_year": F.year(sale_date)})
+    facts, sale_date = lines, F.col(SALE_DATE)
     spread = _natural_key_spread(lines if skew_like is None else skew_like, members)
     for dimension, rows in members.items():
         key = dimension.key
         facts = attach_member(facts, rows, dimension, [key], known_by=known_by, skew_like=spread)
         facts = facts.withColumn(key, F.coalesce(key, _unknown_key(rows, dimension)))
-    return facts
+    return facts.withColumns({"date_key": date_key(sale_date), "sale_year": F.year(sale_date)})
+
+
+def label_codes(stored: DataFrame, members: Members) -> Codebook:
+    """Codes under which stored sales or facts cross the lookups; none unless these may shuffle."""
+    if is_small(stored) or all(map(fits_broadcast, members.values())):
+        return Codebook()
+    return learn_codebook(stored, FACT_LABELS)
 
 
 def is_unknown(facts: DataFrame, dimension: Dimension) -> Column:
