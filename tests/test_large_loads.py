@@ -2,11 +2,14 @@
 
 import pytest
 
-from tests.support.rows import bag, shuffles_of_writes
+from tests.support.rows import bag, shuffled_columns, shuffles_of_writes
 from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, KETTLE, raw_feeds, sale
 from tillhouse.jobs import steps
-from tillhouse.model.feeds import SALES
+from tillhouse.model.feeds import CUSTOMERS, SALES
 from tillhouse.model.tables import DQ_FLAG, FACT, STAGING
+from tillhouse.plans import staging
+from tillhouse.plans.facts import VERSION_COLUMNS, describe
+from tillhouse.sources.star import read_dimensions
 
 LABELS = ("sales_channel", "quantity", "payment_mode", "order_status", "return_reason", DQ_FLAG)
 
@@ -28,3 +31,29 @@ def test_sales_cross_the_key_lookups_without_their_labels(feeds, warehouse):
     assert all(columns.isdisjoint({*LABELS, "date_key", "sale_year"}) for columns in lookups)
     facts, staged = warehouse.read(FACT), warehouse.read(STAGING[SALES])
     assert bag(facts, SALES.key, *LABELS) == bag(staged, SALES.key, *LABELS)
+
+
+def test_whole_facts_cross_the_star_join_without_their_labels(request, feeds, warehouse):
+    with warehouse.run() as run:
+        steps.update_star_only(run, feeds)
+    star = warehouse.read(FACT), read_dimensions(warehouse), VERSION_COLUMNS
+    plain = describe(*star)
+    request.getfixturevalue("as_if_large")
+    coded = describe(*star, code_labels=True)
+    shuffles = shuffled_columns(coded)
+    assert shuffles and all(columns.isdisjoint(LABELS) for columns in shuffles)
+    assert bag(coded, *plain.columns) == bag(plain)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_masters_repeated_within_a_load_are_ranked(feeds, warehouse, monkeypatch):
+    ranked, keep = {}, staging.kept_rows
+
+    def note_and_keep(raw, feed):
+        ranked[feed] = bag(raw, feed.key)
+        return keep(raw, feed)
+
+    monkeypatch.setattr(staging, "kept_rows", note_and_keep)
+    with warehouse.run() as run:
+        steps.update_star_only(run, feeds)
+    assert ranked[CUSTOMERS] == {("C1",): 2, ("C4",): 2}

@@ -58,7 +58,7 @@ def update_star_only(run: Run, feeds: RawFeeds) -> None:
     """The same star at less cost, for copies that need neither rejects nor staged masters."""
 
     def merge(dimension: Dimension) -> None:
-        merge_dimension(run, dimension, staging.kept_rows(feeds[dimension.feed], dimension.feed))
+        merge_dimension(run, dimension, _kept_rows(run, dimension.feed, feeds[dimension.feed]))
 
     masters = (partial(merge, dimension) for dimension in DIMENSIONS)
     sales = partial(append_new_sales, run, feeds[SALES])
@@ -137,14 +137,7 @@ def quarantine(run: Run, feed: Feed, screened: DataFrame) -> None:
 
 def append_new_sales(run: Run, raw: DataFrame) -> None:
     """Stage the kept sales whose ids are new, without keeping the rejects."""
-    resent = _resent_ids(run, raw)
-    contested, alone = staging.split_contested(raw, SALES, run.scratch, resent)
-    kept = staging.kept_rows(contested, SALES)
-    if resent is not None:
-        kept = kept.join(resent, SALES.key, "left_anti")
-    if alone is not None:
-        kept = staging.valid_rows(alone, SALES).unionByName(kept)
-    run.append(STAGING[SALES], kept)
+    run.append(STAGING[SALES], _kept_rows(run, SALES, raw, _resent_ids(run, raw)))
 
 
 def merge_dimension(run: Run, dimension: Dimension, kept: DataFrame) -> None:
@@ -178,6 +171,15 @@ def append_facts(run: Run, latest_applied: date | None = None) -> None:
     run.report("fact_rows_appended", _rows_per_load(run.append(FACT, facts)))
 
 
+def _kept_rows(run: Run, feed: Feed, raw: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The kept rows whose keys are not `known`. Only rows with a disputed key are shuffled."""
+    contested, alone = staging.split_contested(raw, feed, run.scratch, known)
+    kept = staging.kept_rows(contested, feed)
+    if known is not None:
+        kept = kept.join(known, feed.key, "left_anti")
+    return kept if alone is None else staging.valid_rows(alone, feed).unionByName(kept)
+
+
 def _current_members(run: Run, dimension: Dimension) -> DataFrame:
     table = CURRENT_MEMBERS[dimension]
     return run.read(table) if run.has(table) else dimensions.unknown_member(run.spark, dimension)

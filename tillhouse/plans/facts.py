@@ -91,13 +91,19 @@ def is_unknown(facts: DataFrame, dimension: Dimension) -> Column:
     return F.col(dimension.key) == _unknown_key(facts, dimension)
 
 
-def describe(facts: DataFrame, members: Members, columns: MemberColumns) -> DataFrame:
-    """The star join: stored facts with columns of the members that their keys point to."""
-    described, spread = facts, KeySpread(facts, [dimension.key for dimension in columns])
+def describe(
+    facts: DataFrame, members: Members, columns: MemberColumns, *, code_labels: bool = False
+) -> DataFrame:
+    """The star join: stored facts with columns of the members that their keys point to.
+
+    `code_labels` makes the shuffles smaller for a caller who keeps all of the facts' labels.
+    """
+    codes = label_codes(facts, members) if code_labels else Codebook()
+    described, spread = codes.encode(facts), KeySpread(facts, [each.key for each in columns])
     for dimension, chosen in columns.items():
         table = members[dimension].select(dimension.key, *_renamed(chosen))
         described = lookup_join(described, table, [dimension.key], "inner", skew_like=spread)
-    return described
+    return codes.decode(described)
 
 
 def enrich(

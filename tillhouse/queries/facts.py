@@ -75,5 +75,5 @@ def _facts_with_members(tables: Tables) -> DataFrame:
     """The stored fact, with the members' natural keys placed after their surrogate keys."""
     stored = [name for name in FACT.columns if name not in FACT.partition_by]
     after_keys = stored.index(STORE.key) + 1
-    facts = describe(tables.read(FACT), read_dimensions(tables), VERSION_COLUMNS)
+    facts = describe(tables.read(FACT), read_dimensions(tables), VERSION_COLUMNS, code_labels=True)
     return facts.selectExpr(*stored[:after_keys], *VERSION_NAMES, *stored[after_keys:])
