@@ -1,13 +1,14 @@
 """A large load moves no more than it has to, and stores what a small one would."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.rows import bag, shuffled_columns, shuffles_of_writes
 from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, KETTLE, raw_feeds, sale
-from tillhouse.jobs import steps
+from tillhouse.jobs import checks, steps
 from tillhouse.model.feeds import CUSTOMERS, SALES
 from tillhouse.model.tables import DQ_FLAG, FACT, STAGING
-from tillhouse.plans import staging
+from tillhouse.plans import publication, staging
 from tillhouse.plans.facts import VERSION_COLUMNS, describe
 from tillhouse.sources.star import read_dimensions
 
@@ -57,3 +58,21 @@ def test_only_masters_repeated_within_a_load_are_ranked(feeds, warehouse, monkey
     with warehouse.run() as run:
         steps.update_star_only(run, feeds)
     assert ranked[CUSTOMERS] == {("C1",): 2, ("C4",): 2}
+
+
+def test_a_sound_batch_is_checked_without_joining_its_facts(feeds, warehouse, monkeypatch):
+    monkeypatch.setattr(publication, "lookup_join", lambda *a, **b: pytest.fail("Facts joined"))
+    with warehouse.run() as run:
+        steps.update_star_only(run, feeds)
+        checks.verify_batch(run)
+
+
+def test_every_fact_on_a_missing_key_is_counted(feeds, warehouse, monkeypatch):
+    resolve_keys, missing = steps.resolve_keys, {"product_key": F.lit(99), "store_key": F.lit(99)}
+    monkeypatch.setattr(
+        steps, "resolve_keys", lambda *a, **b: resolve_keys(*a, **b).withColumns(missing)
+    )
+    with warehouse.run() as run:
+        steps.update_star_only(run, feeds)
+        with pytest.raises(checks.DamagedBatchError, match="published: dangling_facts = 507$"):
+            checks.verify_batch(run)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.rows import bag, frame, plan_of, shuffled_rows, tuples
 from tillhouse.operators import scd
 from tillhouse.operators import merge
-from tillhouse.operators.constraints import foreign_key_gaps, surplus_rows
+from tillhouse.operators.constraints import foreign_key_gaps, surplus_rows, unmatched_keys
 from tillhouse.operators.frames import sum_figures
 from tillhouse.operators.gate import Gate
 from tillhouse.operators.merge import key_blocks, known_keys, upsert
@@ -143,3 +143,15 @@ def test_constraints_count_offending_rows(spark):
     assert tuples(surplus_rows(rows, "a")) == [(2,)]
     assert tuples(foreign_key_gaps(rows, parents)) == [("a", 1, 1), ("b", 1, 4)]
     assert tuples(foreign_key_gaps(rows.limit(0), parents)) == [("a", 0, 0), ("b", 0, 0)]
+
+
+def test_unmatched_keys_are_told_apart_by_column_sign_and_null(spark):
+    values = [(-1, 5), (63, 5), (64, 63), (2**63 - 1, None), (-(2**63), None), (None, 0)]
+    rows = frame(spark, "a bigint, b int", values)
+    parents = {
+        "a": frame(spark, "a bigint", [(63,), (63,), (0,), (-(2**63),), (None,)]),
+        "b": frame(spark, "b int", [(5,)]),
+    }
+    assert tuples(unmatched_keys(rows, parents)) == [(4 + 3,)]
+    assert tuples(unmatched_keys(rows.dropna(), {"a": rows, "b": rows})) == [(0,)]
+    assert tuples(unmatched_keys(rows.limit(0), parents)) == [(0,)]

@@ -51,11 +51,15 @@ def verify_batch(run: Run) -> None:
     def new_rows() -> dict[str, int | Decimal]:
         measures = [
             publication.key_faults(facts),
-            publication.dangling_facts(facts, members, days),
+            publication.dangling_keys(facts, members, days).toDF("dangling_facts"),
             publication.bad_current_keys(rewritten),
             publication.net_difference(facts, staged),
         ]
-        return sum_figures(measures).first().asDict()
+        found = sum_figures(measures).first().asDict()
+        # So far this counts keys. Only if there are any does it take joins to count their facts.
+        if found["dangling_facts"]:
+            found |= publication.dangling_facts(facts, members, days).first().asDict()
+        return found
 
     def ids_already_stored() -> int:
         if not run.has(SALES_IDS):

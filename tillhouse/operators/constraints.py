@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import labelled_rows, union_labelled
+from tillhouse.operators.frames import labelled_rows, union_all, union_labelled
+from tillhouse.operators.merge import block_and_bit
 from tillhouse.operators.profiling import COLUMN_NAME, VALUE, group_sizes, value_counts
 
 
@@ -41,5 +42,28 @@ def foreign_key_gaps(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataF
     return used.select(labelled_rows(COLUMN_NAME, gaps))
 
 
+def unmatched_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row: the `unmatched_keys`, which are the different foreign keys that a parent lacks.
+
+    `parents` is as for `foreign_key_gaps`, but the keys are whole numbers, and null never matches.
+    Both sides become bitmaps before the shuffle, so it moves one row for up to 64 different keys.
+    """
+    keys = [F.col(name).cast("bigint") for name in parents]
+    used = rows.select(F.posexplode(F.array(*keys)), F.lit(True))
+    known = (
+        parent.where(key.isNotNull()).select(F.lit(position), key, F.lit(False))
+        for position, (key, parent) in enumerate(zip(keys, parents.values()))
+    )
+    both = union_all(side.toDF("position", "key", "is_used") for side in (used, *known))
+    block, bit = block_and_bit(F.col("key"))
+    used_bits, known_bits = (
+        F.bit_or(F.when(side, F.coalesce(bit, F.lit(1))).otherwise(0))
+        for side in (F.col("is_used"), ~F.col("is_used"))
+    )
+    lacking = F.bit_count(used_bits.bitwiseAND(F.bitwise_not(known_bits)))
+    blocks = both.groupBy("position", block).agg(lacking.alias("n"))
+    return blocks.agg(_rows(F.col("n")).alias("unmatched_keys"))
+
+
 def _rows(counts: Column) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))

@@ -19,14 +19,20 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return target.join(changes.select(key), key, "left_anti").unionByName(changes)
 
 
+def block_and_bit(key: Column) -> tuple[Column, Column]:
+    """The block of 64 keys that a bigint lies in, and a mask with its own bit in that block."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, 64).cast("int"))
+    return F.shiftright(key, _BLOCK_BITS), bit
+
+
 def key_blocks(rows: DataFrame, key: str) -> DataFrame:
     """A whole-number key as a bitmap: the `block` of every 64 keys, and which are `present`.
 
     The bitmaps of several tables may be appended to each other without being merged.
     """
     value = F.col(key).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(value, 64).cast("int"))
-    blocks = rows.where(value.isNotNull()).groupBy(F.shiftright(value, _BLOCK_BITS).alias("block"))
+    block, bit = block_and_bit(value)
+    blocks = rows.where(value.isNotNull()).groupBy(block.alias("block"))
     return blocks.agg(F.bit_or(bit).alias("present"))
 
 

@@ -7,6 +7,7 @@ from tillhouse.functions.logic import any_of
 from tillhouse.functions.money import total_or_zero
 from tillhouse.model.dimensions import DIMENSIONS, HISTORY_DIMENSIONS
 from tillhouse.model.feeds import SALES
+from tillhouse.operators.constraints import unmatched_keys
 from tillhouse.operators.frames import sum_figures, union_labelled
 from tillhouse.operators.scd import IS_CURRENT
 from tillhouse.operators.skew import KeySpread, lookup_join
@@ -24,9 +25,14 @@ def key_faults(facts: DataFrame) -> DataFrame:
     return sum_figures([per_id.drop(SALES.key)])
 
 
+def dangling_keys(facts: DataFrame, members: Members, calendar: DataFrame) -> DataFrame:
+    """The different `dangling_keys`. They cost no join, and without any no fact can dangle."""
+    return unmatched_keys(facts, _parents(members, calendar)).toDF("dangling_keys")
+
+
 def dangling_facts(facts: DataFrame, members: Members, calendar: DataFrame) -> DataFrame:
     """The `dangling_facts`, which have a key that its dimension lacks."""
-    parents = {"date_key": calendar} | {each.key: rows for each, rows in members.items()}
+    parents = _parents(members, calendar)
     matched, spread = facts.select(*parents), KeySpread(facts, list(parents))
     for key, parent in parents.items():
         found = parent.select(key, F.lit(True).alias(f"has_{key}"))
@@ -53,3 +59,7 @@ def net_difference(facts: DataFrame, sales: DataFrame) -> DataFrame:
     """The `net_difference` between facts and the staged sales that they were made from."""
     amounts = facts.select("net_amount").union(sales.select(-F.col("net_amount")))
     return amounts.agg(total_or_zero("net_amount").alias("net_difference"))
+
+
+def _parents(members: Members, calendar: DataFrame) -> dict[str, DataFrame]:
+    return {"date_key": calendar} | {each.key: rows for each, rows in members.items()}
