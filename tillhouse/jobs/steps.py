@@ -189,13 +189,14 @@ def _merge_versions(run: Run, dimension: Dimension, kept: DataFrame) -> None:
     """Open and close versions, writing only those of the two tables that change."""
     is_new, current = not run.has(CURRENT_MEMBERS[dimension]), _current_members(run, dimension)
     touched = current if is_new else run.read(CURRENT_MEMBERS[dimension], wanted=kept)
-    opened = run.scratch.save(dimensions.new_versions(kept, dimension, None if is_new else touched))
+    before = None if is_new else touched
+    opened = run.scratch.save(dimensions.ranked_versions(kept, dimension, before))
     counts = opened.groupBy(LOAD).agg(F.count_if(dimensions.REPLACES), F.count("*")).collect()
     closed = {load: replacing for load, replacing, _ in counts}
     inserted = {load: versions for load, _, versions in counts}
 
-    keyed, is_current = dimensions.keyed_versions(current, opened, dimension), F.col(IS_CURRENT)
-    writes = []
+    keyed = dimensions.keyed_versions(current, opened, dimension, loads=len(inserted))
+    is_current, writes = F.col(IS_CURRENT), []
     if inserted or is_new:
         added = current.unionByName(keyed) if is_new else keyed
         writes.append(partial(run.upsert, CURRENT_MEMBERS[dimension], added.where(is_current)))

@@ -110,7 +110,7 @@ def _redo_master(run: Run, dimension: Dimension, remains: Column, is_earlier: Co
     closed, is_current = run.scratch.save(_reopened(closed, members, dimension)), F.col(IS_CURRENT)
     current, later = members.unionByName(closed).where(is_current), kept.where(~is_earlier)
     touched = thin_out(current, later, dimension.natural_key)
-    opened = run.scratch.save(dimensions.new_versions(later, dimension, touched))
+    opened = run.scratch.save(dimensions.ranked_versions(later, dimension, touched))
     merged = dimensions.add_versions(current, opened, dimension)
     run.replace(CURRENT_MEMBERS[dimension], merged.where(is_current))
     run.replace(CLOSED_VERSIONS[dimension], closed.unionByName(merged).where(~is_current))

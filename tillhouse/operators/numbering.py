@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
+# So many buckets' offsets take a few tens of megabytes as a broadcast, however many rows they hold.
+MAX_BROADCAST_OFFSETS = 64 * BUCKETS
+
+BUCKET = "_bucket"
+_RANK = "_rank_in_bucket"
 
 
 def number_rows(
@@ -18,22 +23,51 @@ def number_rows(
     The numbers depend on the values alone, never on partitioning. `rows` is read twice, so it
     should be a stored table.
     """
-    bucket = F.pmod(F.xxhash64(*identity), F.lit(buckets)).alias("bucket")
-    rows = rows.withColumn("_slot", F.struct(by, bucket))
+    ranked = rank_in_buckets(with_bucket(rows, identity, buckets), by, identity)
+    return _number_ranked(ranked, column, by)
+
+
+def with_bucket(rows: DataFrame, identity: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+    """The rows with the hash bucket in which they are numbered."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*identity), F.lit(buckets)))
+
+
+def rank_in_buckets(rows: DataFrame, by: str, identity: Sequence[str]) -> DataFrame:
+    """Number rows within their bucket. Those that are partitioned by it need no further shuffle."""
+    in_bucket = Window.partitionBy(BUCKET, by).orderBy(*identity)
+    return rows.withColumn(_RANK, F.row_number().over(in_bucket))
+
+
+def assign_keys(
+    new_rows: DataFrame, stored: DataFrame, key: str, by: str, identity: Sequence[str]
+) -> DataFrame:
+    """Give new rows positive surrogate keys above all in `stored`, rising with `by`."""
+    return _above(stored, number_rows(new_rows, key, by, identity), key)
+
+
+def assign_ranked_keys(
+    ranked: DataFrame, stored: DataFrame, key: str, by: str, by_values: int | None = None
+) -> DataFrame:
+    """`assign_keys` for stored rows that have been through `rank_in_buckets`.
+
+    Where `by_values`, the number of different values of `by`, is small, they are not shuffled.
+    """
+    few_offsets = by_values is not None and by_values * BUCKETS <= MAX_BROADCAST_OFFSETS
+    return _above(stored, _number_ranked(ranked, key, by, few_offsets), key)
+
+
+def _number_ranked(ranked: DataFrame, column: str, by: str, few_offsets: bool = False) -> DataFrame:
+    rows = ranked.withColumn("_slot", F.struct(by, BUCKET))
     size = F.col("count")
     offset = F.sum(size).over(Window.orderBy("_slot")) - size
     offsets = rows.groupBy("_slot").count().select("_slot", offset.alias("_offset"))
     return (
-        rows.withColumn(column, F.row_number().over(Window.partitionBy("_slot").orderBy(*identity)))
-        .join(offsets, "_slot")
-        .withColumn(column, F.col("_offset") + F.col(column))
-        .drop("_slot", "_offset")
+        rows.join(F.broadcast(offsets) if few_offsets else offsets, "_slot")
+        .withColumn(column, F.col("_offset") + F.col(_RANK))
+        .drop("_slot", "_offset", BUCKET, _RANK)
     )
 
 
-def assign_keys(
-    new_rows: DataFrame, stored: DataFrame, key: str, by: str, identity: Sequence[str]
-) -> DataFrame:
-    """Give new rows positive surrogate keys above all in `stored`, rising with `by`."""
+def _above(stored: DataFrame, numbered: DataFrame, key: str) -> DataFrame:
     highest = stored.agg(F.greatest(F.max(key), F.lit(0))).scalar()
-    return number_rows(new_rows, key, by, identity).withColumn(key, F.col(key) + highest)
+    return numbered.withColumn(key, F.col(key) + highest)

@@ -19,33 +19,44 @@ OPEN_END = date(9999, 12, 31)
 
 
 def changed_states(
-    states: DataFrame, key: str, tracked: Sequence[str], load: str, before: DataFrame | None = None
+    states: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    load: str,
+    before: DataFrame | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The states that are new or differ from the one before, whose values `previous` holds.
 
     `before` has each entity's last state ahead of these loads. Values are compared themselves, not
-    by hash, and null equals null. `previous` is null for a new entity.
+    by hash, and null equals null. `previous` is null for a new entity. The rows are partitioned by
+    the key, or else by `within`: columns of both tables that follow from the key.
     """
     timeline = states.withColumn("_incoming", F.lit(True))
     if before is not None:
         touched = before.join(states.select(key), key, "left_semi")
-        touched = touched.select(key, *tracked, F.lit(False).alias("_incoming"))
+        touched = touched.select(*within, key, *tracked, F.lit(False).alias("_incoming"))
         timeline = timeline.unionByName(touched, allowMissingColumns=True)
     values = F.struct(*tracked)
-    previous = F.lag(values).over(Window.partitionBy(key).orderBy("_incoming", load))
+    previous = F.lag(values).over(Window.partitionBy(*within, key).orderBy("_incoming", load))
+    # Left to the window, the shuffle would carry each value twice: alone, and in the struct.
     return (
-        timeline.withColumn(PREVIOUS, previous)
+        timeline.repartition(*(within or [key]))
+        .withColumn(PREVIOUS, previous)
         .where(F.col("_incoming") & ~values.eqNullSafe(F.col(PREVIOUS)))
         .drop("_incoming")
     )
 
 
-def as_versions(changes: DataFrame, key: str, load: str, valid_from: Column) -> DataFrame:
+def as_versions(
+    changes: DataFrame, key: str, load: str, valid_from: Column, within: Sequence[str] = ()
+) -> DataFrame:
     """Give each changed state an inclusive validity range that ends where the next one starts.
 
     A version that is replaced before it began ends before its own start, and matches no date.
+    `within` is as for `changed_states`.
     """
-    next_start = F.lead(valid_from).over(Window.partitionBy(key).orderBy(load))
+    next_start = F.lead(valid_from).over(Window.partitionBy(*within, key).orderBy(load))
     return changes.withColumns(
         {
             VALID_FROM: valid_from,

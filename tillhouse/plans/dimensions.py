@@ -1,5 +1,7 @@
 """Customer, product and store dimensions from kept master rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,13 @@ from tillhouse.operators import scd
 from tillhouse.operators.frames import labelled_rows, local_rows, union_all
 from tillhouse.operators.key_filter import key_bitmap, split_by_bitmap
 from tillhouse.operators.merge import upsert
-from tillhouse.operators.numbering import assign_keys
+from tillhouse.operators.numbering import (
+    BUCKET,
+    assign_keys,
+    assign_ranked_keys,
+    rank_in_buckets,
+    with_bucket,
+)
 
 REPLACES = "replaces"
 
@@ -34,30 +42,46 @@ def is_real_member(dimension: Dimension) -> Column:
 
 
 def new_versions(
-    kept: DataFrame, dimension: Dimension, current: DataFrame | None = None
+    kept: DataFrame,
+    dimension: Dimension,
+    current: DataFrame | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The versions that kept rows open on top of the `current` ones, as yet without keys.
 
     A version of the initial extract starts on the entity's own start date, and any other on its
-    batch date. `replaces` tells whether it ends an earlier version.
+    batch date. `replaces` tells whether it ends an earlier version. The columns `within` are as for
+    `scd.changed_states`, and are passed on.
     """
     key = dimension.natural_key
-    changes = scd.changed_states(kept, key, dimension.attributes, LOAD, current)
-    versions = scd.as_versions(changes, key, LOAD, F.coalesce(LOAD, dimension.starts_on))
+    changes = scd.changed_states(kept, key, dimension.attributes, LOAD, current, within)
+    versions = scd.as_versions(changes, key, LOAD, F.coalesce(LOAD, dimension.starts_on), within)
     versions = versions.withColumn(REPLACES, F.col(scd.PREVIOUS).isNotNull())
-    return versions.selectExpr(*_unkeyed_columns(dimension), REPLACES)
+    return versions.selectExpr(*_unkeyed_columns(dimension), REPLACES, *within)
 
 
-def keyed_versions(current: DataFrame, opened: DataFrame, dimension: Dimension) -> DataFrame:
-    """The `new_versions` with keys above those of the `current` ones.
+def ranked_versions(
+    kept: DataFrame, dimension: Dimension, current: DataFrame | None = None
+) -> DataFrame:
+    """The `new_versions`, ranked for their keys in the same shuffle that finds them."""
+    identity = [dimension.natural_key]
+    before = None if current is None else with_bucket(current, identity)
+    versions = new_versions(with_bucket(kept, identity), dimension, before, [BUCKET])
+    return rank_in_buckets(versions, LOAD, identity)
+
+
+def keyed_versions(
+    current: DataFrame, opened: DataFrame, dimension: Dimension, loads: int | None = None
+) -> DataFrame:
+    """The `ranked_versions` of that many `loads`, with keys above those of the `current` ones.
 
     A version's successor has a higher key, so the highest key so far is always a current one.
     """
-    return assign_keys(opened.drop(REPLACES), current, dimension.key, LOAD, [dimension.natural_key])
+    return assign_ranked_keys(opened.drop(REPLACES), current, dimension.key, LOAD, loads)
 
 
 def add_versions(current: DataFrame, opened: DataFrame, dimension: Dimension) -> DataFrame:
-    """The `current` versions, closed where replaced, and the `new_versions` with their keys."""
+    """The `current` versions, closed where replaced, and the `ranked_versions` with their keys."""
     key, keyed = dimension.natural_key, keyed_versions(current, opened, dimension)
     touched, others = split_by_bitmap(current, [key], key_bitmap(opened.select(key)))
     return union_all([scd.close_versions(touched, opened, key), others, keyed])
