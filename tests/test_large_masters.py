@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.support.rows import bag, shuffles_of_writes
+from tests.support.rows import bag, shuffled_rows, shuffles_of_writes
 from tests.support.small_shop import BATCH_DATE, customer, raw_feeds
 from tillhouse.jobs import steps
 from tillhouse.model.dimensions import CUSTOMER
 from tillhouse.model.feeds import CUSTOMERS, LOAD
+from tillhouse.model.tables import STAGING
 from tillhouse.operators.numbering import assign_keys
 from tillhouse.plans import dimensions, staging
 from tillhouse.sources.star import read_dimension
@@ -30,3 +31,32 @@ def test_versions_are_found_and_keyed_in_one_shuffle(spark, raw, warehouse, scra
     unknown, versions = dimensions.unknown_member(spark, CUSTOMER), dimensions.new_versions
     keyed = assign_keys(versions(kept, CUSTOMER), unknown, CUSTOMER.key, LOAD, [CUSTOMERS.key])
     assert bag(read_dimension(warehouse, CUSTOMER)) == bag(unknown) + bag(keyed, *unknown.columns)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("first", "ranked"), [(0, 300), (150, 250)])
+def test_entities_of_the_largest_load_alone_are_not_ranked(raw, scratch, first, ranked):
+    kept = scratch.save(staging.kept_rows(raw, CUSTOMERS).where(f"customer_sk >= {first}"))
+    latest = staging.latest_rows(kept, CUSTOMERS, {None: 300 - first, BATCH_DATE: 200})
+    assert bag(latest) == bag(staging.latest_rows(kept, CUSTOMERS))
+    bitmap_words = min(300 - first, 200)
+    assert ranked <= shuffled_rows(latest) <= ranked + bitmap_words
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_second_delivery_stages_its_masters_without_a_shuffle(raw, warehouse, monkeypatch):
+    batch = raw.where(f"{LOAD} IS NOT NULL")
+    with warehouse.run() as run:
+        steps.stage_master(run, CUSTOMERS, batch)
+    staged = bag(warehouse.read(STAGING[CUSTOMERS]))
+    monkeypatch.setattr(staging, "keep_first", lambda *a: pytest.fail("Masters ranked"))
+    with warehouse.run() as run:
+        steps.stage_master(run, CUSTOMERS, batch)
+    assert len(staged) == 200
+    assert bag(warehouse.read(STAGING[CUSTOMERS])) == staged
+
+
+def test_intermediate_tables_are_compressed_like_stored_ones(raw, warehouse):
+    with warehouse.run() as run:
+        files = run.scratch.save(raw).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)

@@ -224,7 +224,7 @@ def _resent_ids(run: Run, raw_sales: DataFrame) -> DataFrame | None:
 def _upsert_staged(run: Run, feed: Feed, kept: DataFrame, fresh: DataFrame) -> None:
     counts = _rows_per_load(kept)
     if counts:
-        latest = staging.latest_rows(fresh, feed).withColumnRenamed(LOAD, LAST_LOAD)
+        latest = staging.latest_rows(fresh, feed, counts).withColumnRenamed(LOAD, LAST_LOAD)
         run.upsert(STAGING[feed], latest)
     run.report(f"{feed.entity}_rows_upserted", counts)
 

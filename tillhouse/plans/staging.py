@@ -5,6 +5,7 @@ with the lowest source row number. Sales keep one row per numeric id: that of th
 Remaining ties go by the raw text, so a result never depends on the order of the input.
 """
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.forms import DMY
 from tillhouse.functions.logic import evaluated_once
 from tillhouse.functions.text import first_label, is_blank, is_filled
-from tillhouse.model.feeds import CUSTOMERS, DELIVERED, LOAD, RETURN_STATUSES, SALES, Feed
+from tillhouse.model.feeds import CUSTOMERS, DELIVERED, LOAD, RETURN_STATUSES, SALES, Feed, Load
 from tillhouse.model.tables import DQ_FLAG, LAST_LOAD, STAGED_NAMES, Table
 from tillhouse.operators.dedup import FIRST_VALUE, IS_FIRST, keep_first, mark_first
 from tillhouse.operators.gate import REJECT_REASON
@@ -21,6 +22,7 @@ from tillhouse.operators.key_filter import key_bitmap, split_by_bitmap
 from tillhouse.operators.skew import is_small, lookup_join
 from tillhouse.plans.validation import feed_gate, is_initial
 from tillhouse.runtime.scratch import Scratch
+from tillhouse.sources.feeds import in_loads
 
 OUTCOME = "outcome"
 STAGED = "staged"
@@ -92,9 +94,19 @@ def kept_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return typed_rows(keep_first(valid, _unique_by(feed), _precedence(feed)), feed)
 
 
-def latest_rows(kept: DataFrame, feed: Feed) -> DataFrame:
-    """Each entity's last kept master row."""
-    return keep_first(kept, [feed.key], [F.desc_nulls_last(LOAD)])
+def latest_rows(kept: DataFrame, feed: Feed, sizes: Mapping[Load, int] | None = None) -> DataFrame:
+    """Each entity's last kept master row.
+
+    A load holds an entity once. Given the `sizes` of all loads, the entities that occur only in
+    the largest are therefore not shuffled.
+    """
+    if sizes and len(sizes) == 1:
+        return kept
+    if not sizes or is_small(kept):
+        return keep_first(kept, [feed.key], [F.desc_nulls_last(LOAD)])
+    elsewhere = kept.where(~in_loads([max(sizes, key=sizes.get)]).eqNullSafe(True))
+    contested, alone = split_by_bitmap(kept, [feed.key], key_bitmap(elsewhere.select(feed.key)))
+    return alone.unionByName(latest_rows(contested, feed))
 
 
 def not_superseded(kept: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,17 @@ class Scratch:
     """A new private folder inside the shared one, or inside another `parent` that executors share.
 
     It is removed at the end of a `with` block, or else when the application stops. A result that
-    reads from it lazily must therefore be built outside such a block.
+    reads from it lazily must therefore be built outside such a block. Its tables are written with
+    the given Parquet `options`.
     """
 
-    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        parent: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        self._options = options or {}
         self._root = f"{parent or shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
         self._system, self._location = locate(spark, self._root)
         self._system.mkdirs(self._location)
@@ -50,5 +58,5 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a table without lineage and of known size."""
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.options(**self._options).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

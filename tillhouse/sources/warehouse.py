@@ -269,7 +269,8 @@ class Warehouse(Tables):
         marker = f"{self.root}/_runs/{run_id:08d}"
         create_marker(self.spark, f"{marker}.started")
         open_files = "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK)
-        with Scratch(self.spark) as scratch, setting(self.spark, *open_files):
+        scratch = Scratch(self.spark, options=_COMPRESSION)
+        with scratch, setting(self.spark, *open_files):
             yield Run(self, run_id, scratch)
         if self._done_runs().keys() != seen:
             raise ConcurrentRunError(f"{self.root} changed during run {run_id}; open it again")
