@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import bag, shuffled_columns, shuffles_of_writes
+from tests.support.rows import bag, plan_of, shuffled_columns, shuffles_of_writes
 from tests.support.small_shop import BATCH, BATCH_DATE, INITIAL, KETTLE, raw_feeds, sale
 from tillhouse.jobs import checks, steps
 from tillhouse.model.feeds import CUSTOMERS, SALES
 from tillhouse.model.tables import DQ_FLAG, FACT, STAGING
+from tillhouse.operators import skew
 from tillhouse.plans import publication, staging
-from tillhouse.plans.facts import VERSION_COLUMNS, describe
+from tillhouse.plans.calendar import sales_lines
+from tillhouse.plans.facts import VERSION_COLUMNS, describe, resolve_keys
 from tillhouse.sources.star import read_dimensions
 
 LABELS = ("sales_channel", "quantity", "payment_mode", "order_status", "return_reason", DQ_FLAG)
@@ -76,3 +78,18 @@ def test_every_fact_on_a_missing_key_is_counted(feeds, warehouse, monkeypatch):
         steps.update_star_only(run, feeds)
         with pytest.raises(checks.DamagedBatchError, match="published: dangling_facts = 507$"):
             checks.verify_batch(run)
+
+
+def test_lookups_sort_the_sales_only_if_a_dimension_is_too_large_to_hash(
+    request, feeds, warehouse, monkeypatch
+):
+    with warehouse.run() as run:
+        steps.update_star_only(run, feeds)
+    request.getfixturevalue("as_if_large")
+    star = sales_lines(warehouse.read(STAGING[SALES])), read_dimensions(warehouse)
+    hashed = resolve_keys(*star)
+    assert "Sort" not in plan_of(hashed)
+    monkeypatch.setattr(skew, "HASHED_BYTES_PER_TASK", 1)
+    merged = resolve_keys(*star)
+    assert "ShuffledHashJoin" not in plan_of(merged)
+    assert bag(hashed) == bag(merged)

@@ -19,6 +19,8 @@ BUCKETS = 16_384
 MIN_ROWS_PER_PART = 100_000
 # One task handles an input of this size with ease, however its keys are spread.
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
+# A task hashes this much of a stored table with ease, though it takes many times that in memory.
+HASHED_BYTES_PER_TASK = 4 * 1024 * 1024
 
 SALT = "_salt"
 
@@ -95,6 +97,17 @@ def _measure_all(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[Sk
     return [Skew(keys, hot) for keys, hot in zip(key_lists, parts)]
 
 
+def prefer_hashing(table: DataFrame) -> DataFrame:
+    """The table for a join that need not sort its other side, if each task's share of it is small.
+
+    A table that can be broadcast, or that may be too large to hash, is left to Spark.
+    """
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(table) or estimated_bytes(table) > tasks * HASHED_BYTES_PER_TASK:
+        return table
+    return table.hint("shuffle_hash")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -15,7 +15,7 @@ from tillhouse.model.feeds import LOAD
 from tillhouse.model.tables import FACT_LABELS
 from tillhouse.operators.codebook import Codebook, learn_codebook
 from tillhouse.operators.scd import VALID_FROM, VALID_TO
-from tillhouse.operators.skew import KeySpread, is_small, lookup_join
+from tillhouse.operators.skew import KeySpread, is_small, lookup_join, prefer_hashing
 from tillhouse.plans.calendar import SALE_DATE
 from tillhouse.plans.dimensions import is_real_member
 from tillhouse.runtime.sizes import fits_broadcast
@@ -55,7 +55,7 @@ def attach_member(
     table = members.where(is_real_member(dimension)).select(
         dimension.natural_key, F.col(LOAD).alias(_SINCE), *bounds, *columns
     )
-    condition = _holds(dimension, known_by)
+    table, condition = prefer_hashing(table), _holds(dimension, known_by)
     matched = lookup_join(
         lines, table, [dimension.natural_key], how, condition=condition, skew_like=skew_like
     )
@@ -101,7 +101,7 @@ def describe(
     codes = label_codes(facts, members) if code_labels else Codebook()
     described, spread = codes.encode(facts), KeySpread(facts, [each.key for each in columns])
     for dimension, chosen in columns.items():
-        table = members[dimension].select(dimension.key, *_renamed(chosen))
+        table = prefer_hashing(members[dimension].select(dimension.key, *_renamed(chosen)))
         described = lookup_join(described, table, [dimension.key], "inner", skew_like=spread)
     return codes.decode(described)
 

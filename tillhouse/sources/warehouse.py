@@ -235,7 +235,8 @@ class Run(Tables):
             *(f"CAST({name} AS {to}) AS {name}" for name, to in table.columns.items())
         )
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+            # Folders need no order, and a sort is slow when its first column has few values.
+            rows = rows.sortWithinPartitions(*table.sort_by)
         writer = rows.write.mode(mode).options(**_COMPRESSION)
         writer.partitionBy(*table.partition_by).parquet(self._rows_path(table, part))
         return self._read_parts(table, [part])
